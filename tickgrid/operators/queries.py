@@ -1,21 +1,136 @@
-"""Single steps of the loads, run on a folder of input tables, for looking into what a load does."""
+"""Single steps of the loads, run on a folder of input tables.
 
-from pyspark.sql import DataFrame, SparkSession
+They call the same operators as the loads and show the intermediate results, for finding out why
+a load produced or left out a row.
+"""
 
-from tickgrid.operators import resample
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tickgrid.functions.clock import local_day, local_minute, local_slot
+from tickgrid.functions.text import popup_html
+from tickgrid.operators import activity, dimension, markers, resample, weeks
+from tickgrid.operators.skew import lookup_join
+from tickgrid.schemas import FUELS
 from tickgrid.sources.inputs import Inputs
 
 
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's newest listing, and the first and last day on which it was listed."""
+    return dimension.newest_listings(Inputs(spark, data_dir).snapshots)
+
+
+def lookup_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed station with the id that the stored dimension has for it, or null."""
+    listed = latest_snapshot(spark, data_dir).select("uuid", "last_date")
+    return dimension.with_known_ids(listed, Inputs(spark, data_dir).stations)
+
+
+def find_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed stations that the stored dimension lacks."""
+    inputs = Inputs(spark, data_dir)
+    return dimension.unknown_uuids(inputs.snapshots, inputs.stations)
+
+
+def station_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The display labels of the stored stations."""
+    return dimension.with_labels(Inputs(spark, data_dir).stations).select("short_id", "label", "label_block")
+
+
+def attach_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks of stored stations, with the id in place of the uuid and without the change flags."""
+    inputs = Inputs(spark, data_dir)
+    matched = lookup_join(inputs.ticks, dimension.tick_ids(inputs.stations), ["station_uuid"])
+    return matched.select("tick_id", "short_id", "tick_time", *FUELS)
+
+
+def floor_to_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each tick falls on the local wall clock: its date, its minute and its half-hour slot."""
+    return Inputs(spark, data_dir).ticks.select(
+        "tick_id",
+        local_day("tick_time").alias("local_day"),
+        local_minute("tick_time").alias("minute_of_day"),
+        local_slot("tick_time").alias("day_hours"),
+    )
+
+
 def slot_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fuel's mean and last price per station and local half hour, without filling gaps."""
     return resample.aggregate_slots(Inputs(spark, data_dir).ticks)
 
 
+def exclude_night_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slots that count towards opening hours: those with a positive price from 04:00 on."""
+    return slot_aggregates(spark, data_dir).filter(resample.is_trading()).select("station_uuid", "day_hours")
+
+
+def opening_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and last trading slot of every station-day, also of the single-slot days that a load drops."""
+    return resample.trading_days(slot_aggregates(spark, data_dir))
+
+
 def opening_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's opening hours per day, inferred from when it reported prices."""
     return resample.infer_opening_spans(slot_aggregates(spark, data_dir))
 
 
+def clip_to_opening_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slots with ticks that lie within opening hours, the only ones whose prices a load uses."""
+    return resample.clip_to_opening_spans(slot_aggregates(spark, data_dir))
+
+
+def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every slot with a tick, the last price known by its end for each fuel."""
+    series = Window.partitionBy("station_uuid").orderBy("day_hours")
+    known = (resample.forward_filled(f"{fuel}_last", series).alias(fuel) for fuel in FUELS)
+    return slot_aggregates(spark, data_dir).select("station_uuid", "day_hours", *known)
+
+
+def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-filled prices of every uuid that sent ticks, whether or not a station list has it."""
+    return resample.regular_prices(Inputs(spark, data_dir).ticks)
+
+
 def dense_slot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stations on one complete half-hour grid, day and night, with gaps filled."""
     return resample.dense_prices(Inputs(spark, data_dir).ticks)
+
+
+def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price rows that the wide load reads: those of the last 365 days."""
+    return activity.trailing_days(Inputs(spark, data_dir).prices, activity.YEAR_DAYS)
+
+
+def active_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many of the last 30 days each id has prices, also for those that miss the coverage bar."""
+    return activity.count_active_days(activity.trailing_days(Inputs(spark, data_dir).prices, activity.MONTH_DAYS))
+
+
+def recent_weeks_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price rows that the weekly load reads."""
+    return weeks.recent_weeks(Inputs(spark, data_dir).prices)
+
+
+def enrich_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All weekly rows with their station's position and name, or nulls."""
+    inputs = Inputs(spark, data_dir)
+    return markers.with_places(inputs.weekly, inputs.stations)
+
+
+def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly rows of all weeks that are complete enough to be drawn on a map."""
+    inputs = Inputs(spark, data_dir)
+    return markers.drawable_rows(inputs.weekly, inputs.stations)
+
+
+def quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ends of the colour scale for each fuel and every week, sampled or not."""
+    return markers.scale_bounds(markers.map_points(markers.with_week_keys(complete_cases(spark, data_dir))))
+
+
+def popup_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The HTML popup of every station on the maps, and a tooltip with its name."""
+    inputs = Inputs(spark, data_dir)
+    rows = markers.rows_for_maps(inputs.weekly, inputs.stations)
+    popup, tooltip = popup_html(rows.schema, markers.POPUP), popup_html(rows.schema, {"Name": "display_name"})
+    return rows.select("week_total", "short_id", popup.alias("popup"), tooltip.alias("tooltip"))

@@ -1,3 +1,2 @@
-SELECT w.*, latitude, longitude, coalesce(brand, station_name) AS display_name
-FROM stored_weekly w JOIN stored_stations USING (short_id)
+SELECT * FROM ({{operators/enrich_weekly}})
 WHERE display_name IS NOT NULL AND NOT isnan(COLUMNS(['e5', 'e10', 'diesel', 'latitude', 'longitude']))

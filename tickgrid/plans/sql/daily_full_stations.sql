@@ -1,6 +1,2 @@
-WITH newest AS (
-    SELECT * FROM ({{operators/listings}}) QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY uuid)
-)
-SELECT row_number() OVER (ORDER BY uuid) - 1 AS short_id, snapshot_date AS last_date, * EXCLUDE (snapshot_date),
-    {{operators/label_columns}}
-FROM newest
+SELECT row_number() OVER (ORDER BY uuid) - 1 AS short_id, * EXCLUDE (first_date), {{operators/label_columns}}
+FROM ({{operators/latest_snapshot}})

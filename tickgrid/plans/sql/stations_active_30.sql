@@ -1,7 +1,3 @@
-WITH activity AS (
-    SELECT short_id, count(DISTINCT day_hours::DATE)::INT AS active_days
-    FROM stored_prices WHERE day_hours >= (SELECT max(day_hours) FROM stored_prices) - INTERVAL 30 DAY
-    GROUP BY short_id
-)
+WITH activity AS ({{operators/active_days}})
 SELECT * FROM stored_stations JOIN activity USING (short_id)
 WHERE 3 * active_days >= 2 * (SELECT max(active_days) FROM activity)

@@ -1,4 +1 @@
-SELECT * FROM stored_stations
-WHERE short_id IN (
-    SELECT short_id FROM stored_prices WHERE day_hours >= (SELECT max(day_hours) FROM stored_prices) - INTERVAL 365 DAY
-)
+SELECT * FROM stored_stations SEMI JOIN ({{operators/trailing_window}}) USING (short_id)

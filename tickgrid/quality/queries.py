@@ -46,6 +46,11 @@ def price_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.audit(inputs.prices, inputs.stations)
 
 
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which a station has no stored prices, including those that have not ended."""
+    return store.gaps(Inputs(spark, data_dir).prices)
+
+
 def reconcile_store_with_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disagreements between stored prices and the means of the raw ticks."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,6 @@
 """Checking the stored price table, in itself and against the raw ticks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import day_of, days_through, local_day, slots_between
@@ -40,6 +40,21 @@ def audit(prices: DataFrame, stations: DataFrame) -> DataFrame:
     return calendar.select(F.explode("days").alias("local_day")).join(days, "local_day", "left").fillna(0)
 
 
+def gaps(prices: DataFrame) -> DataFrame:
+    """Every run of dates without rows, from a station's first date through the newest date of the table."""
+    end_of_table = prices.agg(F.date_add(F.max("day_hours").cast("date"), 1)).scalar()
+    covered = prices.select("short_id", day_of().alias("day")).distinct()
+    resumed = covered.withColumn("resumed", F.lead("day").over(Window.partitionBy("short_id").orderBy("day")))
+    runs = resumed.withColumn("gap_end", F.date_sub(F.coalesce("resumed", end_of_table), 1))
+    return runs.filter(F.col("gap_end") > F.col("day")).select(
+        "short_id",
+        F.date_add("day", 1).alias("gap_start"),
+        "gap_end",
+        F.datediff("gap_end", "day").alias("gap_days"),
+        F.col("resumed").isNull().alias("ongoing"),
+    )
+
+
 def reconcile(prices: DataFrame, stations: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per station, day and fuel: how many stored rows of slots with ticks disagree with the ticks' mean."""
     first_day, last_day = prices.agg(F.min("day_hours").cast("date"), F.max("day_hours").cast("date")).first()

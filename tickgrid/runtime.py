@@ -20,6 +20,8 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Recording the Python call site of every expression takes longer than many of the queries.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(conf or {}),
     }
     builder = SparkSession.builder.appName(app_name).config(map=settings)

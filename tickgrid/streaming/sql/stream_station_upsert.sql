@@ -1,5 +1 @@
-WITH newest AS (
-    SELECT min(snapshot_date) OVER (PARTITION BY uuid) AS first_date, snapshot_date AS last_date, * EXCLUDE (snapshot_date)
-    FROM ({{operators/listings}}) QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY uuid)
-)
-SELECT row_number() OVER (ORDER BY first_date, uuid) - 1 AS short_id, * FROM newest
+SELECT row_number() OVER (ORDER BY first_date, uuid) - 1 AS short_id, * FROM ({{operators/latest_snapshot}})
