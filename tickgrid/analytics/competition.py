@@ -10,17 +10,11 @@ from tickgrid.functions.prices import is_positive
 from tickgrid.operators.components import connected_components
 from tickgrid.operators.dimension import tick_ids
 from tickgrid.operators.fuels import aggregate_by_fuel, lowest_per_slot, without_nan
-from tickgrid.operators.proximity import (
-    SPARSE_SITES,
-    first_rows,
-    located,
-    nearest_candidates,
-    nearest_stations,
-    within_radius,
-)
-from tickgrid.operators.resample import is_keyed, tick_order
+from tickgrid.operators.proximity import SPARSE_SITES, located, nearest_candidates, nearest_stations, within_radius
+from tickgrid.operators.ranking import first_rows
 from tickgrid.operators.sequences import TickSequences
 from tickgrid.operators.skew import ROWS_PER_TASK, lookup_join
+from tickgrid.operators.ticks import is_keyed, on_last, with_place
 from tickgrid.runtime import materialize
 
 NEARBY_KM = 5.0
@@ -37,8 +31,8 @@ def current_offers(ticks: DataFrame) -> DataFrame:
     """Per station and fuel, the last ``price`` if it is positive and was reported in the feed's final 24 hours."""
     newest = ticks.agg(F.unix_micros(F.max("tick_time"))).first()[0] or 0
     oldest = F.timestamp_micros(F.lit(newest - OFFER_LIFETIME // timedelta(microseconds=1)))
-    recent = without_nan(ticks.filter(F.col("tick_time") >= oldest))
-    last = aggregate_by_fuel(recent, ["station_uuid"], lambda fuel: [F.max_by(fuel, tick_order(fuel)).alias("price")])
+    recent = with_place(without_nan(ticks.filter(F.col("tick_time") >= oldest)))
+    last = aggregate_by_fuel(recent, ["station_uuid"], lambda fuel: [on_last(fuel).alias("price")])
     return last.filter(F.col("price") > 0)
 
 
@@ -55,9 +49,8 @@ def best_offers_nearby(
         F.col("site").alias("other"), "fuel", F.col("price").alias("best_price"), F.col("short_id").alias("best_short_id")
     )
     around = within_radius(offers.select("site").distinct(), radius_km, sparse_sites)
-    members = around.members.withColumnRenamed("site", "other")
 
-    cell_counts = members.join(counts, "other").groupBy("cell", "fuel").agg(F.sum("n").alias("n"))
+    cell_counts = around.members.join(counts, "other").groupBy("cell", "fuel").agg(F.sum("n").alias("n"))
     in_reach = (
         around.pairs.join(counts, "other")
         .unionByName(around.blocks.join(cell_counts, "cell"), allowMissingColumns=True)
@@ -66,7 +59,7 @@ def best_offers_nearby(
     )
 
     # A block reveals only its lowest prices. A second search finds the nearest station that asks each.
-    cell_prices = members.join(leaders, "other").select("cell", "fuel", "best_price").distinct()
+    cell_prices = around.members.join(leaders, "other").select("cell", "fuel", "best_price").distinct()
     block_prices = around.blocks.join(first_rows(cell_prices, ["cell", "fuel"], ["best_price"], 2), "cell")
     sought = first_rows(block_prices.drop("cell").distinct(), ["site", "fuel"], ["best_price"], 2)
     sellers = leaders.select(F.col("other").alias("site"), "fuel", "best_price").distinct()
@@ -98,8 +91,8 @@ def markets(stations: DataFrame, link_km: float = MARKET_LINK_KM, sparse_sites:
     around = within_radius(nodes.select("site"), link_km, sparse_sites)
 
     # A block's members are all linked to one site, so a star through any member connects the same stations.
-    hubs = around.members.groupBy("cell").agg(F.min("site").alias("other"))
-    spokes = around.blocks.unionByName(around.members).join(hubs, "cell")
+    hubs = around.members.groupBy("cell").agg(F.min("other").alias("other"))
+    spokes = around.blocks.unionByName(around.members.withColumnRenamed("other", "site")).join(hubs, "cell")
     site_links = around.pairs.select("site", "other").union(spokes.select("site", "other"))
     links = site_links.join(nodes.toDF("site", "a"), "site").join(nodes.toDF("other", "b"), "other")
 
@@ -136,7 +129,7 @@ def followed_rises(
     watched = pairs.groupBy("short_id").agg(F.collect_list("neighbour_id").alias("neighbours"))
 
     priced = ticks.filter(is_keyed() & is_positive(fuel))
-    compared = TickSequences(priced, rows_per_task).previous(priced, {"before": F.col(fuel)})
+    compared = TickSequences.by_time(priced, rows_per_task).previous(priced, {"before": F.col(fuel)})
     rises = compared.filter(F.col(fuel) > F.col("before"))
     rises = lookup_join(rises, tick_ids(stations).join(watched, "short_id"), ["station_uuid"])
 

@@ -7,8 +7,8 @@ window and median here, however often rows repeat.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickgrid.functions.clock import day_of, iso_weekday, minute_of_day
-from tickgrid.functions.prices import array_median, positive
+from tickgrid.functions.clock import MINUTES_PER_DAY, day_of, iso_weekday, minute_of_day
+from tickgrid.functions.prices import positive
 from tickgrid.operators.fuels import aggregate_by_fuel, day_means
 from tickgrid.schemas import FUELS
 
@@ -67,35 +67,23 @@ def cheapest_half_hour(prices: DataFrame) -> DataFrame:
         *(F.max(positive(fuel)).alias(f"{fuel}_high") for fuel in FUELS),
     )
     day = Window.partitionBy("short_id", "local_day")
-    judged = (
-        slots.withColumn("local_day", day_of())
-        .repartition("short_id")
-        .withColumns({f"{fuel}_wins": F.col(f"{fuel}_low") == F.min(f"{fuel}_low").over(day) for fuel in FUELS})
-    )
-    days = aggregate_by_fuel(
-        judged,
-        ["short_id", "local_day"],
-        lambda fuel: [
-            (F.max(f"{fuel}_high") - F.min(f"{fuel}_low")).alias("price_range"),
-            F.collect_set(F.when(F.col(f"{fuel}_wins"), minute_of_day())).alias("winners"),
-        ],
-    )
-    # A day's range rides on the first of its winners, so that it is counted once.
-    by_minute = (
-        days.select("short_id", "fuel", "price_range", F.posexplode("winners").alias("place", "minute"))
-        .groupBy("short_id", "fuel", "minute")
-        .agg(F.count("*").alias("won"), F.collect_list(F.when(F.col("place") == 0, F.col("price_range"))).alias("ranges"))
-    )
-    series = by_minute.groupBy("short_id", "fuel").agg(
-        F.max_by("minute", F.struct("won", -F.col("minute"))).alias("best_minute"),
-        F.max("won").alias("days_won"),
-        F.flatten(F.collect_list("ranges")).alias("ranges"),
-    )
-    return series.select(
-        "short_id",
-        "fuel",
-        F.size("ranges").cast("long").alias("n_days"),
-        "best_minute",
-        "days_won",
-        array_median(F.col("ranges")).alias("median_range"),
+    slots = slots.withColumns({"local_day": day_of(), "minute": minute_of_day()}).repartition("short_id")
+    judged = slots.withColumns(
+        {
+            fuel: F.when(
+                F.col(f"{fuel}_low") == F.min(f"{fuel}_low").over(day),
+                F.max(f"{fuel}_high").over(day) - F.col(f"{fuel}_low"),
+            )
+            for fuel in FUELS
+        }
     )
+    wins = judged.unpivot(["short_id", "local_day", "minute"], list(FUELS), "fuel", "day_range").dropna()
+
+    # Several slots can win one day, but its range counts once.
+    series = ["short_id", "fuel"]
+    tallied = wins.withColumn("won", F.count("*").over(Window.partitionBy(*series, "minute")))
+    merit = F.col("won") * MINUTES_PER_DAY - F.col("minute")
+    favourite = [F.max_by("minute", merit).alias("minute"), F.max("won").alias("won")]
+    days = tallied.groupBy(*series, "local_day").agg(F.max("day_range").alias("day_range"), *favourite)
+    summary = days.groupBy(*series).agg(F.count("*").alias("n_days"), *favourite, F.median("day_range").alias("median_range"))
+    return summary.withColumnsRenamed({"minute": "best_minute", "won": "days_won"})

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import MICROS_PER_SECOND, iso_weekday, local_day, local_midnight, local_minute
 from tickgrid.operators.fuels import aggregate_by_fuel, by_fuel, only_positive, without_nan
-from tickgrid.operators.resample import is_keyed, tick_order
 from tickgrid.operators.sequences import TickSequences
 from tickgrid.operators.skew import ROWS_PER_TASK
+from tickgrid.operators.ticks import is_keyed, on_first, on_last, with_place_in_day
 from tickgrid.schemas import FUELS
 
 LONGEST_HOLD = timedelta(hours=24)
@@ -18,13 +18,13 @@ LONGEST_HOLD = timedelta(hours=24)
 def daily_bars(ticks: DataFrame) -> DataFrame:
     """Open, high, low and close of the positive prices per station, fuel and local day."""
     bars = aggregate_by_fuel(
-        only_positive(ticks.filter(is_keyed())),
+        with_place_in_day(only_positive(ticks.filter(is_keyed()))),
         ["station_uuid", local_day("tick_time").alias("local_day")],
         lambda fuel: [
-            F.min_by(fuel, tick_order(fuel)).alias("open_price"),
+            on_first(fuel).alias("open_price"),
             F.max(fuel).alias("high_price"),
             F.min(fuel).alias("low_price"),
-            F.max_by(fuel, tick_order(fuel)).alias("close_price"),
+            on_last(fuel).alias("close_price"),
             F.count(fuel).alias("n_prices"),
         ],
     ).filter(F.col("n_prices") > 0)
@@ -36,7 +36,7 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
 def spells(ticks: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The intervals in which a station's price for a fuel stayed the same; the newest has no end."""
     keyed = without_nan(ticks.filter(is_keyed()))
-    sequences = TickSequences(keyed, rows_per_task)
+    sequences = TickSequences.by_time(keyed, rows_per_task)
     instants = keyed.groupBy("station_uuid", "tick_time").agg(
         F.max("tick_id").alias("tick_id"),
         *(F.max_by(fuel, F.when(F.col(fuel).isNotNull(), F.col("tick_id"))).alias(fuel) for fuel in FUELS),
@@ -58,26 +58,30 @@ def time_weighted_means(ticks: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     A price holds until the next one, but a silent station's price expires after 24 hours.
     """
     keyed = without_nan(ticks.filter(is_keyed()))
-    ended = TickSequences(keyed, rows_per_task).following(keyed, {f"{fuel}_until": _time_of(fuel) for fuel in FUELS})
-    start, end = F.unix_micros("tick_time"), F.col("end")
+    sequences = TickSequences.by_time(keyed, rows_per_task)
+    ended = sequences.following(keyed, {f"{fuel}_until": F.unix_micros(_time_of(fuel)) for fuel in FUELS})
+
+    # A hold reaches into a third day only if the second is shortened by the clock change.
+    start, day = F.unix_micros("tick_time"), local_day("tick_time")
     expiry = start + LONGEST_HOLD // timedelta(microseconds=1)
-    holds = by_fuel(
-        ended,
-        ["station_uuid", "tick_time", local_day("tick_time").alias("first_day")],
-        lambda fuel: [F.col(fuel).alias("price"), F.least(F.unix_micros(f"{fuel}_until"), expiry).alias("end")],
-    ).filter((F.col("price") > 0) & (end > start))
-
-    day = F.col("local_day")
-    extra_days = F.datediff(local_day(F.timestamp_micros(end - 1)), "first_day")
-    pieces = holds.withColumn("offset", F.explode(F.sequence(F.lit(0), extra_days)))
-    day_start, day_end = (F.unix_micros(local_midnight(date)) for date in (day, F.date_add(day, 1)))
+    cuts = [start, *(F.least(F.unix_micros(local_midnight(F.date_add(day, n))), expiry) for n in (1, 2)), expiry]
+    holds = ended.withColumns({"first_day": day, **{f"cut_{n}": cut for n, cut in enumerate(cuts)}})
+
+    def day_totals(fuel: str) -> list[Column]:
+        totals = []
+        for n in range(len(cuts) - 1):
+            micros = F.when(F.col(fuel) > 0, F.greatest(F.least(f"{fuel}_until", f"cut_{n + 1}") - F.col(f"cut_{n}"), F.lit(0)))
+            totals.append(F.struct(F.sum(micros).alias("micros"), F.sum(micros * F.col(fuel)).alias("weighted")))
+        return [F.array(*totals).alias("days")]
+
     return (
-        pieces.withColumn("local_day", F.date_add("first_day", "offset"))
-        .withColumn("micros", F.least(end, day_end) - F.greatest(start, day_start))
-        .groupBy("station_uuid", "fuel", "local_day")
+        aggregate_by_fuel(holds, ["station_uuid", "first_day"], day_totals)
+        .select("*", F.posexplode("days").alias("offset", "held"))
+        .filter(F.col("held.micros") > 0)
+        .groupBy("station_uuid", "fuel", F.date_add("first_day", "offset").alias("local_day"))
         .agg(
-            (F.sum("micros") / MICROS_PER_SECOND).alias("held_seconds"),
-            (F.sum(F.col("price") * F.col("micros")) / F.sum("micros")).alias("mean_price"),
+            (F.sum("held.micros") / MICROS_PER_SECOND).alias("held_seconds"),
+            (F.sum("held.weighted") / F.sum("held.micros")).alias("mean_price"),
         )
     )
 
@@ -85,22 +89,26 @@ def time_weighted_means(ticks: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
 def change_cycles(ticks: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """How often and how far prices are raised and cut, per fuel, local weekday and hour."""
     keyed = only_positive(ticks.filter(is_keyed()))
-    compared = TickSequences(keyed, rows_per_task).previous(keyed, {f"{fuel}_before": F.col(fuel) for fuel in FUELS})
-    when = [
-        iso_weekday(local_day("tick_time")).alias("iso_weekday"),
-        F.floor(local_minute("tick_time") / 60).cast("int").alias("hour_of_day"),
-    ]
-    steps = by_fuel(compared, ["station_uuid", *when], lambda f: [(F.col(f) - F.col(f"{f}_before")).alias("step")])
-    step = F.col("step")
+    sequences = TickSequences.by_time(keyed, rows_per_task)
+    compared = sequences.previous(keyed, {f"{fuel}_before": F.col(fuel) for fuel in FUELS})
+    weekday = iso_weekday(local_day("tick_time")).alias("iso_weekday")
+    hour = F.floor(local_minute("tick_time") / 60).cast("int").alias("hour_of_day")
+
+    def changes(fuel: str) -> list[Column]:
+        step = F.col(fuel) - F.col(f"{fuel}_before")
+        rise, cut = F.when(step > 0, step), F.when(step < 0, -step)
+        return [F.count(rise).alias("rises"), F.count(cut).alias("cuts"), F.sum(rise).alias("up"), F.sum(cut).alias("down")]
+
     return (
-        steps.filter(step != 0)
+        aggregate_by_fuel(compared, ["station_uuid", weekday, hour], changes)
+        .filter(F.col("rises") + F.col("cuts") > 0)
         .groupBy("fuel", "iso_weekday", "hour_of_day")
         .agg(
-            F.count_if(step > 0).alias("n_rises"),
-            F.count_if(step < 0).alias("n_cuts"),
-            F.avg(F.when(step > 0, step)).alias("mean_rise"),
-            F.avg(F.when(step < 0, -step)).alias("mean_cut"),
-            F.count_distinct("station_uuid").alias("n_stations"),
+            F.sum("rises").alias("n_rises"),
+            F.sum("cuts").alias("n_cuts"),
+            F.try_divide(F.sum("up"), F.sum("rises")).alias("mean_rise"),
+            F.try_divide(F.sum("down"), F.sum("cuts")).alias("mean_cut"),
+            F.count("*").alias("n_stations"),
         )
     )
 

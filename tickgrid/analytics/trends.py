@@ -7,6 +7,7 @@ from tickgrid.functions.clock import LAST_WEEK, day_of, week_monday, week_number
 from tickgrid.functions.prices import positive
 from tickgrid.operators.fuels import by_fuel, day_means, only_positive, positive_prices
 from tickgrid.operators.ranking import distribution
+from tickgrid.runtime import materialize
 from tickgrid.schemas import FUELS
 
 FUEL_PAIRS = (("e5", "e10"), ("e10", "diesel"))
@@ -15,7 +16,7 @@ MIN_TREND_WEEKS = 3
 
 def daily_market_prices(prices: DataFrame) -> DataFrame:
     """Per fuel and day: mean and median over all stations, and moving averages over 7 and 28 calendar days."""
-    days = distribution(day_means(prices), ["fuel", "local_day"], "day_mean", {"median_price": 0.5})
+    days = distribution(materialize(day_means(prices)), ["fuel", "local_day"], "day_mean", {"median_price": 0.5})
     calendar = Window.partitionBy("fuel").orderBy("day_number")
     return days.withColumn("day_number", F.unix_date("local_day")).select(
         "fuel",

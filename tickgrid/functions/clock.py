@@ -13,6 +13,7 @@ LOCAL_ZONE = "Europe/Berlin"
 SLOT = timedelta(minutes=30)
 DAY = timedelta(days=1)
 MINUTES_PER_DAY = 1440
+SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 LAST_WEEK = 52
@@ -25,7 +26,7 @@ def local_seconds(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
 
 def local_day(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """The local date of an instant."""
-    return F.date_from_unix_date(F.floor(local_seconds(instant, zone) / DAY.total_seconds()).cast("int"))
+    return F.date_from_unix_date(F.floor(local_seconds(instant, zone) / SECONDS_PER_DAY).cast("int"))
 
 
 def local_minute(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
@@ -41,7 +42,7 @@ def local_slot(instant: Column | str, zone: str = LOCAL_ZONE, width: timedelta =
 
 def local_midnight(day: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """The instant at which a local date begins."""
-    seconds = F.unix_date(day).cast("long") * int(DAY.total_seconds())
+    seconds = F.unix_date(day).cast("long") * SECONDS_PER_DAY
     return F.to_utc_timestamp(F.timestamp_seconds(seconds), zone)
 
 

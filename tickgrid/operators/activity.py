@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import day_of, wall_clock
+from tickgrid.runtime import materialize
 
 YEAR_DAYS = 365
 MONTH_DAYS = 30
@@ -44,7 +45,7 @@ def count_active_days(prices: DataFrame) -> DataFrame:
 
 def well_covered_stations(stations: DataFrame, prices: DataFrame, share: Fraction = MIN_COVERAGE) -> DataFrame:
     """The stations with at least ``share`` of the best-covered station's active days."""
-    days = count_active_days(prices)
+    days = materialize(count_active_days(prices))
     best = days.agg(F.max("active_days")).scalar()
     covered = days.filter(F.col("active_days") * share.denominator >= best * share.numerator)
     return stations.join(covered, "short_id")

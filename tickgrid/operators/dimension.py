@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickgrid.functions.prices import reported
 from tickgrid.functions.text import address_label
 from tickgrid.operators.ranking import with_position
+from tickgrid.runtime import materialize
 from tickgrid.schemas import STATION_ATTRIBUTES
 
 
@@ -44,15 +45,21 @@ def number_stations(stations: DataFrame, first_id: int = 0, by_first_date: bool
     return with_position(stations, ["first_date", "uuid"] if by_first_date else ["uuid"], "short_id", first_id)
 
 
-def with_known_ids(stations: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add the ``short_id`` that the stored dimension has for each uuid, or null."""
-    return stations.join(stored.select("uuid", "short_id"), "uuid", "left")
+def match_listings(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every stored or listed station with its newest attributes, ``is_listed``, and its stored id or null.
 
-
-def unknown_uuids(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct uuids in ``snapshots`` that have no id yet, with their ``first_date``."""
-    listed = listings(snapshots).groupBy("uuid").agg(F.min("snapshot_date").alias("first_date"))
-    return listed.join(stored.select("uuid"), "uuid", "left_anti")
+    ``first_date`` is null for stored stations if the stored dimension does not record it.
+    """
+    state = F.struct("last_date", *STATION_ATTRIBUTES)
+    known_since = F.col("first_date") if "first_date" in stored.columns else F.lit(None)
+    known = stored.select("uuid", "short_id", known_since.alias("known_since"), state.alias("before"))
+    listed = newest_listings(snapshots).select("uuid", "first_date", state.alias("now"))
+    first_date = F.when(F.col("short_id").isNull(), F.col("first_date")).otherwise(F.col("known_since"))
+    return (
+        known.join(listed, "uuid", "full")
+        .withColumns({"first_date": first_date, "state": F.coalesce("now", "before")})
+        .select("short_id", "uuid", "first_date", "state.*", F.col("now").isNotNull().alias("is_listed"))
+    )
 
 
 def build_dimension(snapshots: DataFrame) -> DataFrame:
@@ -65,21 +72,12 @@ def extend_dimension(stored: DataFrame, snapshots: DataFrame, by_first_date: boo
 
     Known stations keep their ids and absent ones their rows, because prices refer to them. New
     ids follow the largest id ever given. Applying the same snapshots again changes nothing.
-    ``first_date`` is null for stored stations if the stored dimension does not record it.
     """
-    next_id = stored.agg(F.coalesce(F.max("short_id") + 1, F.lit(0))).first()[0]
-    new_ids = number_stations(unknown_uuids(snapshots, stored), next_id, by_first_date)
-
-    state = F.struct("last_date", *STATION_ATTRIBUTES)
-    first_date = F.col("first_date") if "first_date" in stored.columns else F.lit(None).cast("date")
-    known = stored.select("short_id", "uuid", first_date.alias("first_date"), state.alias("before"))
-    listed = newest_listings(snapshots).select("uuid", state.alias("now"))
-    return (
-        known.unionByName(new_ids, allowMissingColumns=True)
-        .join(listed, "uuid", "left")
-        .withColumn("state", F.coalesce("now", "before"))
-        .select("short_id", "uuid", "first_date", "state.*")
-    )
+    matched, is_new = materialize(match_listings(stored, snapshots)), F.col("short_id").isNull()
+    next_id, any_new = matched.agg(F.coalesce(F.max("short_id") + 1, F.lit(0)), F.bool_or(is_new)).first()
+    if not any_new:
+        return matched
+    return matched.filter(~is_new).unionByName(number_stations(matched.filter(is_new), next_id, by_first_date))
 
 
 def with_labels(stations: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 Inputs have a ``site`` column and one row per site, so stations on one spot count once. Space is
 cut into cubic cells, and a site is compared directly only with the members of nearby *sparse*
 cells. A *crowded* cell is judged by its bounding box: it is dropped if it is out of reach,
-taken whole if it is entirely within reach, and otherwise halved and looked at again.
+taken whole if it is entirely within reach, and otherwise split and looked at again.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
@@ -14,25 +15,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgrid.functions.geo import cartesian_km, chord_km, distance_km, has_position, site
+from tickgrid.operators.ranking import first_rows
 from tickgrid.runtime import materialize
 
 SPARSE_SITES = 64
 
 _AXES = ("x", "y", "z")
-_MOST_HALVINGS = 24
+_SPLITS_PER_AXIS = 4
+_DEEPEST_LEVEL = 12
 # Boxes are tested with this margin, so that only the great-circle distance decides close calls.
 _MARGIN_KM = 1e-9
 
 
 class Surroundings(NamedTuple):
-    """What lies within a radius. Every site in reach is in exactly one pair or one block."""
+    """What a search found. Each target of a site is in exactly one pair or one block."""
 
     pairs: DataFrame
-    """``site``, ``other`` and their distance ``km``."""
+    """``site``, the target ``other`` and their distance ``km``."""
     blocks: DataFrame
     """``site`` and a ``cell`` whose members are all in reach."""
     members: DataFrame
-    """``cell`` and ``site``, for the cells in ``blocks``."""
+    """``cell`` and ``other``, for the cells in ``blocks``."""
 
 
 def located(stations: DataFrame, *keep: str) -> DataFrame:
@@ -42,17 +45,11 @@ def located(stations: DataFrame, *keep: str) -> DataFrame:
 
 def within_radius(sites: DataFrame, radius_km: float, sparse_sites: int = SPARSE_SITES) -> Surroundings:
     """For each site, all sites at most ``radius_km`` away, itself included."""
-    none = _placed(sites).select("site", _cell(0, radius_km, ()).alias("cell")).limit(0)
-    blocks, members = [none], [none]
-    is_inside = F.col("farthest") + _MARGIN_KM <= chord_km(radius_km)
 
-    def take_whole_cells(visits: DataFrame, residents: DataFrame) -> DataFrame:
-        blocks.append(visits.filter(is_inside).select("site", "cell"))
-        members.append(residents.join(blocks[-1].select("cell").distinct(), "cell").select("site", "cell"))
-        return visits.filter(~is_inside)
+    def take_enclosed_cells(visits: DataFrame) -> DataFrame:
+        return visits.withColumn("is_block", F.col("farthest") + _MARGIN_KM <= chord_km(radius_km))
 
-    pairs = _search(sites, sites, radius_km, (), sparse_sites, take_whole_cells)
-    return Surroundings(pairs, reduce(DataFrame.union, blocks), reduce(DataFrame.union, members))
+    return _Search(radius_km, (), sparse_sites).run(sites, sites, take_enclosed_cells)
 
 
 def nearest_candidates(
@@ -69,12 +66,13 @@ def nearest_candidates(
     targets that equal it in the ``matching`` columns, which the pairs carry along.
     """
 
-    def skip_outranked_cells(visits: DataFrame, _residents: DataFrame) -> DataFrame:
-        # Any crowded cell alone holds enough targets, so nothing beyond its far corner is needed.
-        enough = F.min("farthest").over(Window.partitionBy("site", *matching))
-        return visits.withColumn("enough", enough).filter(F.col("nearest") - _MARGIN_KM <= F.col("enough"))
+    def skip_outranked_cells(visits: DataFrame) -> DataFrame:
+        # Nothing is needed beyond the far corner of a cell that alone holds enough targets.
+        enough = F.min(F.when(F.col("n") >= count, F.col("farthest"))).over(Window.partitionBy("site", *matching))
+        bounded = visits.withColumns({"enough": F.coalesce(enough, "nearest"), "is_block": F.lit(False)})
+        return bounded.filter(F.col("nearest") - _MARGIN_KM <= F.col("enough"))
 
-    return _search(origins, targets, radius_km, matching, max(sparse_sites, count), skip_outranked_cells)
+    return _Search(radius_km, matching, sparse_sites).run(origins, targets, skip_outranked_cells).pairs
 
 
 def nearest_stations(stations: DataFrame, radius_km: float, count: int, sparse_sites: int = SPARSE_SITES) -> DataFrame:
@@ -92,90 +90,85 @@ def nearest_stations(stations: DataFrame, radius_km: float, count: int, sparse_s
     return nearest.select("short_id", "neighbour_id", F.col("km").alias("distance_km"))
 
 
-def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
-    """The rows with each group's first ``count`` distinct ``order`` values. Spark trims before the shuffle."""
-    place = F.dense_rank().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("_place", place).filter(F.col("_place") <= count).drop("_place")
-
-
-def _search(
-    origins: DataFrame,
-    targets: DataFrame,
-    radius_km: float,
-    matching: Sequence[str],
-    sparse_sites: int,
-    narrow: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """Descend into crowded cells and return the pairs found in sparse ones.
-
-    ``narrow`` gets the origins' visits to crowded cells in reach and those cells' residents, and
-    returns the visits that need a closer look.
-    """
-    origin = ["site", *_AXES, *matching]
-    probes = _first_probes(_placed(origins), radius_km, matching).select(*origin, "cell")
-    residents = _placed(targets).withColumn("cell", _cell(0, radius_km, matching))
-
-    found = []
-    for level in range(1, _MOST_HALVINGS + 1):
-        crowded = _crowded_cells(residents, sparse_sites)
-        if crowded.isEmpty():
-            break
-        crowded = materialize(crowded)
-        found.append(_pairs(probes, residents.join(crowded, "cell", "left_anti"), radius_km, matching))
-
-        residents = materialize(residents.join(crowded, "cell", "left_semi"))
-        visits = probes.join(crowded, "cell").select(*origin, "cell", *_box_distances())
-        visits = narrow(materialize(visits.filter(F.col("nearest") - _MARGIN_KM <= chord_km(radius_km))), residents)
-
-        halved = residents.withColumnRenamed("cell", "parent").withColumn("cell", _cell(level, radius_km, matching))
-        children = halved.select("parent", "cell").distinct()
-        probes = visits.withColumnRenamed("cell", "parent").join(children, "parent").select(*origin, "cell")
-        residents = halved.drop("parent")
-
-    found.append(_pairs(probes, residents, radius_km, matching))
-    return reduce(DataFrame.union, found)
+@dataclass(frozen=True)
+class _Search:
+    """One descent through nested cells. Those of level 0 are twice as wide as the radius."""
+
+    radius_km: float
+    matching: Sequence[str]
+    sparse_sites: int
+
+    def run(self, origins: DataFrame, targets: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> Surroundings:
+        """``judge`` gets the origins' visits to cells in reach, drops needless ones and marks ``is_block``."""
+        depth = self._depth(targets)
+        members = self._members(targets, depth)
+        visits = self._first_visits(origins)
+        visits = self._descend(visits, members, depth, judge) if depth else visits.withColumn("is_block", F.lit(False))
+
+        members = members.select("cell", F.col("site").alias("other"))
+        km = distance_km(F.col("site"), F.col("other"))
+        pairs = visits.filter(~F.col("is_block")).join(members, "cell").select("site", "other", km.alias("km"), *self.matching)
+        blocks = visits.filter("is_block").select("site", "cell")
+        in_blocks = members.join(blocks.select("cell").distinct(), "cell")
+        return Surroundings(pairs.filter(F.col("km") <= self.radius_km), blocks, in_blocks)
+
+    def _depth(self, targets: DataFrame) -> int:
+        """The first level at which no cell is crowded."""
+        for deepest in (0, _DEEPEST_LEVEL):
+            sizes = self._members(targets, deepest).groupBy("cell").count()
+            crowded_level = sizes.filter(F.col("count") > self.sparse_sites).agg(F.max("cell.level")).first()[0]
+            if crowded_level is None:
+                return 0
+        return crowded_level + 1
+
+    def _descend(self, visits: DataFrame, members: DataFrame, depth: int, judge: Callable) -> DataFrame:
+        """Follow visits into crowded cells, and return the visits at which they end."""
+        lows = (F.min(axis).alias(f"low_{axis}") for axis in _AXES)
+        highs = (F.max(axis).alias(f"high_{axis}") for axis in _AXES)
+        cells = materialize(members.groupBy("parent", "cell").agg(F.count("*").alias("n"), *lows, *highs))
+
+        origin, ended = ["site", *_AXES, *self.matching], []
+        for level in range(depth + 1):
+            measured = visits.join(cells, "parent" if level else "cell").select(*origin, "cell", "n", *_box_distances())
+            judged = judge(measured.filter(F.col("nearest") - _MARGIN_KM <= chord_km(self.radius_km)))
+            ends = F.col("is_block") | (F.col("n") <= self.sparse_sites) | F.lit(level == depth)
+            judged = materialize(judged.select(*origin, "cell", "is_block", ends.alias("ends")))
+            ended.append(judged.filter("ends"))
+            visits = judged.filter(~F.col("ends")).select(*origin, F.col("cell").alias("parent"))
+        return reduce(DataFrame.union, ended)
+
+    def _members(self, targets: DataFrame, deepest: int) -> DataFrame:
+        """Each target with its ``cell``, and that cell's ``parent``, at every level down to ``deepest``."""
+
+        def cell(level: Column) -> Column:
+            return self._cell(level, [F.floor(self._in_cells(axis) * F.pow(_SPLITS_PER_AXIS, level)) for axis in _AXES])
+
+        levelled = _placed(targets).withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
+        return levelled.withColumns({"cell": cell(F.col("level")), "parent": cell(F.col("level") - 1)})
+
+    def _first_visits(self, origins: DataFrame) -> DataFrame:
+        """Each origin with the eight cells of level 0 that its radius can touch."""
+        visits = _placed(origins)
+        for axis in _AXES:
+            lower = F.floor(self._in_cells(axis) - 0.5)
+            visits = visits.withColumn(f"cell_{axis}", F.explode(F.array(lower, lower + 1)))
+        return visits.withColumn("cell", self._cell(F.lit(0), [F.col(f"cell_{axis}") for axis in _AXES]))
+
+    def _in_cells(self, axis: str) -> Column:
+        return F.col(axis) / (2 * (self.radius_km + _MARGIN_KM))
+
+    def _cell(self, level: Column, indexes: Sequence[Column]) -> Column:
+        return F.struct(level.alias("level"), *(index.alias(axis) for axis, index in zip(_AXES, indexes)), *self.matching)
 
 
 def _placed(sites: DataFrame) -> DataFrame:
     return sites.withColumns(cartesian_km(F.col("site")))
 
 
-def _side_km(level: int, radius_km: float) -> float:
-    return 2 * (radius_km + _MARGIN_KM) / 2**level
-
-
-def _cell_key(level: int, indexes: Sequence[Column], matching: Sequence[str]) -> Column:
-    return F.struct(F.lit(level).alias("level"), *(index.alias(axis) for axis, index in zip(_AXES, indexes)), *matching)
-
-
-def _cell(level: int, radius_km: float, matching: Sequence[str]) -> Column:
-    return _cell_key(level, [F.floor(F.col(axis) / _side_km(level, radius_km)) for axis in _AXES], matching)
-
-
-def _first_probes(origins: DataFrame, radius_km: float, matching: Sequence[str]) -> DataFrame:
-    """Each origin with the eight top-level cells that its radius can touch."""
-    for axis in _AXES:
-        lower = F.floor(F.col(axis) / _side_km(0, radius_km) - 0.5)
-        origins = origins.withColumn(f"cell_{axis}", F.explode(F.array(lower, lower + 1)))
-    return origins.withColumn("cell", _cell_key(0, [F.col(f"cell_{axis}") for axis in _AXES], matching))
-
-
-def _crowded_cells(residents: DataFrame, sparse_sites: int) -> DataFrame:
-    lows = (F.min(axis).alias(f"low_{axis}") for axis in _AXES)
-    highs = (F.max(axis).alias(f"high_{axis}") for axis in _AXES)
-    return residents.groupBy("cell").agg(F.count("*").alias("n"), *lows, *highs).filter(F.col("n") > sparse_sites)
-
-
 def _box_distances() -> list[Column]:
     """The straight-line distances from an origin to the ``nearest`` and ``farthest`` point of a cell's box."""
     to_faces = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
     return [
-        reduce(F.hypot, (F.greatest(low, high, F.lit(0.0)) for low, high in to_faces)).alias("nearest"),
-        reduce(F.hypot, (F.least(low, high) for low, high in to_faces)).alias("farthest"),
+        F.sqrt(sum(F.pow(F.greatest(low, high, F.lit(0.0)), 2) for low, high in to_faces)).alias("nearest"),
+        F.sqrt(sum(F.pow(F.least(low, high), 2) for low, high in to_faces)).alias("farthest"),
     ]
-
-
-def _pairs(probes: DataFrame, residents: DataFrame, radius_km: float, matching: Sequence[str]) -> DataFrame:
-    met = probes.join(residents.select("cell", F.col("site").alias("other")), "cell")
-    measured = met.select("site", "other", distance_km(F.col("site"), F.col("other")).alias("km"), *matching)
-    return measured.filter(F.col("km") <= radius_km)

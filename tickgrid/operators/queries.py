@@ -22,14 +22,16 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed station with the id that the stored dimension has for it, or null."""
-    listed = latest_snapshot(spark, data_dir).select("uuid", "last_date")
-    return dimension.with_known_ids(listed, Inputs(spark, data_dir).stations)
+    inputs = Inputs(spark, data_dir)
+    matched = dimension.match_listings(inputs.stations, inputs.snapshots)
+    return matched.filter("is_listed").select("uuid", "last_date", "short_id")
 
 
 def find_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed stations that the stored dimension lacks."""
     inputs = Inputs(spark, data_dir)
-    return dimension.unknown_uuids(inputs.snapshots, inputs.stations)
+    matched = dimension.match_listings(inputs.stations, inputs.snapshots)
+    return matched.filter(F.col("short_id").isNull()).select("uuid", "first_date")
 
 
 def station_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,17 +63,18 @@ def slot_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclude_night_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots that count towards opening hours: those with a positive price from 04:00 on."""
-    return slot_aggregates(spark, data_dir).filter(resample.is_trading()).select("station_uuid", "day_hours")
+    slots = resample.slot_means(Inputs(spark, data_dir).ticks)
+    return slots.filter(resample.is_trading()).select("station_uuid", "day_hours")
 
 
 def opening_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last trading slot of every station-day, also of the single-slot days that a load drops."""
-    return resample.trading_days(slot_aggregates(spark, data_dir))
+    return resample.trading_days(resample.slot_means(Inputs(spark, data_dir).ticks))
 
 
 def opening_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's opening hours per day, inferred from when it reported prices."""
-    return resample.infer_opening_spans(slot_aggregates(spark, data_dir))
+    return resample.infer_opening_spans(resample.slot_means(Inputs(spark, data_dir).ticks))
 
 
 def clip_to_opening_span(spark: SparkSession, data_dir: str) -> DataFrame:

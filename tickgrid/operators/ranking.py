@@ -7,9 +7,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickgrid.operators.skew import fits_broadcast
 from tickgrid.runtime import materialize
 
-PRICE_BAND = 0.001
+PRICE_BAND = 0.002
+
+
+def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """The rows with each group's first ``count`` distinct ``order`` values. Spark trims before the shuffle."""
+    place = F.dense_rank().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("_place", place).filter(F.col("_place") <= count).drop("_place")
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
@@ -17,7 +24,7 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str, start: int =
 
     The rows are range-partitioned and numbered within each partition; only one count per
     partition is collected. Range bounds come from a sample, so the numbered rows are
-    checkpointed: a recomputed partition could otherwise hold other rows than were counted.
+    written down: a recomputed partition could otherwise hold other rows than were counted.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
@@ -48,35 +55,32 @@ def distribution(
     with bands of width ``band`` locates each wanted rank, and only the distinct values of those
     few bands are sorted. The width affects speed, never the result.
     """
-    counts = counts or {}
-    weight, number = F.col("_weight"), F.col(value)
-    tally = (
-        rows.dropna(subset=[*keys, value])
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("_weight"))
-        .withColumn("_band", F.coalesce(F.floor(number / band), F.lit(0)))
-    )
+    counts, number, place = counts or {}, F.col(value), [*keys, "_band"]
+    values = rows.dropna(subset=[*keys, value]).withColumn("_band", F.floor(number / band))
 
-    sums = {"n": weight, "_sum": weight * number, **{n: F.when(c, weight).otherwise(0) for n, c in counts.items()}}
+    sums = {"n": F.count("*"), "_sum": F.sum(number), **{name: F.count_if(test) for name, test in counts.items()}}
     in_order = Window.partitionBy(*keys).orderBy("_band")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     histogram = (
-        tally.groupBy(*keys, "_band")
-        .agg(*(F.sum(term).alias(name) for name, term in sums.items()))
+        values.groupBy(*place)
+        .agg(*(total.alias(name) for name, total in sums.items()))
         .select(
-            *keys,
-            "_band",
+            *place,
             F.col("n").alias("_size"),
             (F.sum("n").over(in_order) - F.col("n")).alias("_below"),
             *(F.sum(name).over(whole_group).alias(name) for name in sums),
         )
     )
 
-    below = F.col("_below")
+    below, copies = F.col("_below"), F.col("_copies")
     ranks = {name: fraction * (F.col("n") - 1) for name, fraction in percentiles.items()}
     holds_rank = [(F.ceil(rank) >= below) & (F.floor(rank) < below + F.col("_size")) for rank in ranks.values()]
-    near = tally.join(histogram.filter(reduce(or_, holds_rank)), [*keys, "_band"])
-    near = near.withColumn("_rank", below + F.sum(weight).over(Window.partitionBy(*keys, "_band").orderBy(value)) - weight)
+    wanted = materialize(histogram.filter(reduce(or_, holds_rank)))
+    if fits_broadcast(wanted.select(*place)):
+        values = values.join(F.broadcast(wanted.select(*place)), place, "left_semi")
+
+    near = values.groupBy(*place, value).agg(F.count("*").alias("_copies")).join(wanted, place)
+    near = near.withColumn("_rank", below + F.sum(copies).over(Window.partitionBy(*place).orderBy(value)) - copies)
 
     def interpolate(rank: Column) -> Column:
         lower = F.max(F.when(F.col("_rank") <= F.floor(rank), number))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import LOCAL_ZONE, SLOT, day_of, local_day, local_slot, slots_between
 from tickgrid.operators.fuels import without_nan
+from tickgrid.operators.ticks import is_keyed, on_last, with_place_in_day
 from tickgrid.schemas import FUELS
 
 
@@ -29,31 +30,23 @@ class Grid:
 HALF_HOURS = Grid()
 
 
-def is_keyed() -> Column:
-    """Whether a tick says when and by whom it was sent."""
-    return F.col("tick_time").isNotNull() & F.col("station_uuid").isNotNull()
-
-
-def tick_order(price: str) -> Column:
-    """A tick's place in time, or null if it lacks the price; ``max_by`` skips null places."""
-    return F.when(F.col(price).isNotNull(), F.struct("tick_time", "tick_id"))
-
-
-def aggregate_slots(ticks: DataFrame, grid: Grid = HALF_HOURS) -> DataFrame:
-    """Per station and slot with a tick: each fuel's mean and last price, and whether any mean is positive."""
+def slot_means(ticks: DataFrame, grid: Grid = HALF_HOURS, *extra: Column) -> DataFrame:
+    """Per station and slot with a tick: each fuel's mean, any ``extra`` aggregates, and whether a mean is positive."""
     slots = (
         without_nan(ticks.filter(is_keyed()))
         .groupBy("station_uuid", local_slot("tick_time", grid.zone, grid.slot).alias("day_hours"))
-        .agg(
-            F.count("*").alias("n_ticks"),
-            *(F.avg(fuel).alias(f"{fuel}_mean") for fuel in FUELS),
-            *(F.max_by(fuel, tick_order(fuel)).alias(f"{fuel}_last") for fuel in FUELS),
-        )
+        .agg(F.count("*").alias("n_ticks"), *(F.avg(fuel).alias(f"{fuel}_mean") for fuel in FUELS), *extra)
     )
     highest_mean = F.greatest(*(f"{fuel}_mean" for fuel in FUELS))
     return slots.withColumn("is_open", F.coalesce(highest_mean > 0, F.lit(False)))
 
 
+def aggregate_slots(ticks: DataFrame, grid: Grid = HALF_HOURS) -> DataFrame:
+    """The :func:`slot_means` together with each fuel's last price in the slot."""
+    lasts = (on_last(fuel).alias(f"{fuel}_last") for fuel in FUELS)
+    return slot_means(with_place_in_day(ticks, grid.zone), grid, *lasts)
+
+
 def is_trading(grid: Grid = HALF_HOURS) -> Column:
     """Whether a slot shows that its station is open: it has a positive price and is not at night."""
     return F.col("is_open") & (F.hour("day_hours") >= grid.opening_hour)
@@ -125,8 +118,8 @@ def regular_prices(
 
 def dense_prices(ticks: DataFrame, grid: Grid = HALF_HOURS) -> DataFrame:
     """Every station's price in every slot, day and night, from the first to the last date of any tick."""
-    dated = ticks.filter(is_keyed()).select(local_day("tick_time", grid.zone).alias("day"))
-    first_day, end_day = dated.agg(F.min("day"), F.date_add(F.max("day"), 1)).first()
+    first, last = (local_day(extreme("tick_time"), grid.zone) for extreme in (F.min, F.max))
+    first_day, end_day = ticks.filter(is_keyed()).agg(first, F.date_add(last, 1)).first()
     start, end = (F.lit(day).cast("timestamp_ntz") for day in (first_day, end_day))
 
     slot = F.col("day_hours")

@@ -1,6 +1,13 @@
-"""Looking back and ahead along each station's ticks, however many one station sends."""
+"""Looking back and ahead along each station's ticks, however many one station sends.
 
-from collections.abc import Mapping, Sequence
+An ordinary station is one window partition. A hot station is cut into blocks along the sort
+order. Each block is reduced to one row, the same scan runs over those rows, and its result tells
+every block what came before it.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,71 +17,82 @@ from tickgrid.operators.skew import ROWS_PER_TASK, hot_keys
 
 STATION = "station_uuid"
 
-# Tick ids are unique, so ticks that share all but these low bits number at most 65,536.
-_ID_BLOCK_BITS = 16
+# Tick ids are unique, so at most about a million ticks share all but these low bits.
+_ID_BLOCK_BITS = 20
+
+_last_present = partial(F.last, ignorenulls=True)
 
 
+@dataclass(frozen=True)
 class TickSequences:
-    """Window functions over each station's ticks that split the stations with too many ticks.
+    """An order of each station's ticks, and the nested ``blocks``, coarsest first, that cut up the hot stations.
 
-    An ordinary station is one window partition. A hot station is cut into small blocks along the
-    sort order. Each block is reduced to one row, the same scan runs over those rows, and its
-    result seeds every block with what came before it.
+    The scans leave the block columns in their result, so that a further scan needs no new shuffle.
     """
 
-    def __init__(self, ticks: DataFrame, rows_per_task: int = ROWS_PER_TASK):
-        self._hot = [key for key in hot_keys(ticks, F.col(STATION), rows_per_task) if key is not None]
+    order: Sequence[str]
+    hot_stations: Sequence[str]
+    blocks: Mapping[str, Column]
+
+    @classmethod
+    def by_time(cls, ticks: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> "TickSequences":
+        """By time, then id. Hot stations are cut into hours, and hours that are still too large into instants."""
+        hot, blocks = list(hot_keys(ticks, F.col(STATION), rows_per_task)), {}
+        if hot:
+            is_hot, micros = F.col(STATION).isin(hot), F.unix_micros("tick_time")
+            blocks["_hour"] = F.when(is_hot, F.floor(micros / MICROS_PER_HOUR)).otherwise(0)
+            station_hour = F.xxhash64(STATION, blocks["_hour"])
+            if bursts := hot_keys(ticks.filter(is_hot), station_hour, rows_per_task):
+                blocks["_burst"] = _id_block(is_hot & station_hour.isin(*bursts), micros)
+        return cls(["tick_time", "tick_id"], hot, blocks)
+
+    @classmethod
+    def by_arrival(cls, ticks: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> "TickSequences":
+        """By file day, then id. Rows that have neither come first."""
+        hot = list(hot_keys(ticks, F.col(STATION), rows_per_task))
+        blocks = {"_arrival": _id_block(F.col(STATION).isin(hot), F.col("file_day"))} if hot else {}
+        return cls(["file_day", "tick_id"], hot, blocks)
 
     def previous(self, ticks: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-        """Add each value as it was on the nearest earlier tick that has it, by time and then id."""
-        return self._nearest(ticks, values, F.unix_micros("tick_time"), F.col("tick_id"))
+        """Add each value as it was on the station's nearest earlier tick on which it is not null."""
+        return self._scan(ticks, values, F.asc, _last_present, F.max_by)
 
     def following(self, ticks: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-        """Add each value as it is on the nearest later tick that has it, by time and then id."""
-        return self._nearest(ticks, values, -F.unix_micros("tick_time"), F.bitwise_not("tick_id"))
+        """Add each value as it is on the station's nearest later tick on which it is not null."""
+        return self._scan(ticks, values, F.desc, _last_present, F.min_by)
 
     def greatest_so_far(self, ticks: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-        """Add each value's maximum over the ticks that arrived earlier, by file day and then id."""
-        day, tick_id = F.col("file_day"), F.col("tick_id")
-        blocks = [day, F.shiftright(tick_id, _ID_BLOCK_BITS)]
-        return self._scan(ticks, values, [day, tick_id], blocks, keep_greatest=True)
-
-    def _nearest(self, ticks: DataFrame, values: Mapping[str, Column], micros: Column, tick_id: Column) -> DataFrame:
-        blocks = [
-            F.floor(micros / MICROS_PER_HOUR),
-            F.struct(micros.alias("instant"), F.shiftright(tick_id, _ID_BLOCK_BITS).alias("ids")),
-        ]
-        return self._scan(ticks, values, [micros, tick_id], blocks, keep_greatest=False)
+        """Add each value's maximum over the station's earlier ticks."""
+        return self._scan(ticks, values, F.asc, F.max, lambda name, _place: F.max(name))
 
     def _scan(
         self,
         ticks: DataFrame,
         values: Mapping[str, Column],
-        order: Sequence[Column],
-        blocks: Sequence[Column],
-        keep_greatest: bool,
+        direction: Callable[[str], Column],
+        running: Callable[[str], Column],
+        total: Callable[[str, Column], Column],
     ) -> DataFrame:
-        is_hot = F.col(STATION).isin(self._hot)
-        sort_keys = {f"_order{i}": key for i, key in enumerate(order)}
-        levels = {f"_block{i}": F.when(is_hot, block) for i, block in enumerate(blocks) if self._hot}
-
-        def scan(rows: DataFrame, partition: list[str], ordering: list[str]) -> DataFrame:
-            rows = rows.withColumn("_is_seed", F.lit(False))
-            if len(partition) > 1:
-                position = F.struct(*ordering)
-                totals = [
-                    (F.max(n) if keep_greatest else F.max_by(n, F.when(F.col(n).isNotNull(), position))).alias(n)
-                    for n in values
-                ]
-                seeds = scan(rows.filter(is_hot).groupBy(*partition).agg(*totals), partition[:-1], partition[-1:])
-                rows = rows.unionByName(seeds.withColumn("_is_seed", F.lit(True)), allowMissingColumns=True)
-            earlier = (
-                Window.partitionBy(*partition)
-                .orderBy(F.desc("_is_seed"), *ordering)
-                .rowsBetween(Window.unboundedPreceding, -1)
-            )
-            folded = {n: (F.max(n) if keep_greatest else F.last(n, ignorenulls=True)).over(earlier) for n in values}
-            return rows.withColumns(folded).filter(~F.col("_is_seed")).drop("_is_seed")
-
-        staged = ticks.withColumns({**values, **sort_keys, **levels})
-        return scan(staged, [STATION, *levels], list(sort_keys)).drop(*sort_keys, *levels)
+        """``running`` folds a value along a window; ``total`` does so for a whole block, given each row's place."""
+        combine = F.greatest if running is F.max else F.coalesce
+
+        def scan(rows: DataFrame, block: list[str], order: Sequence[str]) -> DataFrame:
+            passed = Window.partitionBy(*block).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+            within = {name: running(name).over(passed) for name in values}
+            if len(block) == 1:
+                return rows.withColumns(within)
+
+            totals = (total(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in values)
+            reduced = rows.filter(F.col(STATION).isin(*self.hot_stations)).groupBy(*block).agg(*totals)
+            carried = scan(reduced, block[:-1], block[-1:]).select(*block, F.struct(*values).alias("_carried"))
+            joined = rows.join(carried.hint("shuffle_hash"), block, "left")
+            return joined.withColumns({n: combine(within[n], F.col("_carried")[n]) for n in values}).drop("_carried")
+
+        missing_blocks = {name: block for name, block in self.blocks.items() if name not in ticks.columns}
+        return scan(ticks.withColumns({**values, **missing_blocks}), [STATION, *self.blocks], self.order)
+
+
+def _id_block(applies: Column, moment: Column) -> Column:
+    """A block of bounded size for ticks that are ordered by ``moment`` and id; one constant for all others."""
+    ids = F.shiftright("tick_id", _ID_BLOCK_BITS)
+    return F.struct(F.when(applies, moment).alias("moment"), F.when(applies, ids).alias("ids"))

@@ -1,12 +1,13 @@
 """Upkeep of price stores that are addressed by day: compaction and the repair of late ticks."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import day_of, local_day
 from tickgrid.functions.prices import reported
-from tickgrid.operators.resample import is_keyed, regular_prices
+from tickgrid.operators.resample import regular_prices
 from tickgrid.operators.skew import lookup_join
+from tickgrid.operators.ticks import is_keyed
 from tickgrid.runtime import materialize
 from tickgrid.schemas import DATE, FLOAT, FUELS, LONG, PRICES, TEXT, WALL_CLOCK, record
 from tickgrid.sources.published import ParquetTable, Partitioning
@@ -29,11 +30,6 @@ def compact(prices: DataFrame, root: str) -> ParquetTable:
     return store
 
 
-def is_late() -> Column:
-    """Whether a tick came in a later day's file than that of its own local date."""
-    return F.col("file_day") > local_day("tick_time")
-
-
 class RepairablePrices:
     """A half-hour table in which every station-day is built from its own ticks alone, so it can be rebuilt alone."""
 

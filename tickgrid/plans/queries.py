@@ -12,6 +12,7 @@ from tickgrid.functions.clock import day_of
 from tickgrid.operators import markers
 from tickgrid.operators.activity import MONTH_DAYS, YEAR_DAYS, newest_slot, trailing_days
 from tickgrid.operators.dimension import build_dimension, with_labels
+from tickgrid.operators.ticks import days_late
 from tickgrid.plans import daily, maintenance, nightly, weekly, wide
 from tickgrid.plans.settings import Settings
 from tickgrid.plans.warehouse import Warehouse
@@ -180,5 +181,5 @@ def late_tick_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station-days that change when late ticks are merged into a table built from the punctual ones."""
     ticks = Inputs(spark, data_dir).ticks
     prices = maintenance.RepairablePrices(spark, scratch_folder(spark, "repair"))
-    prices.build(ticks.filter(~maintenance.is_late()))
-    return prices.repair(ticks.filter(maintenance.is_late()), ticks)
+    prices.build(ticks.filter(days_late() <= 0))
+    return prices.repair(ticks.filter(days_late() > 0), ticks)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import MINUTES_PER_DAY, iso_weekday, local_day, local_minute
 from tickgrid.operators.dimension import newest_listings
-from tickgrid.operators.resample import is_keyed
 from tickgrid.operators.skew import lookup_join
+from tickgrid.operators.ticks import is_keyed
 from tickgrid.runtime import materialize
 
 _CLOCK_TIME = r"\A(([01][0-9]|2[0-3]):[0-5][0-9]|24:00)\z"

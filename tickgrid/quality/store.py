@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickgrid.functions.clock import day_of, days_through, local_day, slots_between
 from tickgrid.operators.dimension import tick_ids
 from tickgrid.operators.fuels import aggregate_by_fuel, without_nan
-from tickgrid.operators.resample import aggregate_slots
+from tickgrid.operators.resample import slot_means
 from tickgrid.schemas import FUELS
 
 ABSOLUTE_TOLERANCE = 0.001
@@ -59,7 +59,7 @@ def reconcile(prices: DataFrame, stations: DataFrame, ticks: DataFrame) -> DataF
     """Per station, day and fuel: how many stored rows of slots with ticks disagree with the ticks' mean."""
     first_day, last_day = prices.agg(F.min("day_hours").cast("date"), F.max("day_hours").cast("date")).first()
     stored_days = local_day("tick_time").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
-    means = aggregate_slots(ticks.filter(stored_days)).join(tick_ids(stations), "station_uuid")
+    means = slot_means(ticks.filter(stored_days)).join(tick_ids(stations), "station_uuid")
 
     def measures(fuel: str) -> list[Column]:
         stored, mean = F.col(fuel), F.col(f"{fuel}_mean")

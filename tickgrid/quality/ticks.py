@@ -1,21 +1,18 @@
 """Faults in the raw ticks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import local_day
 from tickgrid.functions.prices import positive
-from tickgrid.operators.dimension import listings, tick_ids
+from tickgrid.operators.dimension import tick_ids
 from tickgrid.operators.fuels import positive_prices, without_nan
 from tickgrid.operators.ranking import distribution
-from tickgrid.operators.resample import is_keyed
 from tickgrid.operators.skew import lookup_join
+from tickgrid.operators.ticks import REPORT, days_late, is_keyed
 from tickgrid.runtime import materialize
 from tickgrid.schemas import FUELS
 
-# Ticks that agree in these columns are copies of one report.
-REPORT = ("station_uuid", "tick_time", "diesel", "e5", "e10")
-
 OUTLIER_FACTOR = 2
 MIN_PRICES_PER_DAY = 5
 
@@ -23,16 +20,15 @@ MIN_PRICES_PER_DAY = 5
 def file_faults(ticks: DataFrame) -> DataFrame:
     """Per file day, how many ticks lack keys, are late or resent, or have missing or non-positive prices."""
     ticks = without_nan(ticks)
-    days_late = F.datediff("file_day", local_day("tick_time"))
     faults = {
         "n_ticks": F.lit(True),
         "n_unkeyed": ~is_keyed(),
-        "n_late": days_late > 0,
+        "n_late": days_late() > 0,
         "n_missing_price": F.greatest(*(F.col(fuel).isNull() for fuel in FUELS)),
         "n_non_positive": F.least(*FUELS) <= 0,
     }
     senders = ticks.groupBy("file_day", "station_uuid").agg(
-        F.max(days_late).alias("days_late"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
+        F.max(days_late()).alias("days_late"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
     )
     files = senders.groupBy("file_day").agg(
         F.count("station_uuid").alias("n_stations"),
@@ -59,19 +55,17 @@ def file_faults(ticks: DataFrame) -> DataFrame:
 def unlisted(ticks: DataFrame, snapshots: DataFrame, stations: DataFrame) -> DataFrame:
     """The ticks whose station is not on their file day's list, in full, with a ``reason`` and any stored id."""
     key = ["station_uuid", "file_day"]
-    listed = listings(snapshots).select("uuid", "snapshot_date").distinct().toDF(*key)
-    ever_listed = listed.select("station_uuid").distinct().withColumn("was_listed", F.lit(True))
+    sent = ticks.select(*key, F.lit(False).alias("is_listed"))
+    listed = snapshots.select("uuid", "snapshot_date", F.lit(True))
+    station_days = sent.union(listed).dropna().groupBy(*key).agg(F.bool_or("is_listed").alias("is_listed"))
     reason = (
         F.when(F.col("was_listed"), "listed_other_day")
         .when(F.col("short_id").isNotNull(), "stored_only")
         .otherwise("unknown")
     )
     strays = (
-        ticks.select(*key)
-        .dropna()
-        .distinct()
-        .join(listed, key, "left_anti")
-        .join(ever_listed, "station_uuid", "left")
+        station_days.withColumn("was_listed", F.bool_or("is_listed").over(Window.partitionBy("station_uuid")))
+        .filter(~F.col("is_listed"))
         .join(tick_ids(stations), "station_uuid", "left")
         .select(*key, reason.alias("reason"), "short_id")
     )

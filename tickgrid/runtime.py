@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -39,9 +40,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="tickgrid-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="tickgrid-")).as_uri())
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -51,13 +51,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they survive the loss of an executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, where they survive the loss of an executor.
+
+    Unlike a checkpoint, the table is read by column, and Spark knows its size when it plans joins.
+    """
+    spark = rows.sparkSession
+    table = scratch_folder(spark, "step")
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side; raise the first failure once all have ended."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -13,8 +13,9 @@ Each table expects one writer at a time.
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,7 +104,11 @@ class PublishedTable(ABC):
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(self.version(), self._store(rows), note)
+        self.prepare_replacement(rows, **note)()
+
+    def prepare_replacement(self, rows: DataFrame, **note: Any) -> Callable[[], None]:
+        """Write ``rows`` out of sight, and return the quick last step that makes them the whole table."""
+        return partial(self._publish, self.version(), self._store(rows), note)
 
     def append(self, rows: DataFrame, **note: Any) -> None:
         """Add ``rows`` without rewriting anything."""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tickgrid.analytics.regions import offer_measures, stations_in_areas
 from tickgrid.functions.clock import local_day, week_monday
 from tickgrid.operators.fuels import aggregate_by_fuel, only_positive, without_nan
-from tickgrid.operators.resample import is_keyed, tick_order
 from tickgrid.operators.skew import lookup_join
+from tickgrid.operators.ticks import is_keyed, on_last, with_place
 from tickgrid.operators.weeks import weekly_means
 from tickgrid.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, TEXT, WALL_CLOCK, WEEKLY, record
 from tickgrid.sources.published import ParquetTable, Partitioning
@@ -60,9 +60,9 @@ class PriceBoard(UpsertingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         newest = aggregate_by_fuel(
-            without_nan(stream.filter(is_keyed())),
+            with_place(without_nan(stream.filter(is_keyed()))),
             ["station_uuid"],
-            lambda fuel: [F.max_by(fuel, tick_order(fuel)).alias("price"), F.max(tick_order(fuel)).alias("tick")],
+            lambda fuel: [on_last(fuel).alias("price"), on_last(fuel, "place").alias("tick")],
         )
         return newest.filter(F.col("price").isNotNull()).withColumns(
             {"reported_at": F.col("tick.tick_time"), "tick_id": F.col("tick.tick_id"), "on_offer": F.col("price") > 0}

@@ -1,28 +1,23 @@
 """Streams that build the base tables: typed ticks, clean ticks, stations and half-hourly prices."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickgrid.functions.clock import local_day
 from tickgrid.operators.dimension import extend_dimension, listings, tick_ids, with_labels
 from tickgrid.operators.fuels import without_nan
-from tickgrid.operators.resample import is_keyed, regular_prices
+from tickgrid.operators.resample import regular_prices
+from tickgrid.operators.ticks import REPORT, days_late, is_keyed, missing_key
 from tickgrid.plans.warehouse import Warehouse
-from tickgrid.quality.ticks import REPORT
-from tickgrid.schemas import DATE, LONG, STATION_ATTRIBUTES, STATIONS, TEXT, TICKS, record
+from tickgrid.schemas import DATE, LONG, REJECTED_TICKS, STATION_ATTRIBUTES, STATIONS, TEXT, TICKS, record
 from tickgrid.sources.landing import PRICE_FILES, QUARANTINE, parse_lines
 from tickgrid.sources.published import ParquetTable, Partitioning
 from tickgrid.streaming.inbox import Inbox
 from tickgrid.streaming.job import StreamJob, lacks_batch
 
-REJECTED_TICKS = record(TICKS, reason=TEXT)
-
-
-def missing_key() -> Column:
-    """Which key a tick lacks, as a reason for setting it aside; null if it has both."""
-    return F.when(F.col("tick_time").isNull(), "missing tick_time").when(F.col("station_uuid").isNull(), "missing station_uuid")
-
 
 class FeedIntake(StreamJob):
     """Turns the lines of arriving price files into typed ticks, and quarantines malformed ones."""
@@ -35,9 +30,7 @@ class FeedIntake(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         scan = parse_lines(batch, PRICE_FILES)
-        for table, rows in ((self.ticks, scan.good), (self.quarantine, scan.bad)):
-            if lacks_batch(table, batch_id):
-                table.append(rows, batch_id=batch_id)
+        self.write_once(batch_id, (self.ticks.append, scan.good), (self.quarantine.append, scan.bad))
 
     def result(self) -> DataFrame:
         """Control totals per file day, from both tables."""
@@ -64,14 +57,17 @@ class TickDeduplication(StreamJob):
         self.quarantine = ParquetTable(spark, f"{root}/quarantine", REJECTED_TICKS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(self.quarantine, batch_id):
-            self.quarantine.append(batch.filter(~is_keyed()).withColumn("reason", missing_key()), batch_id=batch_id)
-        if lacks_batch(self.ticks, batch_id):
-            keyed = without_nan(batch.filter(is_keyed()))
-            firsts = keyed.groupBy(*REPORT).agg(F.min(F.struct("file_day", "tick_id")).alias("first"))
-            seen = self.ticks.read(self.ticks.partitions_of(keyed))
-            unseen = firsts.join(seen, [firsts[name].eqNullSafe(seen[name]) for name in REPORT], "left_anti")
-            self.ticks.append(unseen.select("first.*", *REPORT), batch_id=batch_id)
+        keyed = without_nan(batch.filter(is_keyed()))
+        seen = self.ticks.read(self.ticks.partitions_of(keyed)).withColumn("is_seen", F.lit(True))
+        # One exact number for file day and id lets Spark aggregate by hashing; a struct would make it sort.
+        arrival = F.unix_date("file_day") * F.lit(Decimal(2**64)) + F.col("tick_id")
+        reports = (
+            keyed.unionByName(seen, allowMissingColumns=True)
+            .groupBy(*REPORT)
+            .agg(F.min("file_day").alias("file_day"), F.min_by("tick_id", arrival).alias("tick_id"), F.count("is_seen").alias("n_seen"))
+        )
+        unkeyed = batch.filter(~is_keyed()).withColumn("reason", missing_key())
+        self.write_once(batch_id, (self.ticks.append, reports.filter(F.col("n_seen") == 0)), (self.quarantine.append, unkeyed))
 
     def result(self) -> DataFrame:
         return self.ticks.read()
@@ -124,7 +120,7 @@ class DailyIngest(StreamJob):
 
         listed = listings(snapshots).select("uuid", "snapshot_date").distinct().toDF("station_uuid", "local_day")
         ids = tick_ids(stations.read()).join(listed, "station_uuid")
-        punctual = batch.filter(local_day("tick_time") == F.col("file_day"))
+        punctual = batch.filter(days_late() == 0)
         prices.append(regular_prices(punctual, ids, across_days=False), batch_id=batch_id, loaded_through=str(newest))
 
     def result(self) -> DataFrame:

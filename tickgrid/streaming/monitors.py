@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from tickgrid.functions.clock import MICROS_PER_HOUR, SLOT, local_day
 from tickgrid.functions.prices import mills
 from tickgrid.operators.fuels import by_fuel, only_positive
-from tickgrid.operators.resample import is_keyed
 from tickgrid.operators.sequences import TickSequences
 from tickgrid.operators.skew import ROWS_PER_TASK
-from tickgrid.schemas import DATE, DOUBLE, FUELS, INSTANT, LONG, TEXT, record
+from tickgrid.operators.ticks import days_late, is_keyed, missing_key, on_last, with_place_in_day
+from tickgrid.schemas import DATE, DOUBLE, FUELS, INSTANT, LONG, REJECTED_TICKS, TEXT, record
 from tickgrid.sources.published import ParquetTable, Partitioning
-from tickgrid.streaming.ingest import REJECTED_TICKS, missing_key
 from tickgrid.streaming.job import StreamJob, lacks_batch
 
 MOST_DAYS_LATE = 2
@@ -45,22 +44,17 @@ class SlotBars(StreamJob):
         self.set_aside = ParquetTable(spark, f"{root}/set_aside", REJECTED_TICKS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        too_late = F.datediff("file_day", local_day("tick_time")) > MOST_DAYS_LATE
-        return stream.withColumn("reason", missing_key().when(too_late, "too late"))
+        return stream.withColumn("reason", missing_key().when(days_late() > MOST_DAYS_LATE, "too late"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(self.set_aside, batch_id):
-            self.set_aside.append(batch.filter(F.col("reason").isNotNull()), batch_id=batch_id)
-        if lacks_batch(self.bars, batch_id):
-            seconds = F.unix_seconds("tick_time")
-            arrived = only_positive(batch.filter(F.col("reason").isNull())).select(
-                "station_uuid",
-                F.timestamp_seconds(seconds - F.pmod(seconds, SLOT.seconds)).alias("slot_start"),
-                *map(self._bar_of_one, FUELS),
-            )
-            parts = arrived.unionByName(self.bars.read(self.bars.partitions_of(arrived)))
-            merged = parts.groupBy("station_uuid", "slot_start").agg(*map(self._merged_bar, FUELS))
-            self.bars.replace_partitions(merged, batch_id=batch_id)
+        key, seconds, is_accepted = ["station_uuid", "slot_start"], F.unix_seconds("tick_time"), F.col("reason").isNull()
+        ticks = with_place_in_day(only_positive(batch.filter(is_accepted)))
+        ticks = ticks.withColumn("slot_start", F.timestamp_seconds(seconds - F.pmod(seconds, SLOT.seconds)))
+        arrived = ticks.groupBy(*key).agg(*(self._bar(fuel).alias(f"{fuel}_new") for fuel in FUELS))
+
+        both = arrived.join(self.bars.read(self.bars.partitions_of(ticks)), key, "full")
+        merged = both.withColumns({fuel: self._merged(F.col(fuel), F.col(f"{fuel}_new")) for fuel in FUELS})
+        self.write_once(batch_id, (self.bars.replace_partitions, merged), (self.set_aside.append, batch.filter(~is_accepted)))
 
     def result(self) -> DataFrame:
         def fields(fuel: str) -> list[Column]:
@@ -77,16 +71,18 @@ class SlotBars(StreamJob):
         return by_fuel(self.bars.read(), ["station_uuid"], fields).filter(F.col("n_prices") > 0)
 
     @staticmethod
-    def _bar_of_one(fuel: str) -> Column:
-        price = F.col(fuel)
-        amounts = (price.alias(name) for name in ("total", "low", "high"))
-        last = _stamped(fuel, "tick_time", "tick_id")
-        return F.struct(price.isNotNull().cast("long").alias("n"), *amounts, last.alias("last")).alias(fuel)
+    def _bar(fuel: str) -> Column:
+        last = F.struct(*(on_last(fuel, name).alias(name) for name in ("tick_time", "tick_id")), on_last(fuel).alias("price"))
+        amounts = {"n": F.count, "total": F.sum, "low": F.min, "high": F.max}
+        return F.struct(*(amount(fuel).alias(name) for name, amount in amounts.items()), last.alias("last"))
 
     @staticmethod
-    def _merged_bar(fuel: str) -> Column:
-        merges = {"n": F.sum, "total": F.sum, "low": F.min, "high": F.max, "last": F.max}
-        return F.struct(*(merge(F.col(fuel)[name]).alias(name) for name, merge in merges.items())).alias(fuel)
+    def _merged(stored: Column, arrived: Column) -> Column:
+        def add(a: Column, b: Column) -> Column:
+            return F.coalesce(a + b, a, b)
+
+        merges = {"n": add, "total": add, "low": F.least, "high": F.greatest, "last": F.greatest}
+        return F.struct(*(merge(stored[name], arrived[name]).alias(name) for name, merge in merges.items()))
 
 
 class ReportingSessions(StreamJob):
@@ -171,7 +167,7 @@ class JumpAlerts(StreamJob):
 
     def _jumps(self, quotes: DataFrame) -> DataFrame:
         earlier = {f"{fuel}_before": F.col(fuel) for fuel in FUELS}
-        compared = TickSequences(quotes, self.rows_per_task).greatest_so_far(quotes, earlier)
+        compared = TickSequences.by_arrival(quotes, self.rows_per_task).greatest_so_far(quotes, earlier)
 
         def fields(fuel: str) -> list[Column]:
             old, new = F.col(f"{fuel}_before"), F.col(fuel)
