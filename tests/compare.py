@@ -6,6 +6,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
+from tickgrid.sources.published import PublishedTable
+
 TABLES = (
     "price_ticks",
     "station_snapshots",
@@ -49,3 +51,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             f"{field.name} differs in {len(wrong)} rows, such as\n"
             f"{actual.take(wrong[:2]).to_pylist()}\nexpected\n{expected.take(wrong[:2]).to_pylist()}"
         )
+
+
+def local_files(table: PublishedTable) -> list[Path]:
+    """The data files of a published table on the local disk, in the order of its listing."""
+    paths = [Path(location.removeprefix("file:")) for location in table.paths()]
+    return [file for path in paths for file in (sorted(path.glob("part-*")) if path.is_dir() else [path])]

@@ -71,7 +71,7 @@ class Commands:
 
     def forecast(self, day: date | None) -> None:
         """Publish every active station's price curve for a day."""
-        publish_day_curves(self.warehouse.prices.read(), day or daily.local_today(), f"{self.warehouse.root}/forecasts")
+        publish_day_curves(self.warehouse.prices.read(), day or daily.local_today(), self.warehouse.forecasts)
 
     def nightly(self, day: date | None) -> None:
         """Run the whole nightly chain and print its control totals."""

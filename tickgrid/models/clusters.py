@@ -36,7 +36,8 @@ def daily_shapes(prices: DataFrame, fuel: str = "e10") -> DataFrame:
 def station_types(profiles: DataFrame, types: int = TYPES) -> DataFrame:
     """Group profiles by k-means, and give each its ``swing`` and its ``distance`` from its group's mean."""
     profiles = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    if profiles.isEmpty():
+    if len(profiles.select("profile").distinct().take(2)) < 2:
+        # MLlib cannot fit fewer than two different points.
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         k_means = KMeans(k=types, seed=SEED, predictionCol="cluster_id", initSteps=5)

@@ -10,10 +10,8 @@ from tickgrid.functions.prices import array_median
 from tickgrid.operators.fuels import aggregate_by_fuel, lowest_per_slot, positive_prices
 from tickgrid.operators.resample import HALF_HOURS
 from tickgrid.runtime import materialize
-from tickgrid.schemas import DOUBLE, FUELS, LONG, TEXT, WALL_CLOCK, record
-from tickgrid.sources.published import ParquetTable, Partitioning
-
-FORECASTS = record(short_id=LONG, fuel=TEXT, day_hours=WALL_CLOCK, forecast=DOUBLE, baseline=DOUBLE, actual=DOUBLE)
+from tickgrid.schemas import FORECASTS, FUELS
+from tickgrid.sources.published import PublishedTable
 
 HISTORY_DAYS = 30
 # A day's weight in a station's level halves with every this many days of age.
@@ -64,11 +62,9 @@ def day_curves(prices: DataFrame, target: date) -> DataFrame:
     )
 
 
-def publish_day_curves(prices: DataFrame, target: date, root: str) -> DataFrame:
-    """Put the curves for ``target`` into the forecast table at ``root``, next to those of other days, and return them."""
-    table = ParquetTable(prices.sparkSession, root, FORECASTS, Partitioning("day", day_of(), gather=False))
+def publish_day_curves(prices: DataFrame, target: date, table: PublishedTable) -> None:
+    """Put the curves for ``target`` into a table that is partitioned by day, next to those of other days."""
     table.replace_partitions(day_curves(prices, target), cleared=[str(target)])
-    return table.read([str(target)])
 
 
 def backtest(prices: DataFrame) -> DataFrame:

@@ -29,16 +29,19 @@ def market_ratios(prices: DataFrame) -> DataFrame:
     return prices.join(F.broadcast(one_per_week), week).withColumn("ratio", F.col("price") / F.col("market"))
 
 
-def expected_levels(weekly: DataFrame, stations: DataFrame, fuel: str = "e10") -> DataFrame:
-    """Every station's ``expected_level`` by brand and location, and its ``price_level`` if it has prices.
+def price_levels(weekly: DataFrame, fuel: str = "e10") -> DataFrame:
+    """Each station's ``price_level``, the median of its weekly ratios to the market."""
+    prices = positive_prices(weekly, "short_id", "iso_year", "iso_week").filter(F.col("fuel") == fuel)
+    return market_ratios(prices).groupBy("short_id").agg(F.median("ratio").alias("price_level"))
+
+
+def expected_levels(levels: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every station's ``expected_level`` by brand and location, next to its ``price_level`` if ``levels`` has one.
 
     The model adds one effect per trait to the log level. Each effect is the mean residual left by
     the traits before it, shrunk towards 0 where few stations share the value. All folds are fitted
     side by side, and a station is predicted by the model that never saw its fold.
     """
-    prices = positive_prices(weekly, "short_id", "iso_year", "iso_week").filter(F.col("fuel") == fuel)
-    levels = market_ratios(prices).groupBy("short_id").agg(F.median("ratio").alias("price_level"))
-
     cell = F.when(has_position(), F.concat_ws("/", *(F.floor(F.col(axis) * 4) for axis in ("latitude", "longitude"))))
     traits = {"brand": brand_key(), "zone": postal_zone(), "area": postal_area(), "city": F.lower(F.trim("city")), "cell": cell}
     # Each step names a trait and how many stations it takes to move its effect half way.

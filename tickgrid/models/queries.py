@@ -9,7 +9,7 @@ from tickgrid.functions.clock import DAY
 from tickgrid.models import clusters, forecast, levels, price_index, waiting
 from tickgrid.operators.activity import newest_slot
 from tickgrid.plans.daily import local_today
-from tickgrid.runtime import scratch_folder
+from tickgrid.plans.warehouse import Warehouse
 from tickgrid.sources.inputs import Inputs
 
 HELD_OUT_DAYS = 7
@@ -22,8 +22,9 @@ def _newest_day(prices: DataFrame) -> date:
 
 def forecast_day_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half-hourly forecast for the newest stored date, next to the prices that it did not see."""
-    prices = Inputs(spark, data_dir).prices
-    return forecast.publish_day_curves(prices, _newest_day(prices), scratch_folder(spark, "forecasts"))
+    prices, table = Inputs(spark, data_dir).prices, Warehouse.scratch(spark).forecasts
+    forecast.publish_day_curves(prices, _newest_day(prices), table)
+    return table.read()
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def station_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced station's level next to the one that its brand and location imply."""
     inputs = Inputs(spark, data_dir)
-    return levels.expected_levels(inputs.weekly, inputs.stations).filter(F.col("price_level").isNotNull())
+    expected = levels.expected_levels(levels.price_levels(inputs.weekly), inputs.stations)
+    return expected.filter(F.col("price_level").isNotNull())
 
 
 def pricing_regime_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

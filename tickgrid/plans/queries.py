@@ -163,6 +163,13 @@ def map_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     return markers.legend(markers.with_colours(markers.map_points(map_rows(spark, data_dir))))
 
 
+def sink_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The markers with their popups, published as one GeoJSON layer per map."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    weekly.publish_maps(inputs.weekly, inputs.stations, warehouse)
+    return warehouse.maps.read()
+
+
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of all outputs after the nightly chain on the day after the newest price file."""
     inputs = Inputs(spark, data_dir)

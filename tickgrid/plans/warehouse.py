@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickgrid.functions.clock import day_of
 from tickgrid.operators.dimension import with_labels
 from tickgrid.runtime import run_together, scratch_folder
-from tickgrid.schemas import INT, LABELLED_STATIONS, LONG, MAP_LEGEND, PRICES, WEEK_LOOKUP, WEEKLY, record
+from tickgrid.schemas import FORECASTS, INT, LABELLED_STATIONS, LONG, MAP_LEGEND, PRICES, WEEK_LOOKUP, WEEKLY, record
 from tickgrid.sources.feather import FeatherTable
 from tickgrid.sources.geojson import MapLayers
 from tickgrid.sources.published import CsvLookup, ParquetTable, Partitioning
@@ -39,6 +39,8 @@ class Warehouse:
         self.maps = MapLayers(spark, f"{root}/maps")
         self.map_legends = CsvLookup(spark, f"{root}/map_legends", MAP_LEGEND, order=["fuel", "week_total", "bin"])
 
+        self.forecasts = ParquetTable(spark, f"{root}/forecasts", FORECASTS, Partitioning("day", day_of(), gather=False))
+
     @classmethod
     def scratch(cls, spark: SparkSession, **tables: DataFrame) -> "Warehouse":
         """A new warehouse in the shared scratch space, with writable copies of any given tables."""

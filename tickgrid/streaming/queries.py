@@ -15,16 +15,16 @@ from tickgrid.sources.folders import Folder
 from tickgrid.sources.inputs import Inputs
 from tickgrid.sources.landing import LandingFolder
 from tickgrid.streaming.aggregates import AreaPrices, PriceBoard, WeeklyMeans
-from tickgrid.streaming.inbox import Inbox, in_deliveries
+from tickgrid.streaming.inbox import DELIVERIES, Inbox, in_deliveries
 from tickgrid.streaming.ingest import DailyIngest, FeedIntake, StationUpsert, TickDeduplication
 from tickgrid.streaming.job import StreamJob
 from tickgrid.streaming.monitors import JumpAlerts, ReportingSessions, SlotBars
 
 
-def replay(job: StreamJob, rows: DataFrame, day: Column) -> DataFrame:
+def replay(job: StreamJob, rows: DataFrame, day: Column, deliveries: int = DELIVERIES) -> DataFrame:
     """Feed stored rows to a job through an inbox, cut by ``day``, and return its result."""
     inbox = Inbox(job.spark, f"{job.root}/inbox", rows.schema)
-    for delivery in in_deliveries(inbox.stage(rows, day)):
+    for delivery in in_deliveries(inbox.stage(rows, day), deliveries):
         inbox.release(delivery)
         job.drain(inbox.stream())
     return job.result()
