@@ -75,7 +75,10 @@ FEED = {
         "2021-10-30 06:05:00+02:00,a,1.5,1.7,1.6,1,1,1",
         "2021-10-30 06:05:00,a,1.5,1.7,1.6,1,1,1",
         '2021-10-30 06:05:00+02,"",1.5,1.7,1.6,1,1,1',
-        *(f"2021-10-30 07:00:00+02,a,{bad},1.7,1.6,1,1,1" for bad in ('"1,5"', "1e3", "NaN", " 1.5", "+1.5", "-", "1.5d")),
+        *(
+            f"2021-10-30 07:00:00+02,a,{bad},1.7,1.6,1,1,1"
+            for bad in ('"1,5"', "1e3", "NaN", " 1.5", "+1.5", "-", "1.5d")
+        ),
         "2021-10-30 06:05:00+02,a,1.5,1.7,1.6,1,1",
         "2021-10-30 06:05:00+02,a,1.5,1.7,1.6,1,1,1,",
         PRICE_HEADER,
@@ -144,7 +147,9 @@ def _fuels(dice: random.Random, odd_share: float) -> dict:
     """Prices in sixteenths, which add up exactly, so that ties stay ties in any order of summation."""
 
     def price():
-        return dice.choice([None, None, NAN, 0.0, -1.5, 9.5, 0.125]) if dice.random() < odd_share else dice.randint(22, 26) / 16
+        return dice.choice(
+            [None, None, NAN, 0.0, -1.5, 9.5, 0.125]
+        ) if dice.random() < odd_share else dice.randint(22, 26) / 16
 
     return {fuel: price() for fuel in schemas.FUELS}
 
@@ -180,7 +185,9 @@ def _ticks(dice: random.Random) -> list[dict]:
 
 
 def _snapshots(dice: random.Random) -> list[dict]:
-    lives = {"a": range(3), "A": range(4), " a": range(4), "k": range(6, 99), "\U0001f697": range(18, 99), "h": range(0)}
+    lives = {
+        "a": range(3), "A": range(4), " a": range(4), "k": range(6, 99), "\U0001f697": range(18, 99), "h": range(0)
+    }
     rows = []
     for number, uuid in enumerate(UUIDS):
         variants = [{**_station(dice, number), "openingtimes_json": HOURS[number % len(HOURS)]} for _ in range(2)]
@@ -207,7 +214,9 @@ def _prices(dice: random.Random) -> list[dict]:
 def _weekly(dice: random.Random) -> list[dict]:
     weeks = [(year, week) for year, last in ((2020, 52), (2021, 9)) for week in range(1, last + 1) if week != 45]
     return [
-        {"short_id": short_id, "iso_year": year, "iso_week": week, **_fuels(dice, 0.1)} | ({"e5": 1.7} if short_id == 1 else {})
+        {"short_id": short_id, "iso_year": year, "iso_week": week, **_fuels(dice, 0.1)} | (
+            {"e5": 1.7} if short_id == 1 else {}
+        )
         for year, week in weeks
         for short_id in [*IDS, 999]
         if dice.random() < 0.9

@@ -19,7 +19,9 @@ def arrow_table(schema: StructType, rows: list[dict]) -> pa.Table:
         parse = _PARSERS.get(field.dataType.typeName())
         return parse(given) if parse and isinstance(given, str) else given
 
-    return pa.Table.from_pylist([{f.name: value(f, r.get(f.name)) for f in schema} for r in rows], to_arrow_schema(schema))
+    return pa.Table.from_pylist(
+        [{f.name: value(f, r.get(f.name)) for f in schema} for r in rows], to_arrow_schema(schema)
+    )
 
 
 def table(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFrame:
@@ -29,14 +31,18 @@ def table(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFram
 def ticks(spark: SparkSession, *rows: tuple, first_id: int = 1) -> DataFrame:
     """Ticks from (time, uuid, e5, e10, diesel, file day); the file day defaults to the time's date."""
     names = ("tick_time", "station_uuid", "e5", "e10", "diesel", "file_day")
-    filled = [{"tick_id": n, "file_day": (r[0] or "")[:10], **dict(zip(names, r))} for n, r in enumerate(rows, first_id)]
+    filled = [
+        {"tick_id": n, "file_day": (r[0] or "")[:10], **dict(zip(names, r))} for n, r in enumerate(rows, first_id)
+    ]
     return table(spark, schemas.TICKS, filled)
 
 
 def snapshots(spark: SparkSession, lists: dict[str, str]) -> DataFrame:
     """Station lists from a day and its one-letter uuids."""
     listed = [(day, uuid) for day, uuids in lists.items() for uuid in uuids]
-    rows = [{"snapshot_id": n, "snapshot_date": d, "uuid": u, "brand": f"{u} on {d}"} for n, (d, u) in enumerate(listed)]
+    rows = [
+        {"snapshot_id": n, "snapshot_date": d, "uuid": u, "brand": f"{u} on {d}"} for n, (d, u) in enumerate(listed)
+    ]
     return table(spark, schemas.SNAPSHOTS, rows)
 
 

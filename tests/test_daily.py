@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from tests import rows
 from tests.compare import local_files
+from tickgrid.functions.clock import DayRange
 from tickgrid.operators.resample import Grid, aggregate_slots, regular_prices
 from tickgrid.plans import daily
 from tickgrid.plans.warehouse import Warehouse
-from tickgrid.sources.feeds import DayRange, TableFeed
+from tickgrid.sources.feeds import TableFeed
 from tickgrid.sources.inputs import Inputs
 
 JANUARY = {day: date(2024, 1, day) for day in range(1, 20)}
@@ -126,7 +127,9 @@ def test_catch_up_resumes_after_a_stop_between_its_writes_with_the_same_batches(
     assert daily.backlog(feed, restarted, batch_days=2) == [DayRange(JANUARY[3], JANUARY[5])]
     assert daily.catch_up(feed, restarted, batch_days=2) == 1
     assert rows.plain(restarted.stations.read(), "short_id", "uuid") == list(enumerate("abc"))
-    assert rows.plain(restarted.prices.read(), "day_hours", "short_id") == sorted((t[:16], "abc".index(u)) for t, u, *_ in reports)
+    assert rows.plain(restarted.prices.read(), "day_hours", "short_id") == sorted(
+        (t[:16], "abc".index(u)) for t, u, *_ in reports
+    )
 
 
 @pytest.mark.parametrize(
@@ -155,6 +158,10 @@ def test_the_last_price_goes_by_instant_and_then_id_however_they_are_numbered(sp
 
 
 def test_the_grid_can_have_another_zone_slot_and_opening_hour(spark):
-    ticks = rows.ticks(spark, ("2024-01-01 01:50+09", "a", 1.0, None, None), ("2024-01-01 03:10+09", "a", 2.0, None, None))
+    ticks = rows.ticks(
+        spark, ("2024-01-01 01:50+09", "a", 1.0, None, None), ("2024-01-01 03:10+09", "a", 2.0, None, None)
+    )
     hourly = regular_prices(ticks, grid=Grid("Asia/Tokyo", timedelta(hours=1), opening_hour=0))
-    assert rows.plain(hourly, "day_hours", "e5") == [("2024-01-01 01:00", 1.0), ("2024-01-01 02:00", 1.0), ("2024-01-01 03:00", 2.0)]
+    assert rows.plain(hourly, "day_hours", "e5") == [
+        ("2024-01-01 01:00", 1.0), ("2024-01-01 02:00", 1.0), ("2024-01-01 03:00", 2.0)
+    ]

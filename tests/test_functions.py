@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import rows
 from tickgrid import schemas
-from tickgrid.functions import clock, colours, geo, prices, text
+from tickgrid.functions import clock, colours, geo, numbers, text
 
 
 def evaluate(spark, expression, values, kind):
@@ -43,7 +43,9 @@ def test_week_keys_and_mondays(spark):
 
 def test_labels_keep_their_shape_when_parts_are_missing(spark):
     address = {"street": "Weg", "post_code": "01067", "city": "Dresden"}
-    stations = rows.table(spark, schemas.STATIONS, [{"station_name": "Hof", **address}, {"brand": "", "station_name": "Hof"}, address])
+    stations = rows.table(
+        spark, schemas.STATIONS, [{"station_name": "Hof", **address}, {"brand": "", "station_name": "Hof"}, address]
+    )
     assert rows.plain(stations.select(text.address_label(", "), text.address_label(" \n"))) == [
         (",  ,  ", " \n  \n "),
         ("Hof, Weg , 01067 Dresden", "Hof \nWeg  \n01067 Dresden"),
@@ -52,18 +54,24 @@ def test_labels_keep_their_shape_when_parts_are_missing(spark):
 
 
 def test_popup_numbers_have_one_to_three_decimals(spark):
-    shown = evaluate(spark, text.three_decimals(F.col("x")), [1.7424, 1.7, 0.0, 1.0625, 1.1875, -0.001, 1e8], schemas.DOUBLE)
+    shown = evaluate(
+        spark, text.three_decimals(F.col("x")), [1.7424, 1.7, 0.0, 1.0625, 1.1875, -0.001, 1e8], schemas.DOUBLE
+    )
     assert shown == ["1.742", "1.7", "0.0", "1.062", "1.188", "-0.001", "100000000.0"]
 
 
 def test_popups_escape_text_and_default_to_all_columns(spark):
     row = rows.table(spark, schemas.record(name=schemas.TEXT, e5=schemas.FLOAT), [{"name": '<i>"A&B"', "e5": 1.7}])
-    assert rows.plain(row.select(text.popup_html(row.schema))) == [('<b>name</b>: &lt;i&gt;"A&amp;B"<br><b>e5</b>: 1.7<br>',)]
+    assert rows.plain(row.select(text.popup_html(row.schema))) == [
+        ('<b>name</b>: &lt;i&gt;"A&amp;B"<br><b>e5</b>: 1.7<br>',)
+    ]
 
 
 def test_csv_fields_undo_what_a_csv_writer_does(spark):
     dice = random.Random(0)
-    records = [["".join(dice.choices('a ",\\ü', k=dice.randrange(5))) for _ in range(dice.randint(1, 5))] for _ in range(300)]
+    records = [
+        ["".join(dice.choices('a ",\\ü', k=dice.randrange(5))) for _ in range(dice.randint(1, 5))] for _ in range(300)
+    ]
     written = io.StringIO()
     csv.writer(written).writerows(records)
     assert evaluate(spark, text.csv_fields(F.col("x")), written.getvalue().splitlines(), schemas.TEXT) == records
@@ -92,4 +100,4 @@ def test_a_degree_of_the_equator_measures_111_km_also_across_the_date_line(spark
 
 def test_array_median(spark):
     lists = spark.createDataFrame([([3.0, 1.0, 2.0],), ([4.0, 1.0],), ([],)], "x array<double>")
-    assert rows.plain(lists.select(prices.array_median(F.col("x")))) == [(2.0,), (2.5,), (None,)]
+    assert rows.plain(lists.select(numbers.array_median(F.col("x")))) == [(2.0,), (2.5,), (None,)]

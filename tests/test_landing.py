@@ -23,7 +23,9 @@ def landing(spark, awkward_dir, tmp_path_factory):
 
 
 def test_the_archive_is_restored_byte_for_byte(landing):
-    assert {path: landing.folder.read_text(path) for path in FEED} == {path: "\n".join(FEED[path]) + "\n" for path in FEED}
+    assert {path: landing.folder.read_text(path) for path in FEED} == {
+        path: "\n".join(FEED[path]) + "\n" for path in FEED
+    }
 
 
 def test_only_properly_named_files_count(landing):
@@ -36,10 +38,10 @@ def test_every_line_is_either_good_or_quarantined_once_with_its_reason(landing,
     feed, path = CsvFeed(landing, str(tmp_path)), "prices/2021/10/2021-10-30-prices.csv"
     feed.scan("prices")
     good = feed.scan("prices", [date(2021, 10, 30)])
-    bad = rows.plain(feed.quarantine["prices"].read(), "line_no", "line_text", "reason", "file")
+    bad = rows.plain(feed.quarantine["prices"].read(), "line_no", "line_text", "reason", "file_path")
 
     assert sorted(n for n, *_ in bad + rows.plain(good, "line_no")) == list(range(1, len(FEED[path])))
-    assert all(text == FEED[path][n] and file.endswith(path) for n, text, _, file in bad)
+    assert all(text == FEED[path][n] and file == path for n, text, _, file in bad)
     assert Counter(reason for _, _, reason, _ in bad) == {
         "wrong number of fields": 3,
         "malformed tick_time": 5,

@@ -91,5 +91,7 @@ def test_the_single_commands_build_a_warehouse_step_by_step(spark, settings_file
 def test_stored_tables_can_be_imported(spark, settings_file, warehouse, awkward_dir):
     cli.main([settings_file, "import-tables", "--folder", awkward_dir])
     inputs = Inputs(spark, awkward_dir)
-    for table, source in ((warehouse.prices, inputs.prices), (warehouse.stations, inputs.stations), (warehouse.weekly, inputs.weekly)):
+    for table, source in (
+        (warehouse.prices, inputs.prices), (warehouse.stations, inputs.stations), (warehouse.weekly, inputs.weekly)
+    ):
         assert_same_rows(table.read().select(*source.columns).toArrow(), source.toArrow())

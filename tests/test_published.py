@@ -64,7 +64,9 @@ def test_a_table_can_be_replaced_from_itself_while_earlier_readers_go_on(table):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     before = content(table.read())
-    failing = rows.weekly(spark, (1, 2025, 1), (2, 2026, 1)).withColumn("e10", F.when(F.col("short_id") == 2, F.raise_error("lost")))
+    failing = rows.weekly(spark, (1, 2025, 1), (2, 2026, 1)).withColumn(
+        "e10", F.when(F.col("short_id") == 2, F.raise_error("lost"))
+    )
     with pytest.raises(Exception, match="lost"):
         table.replace(failing)
     assert content(table.read()) == before
@@ -91,7 +93,9 @@ def test_feather_files_open_anywhere_and_strays_of_failed_attempts_are_ignored(s
 
 
 def test_foreign_feather_files_are_read_by_column_name(spark, tmp_path):
-    feather.write_feather(pa.table({"e5": [1.5], "other": ["x"], "short_id": pa.array([4], pa.int32())}), tmp_path / "a.ftr")
+    feather.write_feather(
+        pa.table({"e5": [1.5], "other": ["x"], "short_id": pa.array([4], pa.int32())}), tmp_path / "a.ftr"
+    )
     wanted = schemas.record(short_id=schemas.LONG, e5=schemas.DOUBLE)
     assert rows.plain(read_feather(spark, [str(tmp_path / "a.ftr")], wanted)) == [(4, 1.5)]
 
@@ -104,7 +108,9 @@ def test_large_partitions_are_cut_into_several_files():
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(Path(file.removeprefix("file://")).is_relative_to(shared) for file in materialize(spark.range(3)).inputFiles())
+    assert all(
+        Path(file.removeprefix("file://")).is_relative_to(shared) for file in materialize(spark.range(3)).inputFiles()
+    )
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])

@@ -36,9 +36,13 @@ def crowded(spark, tmp_path_factory):
     dice, folder = random.Random(3), tmp_path_factory.mktemp("crowded")
     spreads = [0.0] * 60 + [0.002] * 120 + [0.08] * 120
     positions = [(52.5 + dice.gauss(0, spread), 13.4 + dice.gauss(0, spread)) for spread in spreads]
-    offers = [("2024-01-01 12:00+01", f"s{n}", 1.7, dice.choice([1.6, 1.7, None]), dice.random()) for n in range(len(spreads))]
+    offers = [
+        ("2024-01-01 12:00+01", f"s{n}", 1.7, dice.choice([1.6, 1.7, None]), dice.random()) for n in range(len(spreads))
+    ]
     write_empty_tables(folder)
-    pq.write_table(rows.stations(spark, *dice.sample(positions, len(positions))).toArrow(), folder / "stored_stations.parquet")
+    pq.write_table(
+        rows.stations(spark, *dice.sample(positions, len(positions))).toArrow(), folder / "stored_stations.parquet"
+    )
     pq.write_table(rows.ticks(spark, *offers).toArrow(), folder / "price_ticks.parquet")
     return Inputs(spark, str(folder))
 
@@ -65,11 +69,15 @@ def test_splitting_hot_stations_changes_no_result(awkward, rows_per_task, blocks
 
 
 def test_a_flood_at_one_instant_is_split_by_id(spark):
-    flood = rows.ticks(spark, *(("2024-01-01 12:00+01", "a", None if n % 5 else float(n)) for n in range(40)), first_id=0)
+    flood = rows.ticks(
+        spark, *(("2024-01-01 12:00+01", "a", None if n % 5 else float(n)) for n in range(40)), first_id=0
+    )
     flood = flood.withColumn("tick_id", F.col("tick_id") * 2**19)
     scanned = TickSequences.by_time(flood, rows_per_task=10).previous(flood, {"before": F.col("e5")})
     assert scanned.select("_burst").distinct().count() == 20
-    assert [before for _, before in rows.plain(scanned, "tick_id", "before")] == [None, *(n // 5 * 5 for n in range(39))]
+    assert [before for _, before in rows.plain(scanned, "tick_id", "before")] == [
+        None, *(n // 5 * 5 for n in range(39))
+    ]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -98,12 +106,21 @@ def test_positions_are_consecutive_across_partitions(spark):
 @pytest.mark.parametrize("band", [1e-9, 0.01, 1e6])
 def test_percentiles_are_exact_for_any_band_width(spark, band):
     dice = np.random.default_rng(0)
-    groups = {"one": [1.5], "two": [-1.0, 1e200], "tied": dice.choice([0.0, 1.5, 1.6], 200), "smooth": dice.normal(0, 0.1, 501)}
-    values = spark.createDataFrame([(k, float(v)) for k in groups for v in [*groups[k], math.nan]] + [("one", None)], "k string, v double")
+    groups = {
+        "one": [1.5],
+        "two": [-1.0, 1e200],
+        "tied": dice.choice([0.0, 1.5, 1.6], 200),
+        "smooth": dice.normal(0, 0.1, 501),
+    }
+    values = spark.createDataFrame(
+        [(k, float(v)) for k in groups for v in [*groups[k], math.nan]] + [("one", None)], "k string, v double"
+    )
     fractions = {"least": 0.0, "low": 0.05, "middle": 0.5, "most": 1.0}
     found = {row.k: row for row in distribution(values, ["k"], "v", fractions, band=band).collect()}
     for key, numbers in groups.items():
-        assert [found[key][name] for name in fractions] == pytest.approx(np.quantile(numbers, list(fractions.values())), rel=1e-12)
+        assert [found[key][name] for name in fractions] == pytest.approx(
+            np.quantile(numbers, list(fractions.values())), rel=1e-12
+        )
         assert (found[key].n, found[key].mean) == (len(numbers), pytest.approx(np.mean(numbers)))
 
 
@@ -130,7 +147,9 @@ def test_a_crowd_is_not_paired_up(crowded):
 
 
 def test_successions_are_the_same_when_every_cell_counts_as_crowded(awkward):
-    assert_equals_sql(stations.successions(awkward.snapshots, sparse_sites=0), "analytics/reregistered_stations", awkward)
+    assert_equals_sql(
+        stations.successions(awkward.snapshots, sparse_sites=0), "analytics/reregistered_stations", awkward
+    )
 
 
 def test_gap_filling_takes_two_shuffles_and_one_sort_and_stays_in_the_jvm(spark, data_root, capsys):

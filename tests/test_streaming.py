@@ -71,7 +71,9 @@ def test_a_late_tick_never_overwrites_a_newer_price(spark, tmp_path):
         ("2024-01-02 10:00+01", "a", 1.7, 0.0, None),
         ("2024-01-01 10:00+01", "a", 1.1, 1.1, 1.1, "2024-01-05"),
     )
-    assert rows.plain(board, "fuel", "price", "on_offer") == [("diesel", 1.1, True), ("e10", 0.0, False), ("e5", 1.7, True)]
+    assert rows.plain(board, "fuel", "price", "on_offer") == [
+        ("diesel", 1.1, True), ("e10", 0.0, False), ("e5", 1.7, True)
+    ]
 
 
 def test_bars_take_ticks_up_to_two_days_late_whatever_dates_came_before(spark, tmp_path):
@@ -115,7 +117,9 @@ def test_a_stream_joins_a_lookup_that_is_too_large_to_broadcast(spark, awkward_d
 
 def test_a_running_job_picks_up_days_as_they_are_released(spark, tmp_path):
     job, inbox = StationUpsert(spark, str(tmp_path)), Inbox(spark, str(tmp_path / "inbox"), schemas.SNAPSHOTS)
-    days = inbox.stage(rows.snapshots(spark, {"2024-01-01": "cb", "2024-01-02": "ab", "2024-01-03": "c"}), F.col("snapshot_date"))
+    days = inbox.stage(
+        rows.snapshots(spark, {"2024-01-01": "cb", "2024-01-02": "ab", "2024-01-03": "c"}), F.col("snapshot_date")
+    )
     running = job.start(inbox.stream(), processingTime="100 milliseconds")
     try:
         for day in days:

@@ -27,8 +27,12 @@ def test_recent_weeks_around_new_year(spark, newest, days_per_week):
 
 
 def test_delta_load_replaces_exactly_the_recomputed_weeks_for_all_stations(spark, warehouse):
-    warehouse.import_tables(weekly=rows.weekly(spark, (0, 2023, 2, 9.0), (0, 2023, 3, 9.0), (1, 2024, 2, 9.0), (1, 2022, 3, 9.0)))
-    prices = rows.prices(spark, *((f"{day} 12:00", 0, 1.0, 1.0, 1.0) for day in ("2023-01-18", "2024-01-10", "2024-01-17")))
+    warehouse.import_tables(
+        weekly=rows.weekly(spark, (0, 2023, 2, 9.0), (0, 2023, 3, 9.0), (1, 2024, 2, 9.0), (1, 2022, 3, 9.0))
+    )
+    prices = rows.prices(
+        spark, *((f"{day} 12:00", 0, 1.0, 1.0, 1.0) for day in ("2023-01-18", "2024-01-10", "2024-01-17"))
+    )
     for _ in range(2):
         weekly.delta_load(prices, rows.stations(spark, (51.0, 13.0)), warehouse)
         assert rows.plain(warehouse.weekly.read(), "iso_year", "iso_week", "short_id", "e10") == [
@@ -70,7 +74,9 @@ def test_maps_are_geojson_layers_that_replace_all_earlier_ones(spark, warehouse)
     dearest = layers["layer=e10_202402"][-1]
     assert (dearest["type"], dearest["geometry"]) == ("Feature", {"type": "Point", "coordinates": [10.0, 50.0]})
     assert (dearest["properties"]["colour"], dearest["properties"]["draw_order"]) == ("#a50026", 5)
-    assert dearest["properties"]["popup"] == "<b>Name</b>: Oktan<br><b>e10</b>: 2.5<br><b>e5</b>: 1.9<br><b>diesel</b>: 1.75<br>"
+    assert dearest[
+        "properties"
+    ]["popup"] == "<b>Name</b>: Oktan<br><b>e10</b>: 2.5<br><b>e5</b>: 1.9<br><b>diesel</b>: 1.75<br>"
     assert set(rows.plain(warehouse.map_legends.read().filter("fuel = 'e10'"), "lo", "hi")) == {(1.52, 2.36)}
 
 

@@ -38,7 +38,9 @@ def test_pieces_share_their_rows_and_hold_all_columns_of_whole_stations(spark, t
 def test_the_window_includes_its_first_moment_and_a_rerun_replaces_all_outputs(spark, warehouse):
     stations = rows.stations(spark, *[(None, None)] * 4)
     wide.load(rows.prices(spark, ("2020-01-01 12:00", 3, 1.0)), stations, warehouse)
-    prices = rows.prices(spark, ("2023-12-31 12:00", 0, 1.0), ("2022-12-31 12:00", 1, 1.0), ("2022-12-31 11:30", 2, 1.0))
+    prices = rows.prices(
+        spark, ("2023-12-31 12:00", 0, 1.0), ("2022-12-31 12:00", 1, 1.0), ("2022-12-31 11:30", 2, 1.0)
+    )
     wide.load(prices, stations, warehouse)
 
     assert rows.plain(warehouse.wide.cells(), "column_name") == [("e5_0",), ("e5_1",)]
@@ -48,12 +50,16 @@ def test_the_window_includes_its_first_moment_and_a_rerun_replaces_all_outputs(s
 
 def test_coverage_is_measured_against_the_best_id_even_if_it_has_no_station(spark):
     days = {99: 30, 0: 20, 1: 19}
-    prices = rows.prices(spark, *((f"2024-01-{31 - n:02d} 12:00", id_) for id_ in days for n in range(days[id_]) for _ in "12"))
+    prices = rows.prices(
+        spark, *((f"2024-01-{31 - n:02d} 12:00", id_) for id_ in days for n in range(days[id_]) for _ in "12")
+    )
     covered = activity.well_covered_stations(rows.stations(spark, (None, None), (None, None)), prices)
     assert rows.plain(covered, "short_id", "active_days") == [(0, 20)]
 
 
 def test_only_the_months_of_a_window_are_read(spark, warehouse):
-    warehouse.import_tables(prices=rows.prices(spark, *((f"2023-{month:02d}-01 12:00", month) for month in range(1, 7))))
+    warehouse.import_tables(
+        prices=rows.prices(spark, *((f"2023-{month:02d}-01 12:00", month) for month in range(1, 7)))
+    )
     assert rows.plain(warehouse.recent_prices(0), "short_id") == [(6,)]
     assert rows.plain(warehouse.recent_prices(32), "short_id") == [(4,), (5,), (6,)]

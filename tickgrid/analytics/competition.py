@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND
@@ -46,7 +46,10 @@ def best_offers_nearby(
 
     # Two offers are kept at every step, because the best may be the asking station's own.
     leaders = first_rows(offers, ["site", "fuel"], ["price", "short_id"], 2).select(
-        F.col("site").alias("other"), "fuel", F.col("price").alias("best_price"), F.col("short_id").alias("best_short_id")
+        F.col("site").alias("other"),
+        "fuel",
+        F.col("price").alias("best_price"),
+        F.col("short_id").alias("best_short_id"),
     )
     around = within_radius(offers.select("site").distinct(), radius_km, sparse_sites)
 
@@ -135,16 +138,15 @@ def followed_rises(
 
     # A rise asks a question on each neighbour's timeline and is an answer on its own. Timelines are
     # cut into hours, and an answer is also put into the hour before, whose questions it can reach.
-    at = F.unix_micros("tick_time")
-    hour = F.floor(at / FOLLOW_MICROS)
-    entries = rises.select(
-        "short_id", "tick_time", F.posexplode(F.concat(F.array_repeat("short_id", 2), "neighbours")).alias("role", "neighbour_id")
-    ).select(
-        *_PAIR,
-        at.alias("at"),
-        F.when(F.col("role") == 0, hour - 1).otherwise(hour).alias("hour"),
-        (F.col("role") < 2).alias("is_answer"),
-    )
+    def entry(timeline: Column, hours_back: int, is_answer: bool) -> Column:
+        hour = F.floor(F.col("at") / FOLLOW_MICROS) - hours_back
+        return F.struct(timeline.alias("neighbour_id"), hour.alias("hour"), F.lit(is_answer).alias("is_answer"))
+
+    answers = [entry(F.col("short_id"), hours_back, True) for hours_back in (0, 1)]
+    questions = [entry(F.get("neighbours", n), 0, False) for n in range(NEIGHBOURS)]
+    timed = rises.select("short_id", "neighbours", F.unix_micros("tick_time").alias("at"))
+    entries = timed.select("*", F.inline(F.array(*answers, *questions))).filter(F.col("neighbour_id").isNotNull())
+
     later = Window.partitionBy("neighbour_id", "hour").orderBy(F.desc("at"), "is_answer")
     next_answer = F.min(F.when(F.col("is_answer"), F.col("at"))).over(later.rowsBetween(Window.unboundedPreceding, 0))
     delay = F.when(F.col("wait") <= FOLLOW_MICROS, F.col("wait") / MICROS_PER_SECOND)
@@ -152,6 +154,8 @@ def followed_rises(
         entries.withColumn("wait", next_answer - F.col("at"))
         .filter(~F.col("is_answer"))
         .groupBy(*_PAIR)
-        .agg(F.count("*").alias("n_rises"), F.count(delay).alias("n_followed"), F.avg(delay).alias("mean_delay_seconds"))
+        .agg(
+            F.count("*").alias("n_rises"), F.count(delay).alias("n_followed"), F.avg(delay).alias("mean_delay_seconds")
+        )
     )
     return pairs.select(*_PAIR).join(measured, _PAIR, "left").fillna({"n_rises": 0, "n_followed": 0})

@@ -85,5 +85,7 @@ def cheapest_half_hour(prices: DataFrame) -> DataFrame:
     merit = F.col("won") * MINUTES_PER_DAY - F.col("minute")
     favourite = [F.max_by("minute", merit).alias("minute"), F.max("won").alias("won")]
     days = tallied.groupBy(*series, "local_day").agg(F.max("day_range").alias("day_range"), *favourite)
-    summary = days.groupBy(*series).agg(F.count("*").alias("n_days"), *favourite, F.median("day_range").alias("median_range"))
+    summary = days.groupBy(*series).agg(
+        F.count("*").alias("n_days"), *favourite, F.median("day_range").alias("median_range")
+    )
     return summary.withColumnsRenamed({"minute": "best_minute", "won": "days_won"})

@@ -89,7 +89,9 @@ def brand_ratios(weekly: DataFrame, stations: DataFrame) -> DataFrame:
     ratios = (
         brands.join(contested, market)
         .groupBy("brand_key", "fuel")
-        .agg(F.sum("n").alias("n_prices"), (F.sum(F.try_divide("total", others_mean)) / F.sum("n")).alias("price_ratio"))
+        .agg(
+            F.sum("n").alias("n_prices"), (F.sum(F.try_divide("total", others_mean)) / F.sum("n")).alias("price_ratio")
+        )
     )
     compared = offers.join(contested, market, "left_semi")
     sizes = compared.groupBy("brand_key", "fuel").agg(F.count_distinct("short_id").alias("n_stations"))

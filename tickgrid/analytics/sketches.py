@@ -69,5 +69,6 @@ def flooding_stations(ticks: DataFrame, share: float = FLOOD_SHARE) -> DataFrame
     named = ticks.filter(F.col("station_uuid").isNotNull())
     senders = named.groupBy("file_day", "station_uuid").agg(F.count("*").alias("est_ticks"))
     one_per_day = senders.groupBy("file_day").agg(F.sum("est_ticks").alias("file_ticks"))
-    flooding = senders.join(F.broadcast(one_per_day), "file_day").filter(F.col("est_ticks") >= share * F.col("file_ticks"))
+    is_flooding = F.col("est_ticks") >= share * F.col("file_ticks")
+    flooding = senders.join(F.broadcast(one_per_day), "file_day").filter(is_flooding)
     return flooding.select("file_day", "station_uuid", "file_ticks", "est_ticks")

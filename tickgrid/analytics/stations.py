@@ -46,7 +46,9 @@ def churn(snapshots: DataFrame) -> DataFrame:
     vanishes = following.isNotNull() & ~following.eqNullSafe(F.lead(day).over(in_order))
 
     def event(on: Column, change: Column, last_listed: Column) -> Column:
-        return F.struct(on.alias("snapshot_date"), "uuid", change.alias("change_type"), last_listed.alias("last_listed"))
+        return F.struct(
+            on.alias("snapshot_date"), "uuid", change.alias("change_type"), last_listed.alias("last_listed")
+        )
 
     events = F.array(
         F.when(appears, event(day, F.when(earlier.isNull(), "added").otherwise("returned"), earlier)),

@@ -47,7 +47,9 @@ def spells(ticks: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     ended = sequences.following(starts, {f"{fuel}_until": _time_of(fuel) for fuel in FUELS})
 
     def fields(fuel: str) -> list[Column]:
-        return [F.col("tick_time").alias("valid_from"), F.col(f"{fuel}_until").alias("valid_to"), F.col(fuel).alias("price")]
+        return [
+            F.col("tick_time").alias("valid_from"), F.col(f"{fuel}_until").alias("valid_to"), F.col(fuel).alias("price")
+        ]
 
     return by_fuel(ended, ["station_uuid"], fields).filter(F.col("price").isNotNull())
 
@@ -70,7 +72,8 @@ def time_weighted_means(ticks: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     def day_totals(fuel: str) -> list[Column]:
         totals = []
         for n in range(len(cuts) - 1):
-            micros = F.when(F.col(fuel) > 0, F.greatest(F.least(f"{fuel}_until", f"cut_{n + 1}") - F.col(f"cut_{n}"), F.lit(0)))
+            end = F.least(f"{fuel}_until", f"cut_{n + 1}")
+            micros = F.when(F.col(fuel) > 0, F.greatest(end - F.col(f"cut_{n}"), F.lit(0)))
             totals.append(F.struct(F.sum(micros).alias("micros"), F.sum(micros * F.col(fuel)).alias("weighted")))
         return [F.array(*totals).alias("days")]
 
@@ -97,7 +100,9 @@ def change_cycles(ticks: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataF
     def changes(fuel: str) -> list[Column]:
         step = F.col(fuel) - F.col(f"{fuel}_before")
         rise, cut = F.when(step > 0, step), F.when(step < 0, -step)
-        return [F.count(rise).alias("rises"), F.count(cut).alias("cuts"), F.sum(rise).alias("up"), F.sum(cut).alias("down")]
+        return [
+            F.count(rise).alias("rises"), F.count(cut).alias("cuts"), F.sum(rise).alias("up"), F.sum(cut).alias("down")
+        ]
 
     return (
         aggregate_by_fuel(compared, ["station_uuid", weekday, hour], changes)

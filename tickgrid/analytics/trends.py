@@ -31,7 +31,8 @@ def daily_market_prices(prices: DataFrame) -> DataFrame:
 def daily_spreads(prices: DataFrame) -> DataFrame:
     """Per day and pair of fuels: the distribution of their price gap at one station and time."""
     gaps = {f"{dear}-{cheap}": positive(dear) - positive(cheap) for dear, cheap in FUEL_PAIRS}
-    spreads = prices.withColumns({"local_day": day_of(), **gaps}).unpivot("local_day", list(gaps), "fuel_pair", "spread")
+    dated = prices.withColumns({"local_day": day_of(), **gaps})
+    spreads = dated.unpivot("local_day", list(gaps), "fuel_pair", "spread")
     percentiles = {"p05_spread": 0.05, "median_spread": 0.5, "p95_spread": 0.95}
     days = distribution(spreads, ["local_day", "fuel_pair"], "spread", percentiles, {"n_inverted": F.col("spread") < 0})
     return days.withColumnsRenamed({"n": "n_rows", "mean": "mean_spread"})

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tickgrid.functions.clock import local_today
 from tickgrid.models.forecast import publish_day_curves
 from tickgrid.operators.activity import YEAR_DAYS
 from tickgrid.operators.weeks import LOOKBACK_DAYS
@@ -71,11 +72,11 @@ class Commands:
 
     def forecast(self, day: date | None) -> None:
         """Publish every active station's price curve for a day."""
-        publish_day_curves(self.warehouse.prices.read(), day or daily.local_today(), self.warehouse.forecasts)
+        publish_day_curves(self.warehouse.prices.read(), day or local_today(), self.warehouse.forecasts)
 
     def nightly(self, day: date | None) -> None:
         """Run the whole nightly chain and print its control totals."""
-        run_date = day or daily.local_today()
+        run_date = day or local_today()
         nightly.measure_outputs(nightly.run(self.spark, self.settings, run_date), run_date).show()
 
 

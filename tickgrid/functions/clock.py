@@ -4,7 +4,10 @@ Reports carry instants, while the price table is kept on the local wall clock. N
 depends on the session time zone.
 """
 
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +22,11 @@ MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 LAST_WEEK = 52
 
 
+def local_today() -> date:
+    """Today's date where the stations are."""
+    return datetime.now(ZoneInfo(LOCAL_ZONE)).date()
+
+
 def local_seconds(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """The wall-clock reading of an instant, as seconds since the wall clock showed 1970-01-01."""
     return F.unix_seconds(F.from_utc_timestamp(instant, zone))
@@ -71,6 +79,39 @@ def days_through(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
+class DayRange(NamedTuple):
+    """The days from ``start`` up to, but not including, ``end``. The defaults leave a side open.
+
+    Its conditions compare a bare column with constants, so Parquet scans can skip files by them.
+    """
+
+    start: date = date.min
+    end: date = date.max
+
+    def days(self) -> list[date]:
+        """All days in the range; none if it ends before it starts."""
+        return [self.start + n * DAY for n in range((self.end - self.start).days)]
+
+    def holds_day(self, day: str) -> Column:
+        """Whether a date lies in the range."""
+        return self._holds(day, lambda bound: bound)
+
+    def holds_slot(self, slot: str = "day_hours") -> Column:
+        """Whether a wall-clock time lies in the range."""
+        return self._holds(slot, lambda bound: bound.cast("timestamp_ntz"))
+
+    def holds_instant(self, instant: str = "tick_time") -> Column:
+        """Whether an instant's local date lies in the range."""
+        return self._holds(instant, local_midnight)
+
+    def _holds(self, name: str, convert: Callable[[Column], Column]) -> Column:
+        start, end = (convert(F.lit(bound.isoformat()).cast("date")) for bound in self)
+        return (F.col(name) >= start) & (F.col(name) < end)
+
+
+ALL_DAYS = DayRange()
+
+
 def iso_weekday(day: Column | str) -> Column:
     """1 for Monday through 7 for Sunday."""
     return F.weekday(day) + 1

@@ -30,9 +30,3 @@ def mills(price: Column) -> Column:
 def blended_price() -> Column:
     """The plain mean of a row's three fuels."""
     return (F.col("e10") + F.col("e5") + F.col("diesel")) / 3
-
-
-def array_median(values: Column) -> Column:
-    """The exact median of a short array without nulls; null if it is empty."""
-    ordered, size = F.sort_array(values), F.size(values)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2

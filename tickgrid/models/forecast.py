@@ -5,8 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickgrid.functions.clock import DAY, MINUTES_PER_DAY, SLOT, day_of, minute_of_day, wall_clock
-from tickgrid.functions.prices import array_median
+from tickgrid.functions.clock import DAY, MINUTES_PER_DAY, SLOT, DayRange, day_of, minute_of_day, wall_clock
+from tickgrid.functions.numbers import array_median
 from tickgrid.operators.fuels import aggregate_by_fuel, lowest_per_slot, positive_prices
 from tickgrid.operators.resample import HALF_HOURS
 from tickgrid.runtime import materialize
@@ -30,14 +30,9 @@ def day_curves(prices: DataFrame, target: date) -> DataFrame:
     relative to the market, and its usual ratio to its day's median at that time of day.
     ``baseline`` is the median of its latest day, and ``actual`` the price if it is already known.
     """
-
-    def series(start: date, end: date) -> DataFrame:
-        slot = F.col("day_hours")
-        return lowest_per_slot(prices.filter((slot >= wall_clock(start)) & (slot < wall_clock(end))))
-
     day = Window.partitionBy("short_id", "age")
     history = (
-        series(target - HISTORY_DAYS * DAY, target)
+        lowest_per_slot(prices.filter(DayRange(target - HISTORY_DAYS * DAY, target).holds_slot()))
         .withColumn("age", F.datediff(F.lit(target), day_of()))
         .repartition("short_id")
         .withColumns({f"{fuel}_median": F.median(fuel).over(day) for fuel in FUELS})
@@ -50,7 +45,8 @@ def day_curves(prices: DataFrame, target: date) -> DataFrame:
     days = aggregate_by_fuel(history, ["short_id", "age"], lambda fuel: [F.max(f"{fuel}_median").alias("median")])
 
     minutes = F.sequence(F.lit(HALF_HOURS.opening_hour * 60), F.lit(MINUTES_PER_DAY - 1), F.lit(SLOT // _MINUTE))
-    actuals = positive_prices(series(target, target + DAY), "short_id", "day_hours").withColumnRenamed("price", "actual")
+    on_target = lowest_per_slot(prices.filter(DayRange(target, target + DAY).holds_slot()))
+    actuals = positive_prices(on_target, "short_id", "day_hours").withColumnRenamed("price", "actual")
     return (
         _expected_levels(materialize(days.dropna()))
         .withColumn("minute", F.explode(minutes))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import week_number
 from tickgrid.functions.geo import has_position
-from tickgrid.functions.prices import array_median
+from tickgrid.functions.numbers import array_median, clamp
 from tickgrid.functions.text import brand_key, postal_area, postal_zone
 from tickgrid.operators.fuels import positive_prices
 from tickgrid.operators.ranking import distribution
@@ -43,7 +43,13 @@ def expected_levels(levels: DataFrame, stations: DataFrame) -> DataFrame:
     side by side, and a station is predicted by the model that never saw its fold.
     """
     cell = F.when(has_position(), F.concat_ws("/", *(F.floor(F.col(axis) * 4) for axis in ("latitude", "longitude"))))
-    traits = {"brand": brand_key(), "zone": postal_zone(), "area": postal_area(), "city": F.lower(F.trim("city")), "cell": cell}
+    traits = {
+        "brand": brand_key(),
+        "zone": postal_zone(),
+        "area": postal_area(),
+        "city": F.lower(F.trim("city")),
+        "cell": cell,
+    }
     # Each step names a trait and how many stations it takes to move its effect half way.
     steps = (("zone", 5), ("brand", 4), ("city", 2), ("area", 6), ("cell", 8), ("brand", 4))
 
@@ -56,7 +62,7 @@ def expected_levels(levels: DataFrame, stations: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))).alias("held_out"),
     )
     is_held_out = F.col("fold") == F.col("held_out")
-    residual = F.least(F.greatest(F.log("price_level") - F.col("fitted"), F.lit(-LARGEST_RESIDUAL)), F.lit(LARGEST_RESIDUAL))
+    residual = clamp(F.log("price_level") - F.col("fitted"), -LARGEST_RESIDUAL, LARGEST_RESIDUAL)
     for trait, half_way in steps:
         rows = materialize(rows)
         training = rows.filter(~is_held_out & F.col("price_level").isNotNull())
@@ -75,8 +81,8 @@ def regime_breaks(weekly: DataFrame, min_shift: float = MIN_SHIFT) -> DataFrame:
     the two levels best is reported. Medians ignore single odd weeks and short promotions.
     ``is_latest`` marks the break from which a forecast should learn.
     """
-    ratios = market_ratios(positive_prices(weekly, "short_id", "iso_year", "iso_week"))
-    levels = ratios.repartition("short_id").groupBy("short_id", "iso_year", "iso_week").agg(F.median("ratio").alias("level"))
+    ratios = market_ratios(positive_prices(weekly, "short_id", "iso_year", "iso_week")).repartition("short_id")
+    levels = ratios.groupBy("short_id", "iso_year", "iso_week").agg(F.median("ratio").alias("level"))
 
     weeks = Window.partitionBy("short_id").orderBy("iso_year", "iso_week")
     before, after = F.col("before"), F.col("after")
@@ -109,7 +115,14 @@ def regime_breaks(weekly: DataFrame, min_shift: float = MIN_SHIFT) -> DataFrame:
     breaks = candidates.withColumn("best", F.max("merit").over(nearby)).filter(F.col("merit") == F.col("best"))
     is_latest = week_number() == F.max(week_number()).over(station)
     return breaks.select(
-        "short_id", "iso_year", "iso_week", "level_before", "level_after", "shift", "score", is_latest.alias("is_latest")
+        "short_id",
+        "iso_year",
+        "iso_week",
+        "level_before",
+        "level_after",
+        "shift",
+        "score",
+        is_latest.alias("is_latest"),
     )
 
 

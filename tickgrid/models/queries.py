@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgrid.functions.clock import DAY
+from tickgrid.functions.clock import DAY, local_today
 from tickgrid.models import clusters, forecast, levels, price_index, waiting
 from tickgrid.operators.activity import newest_slot
-from tickgrid.plans.daily import local_today
 from tickgrid.plans.warehouse import Warehouse
 from tickgrid.sources.inputs import Inputs
 

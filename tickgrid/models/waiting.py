@@ -7,10 +7,11 @@ day so far. A table learned from all stations turns the two into a probability.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import day_of, minute_of_day, wall_clock
+from tickgrid.functions.numbers import clamp
 from tickgrid.operators.fuels import lowest_per_slot
 from tickgrid.runtime import materialize
 
@@ -18,6 +19,8 @@ WAIT = timedelta(hours=2)
 HABIT_BINS = 12
 SURPRISE_STEP = 0.005
 SURPRISE_BINS = 8
+# Mistyped prices count as standing at most this many euros above or below their day.
+LARGEST_HEIGHT = 0.16
 # A cell of the table starts out with this many imaginary cases that follow the habit.
 PRIOR_CASES = 20
 
@@ -43,7 +46,7 @@ def drop_probabilities(prices: DataFrame, first_day: date, fuel: str = "e10") ->
     lesson = F.col("lesson")
     other_drops = F.count_if(lesson == 1).over(same_time) - F.coalesce(lesson, F.lit(0))
     other_cases = F.count(lesson).over(same_time) - lesson.isNotNull().cast("int")
-    height = _clipped(F.col("height") / SURPRISE_STEP, 4 * SURPRISE_BINS)
+    height = clamp(F.col("height"), -LARGEST_HEIGHT, LARGEST_HEIGHT)
     surprise = height - F.coalesce(F.avg(F.when(slot < start, height)).over(same_time), F.lit(0.0))
     described = cases.select(
         "short_id",
@@ -51,16 +54,13 @@ def drop_probabilities(prices: DataFrame, first_day: date, fuel: str = "e10") ->
         "dropped",
         "lesson",
         ((other_drops + 1) / (other_cases + 2)).alias("habit"),
-        F.rint(_clipped(surprise, SURPRISE_BINS)).cast("int").alias("surprise_bin"),
+        F.rint(clamp(surprise / SURPRISE_STEP, -SURPRISE_BINS, SURPRISE_BINS)).cast("int").alias("surprise_bin"),
     )
     described = materialize(described.withColumn("habit_bin", F.floor(F.col("habit") * HABIT_BINS)))
 
     cell = ["habit_bin", "surprise_bin"]
     table = described.groupBy(*cell).agg(F.count_if(lesson == 1).alias("drops"), F.count(lesson).alias("cases"))
     probability = (F.col("drops") + PRIOR_CASES * F.col("habit")) / (F.col("cases") + PRIOR_CASES)
+    # The table has a fixed number of cells.
     predicted = described.filter(slot >= start).join(F.broadcast(table), cell)
     return predicted.select("short_id", "day_hours", "dropped", probability.alias("drop_probability"))
-
-
-def _clipped(value: Column, limit: int) -> Column:
-    return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))

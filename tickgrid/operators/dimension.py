@@ -41,7 +41,7 @@ def newest_listings(snapshots: DataFrame, attributes: tuple[str, ...] = STATION_
 
 
 def number_stations(stations: DataFrame, first_id: int = 0, by_first_date: bool = False) -> DataFrame:
-    """Give distinct stations consecutive ids in the code-point order of their uuids, if asked by ``first_date`` first."""
+    """Give distinct stations consecutive ids by uuid in code-point order, or by ``first_date`` and then uuid."""
     return with_position(stations, ["first_date", "uuid"] if by_first_date else ["uuid"], "short_id", first_id)
 
 

@@ -106,8 +106,8 @@ class _Search:
         visits = self._descend(visits, members, depth, judge) if depth else visits.withColumn("is_block", F.lit(False))
 
         members = members.select("cell", F.col("site").alias("other"))
-        km = distance_km(F.col("site"), F.col("other"))
-        pairs = visits.filter(~F.col("is_block")).join(members, "cell").select("site", "other", km.alias("km"), *self.matching)
+        km = distance_km(F.col("site"), F.col("other")).alias("km")
+        pairs = visits.filter(~F.col("is_block")).join(members, "cell").select("site", "other", km, *self.matching)
         blocks = visits.filter("is_block").select("site", "cell")
         in_blocks = members.join(blocks.select("cell").distinct(), "cell")
         return Surroundings(pairs.filter(F.col("km") <= self.radius_km), blocks, in_blocks)
@@ -158,7 +158,8 @@ class _Search:
         return F.col(axis) / (2 * (self.radius_km + _MARGIN_KM))
 
     def _cell(self, level: Column, indexes: Sequence[Column]) -> Column:
-        return F.struct(level.alias("level"), *(index.alias(axis) for axis, index in zip(_AXES, indexes)), *self.matching)
+        position = (index.alias(axis) for axis, index in zip(_AXES, indexes))
+        return F.struct(level.alias("level"), *position, *self.matching)
 
 
 def _placed(sites: DataFrame) -> DataFrame:

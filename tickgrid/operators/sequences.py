@@ -8,6 +8,7 @@ every block what came before it.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,22 @@ STATION = "station_uuid"
 # Tick ids are unique, so at most about a million ticks share all but these low bits.
 _ID_BLOCK_BITS = 20
 
-_last_present = partial(F.last, ignorenulls=True)
+
+class _Fold(NamedTuple):
+    """How a scan sums up the rows that it has passed."""
+
+    direction: Callable[[str], Column]
+    running: Callable[[str], Column]
+    """A window function over a value's name."""
+    total: Callable[[str, Column], Column]
+    """The same as an aggregate of a whole block, given each row's place."""
+    combine: Callable[[Column, Column], Column]
+    """Joins the result within a block to that of the blocks before."""
+
+
+_PREVIOUS = _Fold(F.asc, partial(F.last, ignorenulls=True), F.max_by, F.coalesce)
+_FOLLOWING = _Fold(F.desc, partial(F.last, ignorenulls=True), F.min_by, F.coalesce)
+_GREATEST = _Fold(F.asc, F.max, lambda name, _place: F.max(name), F.greatest)
 
 
 @dataclass(frozen=True)
@@ -55,38 +71,30 @@ class TickSequences:
 
     def previous(self, ticks: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add each value as it was on the station's nearest earlier tick on which it is not null."""
-        return self._scan(ticks, values, F.asc, _last_present, F.max_by)
+        return self._scan(ticks, values, _PREVIOUS)
 
     def following(self, ticks: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add each value as it is on the station's nearest later tick on which it is not null."""
-        return self._scan(ticks, values, F.desc, _last_present, F.min_by)
+        return self._scan(ticks, values, _FOLLOWING)
 
     def greatest_so_far(self, ticks: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add each value's maximum over the station's earlier ticks."""
-        return self._scan(ticks, values, F.asc, F.max, lambda name, _place: F.max(name))
-
-    def _scan(
-        self,
-        ticks: DataFrame,
-        values: Mapping[str, Column],
-        direction: Callable[[str], Column],
-        running: Callable[[str], Column],
-        total: Callable[[str, Column], Column],
-    ) -> DataFrame:
-        """``running`` folds a value along a window; ``total`` does so for a whole block, given each row's place."""
-        combine = F.greatest if running is F.max else F.coalesce
+        return self._scan(ticks, values, _GREATEST)
 
+    def _scan(self, ticks: DataFrame, values: Mapping[str, Column], fold: _Fold) -> DataFrame:
         def scan(rows: DataFrame, block: list[str], order: Sequence[str]) -> DataFrame:
-            passed = Window.partitionBy(*block).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
-            within = {name: running(name).over(passed) for name in values}
-            if len(block) == 1:
+            in_order = Window.partitionBy(*block).orderBy(*map(fold.direction, order))
+            passed = in_order.rowsBetween(Window.unboundedPreceding, -1)
+            within = {name: fold.running(name).over(passed) for name in values}
+            if block == [STATION]:
                 return rows.withColumns(within)
 
-            totals = (total(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in values)
+            place = F.struct(*order)
+            totals = (fold.total(name, F.when(F.col(name).isNotNull(), place)).alias(name) for name in values)
             reduced = rows.filter(F.col(STATION).isin(*self.hot_stations)).groupBy(*block).agg(*totals)
             carried = scan(reduced, block[:-1], block[-1:]).select(*block, F.struct(*values).alias("_carried"))
-            joined = rows.join(carried.hint("shuffle_hash"), block, "left")
-            return joined.withColumns({n: combine(within[n], F.col("_carried")[n]) for n in values}).drop("_carried")
+            overall = {name: fold.combine(within[name], F.col("_carried")[name]) for name in values}
+            return rows.join(carried.hint("shuffle_hash"), block, "left").withColumns(overall).drop("_carried")
 
         missing_blocks = {name: block for name, block in self.blocks.items() if name not in ticks.columns}
         return scan(ticks.withColumns({**values, **missing_blocks}), [STATION, *self.blocks], self.order)

@@ -12,7 +12,7 @@ from tickgrid.runtime import materialize
 from tickgrid.schemas import DATE, FLOAT, FUELS, LONG, PRICES, TEXT, WALL_CLOCK, record
 from tickgrid.sources.published import ParquetTable, Partitioning
 
-COMPACT_PRICES = record(local_day=DATE, **{f.name: f.dataType for f in PRICES}, n_source_rows=LONG)
+COMPACT_PRICES = record(record(local_day=DATE), PRICES, n_source_rows=LONG)
 DAY_PRICES = record(station_uuid=TEXT, day_hours=WALL_CLOCK, e5=FLOAT, e10=FLOAT, diesel=FLOAT)
 
 _STATION_DAY = ["station_uuid", "local_day"]

@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickgrid.functions.clock import day_of
+from tickgrid.functions.clock import ALL_DAYS, DayRange, local_today
 from tickgrid.operators import markers
 from tickgrid.operators.activity import MONTH_DAYS, YEAR_DAYS, newest_slot, trailing_days
 from tickgrid.operators.dimension import build_dimension, with_labels
@@ -19,7 +19,7 @@ from tickgrid.plans.warehouse import Warehouse
 from tickgrid.runtime import scratch_folder
 from tickgrid.schemas import STATIONS, WEEKLY
 from tickgrid.sources.archive import restore_landing_folder
-from tickgrid.sources.feeds import ALL_DAYS, CsvFeed, DayRange, TableFeed
+from tickgrid.sources.feeds import CsvFeed, TableFeed
 from tickgrid.sources.inputs import Inputs
 
 
@@ -30,7 +30,7 @@ def _feed(inputs: Inputs) -> TableFeed:
 def _run_date(inputs: Inputs) -> date:
     """The day after the newest price file."""
     delivered = _feed(inputs).span()
-    return delivered.end if delivered else daily.local_today()
+    return delivered.end if delivered else local_today()
 
 
 def daily_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def daily_delta_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     restarted = Warehouse(spark, warehouse.root)
     daily.catch_up(feed, restarted)
-    return restarted.prices.read().filter(DayRange(batches[0].start).holds(day_of()))
+    return restarted.prices.read().filter(DayRange(batches[0].start).holds_slot())
 
 
 def pending_days(spark: SparkSession, data_dir: str) -> DataFrame:

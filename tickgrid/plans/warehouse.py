@@ -39,7 +39,9 @@ class Warehouse:
         self.maps = MapLayers(spark, f"{root}/maps")
         self.map_legends = CsvLookup(spark, f"{root}/map_legends", MAP_LEGEND, order=["fuel", "week_total", "bin"])
 
-        self.forecasts = ParquetTable(spark, f"{root}/forecasts", FORECASTS, Partitioning("day", day_of(), gather=False))
+        self.forecasts = ParquetTable(
+            spark, f"{root}/forecasts", FORECASTS, Partitioning("day", day_of(), gather=False)
+        )
 
     @classmethod
     def scratch(cls, spark: SparkSession, **tables: DataFrame) -> "Warehouse":

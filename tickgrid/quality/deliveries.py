@@ -14,8 +14,8 @@ def audit(inventory: DataFrame) -> DataFrame:
     ``inventory`` has ``file_path`` within the landing folder, ``header_line`` and ``n_lines`` below it.
     """
     path = F.col("file_path")
-    day = F.coalesce(*(kind.day_of(path, within="") for kind in FILE_KINDS.values()))
-    files = inventory.withColumns({"kind": F.substring_index(path, "/", 1), "file_day": day}).dropna(subset=["file_day"])
+    day = F.coalesce(*(kind.day_of(path) for kind in FILE_KINDS.values()))
+    files = inventory.filter(day.isNotNull()).withColumns({"kind": F.substring_index(path, "/", 1), "file_day": day})
 
     expected = (
         files.agg(days_through(F.min("file_day"), F.max("file_day")).alias("days"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickgrid.functions.clock import day_of, days_through, local_day, slots_between
+from tickgrid.functions.clock import ALL_DAYS, DayRange, day_of, days_through, slots_between
 from tickgrid.operators.dimension import tick_ids
 from tickgrid.operators.fuels import aggregate_by_fuel, without_nan
 from tickgrid.operators.resample import slot_means
@@ -16,8 +16,8 @@ RELATIVE_TOLERANCE = 0.00001
 def audit(prices: DataFrame, stations: DataFrame) -> DataFrame:
     """Per calendar date: rows, stations, doubled and conflicting slots, holes, and rows without a station."""
     copies = F.count("*")
-    differs = [(F.min(fuel) < F.max(fuel)) | F.count(fuel).between(1, copies - 1) for fuel in FUELS]
-    slots = without_nan(prices).groupBy("short_id", "day_hours").agg(copies.alias("n"), F.greatest(*differs).alias("differs"))
+    differs = F.greatest(*((F.min(fuel) < F.max(fuel)) | F.count(fuel).between(1, copies - 1) for fuel in FUELS))
+    slots = without_nan(prices).groupBy("short_id", "day_hours").agg(copies.alias("n"), differs.alias("differs"))
 
     station_days = slots.groupBy("short_id", day_of().alias("local_day")).agg(
         F.sum("n").alias("n_rows"),
@@ -57,9 +57,9 @@ def gaps(prices: DataFrame) -> DataFrame:
 
 def reconcile(prices: DataFrame, stations: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per station, day and fuel: how many stored rows of slots with ticks disagree with the ticks' mean."""
-    first_day, last_day = prices.agg(F.min("day_hours").cast("date"), F.max("day_hours").cast("date")).first()
-    stored_days = local_day("tick_time").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
-    means = slot_means(ticks.filter(stored_days)).join(tick_ids(stations), "station_uuid")
+    start, end = prices.agg(F.min(day_of()), F.date_add(F.max(day_of()), 1)).first()
+    stored_days = DayRange(start, end) if start else ALL_DAYS
+    means = slot_means(ticks.filter(stored_days.holds_instant())).join(tick_ids(stations), "station_uuid")
 
     def measures(fuel: str) -> list[Column]:
         stored, mean = F.col(fuel), F.col(f"{fuel}_mean")

@@ -88,7 +88,9 @@ def outliers(ticks: DataFrame, factor: float = OUTLIER_FACTOR, min_prices: int =
     suspects = dated.groupBy(*day).agg(*(wide.alias(f"{fuel}_suspect") for fuel, wide in is_wide.items()))
     suspects = materialize(suspects.filter(F.greatest(*(f"{fuel}_suspect" for fuel in FUELS))))
 
-    examined = lookup_join(dated, suspects, day).withColumns({f: F.when(F.col(f"{f}_suspect"), F.col(f)) for f in FUELS})
+    examined = lookup_join(dated, suspects, day).withColumns(
+        {f: F.when(F.col(f"{f}_suspect"), F.col(f)) for f in FUELS}
+    )
     prices = materialize(positive_prices(examined, "tick_id", *day))
     medians = materialize(distribution(prices, [*day, "fuel"], "price", {"day_median": 0.5}))
     price, median = F.col("price"), F.col("day_median")

@@ -15,9 +15,15 @@ TEXT = T.StringType()
 WALL_CLOCK = T.TimestampNTZType()
 
 
-def record(base: T.StructType | None = None, /, **fields: T.DataType) -> T.StructType:
-    """A schema with the fields of ``base``, if given, followed by the named nullable fields."""
-    return T.StructType([*(base or []), *(T.StructField(name, kind) for name, kind in fields.items())])
+def record(*bases: T.StructType, **fields: T.DataType) -> T.StructType:
+    """A schema with the fields of any ``bases``, followed by the named nullable fields."""
+    inherited = [field for base in bases for field in base]
+    return T.StructType([*inherited, *(T.StructField(name, kind) for name, kind in fields.items())])
+
+
+def pick(schema: T.StructType, *names: str) -> T.StructType:
+    """The named fields of a schema, in the order given."""
+    return T.StructType([schema[name] for name in names])
 
 
 _ATTRIBUTES = {

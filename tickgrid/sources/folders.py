@@ -4,12 +4,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# By default a file stream skips files that were modified a week before the newest, such as restored ones.
+ANY_FILE_AGE = "36500d"
+
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._as_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._as_path(str(location))
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri = self._files.makeQualified(root).toString().rstrip("/")
@@ -40,6 +44,16 @@ class Folder:
         finally:
             stream.close()
 
+    def first_line(self, name: str) -> str:
+        """The first line of a UTF-8 file of any size, without a byte order mark."""
+        stream = self._files.open(self._as_path(self.path(name)))
+        try:
+            java_io = self._jvm.java.io
+            line = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine()
+            return (line or "").removeprefix("\ufeff")
+        finally:
+            stream.close()
+
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears complete or not at all. An existing file is an error."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"

@@ -54,7 +54,11 @@ class Version:
 
 
 class PublishedTable(ABC):
-    """A table with a declared schema in the folder ``root``. Until it is written, it is empty."""
+    """A table with a declared schema in the folder ``root``. Until it is written, it is empty.
+
+    Keywords of a change are published with it as the version's note. A change whose ``batch_id``
+    the table already has is skipped, which makes a stream's repeated micro-batch harmless.
+    """
 
     def __init__(
         self,
@@ -102,9 +106,14 @@ class PublishedTable(ABC):
             return [UNPARTITIONED]
         return [str(row[0]) for row in rows.select(self.partitioning.value).distinct().collect()]
 
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Whether the table's latest micro-batch is this one."""
+        return batch_id is not None and self.version().note.get("batch_id") == batch_id
+
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Make ``rows`` the whole table."""
-        self.prepare_replacement(rows, **note)()
+        if not self.has_batch(note.get("batch_id")):
+            self.prepare_replacement(rows, **note)()
 
     def prepare_replacement(self, rows: DataFrame, **note: Any) -> Callable[[], None]:
         """Write ``rows`` out of sight, and return the quick last step that makes them the whole table."""
@@ -112,21 +121,23 @@ class PublishedTable(ABC):
 
     def append(self, rows: DataFrame, **note: Any) -> None:
         """Add ``rows`` without rewriting anything."""
-        base, added = self.version(), self._store(rows)
-        parts = {value: base.parts.get(value, []) + added.get(value, []) for value in base.parts | added}
-        self._publish(base, parts, {**base.note, **note})
+        if not self.has_batch(note.get("batch_id")):
+            base, added = self.version(), self._store(rows)
+            parts = {value: base.parts.get(value, []) + added.get(value, []) for value in base.parts | added}
+            self._publish(base, parts, {**base.note, **note})
 
     def replace_partitions(self, rows: DataFrame, cleared: Iterable[str] = (), **note: Any) -> None:
         """Replace the partitions that ``rows`` fall into, and empty any others in ``cleared``."""
-        base = self.version()
-        kept = {value: base.parts[value] for value in base.parts.keys() - set(cleared)}
-        self._publish(base, kept | self._store(rows), {**base.note, **note})
+        if not self.has_batch(note.get("batch_id")):
+            base = self.version()
+            kept = {value: base.parts[value] for value in base.parts.keys() - set(cleared)}
+            self._publish(base, kept | self._store(rows), {**base.note, **note})
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **note: Any) -> None:
         """Put ``rows`` in place of the stored rows with the same key, which must fix the partition."""
         if self.version().parts:
             rows = materialize(rows.select(*self.schema.names))
-            others = self.read(self.partitions_of(rows)).join(rows.select(*key), list(key), "left_anti")
+            others = self.read(self.partitions_of(rows)).join(rows.select(*key).distinct(), list(key), "left_anti")
             rows = rows.unionByName(others)
         self.replace_partitions(rows, **note)
 

@@ -65,6 +65,8 @@ class WideTable(PublishedTable):
                 matrix = np.array([[piece[f"{fuel}_{short_id}"].to_numpy() for short_id in ids] for fuel in FUELS])
                 station, row = np.nonzero(~np.isnan(matrix).all(axis=0))
                 prices = {fuel: pa.array(cells[station, row], from_pandas=True) for fuel, cells in zip(FUELS, matrix)}
-                yield pa.record_batch({"day_hours": piece["day_hours"].to_numpy()[row], "short_id": ids[station], **prices})
+                yield pa.record_batch(
+                    {"day_hours": piece["day_hours"].to_numpy()[row], "short_id": ids[station], **prices}
+                )
 
         return file_contents(self.spark, paths).mapInArrow(lengthen, self.schema)

@@ -17,7 +17,7 @@ from tickgrid.operators.ticks import is_keyed, on_last, with_place
 from tickgrid.operators.weeks import weekly_means
 from tickgrid.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, TEXT, WALL_CLOCK, WEEKLY, record
 from tickgrid.sources.published import ParquetTable, Partitioning
-from tickgrid.streaming.job import StreamJob, lacks_batch
+from tickgrid.streaming.job import StreamJob
 
 BOARD = record(station_uuid=TEXT, fuel=TEXT, price=DOUBLE, reported_at=INSTANT, tick_id=LONG, on_offer=BOOLEAN)
 AREA_PRICES = record(
@@ -42,11 +42,11 @@ class UpsertingJob(StreamJob, ABC):
         self.key = key
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(self.table, batch_id):
-            self.table.upsert(batch, self.key, batch_id=batch_id)
-        else:
+        if self.table.has_batch(batch_id):
             # Spark saves a batch's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(batch, self.key, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -74,7 +74,8 @@ class AreaPrices(UpsertingJob):
 
     def __init__(self, spark: SparkSession, root: str, stations: DataFrame):
         months = Partitioning("month", F.trunc(local_day("window_start"), "month"))
-        super().__init__(root, ParquetTable(spark, f"{root}/areas", AREA_PRICES, months), ["area", "fuel", "window_start"])
+        table = ParquetTable(spark, f"{root}/areas", AREA_PRICES, months)
+        super().__init__(root, table, ["area", "fuel", "window_start"])
         self.areas = stations_in_areas(stations, F.col("uuid").alias("station_uuid"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Folders in which days of typed rows arrive, and the replay of a stored table through them."""
 
+import math
 from collections.abc import Iterator, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickgrid.sources.folders import Folder
+from tickgrid.functions.clock import DayRange
+from tickgrid.sources.folders import ANY_FILE_AGE, Folder
 
 DELIVERIES = 2
 
@@ -36,17 +39,18 @@ class Inbox:
             self.folder.move(name, f"arrived/{name.rpartition('=')[2]}")
 
     def stream(self) -> DataFrame:
-        """The rows as they arrive. No file is too old to be picked up."""
-        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        """The rows as they arrive."""
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         return reader.parquet(self.folder.path("arrived"))
 
-    def read(self, after: str, through: str) -> DataFrame:
-        """The rows of the arrived days in a range of ISO dates."""
-        days = [name for name in self.folder.find("arrived/*") if after < name.partition("/")[2] <= through]
-        return self.spark.read.schema(self.schema).parquet(*map(self.folder.path, days))
+    def read(self, days: DayRange) -> DataFrame:
+        """The rows of those days that have arrived."""
+        arrived = {date.fromisoformat(name.partition("/")[2]): name for name in self.folder.find("arrived/*")}
+        paths = (self.folder.path(name) for day, name in arrived.items() if days.start <= day < days.end)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 def in_deliveries(names: Sequence[str], deliveries: int = DELIVERIES) -> Iterator[Sequence[str]]:
     """``names`` in order, cut into up to ``deliveries`` portions of about equal length."""
-    size = max(-(-len(names) // deliveries), 1)
+    size = max(math.ceil(len(names) / deliveries), 1)
     return (names[start : start + size] for start in range(0, len(names), size))

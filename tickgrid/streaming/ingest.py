@@ -1,22 +1,30 @@
 """Streams that build the base tables: typed ticks, clean ticks, stations and half-hourly prices."""
 
+import logging
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tickgrid.functions.clock import local_day
-from tickgrid.operators.dimension import extend_dimension, listings, tick_ids, with_labels
+from tickgrid.functions.clock import DAY, local_day
+from tickgrid.operators.dimension import extend_dimension, tick_ids, with_labels
 from tickgrid.operators.fuels import without_nan
 from tickgrid.operators.resample import regular_prices
 from tickgrid.operators.ticks import REPORT, days_late, is_keyed, missing_key
+from tickgrid.plans.daily import pending_range
 from tickgrid.plans.warehouse import Warehouse
-from tickgrid.schemas import DATE, LONG, REJECTED_TICKS, STATION_ATTRIBUTES, STATIONS, TEXT, TICKS, record
-from tickgrid.sources.landing import PRICE_FILES, QUARANTINE, parse_lines
+from tickgrid.runtime import run_together
+from tickgrid.schemas import DATE, LONG, REJECTED_TICKS, STATIONS, TICKS, pick, record
+from tickgrid.sources.landing import PRICE_FILES, QUARANTINE, first_lines, parse_lines
 from tickgrid.sources.published import ParquetTable, Partitioning
 from tickgrid.streaming.inbox import Inbox
-from tickgrid.streaming.job import StreamJob, lacks_batch
+from tickgrid.streaming.job import StreamJob
+
+log = logging.getLogger(__name__)
+
+TYPED_LINES = record(record(file_day=DATE, line_no=LONG), PRICE_FILES.schema)
+CLEAN_TICKS = pick(TICKS, "tick_id", "file_day", "tick_time", "station_uuid", "diesel", "e5", "e10")
+DATED_STATIONS = record(record(short_id=LONG, first_date=DATE), STATIONS[1:])
 
 
 class FeedIntake(StreamJob):
@@ -24,13 +32,17 @@ class FeedIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        typed = StructType([*record(file_day=DATE, line_no=LONG), *PRICE_FILES.schema])
-        self.ticks = ParquetTable(spark, f"{root}/ticks", typed, Partitioning("day", F.col("file_day"), gather=False))
+        by_file = Partitioning("day", F.col("file_day"), gather=False)
+        self.ticks = ParquetTable(spark, f"{root}/ticks", TYPED_LINES, by_file)
         self.quarantine = ParquetTable(spark, f"{root}/quarantine", QUARANTINE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        scan = parse_lines(batch, PRICE_FILES)
-        self.write_once(batch_id, (self.ticks.append, scan.good), (self.quarantine.append, scan.bad))
+        scan = parse_lines(batch, first_lines(batch), PRICE_FILES)
+        run_together(
+            self.spark,
+            lambda: self.ticks.append(scan.good, batch_id=batch_id),
+            lambda: self.quarantine.append(scan.bad, batch_id=batch_id),
+        )
 
     def result(self) -> DataFrame:
         """Control totals per file day, from both tables."""
@@ -52,41 +64,45 @@ class TickDeduplication(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        clean = StructType([TICKS[name] for name in ("tick_id", "file_day", "tick_time", "station_uuid", "diesel", "e5", "e10")])
-        self.ticks = ParquetTable(spark, f"{root}/ticks", clean, Partitioning("day", local_day("tick_time")))
+        self.ticks = ParquetTable(spark, f"{root}/ticks", CLEAN_TICKS, Partitioning("day", local_day("tick_time")))
         self.quarantine = ParquetTable(spark, f"{root}/quarantine", REJECTED_TICKS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        keyed = without_nan(batch.filter(is_keyed()))
-        seen = self.ticks.read(self.ticks.partitions_of(keyed)).withColumn("is_seen", F.lit(True))
-        # One exact number for file day and id lets Spark aggregate by hashing; a struct would make it sort.
-        arrival = F.unix_date("file_day") * F.lit(Decimal(2**64)) + F.col("tick_id")
-        reports = (
-            keyed.unionByName(seen, allowMissingColumns=True)
-            .groupBy(*REPORT)
-            .agg(F.min("file_day").alias("file_day"), F.min_by("tick_id", arrival).alias("tick_id"), F.count("is_seen").alias("n_seen"))
-        )
         unkeyed = batch.filter(~is_keyed()).withColumn("reason", missing_key())
-        self.write_once(batch_id, (self.ticks.append, reports.filter(F.col("n_seen") == 0)), (self.quarantine.append, unkeyed))
+        run_together(
+            self.spark,
+            lambda: self.ticks.append(self._unseen_reports(batch.filter(is_keyed())), batch_id=batch_id),
+            lambda: self.quarantine.append(unkeyed, batch_id=batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.ticks.read()
 
+    def _unseen_reports(self, ticks: DataFrame) -> DataFrame:
+        seen = self.ticks.read(self.ticks.partitions_of(ticks)).withColumn("is_seen", F.lit(True))
+        copies = without_nan(ticks).unionByName(seen, allowMissingColumns=True)
+        # One exact number for file day and id lets Spark aggregate by hashing; a struct would make it sort.
+        arrival = F.unix_date("file_day") * F.lit(Decimal(2**64)) + F.col("tick_id")
+        reports = copies.groupBy(*REPORT).agg(
+            F.min("file_day").alias("file_day"),
+            F.min_by("tick_id", arrival).alias("tick_id"),
+            F.count("is_seen").alias("n_seen"),
+        )
+        return reports.filter(F.col("n_seen") == 0)
+
 
 class StationUpsert(StreamJob):
     """Keeps the station dimension current. Ids follow the day of first listing, so batching cannot change them."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        head = record(short_id=LONG, first_date=DATE, last_date=DATE, uuid=TEXT)
-        self.stations = ParquetTable(spark, f"{root}/stations", StructType([*head, *(STATIONS[n] for n in STATION_ATTRIBUTES)]))
+        self.stations = ParquetTable(spark, f"{root}/stations", DATED_STATIONS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("openingtimes_json")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(self.stations, batch_id):
-            self.stations.replace(extend_dimension(self.stations.read(), batch, by_first_date=True), batch_id=batch_id)
+        self.stations.replace(extend_dimension(self.stations.read(), batch, by_first_date=True), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.stations.read()
@@ -96,32 +112,37 @@ class DailyIngest(StreamJob):
     """The daily load as a stream of ticks: extends a warehouse's prices and stations by each arriving day.
 
     A day's station list must be in ``station_lists`` before its ticks arrive. Every day is built
-    from its own two files alone, so the result does not depend on how days are batched.
+    from its own two files alone, so the result does not depend on how days are batched. Days that
+    the warehouse already has, also from a batch load, are passed over with a warning.
     """
 
-    def __init__(self, spark: SparkSession, root: str, station_lists: Inbox):
-        super().__init__(spark, root)
-        self.warehouse = Warehouse(spark, root)
+    def __init__(self, warehouse: Warehouse, station_lists: Inbox):
+        super().__init__(warehouse.spark, warehouse.root)
+        self.warehouse = warehouse
         self.station_lists = station_lists
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("tick_id", "file_day", *REPORT)
+        return stream.select(*CLEAN_TICKS.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         prices, stations = self.warehouse.prices, self.warehouse.stations
-        newest = batch.agg(F.max("file_day")).first()[0] if lacks_batch(prices, batch_id) else None
-        if newest is None:
+        oldest, newest = batch.agg(F.min("file_day"), F.max("file_day")).first()
+        if newest is None or prices.has_batch(batch_id):
+            return
+        days = pending_range(self.warehouse, newest + DAY)
+        if oldest < days.start:
+            log.warning("ticks of %s arrived, but all days before %s are loaded already", oldest, days.start)
+        if newest < days.start:
             return
 
-        snapshots = self.station_lists.read(after=prices.version().note.get("loaded_through", ""), through=str(newest))
-        if lacks_batch(stations, batch_id):
-            extended = extend_dimension(stations.read(), snapshots, by_first_date=True)
-            stations.replace(with_labels(extended), batch_id=batch_id)
+        snapshots = self.station_lists.read(days)
+        extended = extend_dimension(stations.read(), snapshots, by_first_date=True)
+        stations.replace(with_labels(extended), batch_id=batch_id)
 
-        listed = listings(snapshots).select("uuid", "snapshot_date").distinct().toDF("station_uuid", "local_day")
-        ids = tick_ids(stations.read()).join(listed, "station_uuid")
-        punctual = batch.filter(days_late() == 0)
-        prices.append(regular_prices(punctual, ids, across_days=False), batch_id=batch_id, loaded_through=str(newest))
+        listed = snapshots.select("uuid", "snapshot_date").distinct().toDF("station_uuid", "local_day")
+        ids = tick_ids(extended).join(listed, "station_uuid")
+        new_prices = regular_prices(batch.filter(days_late() == 0), ids, across_days=False)
+        prices.append(new_prices, batch_id=batch_id, loaded_through=newest.isoformat())
 
     def result(self) -> DataFrame:
         return self.warehouse.prices.read()

@@ -1,22 +1,17 @@
 """What all streaming jobs share: saved progress and exactly-once writes."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickgrid.runtime import run_together
-from tickgrid.sources.published import PublishedTable
-
 
 class StreamJob(ABC):
     """A stream that maintains tables below ``root``, where it also saves its progress.
 
-    After a failure Spark offers the last micro-batch again. Each table publishes the batch number
-    together with the batch's rows, so a job asks :func:`lacks_batch` before every write.
+    After a failure Spark offers the last micro-batch again. Every write therefore passes its
+    ``batch_id``, which the table publishes together with the rows and never takes twice.
     """
 
     output_mode = "append"
@@ -46,13 +41,3 @@ class StreamJob(ABC):
     def drain(self, stream: DataFrame) -> None:
         """Resume the job, process all that has arrived, and stop."""
         self.start(stream, availableNow=True).awaitTermination()
-
-    def write_once(self, batch_id: int, *writes: tuple[Callable[..., None], DataFrame]) -> None:
-        """Side by side, pass rows to a table's method, such as ``append``, unless that table has the batch."""
-        due = [partial(write, rows, batch_id=batch_id) for write, rows in writes if lacks_batch(write.__self__, batch_id)]
-        run_together(self.spark, *due)
-
-
-def lacks_batch(table: PublishedTable, batch_id: int) -> bool:
-    """Whether ``table`` has yet to take in this micro-batch."""
-    return table.version().note.get("batch_id") != batch_id

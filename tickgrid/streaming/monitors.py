@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import MICROS_PER_HOUR, SLOT, local_day
-from tickgrid.functions.prices import mills
+from tickgrid.functions.prices import is_positive, mills
 from tickgrid.operators.fuels import by_fuel, only_positive
 from tickgrid.operators.sequences import TickSequences
 from tickgrid.operators.skew import ROWS_PER_TASK
 from tickgrid.operators.ticks import days_late, is_keyed, missing_key, on_last, with_place_in_day
+from tickgrid.runtime import run_together
 from tickgrid.schemas import DATE, DOUBLE, FUELS, INSTANT, LONG, REJECTED_TICKS, TEXT, record
 from tickgrid.sources.published import ParquetTable, Partitioning
-from tickgrid.streaming.job import StreamJob, lacks_batch
+from tickgrid.streaming.job import StreamJob
 
 MOST_DAYS_LATE = 2
 SESSION_GAP_MICROS = 3 * MICROS_PER_HOUR
@@ -30,11 +31,6 @@ _QUOTE = record(tick_time=INSTANT, file_day=DATE, tick_id=LONG, price=DOUBLE)
 ACCEPTED = record(station_uuid=TEXT, **dict.fromkeys(FUELS, _QUOTE))
 
 
-def _stamped(fuel: str, *stamp: str) -> Column:
-    """A fuel's price behind the columns that order it; null if there is no price."""
-    return F.when(F.col(fuel).isNotNull(), F.struct(*stamp, F.col(fuel).alias("price")))
-
-
 class SlotBars(StreamJob):
     """Half-hour price bars. Ticks are accepted up to two file days late; the rest are set aside."""
 
@@ -47,14 +43,12 @@ class SlotBars(StreamJob):
         return stream.withColumn("reason", missing_key().when(days_late() > MOST_DAYS_LATE, "too late"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key, seconds, is_accepted = ["station_uuid", "slot_start"], F.unix_seconds("tick_time"), F.col("reason").isNull()
-        ticks = with_place_in_day(only_positive(batch.filter(is_accepted)))
-        ticks = ticks.withColumn("slot_start", F.timestamp_seconds(seconds - F.pmod(seconds, SLOT.seconds)))
-        arrived = ticks.groupBy(*key).agg(*(self._bar(fuel).alias(f"{fuel}_new") for fuel in FUELS))
-
-        both = arrived.join(self.bars.read(self.bars.partitions_of(ticks)), key, "full")
-        merged = both.withColumns({fuel: self._merged(F.col(fuel), F.col(f"{fuel}_new")) for fuel in FUELS})
-        self.write_once(batch_id, (self.bars.replace_partitions, merged), (self.set_aside.append, batch.filter(~is_accepted)))
+        is_accepted = F.col("reason").isNull()
+        run_together(
+            self.spark,
+            lambda: self.bars.replace_partitions(self._updated_days(batch.filter(is_accepted)), batch_id=batch_id),
+            lambda: self.set_aside.append(batch.filter(~is_accepted), batch_id=batch_id),
+        )
 
     def result(self) -> DataFrame:
         def fields(fuel: str) -> list[Column]:
@@ -70,9 +64,19 @@ class SlotBars(StreamJob):
 
         return by_fuel(self.bars.read(), ["station_uuid"], fields).filter(F.col("n_prices") > 0)
 
+    def _updated_days(self, ticks: DataFrame) -> DataFrame:
+        """All bars of the days that ``ticks`` fall on, with those ticks merged in."""
+        key, seconds = ["station_uuid", "slot_start"], F.unix_seconds("tick_time")
+        ticks = with_place_in_day(only_positive(ticks))
+        ticks = ticks.withColumn("slot_start", F.timestamp_seconds(seconds - F.pmod(seconds, SLOT.seconds)))
+        arrived = ticks.groupBy(*key).agg(*(self._bar(fuel).alias(f"{fuel}_new") for fuel in FUELS))
+        both = arrived.join(self.bars.read(self.bars.partitions_of(ticks)), key, "full")
+        return both.withColumns({fuel: self._merged(F.col(fuel), F.col(f"{fuel}_new")) for fuel in FUELS})
+
     @staticmethod
     def _bar(fuel: str) -> Column:
-        last = F.struct(*(on_last(fuel, name).alias(name) for name in ("tick_time", "tick_id")), on_last(fuel).alias("price"))
+        stamp = (on_last(fuel, name).alias(name) for name in ("tick_time", "tick_id"))
+        last = F.struct(*stamp, on_last(fuel).alias("price"))
         amounts = {"n": F.count, "total": F.sum, "low": F.min, "high": F.max}
         return F.struct(*(amount(fuel).alias(name) for name, amount in amounts.items()), last.alias("last"))
 
@@ -98,7 +102,7 @@ class ReportingSessions(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reach = F.timestamp_micros(F.unix_micros(F.min("tick_time")) - SESSION_GAP_MICROS)
-        oldest_week = batch.agg(self._week_of(reach)).first()[0] if lacks_batch(self.sessions, batch_id) else None
+        oldest_week = batch.agg(self._week_of(reach)).first()[0]
         if oldest_week is None:
             return
 
@@ -148,17 +152,17 @@ class JumpAlerts(StreamJob):
         self.rows_per_task = rows_per_task
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return only_positive(stream.filter(is_keyed())).select("station_uuid", "tick_time", "file_day", "tick_id", *FUELS)
+        """Each price behind what orders it, so that the greatest such quote is the one accepted last."""
+        order = ["tick_time", "file_day", "tick_id"]
+        quotes = (F.when(is_positive(fuel), F.struct(*order, F.col(fuel).alias("price"))).alias(fuel) for fuel in FUELS)
+        return stream.filter(is_keyed()).select("station_uuid", "file_day", "tick_id", *quotes)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # The state is written last, so a repeated batch still finds the state from before it.
-        if not lacks_batch(self.accepted, batch_id):
-            return
-        quotes = batch.withColumns({fuel: _stamped(fuel, "tick_time", "file_day", "tick_id") for fuel in FUELS})
         # Remembered quotes have no file day of their own, so they sort before the batch.
-        quotes = quotes.unionByName(self.accepted.read(), allowMissingColumns=True)
-        if lacks_batch(self.alerts, batch_id):
-            self.alerts.append(self._jumps(quotes), batch_id=batch_id)
+        quotes = batch.unionByName(self.accepted.read(), allowMissingColumns=True)
+        self.alerts.append(self._jumps(quotes), batch_id=batch_id)
+
+        # The state is written last, so a repeated batch still finds the state from before it.
         newest = quotes.groupBy("station_uuid").agg(*(F.max(fuel).alias(fuel) for fuel in FUELS))
         self.accepted.replace(newest, batch_id=batch_id)
 

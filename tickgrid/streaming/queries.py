@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import day_of
+from tickgrid.plans.warehouse import Warehouse
 from tickgrid.runtime import scratch_folder
 from tickgrid.schemas import SNAPSHOTS
 from tickgrid.sources.archive import restore_landing_folder
@@ -36,10 +37,9 @@ def _replay_ticks(job: StreamJob, data_dir: str) -> DataFrame:
 
 def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table, extended exactly once for each day's files as they arrive."""
-    root = scratch_folder(spark, "ingest")
-    station_lists = Inbox(spark, f"{root}/station_lists", SNAPSHOTS)
+    station_lists = Inbox(spark, scratch_folder(spark, "station-lists"), SNAPSHOTS)
     station_lists.release(station_lists.stage(Inputs(spark, data_dir).snapshots, F.col("snapshot_date")))
-    return _replay_ticks(DailyIngest(spark, root, station_lists), data_dir)
+    return _replay_ticks(DailyIngest(Warehouse.scratch(spark), station_lists), data_dir)
 
 
 def stream_feed_intake(spark: SparkSession, data_dir: str) -> DataFrame:
