@@ -54,6 +54,7 @@ HOURS = [
     '{"hours":[{"days":[2],"from":"24:00","to":"03:00"},{"days":[3],"from":"00:00","to":"24:00"},{"days":[4]},5]}',
     '{"hours":[{"days":[2],"from":"24:00","to":"00:00"},{"days":[1],"from":"07:00","to":"24:01"}]}',
     '{"hours":[{"days":[1],"from":"06:00","to":"22:00"}],"note":"cut o',
+    '{"hours":[{"days":[1],"from":"06:00","to":"22:00"}]}}',
     '{"hours":"always"}',
     "[]",
     "",

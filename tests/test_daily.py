@@ -112,6 +112,7 @@ def test_catch_up_resumes_after_a_stop_between_its_writes_with_the_same_batches(
     days = {1: "a", 2: "", 3: "ac", 4: "ab"}
     reports = [(f"2024-01-0{d} {t}+01", u, 1.5, 1.5, 1.5) for d in days for u in days[d] for t in ("06:00", "06:30")]
     feed = TableFeed(rows.ticks(spark, *reports), rows.snapshots(spark, {f"2024-01-0{d}": days[d] for d in days}))
+    assert daily.backlog(feed, warehouse, end=JANUARY[3], batch_days=2) == [DayRange(JANUARY[1], JANUARY[3])]
     append = warehouse.prices.append
 
     def append_until_stopped(prices, loaded_through):

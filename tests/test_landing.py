@@ -69,6 +69,14 @@ def test_a_requested_day_without_its_file_fails_before_anything_is_written(landi
     assert not list(tmp_path.iterdir())
 
 
+def test_a_delta_load_fails_if_its_only_pending_day_has_not_arrived(spark, landing, warehouse):
+    warehouse.import_tables(prices=rows.prices(spark, ("2021-11-03 12:00", 0)))
+    feed = CsvFeed(landing, f"{warehouse.root}/quarantine")
+    assert not daily.delta_load(feed, warehouse)
+    with pytest.raises(FileNotFoundError, match="for 2021-11-04"):
+        daily.delta_load(feed, warehouse, end=date(2021, 11, 5))
+
+
 def test_a_file_without_rows_is_warned_about(landing, tmp_path, caplog):
     CsvFeed(landing, str(tmp_path)).scan("prices")
     assert caplog.messages == ["the prices file for 2021-11-03 has no rows"]

@@ -4,8 +4,9 @@ from unittest.mock import Mock
 import pytest
 
 from tests import rows
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tickgrid import cli
+from tickgrid.crosscheck import statement
 from tickgrid.plans import nightly, wide
 from tickgrid.plans.settings import Settings
 from tickgrid.sources.inputs import Inputs
@@ -95,3 +96,10 @@ def test_stored_tables_can_be_imported(spark, settings_file, warehouse, awkward_
         (warehouse.prices, inputs.prices), (warehouse.stations, inputs.stations), (warehouse.weekly, inputs.weekly)
     ):
         assert_same_rows(table.read().select(*source.columns).toArrow(), source.toArrow())
+
+
+def test_a_query_is_published_as_a_report(spark, tmp_path, awkward_dir, capsys):
+    (tmp_path / "settings.toml").write_text(f'warehouse = "{tmp_path}"\ntables = "{awkward_dir}"')
+    cli.main([str(tmp_path / "settings.toml"), "query", "--name", "quality.coverage_gaps"])
+    report = spark.read.parquet(*capsys.readouterr().out.splitlines())
+    assert_same_rows(report.toArrow(), run_sql(statement("quality/coverage_gaps"), awkward_dir))

@@ -34,6 +34,11 @@ def test_pieces_share_their_rows_and_hold_all_columns_of_whole_stations(spark, t
     assert second == [("day_hours", slots), *((f"{fuel}_100", [None] * 3) for fuel in ("diesel", "e10", "e5"))]
     assert stored.cells().count() == 5
 
+    matrix = stored.matrix([10, -4])
+    assert matrix.columns == ["day_hours", "diesel_-4", "e10_-4", "e5_-4", "diesel_10", "e10_10", "e5_10"]
+    assert rows.plain(matrix) == [("2024-01-01 07:00", None, None, None, 2.0, None, 0.5)]
+    assert len(matrix.inputFiles()) == 1
+
 
 def test_the_window_includes_its_first_moment_and_a_rerun_replaces_all_outputs(spark, warehouse):
     stations = rows.stations(spark, *[(None, None)] * 4)

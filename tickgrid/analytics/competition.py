@@ -133,8 +133,9 @@ def followed_rises(
 
     priced = ticks.filter(is_keyed() & is_positive(fuel))
     compared = TickSequences.by_time(priced, rows_per_task).previous(priced, {"before": F.col(fuel)})
-    rises = compared.filter(F.col(fuel) > F.col("before"))
-    rises = lookup_join(rises, tick_ids(stations).join(watched, "short_id"), ["station_uuid"])
+    instants = compared.filter(F.col(fuel) > F.col("before")).withColumn("at", F.unix_micros("tick_time"))
+    rises = instants.groupBy("station_uuid", "at").agg(F.count("*").alias("n"))
+    rises = lookup_join(rises, tick_ids(stations).join(watched, "short_id"), ["station_uuid"], row_id="at")
 
     # A rise asks a question on each neighbour's timeline and is an answer on its own. Timelines are
     # cut into hours, and an answer is also put into the hour before, whose questions it can reach.
@@ -144,18 +145,19 @@ def followed_rises(
 
     answers = [entry(F.col("short_id"), hours_back, True) for hours_back in (0, 1)]
     questions = [entry(F.get("neighbours", n), 0, False) for n in range(NEIGHBOURS)]
-    timed = rises.select("short_id", "neighbours", F.unix_micros("tick_time").alias("at"))
-    entries = timed.select("*", F.inline(F.array(*answers, *questions))).filter(F.col("neighbour_id").isNotNull())
+    entries = rises.select("short_id", "at", "n", F.inline(F.array(*answers, *questions))).dropna()
 
     later = Window.partitionBy("neighbour_id", "hour").orderBy(F.desc("at"), "is_answer")
     next_answer = F.min(F.when(F.col("is_answer"), F.col("at"))).over(later.rowsBetween(Window.unboundedPreceding, 0))
-    delay = F.when(F.col("wait") <= FOLLOW_MICROS, F.col("wait") / MICROS_PER_SECOND)
+    followed = F.when(F.col("wait") <= FOLLOW_MICROS, F.col("n"))
     measured = (
         entries.withColumn("wait", next_answer - F.col("at"))
         .filter(~F.col("is_answer"))
         .groupBy(*_PAIR)
         .agg(
-            F.count("*").alias("n_rises"), F.count(delay).alias("n_followed"), F.avg(delay).alias("mean_delay_seconds")
+            F.sum("n").alias("n_rises"),
+            F.sum(followed).alias("n_followed"),
+            (F.sum(followed * (F.col("wait") / MICROS_PER_SECOND)) / F.sum(followed)).alias("mean_delay_seconds"),
         )
     )
     return pairs.select(*_PAIR).join(measured, _PAIR, "left").fillna({"n_rises": 0, "n_followed": 0})

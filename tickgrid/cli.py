@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,7 @@ from tickgrid.quality import deliveries
 from tickgrid.runtime import build_session
 from tickgrid.sources.inputs import Inputs
 from tickgrid.sources.landing import LandingFolder
+from tickgrid.sources.published import ParquetTable
 
 
 class Commands:
@@ -79,6 +81,16 @@ class Commands:
         run_date = day or local_today()
         nightly.measure_outputs(nightly.run(self.spark, self.settings, run_date), run_date).show()
 
+    def query(self, name: str) -> None:
+        """Run a query such as analytics.market_trend on the tables folder, and publish it below reports."""
+        if not self.settings.tables:
+            raise ValueError("the settings name no tables folder")
+        package, _, function = name.partition(".")
+        rows = getattr(import_module(f"tickgrid.{package}.queries"), function)(self.spark, self.settings.tables)
+        report = ParquetTable(self.spark, f"{self.warehouse.root}/reports/{function}", rows.schema)
+        report.replace(rows)
+        print(*report.paths(), sep="\n")
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickgrid", description="Fuel-price loads on Spark. Days are YYYY-MM-DD.")
@@ -104,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.maps)
     add(Commands.forecast, day=day)
     add(Commands.nightly, day=day)
+    add(Commands.query, name={"required": True})
     return parser
 
 

@@ -86,3 +86,12 @@ def csv_fields(line: Column) -> Column:
 
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
     return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, ","))
+
+
+def json_document(text: Column) -> Column:
+    """The text as a variant, or null unless all of it is one JSON value.
+
+    Spark's parser stops after the first value, so a marker behind the text shows that nothing was left over.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
+    return F.when(F.try_variant_get(framed, "$[1]", "string") == "end", F.try_variant_get(framed, "$[0]", "variant"))

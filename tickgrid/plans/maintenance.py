@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgrid.functions.clock import day_of, local_day
+from tickgrid.functions.clock import DAY, DayRange, day_of, local_day
 from tickgrid.functions.prices import reported
 from tickgrid.operators.resample import regular_prices
 from tickgrid.operators.skew import lookup_join
@@ -51,7 +51,10 @@ class RepairablePrices:
             return ticks.filter(is_keyed()).withColumn("local_day", local_day("tick_time"))
 
         touched = materialize(dated(late_ticks).select(*_STATION_DAY).distinct())
-        days = [str(row.local_day) for row in touched.select("local_day").distinct().collect()]
+        dates = sorted(row.local_day for row in touched.select("local_day").distinct().collect())
+        days = [str(day) for day in dates]
+        if dates:
+            all_ticks = all_ticks.filter(DayRange(dates[0], dates[-1] + DAY).holds_instant())
 
         def stored() -> DataFrame:
             return self.table.read(days).withColumn("local_day", day_of())

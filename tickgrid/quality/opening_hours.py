@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import MINUTES_PER_DAY, iso_weekday, local_day, local_minute
+from tickgrid.functions.text import json_document
 from tickgrid.operators.dimension import newest_listings
 from tickgrid.operators.skew import lookup_join
 from tickgrid.operators.ticks import is_keyed
@@ -19,7 +20,7 @@ def declared_periods(snapshots: DataFrame) -> DataFrame:
     Malformed documents and entries are skipped. A period that passes midnight continues on the next day.
     """
     newest = newest_listings(snapshots, ("openingtimes_json",))
-    hours = F.try_variant_get(F.try_parse_json("openingtimes_json"), "$.hours", "array<variant>")
+    hours = F.try_variant_get(json_document(F.col("openingtimes_json")), "$.hours", "array<variant>")
     opens, closes, day = F.col("opens"), F.col("closes"), F.col("day").cast("int")
     entries = (
         newest.select("uuid", F.explode(hours).alias("entry"))

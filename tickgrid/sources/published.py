@@ -90,8 +90,8 @@ class PublishedTable(ABC):
     def paths(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The current locations of the whole table or of some partitions."""
         parts = self.version().parts
-        chosen = parts if partitions is None else parts.keys() & set(partitions)
-        return [self.folder.path(name) for value in sorted(chosen) for name in parts[value]]
+        chosen = parts.keys() if partitions is None else set(partitions)
+        return [self.folder.path(name) for value, names in parts.items() if value in chosen for name in names]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table or some partitions as they are now. Later changes do not affect the result."""
@@ -129,8 +129,8 @@ class PublishedTable(ABC):
     def replace_partitions(self, rows: DataFrame, cleared: Iterable[str] = (), **note: Any) -> None:
         """Replace the partitions that ``rows`` fall into, and empty any others in ``cleared``."""
         if not self.has_batch(note.get("batch_id")):
-            base = self.version()
-            kept = {value: base.parts[value] for value in base.parts.keys() - set(cleared)}
+            base, cleared = self.version(), set(cleared)
+            kept = {value: names for value, names in base.parts.items() if value not in cleared}
             self._publish(base, kept | self._store(rows), {**base.note, **note})
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **note: Any) -> None:
@@ -158,7 +158,7 @@ class PublishedTable(ABC):
 
     def _publish(self, base: Version, parts: Parts, note: Mapping[str, Any]) -> None:
         listing = {"number": base.number + 1, "parts": parts, "note": note}
-        self.folder.create_text(f"_versions/{listing['number']:010d}.json", json.dumps(listing, sort_keys=True))
+        self.folder.create_text(f"_versions/{listing['number']:010d}.json", json.dumps(listing))
 
     def _written_folders(self, target: str) -> Parts:
         """What one of Spark's own writers left below ``target``."""

@@ -18,12 +18,13 @@ def _archived_feed(spark: SparkSession, data_dir: str) -> CsvFeed:
 
 def scan_price_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of all price files as typed rows; the bad ones go to a quarantine."""
-    return _archived_feed(spark, data_dir).scan("prices")
+    return _archived_feed(spark, data_dir).scan("prices").drop("line_id")
 
 
 def scan_station_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of all station lists, stamped with their file's day; the bad ones go to a quarantine."""
-    return _archived_feed(spark, data_dir).scan("stations").withColumnRenamed("file_day", "snapshot_date")
+    lines = _archived_feed(spark, data_dir).scan("stations")
+    return lines.drop("line_id").withColumnRenamed("file_day", "snapshot_date")
 
 
 def feather_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

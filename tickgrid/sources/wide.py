@@ -5,7 +5,7 @@ pieces of consecutive station ids. All pieces have the same rows, so they can be
 Spark shuffles the long rows into pieces, and each task scatters one piece into its matrix.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickgrid.functions.prices import reported
 from tickgrid.schemas import FUELS, PRICES
 from tickgrid.sources.feather import file_contents
-from tickgrid.sources.published import UNPARTITIONED, Parts, PublishedTable
+from tickgrid.sources.published import Parts, PublishedTable
 from tickgrid.sources.task_files import feather_tables, write_feather
 
 IDS_PER_PIECE = 64
@@ -31,11 +31,21 @@ class WideTable(PublishedTable):
         super().__init__(spark, root, PRICES)
         self.ids_per_piece = ids_per_piece
 
+    def matrix(self, short_ids: Iterable[int]) -> DataFrame:
+        """The columns of a few stations, for the slots in which any of them has a price. Only their pieces are read."""
+        ids = sorted(set(short_ids))
+        rows = self.read(map(self._piece_of, ids)).filter(F.col("short_id").isin(ids))
+        pivoted = rows.groupBy("day_hours").pivot("short_id", ids).agg(*(F.max(fuel).alias(fuel) for fuel in FUELS))
+        return pivoted.select("day_hours", *(pivoted[f"{i}_{f}"].alias(f"{f}_{i}") for i in ids for f in COLUMN_FUELS))
+
     def cells(self) -> DataFrame:
         """One row per non-null cell, with the name of its column."""
         cells = self.read().unpivot(["day_hours", "short_id"], list(FUELS), "fuel", "price")
         return cells.filter(F.col("price").isNotNull()).withColumn("column_name", F.concat_ws("_", "fuel", "short_id"))
 
+    def _piece_of(self, short_id: int) -> str:
+        return str(short_id - short_id % self.ids_per_piece)
+
     def _write(self, rows: DataFrame, target: str) -> Parts:
         folder = self.folder.path(target)
         # A year has at most 17,568 slots, whatever the number of stations.
@@ -56,7 +66,7 @@ class WideTable(PublishedTable):
         cells = rows.groupBy("short_id", "day_hours").agg(*(F.avg(reported(f)).cast("float").alias(f) for f in FUELS))
         pieces = cells.withColumn("piece", F.col("short_id") - F.pmod("short_id", self.ids_per_piece)).groupBy("piece")
         written = sorted(pieces.applyInArrow(write_piece, "first_id long, name string").collect())
-        return {UNPARTITIONED: [f"{target}/{name}" for _, name in written]}
+        return {self._piece_of(first_id): [f"{target}/{name}"] for first_id, name in written}
 
     def _read(self, paths: list[str]) -> DataFrame:
         def lengthen(contents: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """The streaming jobs, replayed over a folder of input tables.
 
-A replay delivers the stored rows as day files, oldest first, in two deliveries. The job stops
+A replay delivers the stored rows as day files, oldest first, in a few deliveries. The job stops
 after each delivery and resumes from its saved progress, as it would from one night to the next.
 """
 
@@ -47,7 +47,7 @@ def stream_feed_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, work = Inputs(spark, data_dir), Folder(spark, scratch_folder(spark, "intake"))
     restored = restore_landing_folder(inputs.feed_files, inputs.feed_lines, work.path("restored"))
     job, landing = FeedIntake(spark, work.uri), LandingFolder(spark, work.path("landing"))
-    for delivery in in_deliveries(restored.folder.find("prices/*/*/*")):
+    for delivery in in_deliveries(restored.folder.find("prices/*/*/*"), 3):
         for name in delivery:
             work.move(f"restored/{name}", f"landing/{name}")
         job.drain(landing.stream("prices"))
@@ -93,4 +93,4 @@ def stream_area_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly table, kept current from price rows that arrive by month and so split weeks."""
     job = WeeklyMeans(spark, scratch_folder(spark, "weeks"))
-    return replay(job, Inputs(spark, data_dir).prices, F.trunc(day_of(), "month"))
+    return replay(job, Inputs(spark, data_dir).prices, F.trunc(day_of(), "month"), deliveries=3)
