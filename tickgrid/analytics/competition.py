@@ -6,11 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND
+from tickgrid.functions.geo import has_position
 from tickgrid.functions.prices import is_positive
 from tickgrid.operators.components import connected_components
 from tickgrid.operators.dimension import tick_ids
 from tickgrid.operators.fuels import aggregate_by_fuel, lowest_per_slot, without_nan
-from tickgrid.operators.proximity import SPARSE_SITES, located, nearest_candidates, nearest_stations, within_radius
+from tickgrid.operators.proximity import (
+    SPARSE_SITES,
+    located,
+    nearest_candidates,
+    nearest_stations,
+    patch_of,
+    within_radius,
+)
 from tickgrid.operators.ranking import first_rows
 from tickgrid.operators.sequences import TickSequences
 from tickgrid.operators.skew import ROWS_PER_TASK, lookup_join
@@ -25,6 +33,7 @@ MIN_SHARED_SLOTS = 48
 FOLLOW_MICROS = MICROS_PER_HOUR
 
 _PAIR = ["short_id", "neighbour_id"]
+_SITE_FUEL = ["site", "fuel"]
 
 
 def current_offers(ticks: DataFrame) -> DataFrame:
@@ -42,68 +51,74 @@ def best_offers_nearby(
     """For each current offer: how many others lie within the radius, and the cheapest, then nearest, of them."""
     places = located(tick_ids(stations, "latitude", "longitude"), "station_uuid", "short_id")
     offers = materialize(current_offers(ticks).join(places, "station_uuid").drop("station_uuid"))
-    counts = offers.groupBy(F.col("site").alias("other"), "fuel").agg(F.count("*").alias("n"))
-
-    # Two offers are kept at every step, because the best may be the asking station's own.
-    leaders = first_rows(offers, ["site", "fuel"], ["price", "short_id"], 2).select(
-        F.col("site").alias("other"),
-        "fuel",
-        F.col("price").alias("best_price"),
-        F.col("short_id").alias("best_short_id"),
+    summaries = _site_summaries(offers, radius_km, sparse_sites)
+
+    # Stations on one spot are each other's rivals. Two offers are kept, as the best may be a station's own.
+    on_the_spot = F.struct("price", F.lit(0.0).alias("km"), "short_id")
+    local = first_rows(offers, _SITE_FUEL, ["price", "short_id"], 2).groupBy(*_SITE_FUEL)
+    local = local.agg(F.collect_list(on_the_spot).alias("local"))
+    best_local = F.array_min(F.filter("local", lambda offer: offer.short_id != F.col("short_id")))
+
+    compared = offers.join(summaries.join(local, _SITE_FUEL), _SITE_FUEL)
+    compared = compared.withColumn("best", F.least(best_local, "rival"))
+    best = (F.col("best")[name].alias(f"best_{name}") for name in ("short_id", "price", "km"))
+    return compared.select("short_id", "fuel", "price", "n_nearby", *best)
+
+
+def _site_summaries(offers: DataFrame, radius_km: float, sparse_sites: int) -> DataFrame:
+    """Per site and fuel: ``n_nearby``, and the ``rival``, the best offer of any other site in reach.
+
+    Counts and the lowest price can be taken from whole cells. A second search then finds the
+    nearest site that asks that price, so that many sites with one price are not paired up either.
+    """
+    sellers = offers.groupBy(*_SITE_FUEL).agg(
+        F.count("*").alias("n"),
+        F.min("price").alias("price"),
+        F.min_by("short_id", F.struct("price", "short_id")).alias("short_id"),
     )
-    around = within_radius(offers.select("site").distinct(), radius_km, sparse_sites)
-
-    cell_counts = around.members.join(counts, "other").groupBy("cell", "fuel").agg(F.sum("n").alias("n"))
-    in_reach = (
-        around.pairs.join(counts, "other")
-        .unionByName(around.blocks.join(cell_counts, "cell"), allowMissingColumns=True)
-        .groupBy("site", "fuel")
-        .agg((F.sum("n") - 1).alias("n_nearby"))
-    )
-
-    # A block reveals only its lowest prices. A second search finds the nearest station that asks each.
-    cell_prices = around.members.join(leaders, "other").select("cell", "fuel", "best_price").distinct()
-    block_prices = around.blocks.join(first_rows(cell_prices, ["cell", "fuel"], ["best_price"], 2), "cell")
-    sought = first_rows(block_prices.drop("cell").distinct(), ["site", "fuel"], ["best_price"], 2)
-    sellers = leaders.select(F.col("other").alias("site"), "fuel", "best_price").distinct()
-    found = nearest_candidates(sought, sellers, radius_km, 2, ["fuel", "best_price"], sparse_sites)
-
-    preference = ["best_price", "km", "best_short_id"]
-    candidates = around.pairs.join(leaders, "other").unionByName(found.join(leaders, ["other", "fuel", "best_price"]))
-    shortlists = (
-        first_rows(candidates, ["site", "fuel"], preference, 2)
-        .groupBy("site", "fuel")
-        .agg(F.sort_array(F.collect_set(F.struct(*preference))).alias("shortlist"))
-    )
-    best = F.get(F.filter("shortlist", lambda offer: offer.best_short_id != F.col("short_id")), 0)
-    return offers.join(in_reach.join(shortlists, ["site", "fuel"]), ["site", "fuel"]).select(
-        "short_id",
-        "fuel",
-        "price",
-        "n_nearby",
-        best.best_short_id.alias("best_short_id"),
-        best.best_price.alias("best_price"),
-        best.km.alias("best_km"),
+    sellers = materialize(sellers)
+    others = sellers.withColumnRenamed("site", "other")
+
+    around = within_radius(sellers.select("site").distinct(), radius_km, sparse_sites)
+    totals = F.sum("n").alias("n"), F.min("price").alias("price")
+    cells = around.members.join(others, "other").groupBy("cell", "fuel").agg(*totals)
+    foreign_price = F.when(F.col("site") != F.col("other"), F.col("price"))
+    singly = around.pairs.join(others, "other").select(*_SITE_FUEL, "n", foreign_price.alias("price"))
+    in_blocks = around.blocks.join(cells, "cell").drop("cell")
+    in_reach = materialize(singly.unionByName(in_blocks).groupBy(*_SITE_FUEL).agg(*totals))
+
+    label = ["fuel", "price"]
+    sought, asked = (rows.select("site", *label).dropna() for rows in (in_reach, sellers))
+    rivals = (
+        nearest_candidates(sought, asked, radius_km, 2, label, sparse_sites)
+        .filter(F.col("site") != F.col("other"))
+        .join(others, ["other", *label])
+        .groupBy(*_SITE_FUEL)
+        .agg(F.min(F.struct("price", "km", "short_id")).alias("rival"))
     )
+    return in_reach.select(*_SITE_FUEL, (F.col("n") - 1).alias("n_nearby")).join(rivals, _SITE_FUEL, "left")
 
 
 def markets(stations: DataFrame, link_km: float = MARKET_LINK_KM, sparse_sites: int = SPARSE_SITES) -> DataFrame:
-    """Each station's market, the stations that chains of short links connect it to, named after its smallest id."""
+    """Each station's market, the stations that chains of short links connect it to, named after its smallest id.
+
+    All stations in one small patch are linked anyway, so the graph has patches as its nodes.
+    """
+    here, there = (patch_of(F.col(name), link_km) for name in ("site", "other"))
     placed = located(stations, "short_id")
-    nodes = placed.groupBy("site").agg(F.min("short_id").alias("node"))
-    around = within_radius(nodes.select("site"), link_km, sparse_sites)
+    around = within_radius(placed.select("site").distinct(), link_km, sparse_sites)
 
     # A block's members are all linked to one site, so a star through any member connects the same stations.
-    hubs = around.members.groupBy("cell").agg(F.min("other").alias("other"))
-    spokes = around.blocks.unionByName(around.members.withColumnRenamed("other", "site")).join(hubs, "cell")
-    site_links = around.pairs.select("site", "other").union(spokes.select("site", "other"))
-    links = site_links.join(nodes.toDF("site", "a"), "site").join(nodes.toDF("other", "b"), "other")
-
-    grouped = placed.join(nodes.join(connected_components(links.select("a", "b")), "node", "left"), "site")
-    members = stations.select("short_id").join(grouped, "short_id", "left")
-    members = members.select("short_id", F.coalesce("component", "node", "short_id").alias("market"))
+    cell_patches = around.members.select("cell", there.alias("a")).distinct()
+    hubs = cell_patches.groupBy("cell").agg(F.min("a").alias("b"))
+    spokes = around.blocks.select("cell", here.alias("a")).union(cell_patches).distinct().join(hubs, "cell")
+    links = around.pairs.select(here.alias("a"), there.alias("b")).union(spokes.select("a", "b"))
+
+    grouped = placed.withColumn("node", here).join(connected_components(links), "node", "left")
+    members = grouped.select("short_id", F.coalesce("component", "node").alias("market"))
     named = members.groupBy("market").agg(F.min("short_id").alias("market_id"), F.count("*").alias("market_size"))
-    return members.join(named, "market").drop("market")
+    loners = stations.filter(~has_position()).select("short_id", "short_id", F.lit(1))
+    return members.join(named, "market").drop("market").union(loners)
 
 
 def price_correlations(prices: DataFrame, stations: DataFrame, fuel: str = "e10") -> DataFrame:

@@ -6,6 +6,7 @@ cells. A *crowded* cell is judged by its bounding box: it is dropped if it is ou
 taken whole if it is entirely within reach, and otherwise split and looked at again.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -14,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickgrid.functions.geo import cartesian_km, chord_km, distance_km, has_position, site
+from tickgrid.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, distance_km, has_position, site
 from tickgrid.operators.ranking import first_rows
 from tickgrid.runtime import materialize
 
@@ -33,7 +34,7 @@ class Surroundings(NamedTuple):
     pairs: DataFrame
     """``site``, the target ``other`` and their distance ``km``."""
     blocks: DataFrame
-    """``site`` and a ``cell`` whose members are all in reach."""
+    """``site`` and a ``cell`` whose members are all in reach. The site itself is not among them."""
     members: DataFrame
     """``cell`` and ``other``, for the cells in ``blocks``."""
 
@@ -43,11 +44,21 @@ def located(stations: DataFrame, *keep: str) -> DataFrame:
     return stations.filter(has_position()).select(*keep, site().alias("site"))
 
 
+def patch_of(position: Column, width_km: float) -> Column:
+    """A number for the patch of the globe that a site lies in. Sites in one patch are under ``width_km`` apart."""
+    side = (chord_km(width_km) - _MARGIN_KM) / math.sqrt(len(_AXES))
+    per_axis = 2 * math.ceil(EARTH_RADIUS_KM / side) + 1
+    if not 0 < per_axis ** len(_AXES) < 2**63:
+        raise ValueError(f"patches of {width_km} km are too many to number")
+    return reduce(lambda number, km: number * per_axis + F.floor(km / side), cartesian_km(position).values(), F.lit(0))
+
+
 def within_radius(sites: DataFrame, radius_km: float, sparse_sites: int = SPARSE_SITES) -> Surroundings:
     """For each site, all sites at most ``radius_km`` away, itself included."""
 
     def take_enclosed_cells(visits: DataFrame) -> DataFrame:
-        return visits.withColumn("is_block", F.col("farthest") + _MARGIN_KM <= chord_km(radius_km))
+        is_enclosed = F.col("farthest") + _MARGIN_KM <= chord_km(radius_km)
+        return visits.withColumn("is_block", is_enclosed & (F.col("nearest") > _MARGIN_KM))
 
     return _Search(radius_km, (), sparse_sites).run(sites, sites, take_enclosed_cells)
 
