@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import SparkSession
 
-from tickgrid.functions.clock import local_today
+from tickgrid.functions.clock import ALL_DAYS, local_today
 from tickgrid.models.forecast import publish_day_curves
 from tickgrid.operators.activity import YEAR_DAYS
 from tickgrid.operators.weeks import LOOKBACK_DAYS
@@ -47,8 +47,9 @@ class Commands:
         daily.full_load(self.settings.feed(self.spark), self.warehouse, start, end)
 
     def delta_load(self, end: date | None) -> None:
-        """Add the days that the price table lacks."""
-        daily.delta_load(self.settings.feed(self.spark), self.warehouse, end)
+        """Add the days that the price table lacks, by default through the newest price file."""
+        feed = self.settings.feed(self.spark)
+        daily.delta_load(feed, self.warehouse, end or (feed.span() or ALL_DAYS).end)
 
     def catch_up(self, end: date | None, batch_days: int) -> None:
         """Add a long backlog of days in batches."""

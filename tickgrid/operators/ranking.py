@@ -50,6 +50,7 @@ def distribution(
 
     ``percentiles`` maps result columns to fractions, and ``counts`` maps further result columns to
     conditions on ``value`` whose rows are counted. Keys must not be null; null values are ignored.
+    ``rows`` are read twice, so computed floats, whose last digits can vary, must be materialized first.
 
     Spark's ``percentile`` holds a group's distinct values in one task's memory. Here a histogram
     with bands of width ``band`` locates each wanted rank, and only the distinct values of those

@@ -84,26 +84,22 @@ def clip_to_opening_spans(slots: DataFrame, grid: Grid = HALF_HOURS) -> DataFram
     )
 
 
-def regular_prices(
-    ticks: DataFrame, ids: DataFrame | None = None, *, across_days: bool = True, grid: Grid = HALF_HOURS
-) -> DataFrame:
-    """What each station charged in every slot of its opening hours.
+def station_slots(ticks: DataFrame, ids: DataFrame | None = None, grid: Grid = HALF_HOURS) -> DataFrame:
+    """The aggregated slots, gathered by station: one shuffle that serves the join to ``ids`` and all later windows.
+
+    With ``ids``, which has one row per ``station_uuid``, other stations are left out.
+    """
+    slots = aggregate_slots(ticks, grid).repartition("station_uuid")
+    return slots if ids is None else slots.join(ids, "station_uuid")
+
+
+def fill_opening_hours(slots: DataFrame, *, across_days: bool = True, grid: Grid = HALF_HOURS) -> DataFrame:
+    """What each station charged in every slot of its opening hours, by ``short_id`` if the slots have one.
 
     A slot's price is the mean of its ticks. A slot without one takes the last price of the nearest
     earlier slot, or failing that of the nearest later one; only slots within opening hours pass
     prices on, and only within one day unless ``across_days``.
-
-    With ``ids`` (``station_uuid``, ``short_id``) the rows carry the id and other stations are left
-    out; without, they carry ``station_uuid``. If ``ids`` also has ``local_day``, an id holds only
-    on the days given.
     """
-    slots = aggregate_slots(ticks, grid).withColumn("local_day", day_of())
-    if across_days:
-        # One shuffle by station serves the join and both windows.
-        slots = slots.repartition("station_uuid")
-    if ids is not None:
-        slots = slots.join(ids, ids.drop("short_id").columns)
-
     if across_days:
         series = Window.partitionBy("station_uuid").orderBy("local_day", "day_hours")
     else:
@@ -111,11 +107,18 @@ def regular_prices(
     next_slot = F.lead("day_hours").over(series)
     gap = F.when(next_slot.cast("date") == F.col("local_day"), slots_between(F.col("day_hours"), next_slot, grid.slot))
 
-    station = "station_uuid" if ids is None else "short_id"
+    station = "short_id" if "short_id" in slots.columns else "station_uuid"
     filled = _fill(clip_to_opening_spans(slots, grid), [station], series, F.lit(0), F.coalesce(gap, F.lit(1)), grid)
     return filled.select("day_hours", station, *(F.col(fuel).cast("float") for fuel in FUELS))
 
 
+def regular_prices(
+    ticks: DataFrame, ids: DataFrame | None = None, *, across_days: bool = True, grid: Grid = HALF_HOURS
+) -> DataFrame:
+    """The whole way from ticks to the price table: :func:`station_slots`, then :func:`fill_opening_hours`."""
+    return fill_opening_hours(station_slots(ticks, ids, grid), across_days=across_days, grid=grid)
+
+
 def dense_prices(ticks: DataFrame, grid: Grid = HALF_HOURS) -> DataFrame:
     """Every station's price in every slot, day and night, from the first to the last date of any tick."""
     first, last = (local_day(extreme("tick_time"), grid.zone) for extreme in (F.min, F.max))

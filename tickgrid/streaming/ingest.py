@@ -6,10 +6,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgrid.functions.clock import DAY, local_day
+from tickgrid.functions.clock import DAY, day_of, local_day
 from tickgrid.operators.dimension import extend_dimension, tick_ids, with_labels
 from tickgrid.operators.fuels import without_nan
-from tickgrid.operators.resample import regular_prices
+from tickgrid.operators.resample import fill_opening_hours, station_slots
 from tickgrid.operators.ticks import REPORT, days_late, is_keyed, missing_key
 from tickgrid.plans.daily import pending_range
 from tickgrid.plans.warehouse import Warehouse
@@ -139,9 +139,9 @@ class DailyIngest(StreamJob):
         extended = extend_dimension(stations.read(), snapshots, by_first_date=True)
         stations.replace(with_labels(extended), batch_id=batch_id)
 
-        listed = snapshots.select("uuid", "snapshot_date").distinct().toDF("station_uuid", "local_day")
-        ids = tick_ids(extended).join(listed, "station_uuid")
-        new_prices = regular_prices(batch.filter(days_late() == 0), ids, across_days=False)
+        listed = snapshots.groupBy("uuid").agg(F.collect_set("snapshot_date").alias("listed_days"))
+        slots = station_slots(batch.filter(days_late() == 0), tick_ids(extended.join(listed, "uuid"), "listed_days"))
+        new_prices = fill_opening_hours(slots.filter(F.array_contains("listed_days", day_of())), across_days=False)
         prices.append(new_prices, batch_id=batch_id, loaded_through=newest.isoformat())
 
     def result(self) -> DataFrame:
