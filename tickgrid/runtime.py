@@ -23,6 +23,8 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every expression takes longer than many of the queries.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One load generates more classes than the default cache of 100 holds, and a catch-up repeats them.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         **(conf or {}),
     }
     builder = SparkSession.builder.appName(app_name).config(map=settings)
