@@ -93,3 +93,10 @@ def test_an_archived_path_cannot_leave_the_landing_folder(spark, tmp_path):
     with pytest.raises(Exception, match="leaves the landing folder"):
         restore_landing_folder(files, rows.table(spark, schemas.FEED_LINES, []), str(tmp_path / "landing"))
     assert not list(tmp_path.iterdir())
+
+
+def test_an_archive_is_not_restored_over_existing_files(spark, tmp_path):
+    (tmp_path / "prices").mkdir()
+    files, lines = (rows.table(spark, schema, []) for schema in (schemas.FEED_FILES, schemas.FEED_LINES))
+    with pytest.raises(FileExistsError, match="not empty"):
+        restore_landing_folder(files, lines, str(tmp_path))

@@ -19,7 +19,7 @@ from tickgrid.operators import activity, proximity, resample, weeks
 from tickgrid.operators.components import connected_components
 from tickgrid.operators.dimension import tick_ids
 from tickgrid.operators.ranking import distribution, with_position
-from tickgrid.operators.sequences import TickSequences
+from tickgrid.operators.sequences import LEAST_IDS_PER_BLOCK, TickSequences
 from tickgrid.operators.skew import fits_broadcast, lookup_join
 from tickgrid.operators.ticks import is_keyed
 from tickgrid.sources.inputs import Inputs
@@ -72,7 +72,7 @@ def test_a_flood_at_one_instant_is_split_by_id(spark):
     flood = rows.ticks(
         spark, *(("2024-01-01 12:00+01", "a", None if n % 5 else float(n)) for n in range(40)), first_id=0
     )
-    flood = flood.withColumn("tick_id", F.col("tick_id") * 2**19)
+    flood = flood.withColumn("tick_id", F.col("tick_id") * (LEAST_IDS_PER_BLOCK // 2))
     scanned = TickSequences.by_time(flood, rows_per_task=10).previous(flood, {"before": F.col("e5")})
     assert scanned.select("_burst").distinct().count() == 20
     assert [before for _, before in rows.plain(scanned, "tick_id", "before")] == [

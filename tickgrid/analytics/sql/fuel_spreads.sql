@@ -4,5 +4,6 @@ WITH prices AS ({{operators/slot_rows}}), spreads AS (
     SELECT local_day, 'e10-diesel', e10 - diesel FROM prices WHERE e10 > 0 AND diesel > 0
 )
 SELECT local_day, fuel_pair, count(*) AS n_rows, count(*) FILTER (spread < 0) AS n_inverted, avg(spread) AS mean_spread,
-    quantile_cont(spread, 0.05) AS p05_spread, median(spread) AS median_spread, quantile_cont(spread, 0.95) AS p95_spread
+    quantile_cont(spread, 0.05) AS p05_spread, median(spread) AS median_spread,
+    quantile_cont(spread, 0.95) AS p95_spread
 FROM spreads GROUP BY ALL

@@ -7,4 +7,5 @@ WITH pairs AS ({{operators/three_nearest}}), series AS (
     FROM pairs p JOIN series a USING (short_id) JOIN series b ON b.short_id = neighbour_id AND b.day_hours = a.day_hours
     GROUP BY ALL
 )
-SELECT pairs.*, coalesce(n_slots, 0) AS n_slots, correlation FROM pairs LEFT JOIN measured USING (short_id, neighbour_id)
+SELECT pairs.*, coalesce(n_slots, 0) AS n_slots, correlation
+FROM pairs LEFT JOIN measured USING (short_id, neighbour_id)

@@ -1,5 +1,6 @@
 WITH levels AS (
-    SELECT unnest(['country', 'zone', 'area']) AS region_level, coalesce(unnest(['all', zone, area]), 'unknown') AS region,
+    SELECT unnest(['country', 'zone', 'area']) AS region_level,
+        coalesce(unnest(['all', zone, area]), 'unknown') AS region,
         fuel, week_total, price
     FROM ({{operators/week_prices}}) LEFT JOIN ({{operators/postal_stations}}) USING (short_id)
 )

@@ -1,6 +1,7 @@
 WITH holds AS (
     SELECT station_uuid, fuel, price, local_day AS first_day, epoch_us(tick_time) AS since,
-        least(lead(since) OVER (PARTITION BY station_uuid, fuel ORDER BY tick_time, tick_id), since + 86400000000) AS until
+        least(lead(since) OVER (PARTITION BY station_uuid, fuel ORDER BY tick_time, tick_id), since + 86400000000)
+            AS until
     FROM ({{operators/tick_prices}})
 ), days AS (
     SELECT *, first_day + unnest([0, 1, 2]) AS local_day FROM holds WHERE price > 0

@@ -5,6 +5,7 @@ order. Each block is reduced to one row, the same scan runs over those rows, and
 every block what came before it.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,8 +19,7 @@ from tickgrid.operators.skew import ROWS_PER_TASK, hot_keys
 
 STATION = "station_uuid"
 
-# Tick ids are unique, so at most about a million ticks share all but these low bits.
-_ID_BLOCK_BITS = 20
+LEAST_IDS_PER_BLOCK = 32_768
 
 
 class _Fold(NamedTuple):
@@ -59,15 +59,16 @@ class TickSequences:
             blocks["_hour"] = F.when(is_hot, F.floor(micros / MICROS_PER_HOUR)).otherwise(0)
             station_hour = F.xxhash64(STATION, blocks["_hour"])
             if bursts := hot_keys(ticks.filter(is_hot), station_hour, rows_per_task):
-                blocks["_burst"] = _id_block(is_hot & station_hour.isin(*bursts), micros)
+                blocks["_burst"] = _id_block(is_hot & station_hour.isin(*bursts), micros, max(bursts.values()))
         return cls(["tick_time", "tick_id"], hot, blocks)
 
     @classmethod
     def by_arrival(cls, ticks: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> "TickSequences":
         """By file day, then id. Rows that have neither come first."""
-        hot = list(hot_keys(ticks, F.col(STATION), rows_per_task))
-        blocks = {"_arrival": _id_block(F.col(STATION).isin(hot), F.col("file_day"))} if hot else {}
-        return cls(["file_day", "tick_id"], hot, blocks)
+        hot, blocks = hot_keys(ticks, F.col(STATION), rows_per_task), {}
+        if hot:
+            blocks["_arrival"] = _id_block(F.col(STATION).isin(*hot), F.col("file_day"), max(hot.values()))
+        return cls(["file_day", "tick_id"], list(hot), blocks)
 
     def previous(self, ticks: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add each value as it was on the station's nearest earlier tick on which it is not null."""
@@ -100,7 +101,11 @@ class TickSequences:
         return scan(ticks.withColumns({**values, **missing_blocks}), [STATION, *self.blocks], self.order)
 
 
-def _id_block(applies: Column, moment: Column) -> Column:
-    """A block of bounded size for ticks that are ordered by ``moment`` and id; one constant for all others."""
-    ids = F.shiftright("tick_id", _ID_BLOCK_BITS)
+def _id_block(applies: Column, moment: Column, n_ticks: int) -> Column:
+    """A block for ticks that are ordered by ``moment`` and id; one constant for all others.
+
+    Ids are unique, so their range bounds a block's size. The square root of the ticks to be cut
+    up keeps both a block and the list of all blocks short.
+    """
+    ids = F.shiftright("tick_id", max(math.isqrt(n_ticks), LEAST_IDS_PER_BLOCK).bit_length() - 1)
     return F.struct(F.when(applies, moment).alias("moment"), F.when(applies, ids).alias("ids"))

@@ -11,7 +11,8 @@ WITH scaled AS (
     FROM range(256)
 ), palette AS (
     SELECT bin, '#' || array_to_string([
-        printf('%02x', round(((stops[stop + 1] >> bits) & 255) * (1 - share) + ((stops[stop + 2] >> bits) & 255) * share)::INT)
+        printf('%02x', round(((stops[stop + 1] >> bits) & 255) * (1 - share)
+            + ((stops[stop + 2] >> bits) & 255) * share)::INT)
         FOR bits IN [16, 8, 0]
     ], '') AS colour
     FROM segments

@@ -6,5 +6,6 @@ WITH touched AS (
 ), repaired AS (
     WITH ticks AS (FROM touched) FROM ({{operators/regular_prices}})
 )
-SELECT station AS station_uuid, day_hours, repaired.e5, repaired.e10, repaired.diesel, punctual.station IS NULL AS is_new
+SELECT station AS station_uuid, day_hours, repaired.e5, repaired.e10, repaired.diesel,
+    punctual.station IS NULL AS is_new
 FROM repaired LEFT JOIN punctual USING (station, day_hours)

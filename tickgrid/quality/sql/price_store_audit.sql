@@ -1,7 +1,7 @@
 WITH slots AS (
     SELECT short_id, local_day, day_hours, count(*) AS copies, count(DISTINCT (e5, e10, diesel)) AS variants,
-        date_diff('minute', lag(day_hours) OVER (PARTITION BY short_id, local_day ORDER BY day_hours), day_hours) // 30 - 1
-            AS hole,
+        date_diff('minute', lag(day_hours) OVER (PARTITION BY short_id, local_day ORDER BY day_hours), day_hours)
+            // 30 - 1 AS hole,
         short_id NOT IN (SELECT short_id FROM stored_stations) AS is_orphan
     FROM ({{operators/slot_rows}}) GROUP BY short_id, local_day, day_hours
 ), days AS (

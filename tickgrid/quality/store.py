@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickgrid.functions.clock import ALL_DAYS, DayRange, day_of, days_through, slots_between
+from tickgrid.functions.clock import ALL_DAYS, DAY, DayRange, day_of, days_through, local_day, slots_between
 from tickgrid.operators.dimension import tick_ids
 from tickgrid.operators.fuels import aggregate_by_fuel, without_nan
 from tickgrid.operators.resample import slot_means
-from tickgrid.schemas import FUELS
+from tickgrid.schemas import FUELS, PRICES
 
 ABSOLUTE_TOLERANCE = 0.001
 RELATIVE_TOLERANCE = 0.00001
@@ -57,19 +57,23 @@ def gaps(prices: DataFrame) -> DataFrame:
 
 def reconcile(prices: DataFrame, stations: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per station, day and fuel: how many stored rows of slots with ticks disagree with the ticks' mean."""
-    start, end = prices.agg(F.min(day_of()), F.date_add(F.max(day_of()), 1)).first()
-    stored_days = DayRange(start, end) if start else ALL_DAYS
-    means = slot_means(ticks.filter(stored_days.holds_instant())).join(tick_ids(stations), "station_uuid")
+    stored_days = prices.agg(F.min(day_of()), F.max(day_of())).first()
+    reported_days = ticks.agg(local_day(F.min("tick_time")), local_day(F.max("tick_time"))).first()
+    firsts, lasts = zip(stored_days, reported_days)
+    shared = DayRange(max(firsts), min(lasts) + DAY) if all(firsts) else ALL_DAYS
+
+    means = slot_means(ticks.filter(shared.holds_instant())).join(tick_ids(stations), "station_uuid")
+    rows = without_nan(prices.filter(shared.holds_slot())).groupBy(*PRICES.names).agg(F.count("*").alias("copies"))
 
     def measures(fuel: str) -> list[Column]:
         stored, mean = F.col(fuel), F.col(f"{fuel}_mean")
         is_close = F.abs(stored - mean) <= ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * F.abs(mean)
         disagrees = ~F.coalesce(is_close, stored.isNull() & mean.isNull())
         return [
-            F.count("*").alias("n_compared"),
-            F.count_if(disagrees).alias("n_mismatched"),
+            F.sum("copies").alias("n_compared"),
+            F.sum(F.when(disagrees, F.col("copies")).otherwise(0)).alias("n_mismatched"),
             F.min(F.when(disagrees, F.col("day_hours"))).alias("first_mismatch"),
         ]
 
-    compared = without_nan(prices).join(means, ["short_id", "day_hours"])
+    compared = rows.join(means, ["short_id", "day_hours"])
     return aggregate_by_fuel(compared, ["short_id", day_of().alias("local_day")], measures)

@@ -11,13 +11,15 @@ from tickgrid.sources.task_files import runs, write_lines
 
 
 def restore_landing_folder(files: DataFrame, lines: DataFrame, root: str) -> LandingFolder:
-    """Write each archived file, its header and then its lines in order, to its path below ``root``.
+    """Write each archived file, its header and then its lines in order, to its path in the new folder ``root``.
 
     Files are written in parallel. A file is a single stream of bytes, so each is written by one
     task, which takes its lines from Spark's spilling sort a batch at a time.
     """
     landing = LandingFolder(files.sparkSession, root)
     base = landing.folder.uri
+    if landing.folder.find("*"):
+        raise FileExistsError(f"{base} is not empty, and restoring would overwrite its files")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, run in runs(batches, "file_path"):
