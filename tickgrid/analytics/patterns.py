@@ -68,7 +68,7 @@ def cheapest_half_hour(prices: DataFrame) -> DataFrame:
     )
     day = Window.partitionBy("short_id", "local_day")
     slots = slots.withColumns({"local_day": day_of(), "minute": minute_of_day()}).repartition("short_id")
-    judged = slots.withColumns(
+    winning = slots.withColumns(
         {
             fuel: F.when(
                 F.col(f"{fuel}_low") == F.min(f"{fuel}_low").over(day),
@@ -77,7 +77,7 @@ def cheapest_half_hour(prices: DataFrame) -> DataFrame:
             for fuel in FUELS
         }
     )
-    wins = judged.unpivot(["short_id", "local_day", "minute"], list(FUELS), "fuel", "day_range").dropna()
+    wins = winning.unpivot(["short_id", "local_day", "minute"], list(FUELS), "fuel", "day_range").dropna()
 
     # Several slots can win one day, but its range counts once.
     series = ["short_id", "fuel"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import DAY, local_today
-from tickgrid.models import clusters, forecast, levels, price_index, waiting
+from tickgrid.models import clusters, forecast, levels, price_index, regimes, waiting
 from tickgrid.operators.activity import newest_slot
 from tickgrid.plans.warehouse import Warehouse
 from tickgrid.sources.inputs import Inputs
@@ -52,7 +52,7 @@ def expected_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pricing_regime_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which a station lastingly changed its price level against the market."""
-    return levels.regime_breaks(Inputs(spark, data_dir).weekly)
+    return regimes.regime_breaks(Inputs(spark, data_dir).weekly)
 
 
 def adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Inputs have a ``site`` column and one row per site, so stations on one spot count once. Space is
 cut into cubic cells, and a site is compared directly only with the members of nearby *sparse*
-cells. A *crowded* cell is judged by its bounding box: it is dropped if it is out of reach,
+cells. A *crowded* cell is tested by its bounding box: it is dropped if it is out of reach,
 taken whole if it is entirely within reach, and otherwise split and looked at again.
 """
 
@@ -109,12 +109,12 @@ class _Search:
     matching: Sequence[str]
     sparse_sites: int
 
-    def run(self, origins: DataFrame, targets: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> Surroundings:
-        """``judge`` gets the origins' visits to cells in reach, drops needless ones and marks ``is_block``."""
+    def run(self, origins: DataFrame, targets: DataFrame, screen: Callable[[DataFrame], DataFrame]) -> Surroundings:
+        """``screen`` gets the origins' visits to cells in reach, drops needless ones and marks ``is_block``."""
         depth = self._depth(targets)
         members = self._members(targets, depth)
         visits = self._first_visits(origins)
-        visits = self._descend(visits, members, depth, judge) if depth else visits.withColumn("is_block", F.lit(False))
+        visits = self._descend(visits, members, depth, screen) if depth else visits.withColumn("is_block", F.lit(False))
 
         members = members.select("cell", F.col("site").alias("other"))
         km = distance_km(F.col("site"), F.col("other")).alias("km")
@@ -132,7 +132,7 @@ class _Search:
                 return 0
         return crowded_level + 1
 
-    def _descend(self, visits: DataFrame, members: DataFrame, depth: int, judge: Callable) -> DataFrame:
+    def _descend(self, visits: DataFrame, members: DataFrame, depth: int, screen: Callable) -> DataFrame:
         """Follow visits into crowded cells, and return the visits at which they end."""
         lows = (F.min(axis).alias(f"low_{axis}") for axis in _AXES)
         highs = (F.max(axis).alias(f"high_{axis}") for axis in _AXES)
@@ -141,11 +141,11 @@ class _Search:
         origin, ended = ["site", *_AXES, *self.matching], []
         for level in range(depth + 1):
             measured = visits.join(cells, "parent" if level else "cell").select(*origin, "cell", "n", *_box_distances())
-            judged = judge(measured.filter(F.col("nearest") - _MARGIN_KM <= chord_km(self.radius_km)))
+            screened = screen(measured.filter(F.col("nearest") - _MARGIN_KM <= chord_km(self.radius_km)))
             ends = F.col("is_block") | (F.col("n") <= self.sparse_sites) | F.lit(level == depth)
-            judged = materialize(judged.select(*origin, "cell", "is_block", ends.alias("ends")))
-            ended.append(judged.filter("ends"))
-            visits = judged.filter(~F.col("ends")).select(*origin, F.col("cell").alias("parent"))
+            screened = materialize(screened.select(*origin, "cell", "is_block", ends.alias("ends")))
+            ended.append(screened.filter("ends"))
+            visits = screened.filter(~F.col("ends")).select(*origin, F.col("cell").alias("parent"))
         return reduce(DataFrame.union, ended)
 
     def _members(self, targets: DataFrame, deepest: int) -> DataFrame:
