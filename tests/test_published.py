@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import rows
 from tests.compare import assert_same_rows, local_files
 from tickgrid import schemas
-from tickgrid.runtime import materialize, shared_folder
+from tickgrid.runtime import materialize, run_together, shared_folder, temporary_steps
 from tickgrid.sources.feather import FeatherTable, read_feather
 from tickgrid.sources.inputs import Inputs
 from tickgrid.sources.published import ParquetTable, Partitioning
@@ -113,6 +113,18 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     )
 
 
+def test_only_the_steps_made_inside_a_temporary_scope_are_removed(spark):
+    def files_of_a_step():
+        return [Path(file.removeprefix("file://")) for file in materialize(spark.range(3)).inputFiles()]
+
+    before = files_of_a_step()
+    with temporary_steps(spark):
+        inside = files_of_a_step() + run_together(spark, files_of_a_step)[0]
+        assert all(file.exists() for file in inside)
+    assert not any(file.parent.exists() for file in inside)
+    assert all(file.exists() for file in before + files_of_a_step())
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

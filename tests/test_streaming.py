@@ -1,3 +1,4 @@
+from datetime import date
 from itertools import count
 
 import pytest
@@ -8,12 +9,14 @@ from tests import rows
 from tests.compare import assert_same_rows, run_sql
 from tickgrid import schemas
 from tickgrid.crosscheck import statement
+from tickgrid.plans import daily
+from tickgrid.sources.feeds import TableFeed
 from tickgrid.sources.inputs import Inputs
 from tickgrid.sources.published import PublishedTable
 from tickgrid.streaming import queries
 from tickgrid.streaming.aggregates import PriceBoard
 from tickgrid.streaming.inbox import Inbox
-from tickgrid.streaming.ingest import StationUpsert, TickDeduplication
+from tickgrid.streaming.ingest import DailyIngest, StationUpsert, TickDeduplication
 from tickgrid.streaming.job import StreamJob
 from tickgrid.streaming.monitors import JumpAlerts, ReportingSessions, SlotBars
 
@@ -132,3 +135,16 @@ def test_a_running_job_picks_up_days_as_they_are_released(spark, tmp_path):
         (1, "2024-01-01", "c on 2024-01-03"),
         (2, "2024-01-02", "a on 2024-01-02"),
     ]
+
+
+def test_the_stream_takes_over_from_a_batch_load_without_loading_a_day_twice(spark, warehouse, tmp_path, caplog):
+    ticks = rows.ticks(spark, *((f"2024-01-0{day} {time}+01", "b", 1.5) for day in "12" for time in ("06:00", "06:30")))
+    snapshots = rows.snapshots(spark, {"2024-01-01": "b", "2024-01-02": "ab"})
+    daily.full_load(TableFeed(ticks, snapshots), warehouse, date(2024, 1, 1), date(2024, 1, 2))
+
+    lists = Inbox(spark, str(tmp_path / "lists"), schemas.SNAPSHOTS)
+    lists.release(lists.stage(snapshots, F.col("snapshot_date")))
+    prices = queries.replay(DailyIngest(warehouse, lists), ticks, F.col("file_day"), deliveries=1)
+    assert rows.plain(prices, "short_id") == [(0,)] * 4
+    assert rows.plain(warehouse.stations.read(), "short_id", "uuid") == [(0, "b"), (1, "a")]
+    assert "all days before 2024-01-02 are loaded already" in caplog.text

@@ -16,7 +16,7 @@ from tickgrid.plans import daily, nightly, weekly, wide
 from tickgrid.plans.settings import Settings
 from tickgrid.plans.warehouse import Warehouse
 from tickgrid.quality import deliveries
-from tickgrid.runtime import build_session
+from tickgrid.runtime import build_session, temporary_steps
 from tickgrid.sources.inputs import Inputs
 from tickgrid.sources.landing import LandingFolder
 from tickgrid.sources.published import ParquetTable
@@ -127,4 +127,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings, command = Settings.from_file(options.pop("settings")), options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickgrid").setLevel(logging.INFO)
-    command(Commands(SparkSession.getActiveSession() or build_session(), settings), **options)
+    spark = SparkSession.getActiveSession() or build_session()
+    with temporary_steps(spark):
+        command(Commands(spark, settings), **options)

@@ -51,7 +51,7 @@ def sample_weeks(rows: DataFrame, count: int = MAP_WEEKS, apart: int = WEEKS_APA
     Positions count the weeks that are present. The collected set holds weeks, not rows.
     """
     newest_first = F.sort_array(F.collect_set(F.struct("iso_year", "iso_week")), asc=False)
-    present = rows.select("iso_year", "iso_week").distinct().agg(newest_first.alias("weeks"))
+    present = rows.agg(newest_first.alias("weeks"))
     sampled = F.array_compact(F.array(*(F.get("weeks", step * apart) for step in range(count))))
     return with_week_keys(present.select(F.inline(sampled)))
 

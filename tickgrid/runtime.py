@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import Any
 
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_tables: ContextVar[list[str]] = ContextVar("temporary_tables")
+
 
 def build_session(
     app_name: str = "tickgrid", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -60,11 +64,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     table = scratch_folder(spark, "step")
     rows.write.parquet(table)
+    _temporary_tables.get([]).append(table)
     return spark.read.schema(rows.schema).parquet(table)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that :func:`materialize` created inside. No DataFrame may still need them."""
+    created: list[str] = []
+    token = _temporary_tables.set(created)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, created):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side; raise the first failure once all have ended."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -6,6 +6,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickgrid.runtime import temporary_steps
+
 
 class StreamJob(ABC):
     """A stream that maintains tables below ``root``, where it also saves its progress.
@@ -34,7 +36,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job with a trigger such as ``processingTime="5 minutes"``."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with temporary_steps(self.spark):
+                self.apply(batch, batch_id)
+
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(apply_and_tidy)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.option("checkpointLocation", f"{self.root}/progress").start()
 
