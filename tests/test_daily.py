@@ -63,6 +63,7 @@ def test_full_load_needs_a_start_and_writes_nothing_for_an_empty_range(feed, war
         daily.full_load(feed, warehouse, None)
     assert not daily.full_load(feed, warehouse, JANUARY[2], JANUARY[2])
     assert not daily.full_load(feed, warehouse, JANUARY[2], JANUARY[1])
+    assert not daily.full_load(feed, warehouse, JANUARY[10], JANUARY[12])
     assert not list(tmp_path.iterdir())
 
 

@@ -58,8 +58,25 @@ def test_a_table_can_be_replaced_from_itself_while_earlier_readers_go_on(table):
     table.replace(earlier.filter("short_id = 2"))
     assert content(table.read()) == [(2023, 2, 2.0)]
     assert earlier.count() == 3
-    (old,) = table.superseded()
-    assert not any(path.startswith(old) for path in table.paths())
+    old_data, old_listing = table.superseded()
+    assert not any(path.startswith(old_data) for path in table.paths())
+    assert old_listing.endswith("/0000000001.json")
+
+
+def test_merging_files_keeps_rows_progress_and_whole_partitions(spark, table):
+    table.append(rows.weekly(spark, (3, 2024, 5, 4.0)), batch_id=7)
+    before, whole = content(table.read()), table.paths(["2023"])
+    for _ in range(2):
+        table.merge_files()
+        assert (content(table.read()), table.paths(["2023"])) == (before, whole)
+        assert table.has_batch(7) and table.version().number == 3
+
+
+def test_the_highest_of_many_listings_is_the_current_one(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), schemas.WEEKLY)
+    for _ in range(30):
+        table._publish(table.version(), {}, {})
+    assert table.version().number == 30
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):

@@ -37,7 +37,7 @@ def with_place_in_day(ticks: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Like :func:`with_place`, but places compare only within one local day.
 
     Spark has to sort all rows to aggregate by a struct, but only hashes them to aggregate by a
-    number, which takes less than half the time. So a scan of two columns first finds out whether
+    number, which takes about half the time. So a scan of two columns first finds out whether
     time and id fit into one number, as they do when times are whole seconds.
     """
     is_awkward = (F.unix_micros("tick_time") % MICROS_PER_SECOND != 0) | (F.shiftright("tick_id", _ID_BITS) != 0)

@@ -25,9 +25,9 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # Recording the Python call site of every expression takes longer than many of the queries.
+        # Recording the Python call site of every expression slows down the building of plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # One load generates more classes than the default cache of 100 holds, and a catch-up repeats them.
+        # Catch-ups and streams repeat the same long plans, so their generated classes are worth keeping.
         "spark.sql.codegen.cache.maxEntries": "1000",
         **(conf or {}),
     }

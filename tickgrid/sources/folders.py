@@ -30,11 +30,12 @@ class Folder:
         """Make sure that a folder exists."""
         self._files.mkdirs(self._as_path(self.path(name)))
 
-    def find(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
+    def find(self, pattern: str, last: int | None = None) -> list[str]:
+        """The sorted names of the entries that match a glob pattern, or only the ``last`` so many."""
         matches = self._files.globStatus(self._as_path(self.path(pattern))) or []
-        depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        indexes, depth = range(len(matches)), pattern.count("/") + 1
+        paths = (matches[index].getPath().toString() for index in (indexes[-last:] if last else indexes))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

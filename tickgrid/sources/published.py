@@ -26,6 +26,7 @@ from tickgrid.runtime import materialize
 from tickgrid.sources.folders import Folder
 
 UNPARTITIONED = ""
+_LISTINGS = "_versions/*.json"
 
 Parts = dict[str, list[str]]
 
@@ -84,8 +85,8 @@ class PublishedTable(ABC):
 
     def version(self) -> Version:
         """The current version."""
-        listings = self.folder.find("_versions/*.json")
-        return Version(**json.loads(self.folder.read_text(listings[-1]))) if listings else Version()
+        newest = self.folder.find(_LISTINGS, last=1)
+        return Version(**json.loads(self.folder.read_text(*newest))) if newest else Version()
 
     def paths(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The current locations of the whole table or of some partitions."""
@@ -141,10 +142,19 @@ class PublishedTable(ABC):
             rows = rows.unionByName(others)
         self.replace_partitions(rows, **note)
 
+    def merge_files(self) -> None:
+        """Rewrite each partition that several writes have added to. The rows and the note stay the same."""
+        base = self.version()
+        scattered = [value for value, names in base.parts.items() if len(set(map(_write_folder, names))) > 1]
+        if scattered:
+            kept = {value: names for value, names in base.parts.items() if value not in scattered}
+            self._publish(base, kept | self._store(self.read(scattered)), base.note)
+
     def superseded(self) -> list[str]:
-        """The data folders of which the current version uses nothing, for a retention policy to expire."""
-        used = {"/".join(name.split("/")[:2]) for names in self.version().parts.values() for name in names}
-        return [self.folder.path(name) for name in self.folder.find("data/*") if name not in used]
+        """The data folders and listings of which the current version uses nothing, for a retention policy to expire."""
+        used = {_write_folder(name) for names in self.version().parts.values() for name in names}
+        unused = [name for name in self.folder.find("data/*") if name not in used]
+        return [self.folder.path(name) for name in unused + self.folder.find(_LISTINGS)[:-1]]
 
     def _store(self, rows: DataFrame) -> Parts:
         rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
@@ -190,3 +200,8 @@ class CsvLookup(PublishedTable):
 
     def _read(self, paths: list[str]) -> DataFrame:
         return self.spark.read.csv(paths, self.schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+
+
+def _write_folder(name: str) -> str:
+    """The folder of the write that made a listed path."""
+    return "/".join(name.split("/")[:2])
