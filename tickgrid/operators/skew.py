@@ -41,13 +41,27 @@ def lookup_join(
 ) -> DataFrame:
     """An inner or left join of skewed ``facts`` to a ``lookup`` that has one row per key.
 
-    The lookup is broadcast if it measures small enough. Otherwise the facts of hot keys are
-    spread by ``row_id`` and only the lookup rows of those keys are repeated. A stream cannot be
-    counted beforehand, so all of its keys are spread.
+    The lookup is broadcast if it measures small enough. Otherwise this is a :func:`salted_join`.
     """
     if fits_broadcast(lookup, broadcast_bytes):
         return facts.join(F.broadcast(lookup), list(on), how)
+    return salted_join(facts, lookup, on, how, row_id=row_id, rows_per_task=rows_per_task)
 
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    row_id: str,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """An inner or left join of skewed ``facts`` to a ``lookup`` of any size that has one row per key.
+
+    The facts of hot keys are spread by ``row_id`` and only the lookup rows of those keys are
+    repeated. A stream cannot be counted beforehand, so all of its keys are spread.
+    """
     if facts.isStreaming:
         salts = F.lit(STREAM_SALTS)
     else:

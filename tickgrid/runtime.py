@@ -61,9 +61,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table is read by column, and Spark knows its size when it plans joins.
     """
-    spark = rows.sparkSession
+    return materialize_outcome(rows.sparkSession, lambda: rows)
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that ``compute`` returns, and remove the tables that it materialized on the way."""
     table = scratch_folder(spark, "step")
-    rows.write.parquet(table)
+    with temporary_steps(spark):
+        rows = compute()
+        rows.write.parquet(table)
     _temporary_tables.get([]).append(table)
     return spark.read.schema(rows.schema).parquet(table)
 
