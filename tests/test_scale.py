@@ -15,13 +15,14 @@ from tests.awkward_tables import write_empty_tables
 from tests.compare import assert_same_rows, run_sql
 from tickgrid.analytics import competition, stations, ticks
 from tickgrid.crosscheck import statement
-from tickgrid.operators import activity, proximity, resample, weeks
+from tickgrid.operators import activity, neighbourhoods, proximity, resample, weeks
 from tickgrid.operators.components import connected_components
 from tickgrid.operators.dimension import tick_ids
 from tickgrid.operators.ranking import distribution, with_position
 from tickgrid.operators.sequences import LEAST_IDS_PER_BLOCK, TickSequences
 from tickgrid.operators.skew import fits_broadcast, lookup_join
 from tickgrid.operators.ticks import is_keyed
+from tickgrid.runtime import materialize
 from tickgrid.sources.inputs import Inputs
 
 
@@ -140,12 +141,21 @@ def test_crowded_cells_give_the_brute_force_results(crowded):
 
 def test_a_crowd_is_not_paired_up(crowded):
     sites = proximity.located(crowded.stations).distinct()
-    found = proximity.within_radius(sites, 5.0, sparse_sites=8)
-    in_reach = found.pairs.count() + found.blocks.join(found.members, "cell").count()
-    assert in_reach == proximity.within_radius(sites, 5.0, sparse_sites=1000).pairs.count()
+    found = neighbourhoods.within_radius(sites, 5.0, small_cell=8)
+    homes = found.members.select(F.col("cell").alias("home"))
+    in_reach = found.pairs.count() + found.blocks.join(found.members, "cell").join(homes, "home").count()
+    assert in_reach == neighbourhoods.within_radius(sites, 5.0, small_cell=1000).pairs.count()
     assert found.pairs.count() + found.blocks.count() < in_reach / 3
 
 
+def test_the_links_in_a_town_do_not_grow_with_its_stations(spark):
+    def links(stations):
+        spot = F.struct((52.5 + F.rand(1) / 40).alias("latitude"), (13.4 + F.rand(2) / 40).alias("longitude"))
+        return neighbourhoods.patch_links(materialize(spark.range(stations).select(spot.alias("site"))), 2.0).count()
+
+    assert links(16_000) < 2 * links(2_000)
+
+
 def test_successions_are_the_same_when_every_cell_counts_as_crowded(awkward):
     assert_equals_sql(
         stations.successions(awkward.snapshots, sparse_sites=0), "analytics/reregistered_stations", awkward

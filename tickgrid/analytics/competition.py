@@ -11,14 +11,8 @@ from tickgrid.functions.prices import is_positive
 from tickgrid.operators.components import connected_components
 from tickgrid.operators.dimension import tick_ids
 from tickgrid.operators.fuels import aggregate_by_fuel, lowest_per_slot, without_nan
-from tickgrid.operators.proximity import (
-    SPARSE_SITES,
-    located,
-    nearest_candidates,
-    nearest_stations,
-    patch_of,
-    within_radius,
-)
+from tickgrid.operators.neighbourhoods import SMALL_CELL, patch_links, patch_of, within_radius
+from tickgrid.operators.proximity import located, nearest_candidates, nearest_stations
 from tickgrid.operators.ranking import first_rows
 from tickgrid.operators.sequences import TickSequences
 from tickgrid.operators.skew import ROWS_PER_TASK, lookup_join
@@ -46,7 +40,7 @@ def current_offers(ticks: DataFrame) -> DataFrame:
 
 
 def best_offers_nearby(
-    ticks: DataFrame, stations: DataFrame, radius_km: float = NEARBY_KM, sparse_sites: int = SPARSE_SITES
+    ticks: DataFrame, stations: DataFrame, radius_km: float = NEARBY_KM, sparse_sites: int = SMALL_CELL
 ) -> DataFrame:
     """For each current offer: how many others lie within the radius, and the cheapest, then nearest, of them."""
     places = located(tick_ids(stations, "latitude", "longitude"), "station_uuid", "short_id")
@@ -79,12 +73,14 @@ def _site_summaries(offers: DataFrame, radius_km: float, sparse_sites: int) -> D
     sellers = materialize(sellers)
     others = sellers.withColumnRenamed("site", "other")
 
-    around = within_radius(sellers.select("site").distinct(), radius_km, sparse_sites)
+    ranges = sellers.groupBy("site").agg(F.collect_list(F.struct("fuel", "n", "price")).alias("fuels"))
+    around, fuels = within_radius(materialize(ranges), radius_km, sparse_sites), F.inline("fuels")
     totals = F.sum("n").alias("n"), F.min("price").alias("price")
-    cells = around.members.join(others, "other").groupBy("cell", "fuel").agg(*totals)
+    cells = around.members.select("cell", fuels).groupBy("cell", "fuel").agg(*totals)
+    shared = around.blocks.join(cells, "cell").groupBy(F.col("home").alias("cell"), "fuel").agg(*totals)
+    in_blocks = around.members.select("site", "cell").join(shared, "cell").drop("cell")
     foreign_price = F.when(F.col("site") != F.col("other"), F.col("price"))
-    singly = around.pairs.join(others, "other").select(*_SITE_FUEL, "n", foreign_price.alias("price"))
-    in_blocks = around.blocks.join(cells, "cell").drop("cell")
+    singly = around.pairs.select("site", "other", fuels).select(*_SITE_FUEL, "n", foreign_price.alias("price"))
     in_reach = materialize(singly.unionByName(in_blocks).groupBy(*_SITE_FUEL).agg(*totals))
 
     label = ["fuel", "price"]
@@ -99,22 +95,14 @@ def _site_summaries(offers: DataFrame, radius_km: float, sparse_sites: int) -> D
     return in_reach.select(*_SITE_FUEL, (F.col("n") - 1).alias("n_nearby")).join(rivals, _SITE_FUEL, "left")
 
 
-def markets(stations: DataFrame, link_km: float = MARKET_LINK_KM, sparse_sites: int = SPARSE_SITES) -> DataFrame:
+def markets(stations: DataFrame, link_km: float = MARKET_LINK_KM, sparse_sites: int = SMALL_CELL) -> DataFrame:
     """Each station's market, the stations that chains of short links connect it to, named after its smallest id.
 
     All stations in one small patch are linked anyway, so the graph has patches as its nodes.
     """
-    here, there = (patch_of(F.col(name), link_km) for name in ("site", "other"))
     placed = located(stations, "short_id")
-    around = within_radius(placed.select("site").distinct(), link_km, sparse_sites)
-
-    # A block's members are all linked to one site, so a star through any member connects the same stations.
-    cell_patches = around.members.select("cell", there.alias("a")).distinct()
-    hubs = cell_patches.groupBy("cell").agg(F.min("a").alias("b"))
-    spokes = around.blocks.select("cell", here.alias("a")).union(cell_patches).distinct().join(hubs, "cell")
-    links = around.pairs.select(here.alias("a"), there.alias("b")).union(spokes.select("a", "b"))
-
-    grouped = placed.withColumn("node", here).join(connected_components(links), "node", "left")
+    components = connected_components(patch_links(materialize(placed.select("site").distinct()), link_km, sparse_sites))
+    grouped = placed.withColumn("node", patch_of(F.col("site"), link_km)).join(components, "node", "left")
     members = grouped.select("short_id", F.coalesce("component", "node").alias("market"))
     named = members.groupBy("market").agg(F.min("short_id").alias("market_id"), F.count("*").alias("market_size"))
     loners = stations.filter(~has_position()).select("short_id", "short_id", F.lit(1))

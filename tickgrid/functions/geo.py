@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+AXES = ("x", "y", "z")
+# Boxes are tested with this margin, so that only the great-circle distance decides close calls.
+MARGIN_KM = 1e-9
 
 
 def has_position() -> Column:

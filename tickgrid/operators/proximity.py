@@ -1,42 +1,26 @@
-"""Exact radius and nearest-neighbour searches that do not pair up everything in a crowded place.
+"""Exact nearest-neighbour searches that do not pair up everything in a crowded place.
 
 Inputs have a ``site`` column and one row per site, so stations on one spot count once. Space is
 cut into cubic cells, and a site is compared directly only with the members of nearby *sparse*
-cells. A *crowded* cell is tested by its bounding box: it is dropped if it is out of reach,
-taken whole if it is entirely within reach, and otherwise split and looked at again.
+cells. A *crowded* cell is tested by its bounding box: it is dropped if it is out of reach or
+behind enough nearer targets, and otherwise split and looked at again.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickgrid.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, distance_km, has_position, site
+from tickgrid.functions.geo import AXES, MARGIN_KM, cartesian_km, chord_km, distance_km, has_position, site
 from tickgrid.operators.ranking import first_rows
 from tickgrid.runtime import materialize
 
 SPARSE_SITES = 64
 
-_AXES = ("x", "y", "z")
 _SPLITS_PER_AXIS = 4
 _DEEPEST_LEVEL = 12
-# Boxes are tested with this margin, so that only the great-circle distance decides close calls.
-_MARGIN_KM = 1e-9
-
-
-class Surroundings(NamedTuple):
-    """What a search found. Each target of a site is in exactly one pair or one block."""
-
-    pairs: DataFrame
-    """``site``, the target ``other`` and their distance ``km``."""
-    blocks: DataFrame
-    """``site`` and a ``cell`` whose members are all in reach. The site itself is not among them."""
-    members: DataFrame
-    """``cell`` and ``other``, for the cells in ``blocks``."""
 
 
 def located(stations: DataFrame, *keep: str) -> DataFrame:
@@ -44,25 +28,6 @@ def located(stations: DataFrame, *keep: str) -> DataFrame:
     return stations.filter(has_position()).select(*keep, site().alias("site"))
 
 
-def patch_of(position: Column, width_km: float) -> Column:
-    """A number for the patch of the globe that a site lies in. Sites in one patch are under ``width_km`` apart."""
-    side = (chord_km(width_km) - _MARGIN_KM) / math.sqrt(len(_AXES))
-    per_axis = 2 * math.ceil(EARTH_RADIUS_KM / side) + 1
-    if not 0 < per_axis ** len(_AXES) < 2**63:
-        raise ValueError(f"patches of {width_km} km are too many to number")
-    return reduce(lambda number, km: number * per_axis + F.floor(km / side), cartesian_km(position).values(), F.lit(0))
-
-
-def within_radius(sites: DataFrame, radius_km: float, sparse_sites: int = SPARSE_SITES) -> Surroundings:
-    """For each site, all sites at most ``radius_km`` away, itself included."""
-
-    def take_enclosed_cells(visits: DataFrame) -> DataFrame:
-        is_enclosed = F.col("farthest") + _MARGIN_KM <= chord_km(radius_km)
-        return visits.withColumn("is_block", is_enclosed & (F.col("nearest") > _MARGIN_KM))
-
-    return _Search(radius_km, (), sparse_sites).run(sites, sites, take_enclosed_cells)
-
-
 def nearest_candidates(
     origins: DataFrame,
     targets: DataFrame,
@@ -76,14 +41,7 @@ def nearest_candidates(
     Ties and some farther targets are included too, for the caller to rank. An origin only sees the
     targets that equal it in the ``matching`` columns, which the pairs carry along.
     """
-
-    def skip_outranked_cells(visits: DataFrame) -> DataFrame:
-        # Nothing is needed beyond the far corner of a cell that alone holds enough targets.
-        enough = F.min(F.when(F.col("n") >= count, F.col("farthest"))).over(Window.partitionBy("site", *matching))
-        bounded = visits.withColumns({"enough": F.coalesce(enough, "nearest"), "is_block": F.lit(False)})
-        return bounded.filter(F.col("nearest") - _MARGIN_KM <= F.col("enough"))
-
-    return _Search(radius_km, matching, sparse_sites).run(origins, targets, skip_outranked_cells).pairs
+    return _Search(radius_km, count, matching, sparse_sites).run(origins, targets)
 
 
 def nearest_stations(stations: DataFrame, radius_km: float, count: int, sparse_sites: int = SPARSE_SITES) -> DataFrame:
@@ -106,22 +64,20 @@ class _Search:
     """One descent through nested cells. Those of level 0 are twice as wide as the radius."""
 
     radius_km: float
+    count: int
     matching: Sequence[str]
     sparse_sites: int
 
-    def run(self, origins: DataFrame, targets: DataFrame, screen: Callable[[DataFrame], DataFrame]) -> Surroundings:
-        """``screen`` gets the origins' visits to cells in reach, drops needless ones and marks ``is_block``."""
+    def run(self, origins: DataFrame, targets: DataFrame) -> DataFrame:
+        """The origins with the members of the cells at which their visits end."""
         depth = self._depth(targets)
         members = self._members(targets, depth)
         visits = self._first_visits(origins)
-        visits = self._descend(visits, members, depth, screen) if depth else visits.withColumn("is_block", F.lit(False))
+        visits = self._descend(visits, members, depth) if depth else visits
 
-        members = members.select("cell", F.col("site").alias("other"))
         km = distance_km(F.col("site"), F.col("other")).alias("km")
-        pairs = visits.filter(~F.col("is_block")).join(members, "cell").select("site", "other", km, *self.matching)
-        blocks = visits.filter("is_block").select("site", "cell")
-        in_blocks = members.join(blocks.select("cell").distinct(), "cell")
-        return Surroundings(pairs.filter(F.col("km") <= self.radius_km), blocks, in_blocks)
+        pairs = visits.join(members.select("cell", F.col("site").alias("other")), "cell")
+        return pairs.select("site", "other", km, *self.matching).filter(F.col("km") <= self.radius_km)
 
     def _depth(self, targets: DataFrame) -> int:
         """The first level at which no cell is crowded."""
@@ -132,27 +88,33 @@ class _Search:
                 return 0
         return crowded_level + 1
 
-    def _descend(self, visits: DataFrame, members: DataFrame, depth: int, screen: Callable) -> DataFrame:
+    def _descend(self, visits: DataFrame, members: DataFrame, depth: int) -> DataFrame:
         """Follow visits into crowded cells, and return the visits at which they end."""
-        lows = (F.min(axis).alias(f"low_{axis}") for axis in _AXES)
-        highs = (F.max(axis).alias(f"high_{axis}") for axis in _AXES)
+        lows = (F.min(axis).alias(f"low_{axis}") for axis in AXES)
+        highs = (F.max(axis).alias(f"high_{axis}") for axis in AXES)
         cells = materialize(members.groupBy("parent", "cell").agg(F.count("*").alias("n"), *lows, *highs))
 
-        origin, ended = ["site", *_AXES, *self.matching], []
+        origin, ended = ["site", *AXES, *self.matching], []
         for level in range(depth + 1):
             measured = visits.join(cells, "parent" if level else "cell").select(*origin, "cell", "n", *_box_distances())
-            screened = screen(measured.filter(F.col("nearest") - _MARGIN_KM <= chord_km(self.radius_km)))
-            ends = F.col("is_block") | (F.col("n") <= self.sparse_sites) | F.lit(level == depth)
-            screened = materialize(screened.select(*origin, "cell", "is_block", ends.alias("ends")))
+            screened = self._skip_outranked(measured.filter(F.col("nearest") - MARGIN_KM <= chord_km(self.radius_km)))
+            ends = (F.col("n") <= self.sparse_sites) | F.lit(level == depth)
+            screened = materialize(screened.select(*origin, "cell", ends.alias("ends")))
             ended.append(screened.filter("ends"))
             visits = screened.filter(~F.col("ends")).select(*origin, F.col("cell").alias("parent"))
         return reduce(DataFrame.union, ended)
 
+    def _skip_outranked(self, visits: DataFrame) -> DataFrame:
+        """Nothing is needed beyond the far corner of a cell that alone holds enough targets."""
+        far_corner = F.when(F.col("n") >= self.count, F.col("farthest"))
+        enough = F.coalesce(F.min(far_corner).over(Window.partitionBy("site", *self.matching)), "nearest")
+        return visits.withColumn("enough", enough).filter(F.col("nearest") - MARGIN_KM <= F.col("enough"))
+
     def _members(self, targets: DataFrame, deepest: int) -> DataFrame:
         """Each target with its ``cell``, and that cell's ``parent``, at every level down to ``deepest``."""
 
         def cell(level: Column) -> Column:
-            return self._cell(level, [F.floor(self._in_cells(axis) * F.pow(_SPLITS_PER_AXIS, level)) for axis in _AXES])
+            return self._cell(level, [F.floor(self._in_cells(axis) * F.pow(_SPLITS_PER_AXIS, level)) for axis in AXES])
 
         levelled = _placed(targets).withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
         return levelled.withColumns({"cell": cell(F.col("level")), "parent": cell(F.col("level") - 1)})
@@ -160,16 +122,16 @@ class _Search:
     def _first_visits(self, origins: DataFrame) -> DataFrame:
         """Each origin with the eight cells of level 0 that its radius can touch."""
         visits = _placed(origins)
-        for axis in _AXES:
+        for axis in AXES:
             lower = F.floor(self._in_cells(axis) - 0.5)
             visits = visits.withColumn(f"cell_{axis}", F.explode(F.array(lower, lower + 1)))
-        return visits.withColumn("cell", self._cell(F.lit(0), [F.col(f"cell_{axis}") for axis in _AXES]))
+        return visits.withColumn("cell", self._cell(F.lit(0), [F.col(f"cell_{axis}") for axis in AXES]))
 
     def _in_cells(self, axis: str) -> Column:
-        return F.col(axis) / (2 * (self.radius_km + _MARGIN_KM))
+        return F.col(axis) / (2 * (self.radius_km + MARGIN_KM))
 
     def _cell(self, level: Column, indexes: Sequence[Column]) -> Column:
-        position = (index.alias(axis) for axis, index in zip(_AXES, indexes))
+        position = (index.alias(axis) for axis, index in zip(AXES, indexes))
         return F.struct(level.alias("level"), *position, *self.matching)
 
 
@@ -179,7 +141,7 @@ def _placed(sites: DataFrame) -> DataFrame:
 
 def _box_distances() -> list[Column]:
     """The straight-line distances from an origin to the ``nearest`` and ``farthest`` point of a cell's box."""
-    to_faces = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
+    to_faces = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in AXES]
     return [
         F.sqrt(sum(F.pow(F.greatest(low, high, F.lit(0.0)), 2) for low, high in to_faces)).alias("nearest"),
         F.sqrt(sum(F.pow(F.least(low, high), 2) for low, high in to_faces)).alias("farthest"),
