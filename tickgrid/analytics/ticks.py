@@ -9,7 +9,7 @@ from tickgrid.functions.clock import MICROS_PER_SECOND, iso_weekday, local_day,
 from tickgrid.operators.fuels import aggregate_by_fuel, by_fuel, only_positive, without_nan
 from tickgrid.operators.sequences import TickSequences
 from tickgrid.operators.skew import ROWS_PER_TASK
-from tickgrid.operators.ticks import is_keyed, on_first, on_last, with_place_in_day
+from tickgrid.operators.ticks import is_keyed, on_first, on_last, with_place
 from tickgrid.schemas import FUELS
 
 LONGEST_HOLD = timedelta(hours=24)
@@ -18,7 +18,7 @@ LONGEST_HOLD = timedelta(hours=24)
 def daily_bars(ticks: DataFrame) -> DataFrame:
     """Open, high, low and close of the positive prices per station, fuel and local day."""
     bars = aggregate_by_fuel(
-        with_place_in_day(only_positive(ticks.filter(is_keyed()))),
+        with_place(only_positive(ticks.filter(is_keyed()))),
         ["station_uuid", local_day("tick_time").alias("local_day")],
         lambda fuel: [
             on_first(fuel).alias("open_price"),
@@ -41,10 +41,15 @@ def spells(ticks: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
         F.max("tick_id").alias("tick_id"),
         *(F.max_by(fuel, F.when(F.col(fuel).isNotNull(), F.col("tick_id"))).alias(fuel) for fuel in FUELS),
     )
-    compared = sequences.previous(instants, {f"{fuel}_before": F.col(fuel) for fuel in FUELS})
     new_prices = {fuel: F.when(~F.col(fuel).eqNullSafe(F.col(f"{fuel}_before")), F.col(fuel)) for fuel in FUELS}
-    starts = compared.withColumns(new_prices).dropna(how="all", subset=list(FUELS))
-    ended = sequences.following(starts, {f"{fuel}_until": _time_of(fuel) for fuel in FUELS})
+
+    def find_changes(own: TickSequences, rows: DataFrame) -> DataFrame:
+        compared = own.previous(rows, {f"{fuel}_before": F.col(fuel) for fuel in FUELS})
+        starts = compared.withColumns(new_prices).dropna(how="all", subset=list(FUELS))
+        starts = materialize(starts) if own.blocks else starts
+        return own.following(starts, {f"{fuel}_until": _time_of(fuel) for fuel in FUELS})
+
+    ended = sequences.apart(instants, find_changes)
 
     def fields(fuel: str) -> list[Column]:
         return [

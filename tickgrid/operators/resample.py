@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import LOCAL_ZONE, SLOT, day_of, local_day, local_slot, slots_between
 from tickgrid.operators.fuels import without_nan
-from tickgrid.operators.ticks import is_keyed, on_last, with_place_in_day
+from tickgrid.operators.ticks import is_keyed, on_last, with_place
 from tickgrid.schemas import FUELS
 
 
@@ -44,7 +44,7 @@ def slot_means(ticks: DataFrame, grid: Grid = HALF_HOURS, *extra: Column) -> Dat
 def aggregate_slots(ticks: DataFrame, grid: Grid = HALF_HOURS) -> DataFrame:
     """The :func:`slot_means` together with each fuel's last price in the slot."""
     lasts = (on_last(fuel).alias(f"{fuel}_last") for fuel in FUELS)
-    return slot_means(with_place_in_day(ticks, grid.zone), grid, *lasts)
+    return slot_means(with_place(ticks), grid, *lasts)
 
 
 def is_trading(grid: Grid = HALF_HOURS) -> Column:

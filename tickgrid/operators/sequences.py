@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import MICROS_PER_HOUR
 from tickgrid.operators.skew import ROWS_PER_TASK, hot_keys
+from tickgrid.runtime import materialize
 
 STATION = "station_uuid"
 
@@ -70,6 +71,17 @@ class TickSequences:
             blocks["_arrival"] = _id_block(F.col(STATION).isin(*hot), F.col("file_day"), max(hot.values()))
         return cls(["file_day", "tick_id"], list(hot), blocks)
 
+    def apart(self, ticks: DataFrame, scans: Callable[["TickSequences", DataFrame], DataFrame]) -> DataFrame:
+        """Run ``scans`` on ordinary and hot stations separately, so that only the hot ones pay for the blocks.
+
+        Each scan over blocks reads its input twice, so the hot stations' ticks are first set aside in a table.
+        """
+        if not self.hot_stations:
+            return scans(self, ticks)
+        is_hot = F.col(STATION).isin(*self.hot_stations)
+        ordinary = scans(TickSequences(self.order, [], {}), ticks.filter(~is_hot))
+        return ordinary.unionByName(scans(self, materialize(ticks.filter(is_hot))).drop(*self.blocks))
+
     def previous(self, ticks: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add each value as it was on the station's nearest earlier tick on which it is not null."""
         return self._scan(ticks, values, _PREVIOUS)

@@ -1,16 +1,15 @@
 """What identifies a tick, and which of two ticks is the later."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickgrid.functions.clock import LOCAL_ZONE, MICROS_PER_SECOND, SECONDS_PER_DAY, local_day
+from tickgrid.functions.clock import local_day
 
 # Ticks that agree in these columns are copies of one report.
 REPORT = ("station_uuid", "tick_time", "diesel", "e5", "e10")
 
-# Of a signed 64-bit number, the seconds of a day leave this much for the id.
-_ID_BITS = 45
-
 
 def is_keyed() -> Column:
     """Whether a tick says when and by whom it was sent."""
@@ -29,22 +28,12 @@ def days_late() -> Column:
 
 
 def with_place(ticks: DataFrame) -> DataFrame:
-    """Add ``place``, which orders ticks by time and then by id."""
-    return ticks.withColumn("place", F.struct("tick_time", "tick_id"))
-
-
-def with_place_in_day(ticks: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Like :func:`with_place`, but places compare only within one local day.
+    """Add ``place``, which orders ticks by time and then by id.
 
-    Spark has to sort all rows to aggregate by a struct, but only hashes them to aggregate by a
-    number, which takes about half the time. So a scan of two columns first finds out whether
-    time and id fit into one number, as they do when times are whole seconds.
+    It is one exact number, because Spark aggregates by a number with a hash table but by a struct with a sort.
     """
-    is_awkward = (F.unix_micros("tick_time") % MICROS_PER_SECOND != 0) | (F.shiftright("tick_id", _ID_BITS) != 0)
-    if ticks.filter(is_awkward).count():
-        return with_place(ticks)
-    second = F.unix_seconds("tick_time") - F.unix_date(local_day("tick_time", zone)).cast("long") * SECONDS_PER_DAY
-    return ticks.withColumn("place", F.shiftleft(second, _ID_BITS) + F.col("tick_id"))
+    micros = F.unix_micros("tick_time").cast("decimal(18,0)")
+    return ticks.withColumn("place", micros * F.lit(Decimal(2**64)) + F.col("tick_id"))
 
 
 def on_first(price: str, value: str | None = None) -> Column:

@@ -1,4 +1,4 @@
-"""Streaming aggregations whose state Spark keeps. Each micro-batch upserts the rows that changed.
+"""Streaming aggregations. Each micro-batch upserts the rows that changed.
 
 None has a watermark, because data counts however late it comes. The state is no larger than the
 published table.
@@ -6,16 +6,18 @@ published table.
 
 from abc import ABC
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrid.analytics.regions import offer_measures, stations_in_areas
-from tickgrid.functions.clock import local_day, week_monday
+from tickgrid.functions.clock import local_day, week_total
+from tickgrid.functions.prices import reported
 from tickgrid.operators.fuels import aggregate_by_fuel, only_positive, without_nan
 from tickgrid.operators.skew import lookup_join
 from tickgrid.operators.ticks import is_keyed, on_last, with_place
 from tickgrid.operators.weeks import weekly_means
-from tickgrid.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, TEXT, WALL_CLOCK, WEEKLY, record
+from tickgrid.runtime import materialize
+from tickgrid.schemas import BOOLEAN, DOUBLE, FUELS, INSTANT, LONG, TEXT, WALL_CLOCK, WEEKLY, record
 from tickgrid.sources.published import ParquetTable, Partitioning
 from tickgrid.streaming.job import StreamJob
 
@@ -29,6 +31,14 @@ AREA_PRICES = record(
     min_price=DOUBLE,
     cheapest_short_id=LONG,
 )
+RUNNING_WEEKS = record(
+    WEEKLY,
+    newest_slot=WALL_CLOCK,
+    **{f"{fuel}_sum": DOUBLE for fuel in FUELS},
+    **{f"{fuel}_count": LONG for fuel in FUELS},
+)
+
+_TOTALS = {"sum": F.sum, "count": F.count}
 
 
 class UpsertingJob(StreamJob, ABC):
@@ -41,7 +51,7 @@ class UpsertingJob(StreamJob, ABC):
         self.table = table
         self.key = key
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
         if self.table.has_batch(batch_id):
             # Spark saves a batch's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -59,14 +69,12 @@ class PriceBoard(UpsertingJob):
         super().__init__(root, ParquetTable(spark, f"{root}/board", BOARD), ["station_uuid", "fuel"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        newest = aggregate_by_fuel(
-            with_place(without_nan(stream.filter(is_keyed()))),
-            ["station_uuid"],
-            lambda fuel: [on_last(fuel).alias("price"), on_last(fuel, "place").alias("tick")],
-        )
-        return newest.filter(F.col("price").isNotNull()).withColumns(
-            {"reported_at": F.col("tick.tick_time"), "tick_id": F.col("tick.tick_id"), "on_offer": F.col("price") > 0}
-        )
+        def latest(fuel: str) -> list[Column]:
+            stamps = {"price": fuel, "reported_at": "tick_time", "tick_id": "tick_id"}
+            return [on_last(fuel, value).alias(name) for name, value in stamps.items()]
+
+        newest = aggregate_by_fuel(with_place(without_nan(stream.filter(is_keyed()))), ["station_uuid"], latest)
+        return newest.filter(F.col("price").isNotNull()).withColumn("on_offer", F.col("price") > 0)
 
 
 class AreaPrices(UpsertingJob):
@@ -85,13 +93,28 @@ class AreaPrices(UpsertingJob):
         return windows.filter(F.col("n_prices") > 0).withColumn("window_start", F.col("window.start"))
 
 
-class WeeklyMeans(UpsertingJob):
-    """The weekly price table, kept current from appended half-hour rows."""
+class WeeklyMeans(StreamJob):
+    """The weekly price table, kept current from appended half-hour rows.
+
+    Stations times weeks would grow for ever as Spark's state. So the table itself holds each mean's
+    sum and count, and a batch is added to the files of its own weeks.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        months = Partitioning("month", F.trunc(week_monday(), "month"))
-        table = ParquetTable(spark, f"{root}/weekly", record(WEEKLY, newest_slot=WALL_CLOCK), months)
-        super().__init__(root, table, ["short_id", "iso_year", "iso_week"])
+        super().__init__(spark, root)
+        self.table = ParquetTable(spark, f"{root}/weekly", RUNNING_WEEKS, Partitioning("week", week_total()))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return weekly_means(stream, F.max("day_hours").alias("newest_slot"))
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
+        if self.table.has_batch(batch_id):
+            return
+        totals = (total(reported(fuel)).alias(f"{fuel}_{name}") for fuel in FUELS for name, total in _TOTALS.items())
+        arrived = materialize(weekly_means(batch, F.max("day_hours").alias("newest_slot"), *totals))
+        both = arrived.unionByName(self.table.read(self.table.partitions_of(arrived)))
+
+        added = (F.sum(f"{fuel}_{name}").alias(f"{fuel}_{name}") for fuel in FUELS for name in _TOTALS)
+        merged = both.groupBy("short_id", "iso_year", "iso_week").agg(F.max("newest_slot").alias("newest_slot"), *added)
+        means = {fuel: F.try_divide(f"{fuel}_sum", f"{fuel}_count") for fuel in FUELS}
+        self.table.replace_partitions(merged.withColumns(means), batch_id=batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read().select(*WEEKLY.names, "newest_slot")

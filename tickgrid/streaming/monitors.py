@@ -13,8 +13,8 @@ from tickgrid.functions.prices import is_positive, mills
 from tickgrid.operators.fuels import by_fuel, only_positive
 from tickgrid.operators.sequences import TickSequences
 from tickgrid.operators.skew import ROWS_PER_TASK
-from tickgrid.operators.ticks import days_late, is_keyed, missing_key, on_last, with_place_in_day
-from tickgrid.runtime import run_together
+from tickgrid.operators.ticks import days_late, is_keyed, missing_key, on_last, with_place
+from tickgrid.runtime import materialize, run_together
 from tickgrid.schemas import DATE, DOUBLE, FUELS, INSTANT, LONG, REJECTED_TICKS, TEXT, record
 from tickgrid.sources.published import ParquetTable, Partitioning
 from tickgrid.streaming.job import StreamJob
@@ -42,7 +42,7 @@ class SlotBars(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("reason", missing_key().when(days_late() > MOST_DAYS_LATE, "too late"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
         is_accepted = F.col("reason").isNull()
         run_together(
             self.spark,
@@ -67,7 +67,7 @@ class SlotBars(StreamJob):
     def _updated_days(self, ticks: DataFrame) -> DataFrame:
         """All bars of the days that ``ticks`` fall on, with those ticks merged in."""
         key, seconds = ["station_uuid", "slot_start"], F.unix_seconds("tick_time")
-        ticks = with_place_in_day(only_positive(ticks))
+        ticks = with_place(only_positive(ticks))
         ticks = ticks.withColumn("slot_start", F.timestamp_seconds(seconds - F.pmod(seconds, SLOT.seconds)))
         arrived = ticks.groupBy(*key).agg(*(self._bar(fuel).alias(f"{fuel}_new") for fuel in FUELS))
         both = arrived.join(self.bars.read(self.bars.partitions_of(ticks)), key, "full")
@@ -90,7 +90,11 @@ class SlotBars(StreamJob):
 
 
 class ReportingSessions(StreamJob):
-    """Each station's runs of ticks without more than three hours of silence. A late tick can join two runs."""
+    """Each station's runs of ticks without more than three hours of silence. A late tick can join two runs.
+
+    The table holds each week's runs on their own, so a tick reopens no week but its own, however
+    old it is and however long a session lasts. :meth:`result` joins the runs that meet at a weekend.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -100,36 +104,32 @@ class ReportingSessions(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.filter(is_keyed()).select("station_uuid", "tick_time")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reach = F.timestamp_micros(F.unix_micros(F.min("tick_time")) - SESSION_GAP_MICROS)
-        oldest_week = batch.agg(self._week_of(reach)).first()[0]
-        if oldest_week is None:
-            return
-
-        # Ticks within one gap-long stretch share a session, so a station is left with eight rows a day.
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
+        # Ticks within one gap-long stretch share a session, so a station is left with about eight rows a day.
         stretch = F.floor(F.unix_micros("tick_time") / SESSION_GAP_MICROS)
-        arrived = batch.groupBy("station_uuid", stretch).agg(
+        arrived = batch.groupBy("station_uuid", self._week_of(F.col("tick_time")), stretch).agg(
             F.min("tick_time").alias("first_tick"), F.max("tick_time").alias("last_tick"), F.count("*").alias("n_ticks")
         )
-        reopened = [week for week in self.sessions.version().parts if week >= str(oldest_week)]
-        runs = arrived.select(*SESSIONS.names).union(self.sessions.read(reopened))
-        self.sessions.replace_partitions(self._join_close_runs(runs), cleared=reopened, batch_id=batch_id)
+        arrived = materialize(arrived.select(*SESSIONS.names))
+        runs = arrived.union(self.sessions.read(self.sessions.partitions_of(arrived)))
+        within_weeks = self._join_close_runs(runs.withColumn("week", self._week_of(F.col("last_tick"))), "week")
+        self.sessions.replace_partitions(within_weeks, batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self._join_close_runs(self.sessions.read()).select(*SESSIONS.names)
 
     @staticmethod
     def _week_of(instant: Column) -> Column:
         return F.trunc(local_day(instant), "week")
 
     @staticmethod
-    def _join_close_runs(runs: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("station_uuid").orderBy("first_tick")
+    def _join_close_runs(runs: DataFrame, *within: str) -> DataFrame:
+        in_order = Window.partitionBy("station_uuid", *within).orderBy("first_tick")
         heard_until = F.max(F.unix_micros("last_tick")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
             runs.withColumn("is_fresh", F.unix_micros("first_tick") - heard_until > SESSION_GAP_MICROS)
             .withColumn("session", F.count_if("is_fresh").over(in_order))
-            .groupBy("station_uuid", "session")
+            .groupBy("station_uuid", *within, "session")
             .agg(
                 F.min("first_tick").alias("first_tick"),
                 F.max("last_tick").alias("last_tick"),
@@ -157,7 +157,7 @@ class JumpAlerts(StreamJob):
         quotes = (F.when(is_positive(fuel), F.struct(*order, F.col(fuel).alias("price"))).alias(fuel) for fuel in FUELS)
         return stream.filter(is_keyed()).select("station_uuid", "file_day", "tick_id", *quotes)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
         # Remembered quotes have no file day of their own, so they sort before the batch.
         quotes = batch.unionByName(self.accepted.read(), allowMissingColumns=True)
         self.alerts.append(self._jumps(quotes), batch_id=batch_id)
