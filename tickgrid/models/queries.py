@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import DAY, local_today
-from tickgrid.models import clusters, forecast, levels, price_index, regimes, waiting
+from tickgrid.models import clusters, forecast, gaps, levels, price_index, regimes, waiting
 from tickgrid.operators.activity import newest_slot
 from tickgrid.plans.warehouse import Warehouse
 from tickgrid.sources.inputs import Inputs
@@ -55,6 +55,11 @@ def pricing_regime_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.regime_breaks(Inputs(spark, data_dir).weekly)
 
 
+def weekly_gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates for each station's missing weeks, and for its known weeks as if they were missing."""
+    return gaps.estimate_weeks(Inputs(spark, data_dir).weekly)
+
+
 def adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weekly price index that stations do not distort by joining, leaving or skipping weeks."""
     return price_index.weekly_index(Inputs(spark, data_dir).weekly)
