@@ -3,9 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from tests import rows
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tickgrid.plans.warehouse import Warehouse
 from tickgrid.runtime import build_session
+from tickgrid.sources.inputs import Inputs
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the input tables at several scales."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -43,3 +47,17 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"))
+
+
+@pytest.fixture
+def run(spark, monkeypatch):
+    """Runs a query on the given input tables, with the others empty, and returns its space-separated ``columns``."""
+
+    def run_query(query, columns="", **tables):
+        def read(_, name, schema):
+            return tables[name] if name in tables else rows.table(spark, schema, [])
+
+        monkeypatch.setattr(Inputs, "_read", read)
+        return rows.plain(query(spark, "unused"), *columns.split())
+
+    return run_query

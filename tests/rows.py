@@ -46,6 +46,13 @@ def snapshots(spark: SparkSession, lists: dict[str, str]) -> DataFrame:
     return table(spark, schemas.SNAPSHOTS, rows)
 
 
+def listings(spark: SparkSession, attributes: str, *rows: tuple) -> DataFrame:
+    """Station lists of January 2024 from (day, uuid, ...), followed by values for the space-separated attributes."""
+    names = ["snapshot_id", "snapshot_date", "uuid", *attributes.split()]
+    lines = [dict(zip(names, (n, f"2024-01-{day}", *rest))) for n, (day, *rest) in enumerate(rows)]
+    return table(spark, schemas.SNAPSHOTS, lines)
+
+
 def prices(spark: SparkSession, *rows: tuple) -> DataFrame:
     """Price rows from (slot, id, e5, e10, diesel)."""
     return table(spark, schemas.PRICES, [dict(zip(schemas.PRICES.names, row)) for row in rows])

@@ -1,4 +1,6 @@
 from datetime import date, datetime, timedelta
+from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,8 +10,8 @@ from tests import rows
 from tests.compare import local_files
 from tickgrid.functions.clock import DayRange
 from tickgrid.operators.resample import Grid, aggregate_slots, regular_prices
-from tickgrid.plans import daily
-from tickgrid.plans.warehouse import Warehouse
+from tickgrid.plans import daily, wide
+from tickgrid.plans.warehouse import NumberingError, Warehouse
 from tickgrid.sources.feeds import TableFeed
 from tickgrid.sources.inputs import Inputs
 
@@ -76,6 +78,33 @@ def test_a_full_load_that_fails_on_prices_publishes_no_renumbered_stations(feed,
     assert rows.plain(warehouse.prices.read()) == FIRST_DAY
 
 
+def test_a_stop_between_the_two_publications_of_a_full_load_is_noticed(feed, warehouse, monkeypatch):
+    daily.full_load(feed, warehouse, JANUARY[1], JANUARY[2])
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(warehouse.prices, "_publish", Mock(side_effect=InterruptedError))
+        daily.full_load(feed, warehouse, JANUARY[1])
+    with pytest.raises(NumberingError, match="repeat the full load"):
+        daily.delta_load(feed, warehouse)
+    with pytest.raises(NumberingError):
+        wide.refresh(warehouse)
+
+    daily.full_load(feed, warehouse, JANUARY[1])
+    assert warehouse.stations_for(warehouse.prices).count() == 4
+
+
+def test_a_day_is_one_partition_and_a_load_leaves_no_steps_behind(spark, feed, warehouse):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    daily.full_load(feed, warehouse, JANUARY[1])
+    assert set(shared.iterdir()) == before
+    assert {Path(file).parent.name for file in warehouse.prices_of([JANUARY[2]]).inputFiles()} == {"day=2024-01-02"}
+
+
+def test_planning_the_slots_starts_no_job(feed):
+    unreadable = feed.ticks.withColumn("tick_id", F.raise_error("read too early").cast("bigint"))
+    assert "e5_last" in aggregate_slots(unreadable).columns
+
+
 def test_price_files_are_ordered_by_station_and_slot(spark, data_root, warehouse):
     inputs = Inputs(spark, str(data_root / "sf0.001"))
     daily.full_load(TableFeed(inputs.ticks, inputs.snapshots), warehouse, date.min)
@@ -116,10 +145,10 @@ def test_catch_up_resumes_after_a_stop_between_its_writes_with_the_same_batches(
     assert daily.backlog(feed, warehouse, end=JANUARY[3], batch_days=2) == [DayRange(JANUARY[1], JANUARY[3])]
     append = warehouse.prices.append
 
-    def append_until_stopped(prices, loaded_through):
-        if loaded_through == "2024-01-04":
+    def append_until_stopped(prices, next_batch):
+        if next_batch == "2024-01-05":
             raise InterruptedError
-        append(prices, loaded_through=loaded_through)
+        append(prices, next_batch=next_batch)
 
     monkeypatch.setattr(warehouse.prices, "append", append_until_stopped)
     with pytest.raises(InterruptedError):

@@ -64,12 +64,12 @@ def test_a_table_can_be_replaced_from_itself_while_earlier_readers_go_on(table):
 
 
 def test_merging_files_keeps_rows_progress_and_whole_partitions(spark, table):
-    table.append(rows.weekly(spark, (3, 2024, 5, 4.0)), batch_id=7)
+    table.append(rows.weekly(spark, (3, 2024, 5, 4.0)), batch_id="stream:7")
     before, whole = content(table.read()), table.paths(["2023"])
     for _ in range(2):
         table.merge_files()
         assert (content(table.read()), table.paths(["2023"])) == (before, whole)
-        assert table.has_batch(7) and table.version().number == 3
+        assert table.has_batch("stream:7") and table.version().number == 3
 
 
 def test_the_highest_of_many_listings_is_the_current_one(spark, tmp_path):

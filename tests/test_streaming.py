@@ -14,7 +14,7 @@ from tickgrid.sources.feeds import TableFeed
 from tickgrid.sources.inputs import Inputs
 from tickgrid.sources.published import PublishedTable
 from tickgrid.streaming import queries
-from tickgrid.streaming.aggregates import PriceBoard
+from tickgrid.streaming.aggregates import PriceBoard, WeeklyMeans
 from tickgrid.streaming.inbox import Inbox
 from tickgrid.streaming.ingest import DailyIngest, StationUpsert, TickDeduplication
 from tickgrid.streaming.job import StreamJob
@@ -30,7 +30,7 @@ def test_a_crash_right_after_a_write_loses_and_doubles_nothing(spark, awkward_di
     writes, crashes = count(), []
 
     def publish_then_crash(table, base, parts, note):
-        is_doomed = note.get("batch_id") == 1 and not crashes
+        is_doomed = note.get("batch_id", "").endswith(":1") and not crashes
         if not is_doomed or next(writes) == 0:
             publish(table, base, parts, note)
         if is_doomed:
@@ -148,3 +148,43 @@ def test_the_stream_takes_over_from_a_batch_load_without_loading_a_day_twice(spa
     assert rows.plain(prices, "short_id") == [(0,)] * 4
     assert rows.plain(warehouse.stations.read(), "short_id", "uuid") == [(0, "b"), (1, "a")]
     assert "all days before 2024-01-02 are loaded already" in caplog.text
+
+
+def changed_partitions(table, change):
+    before = table.version().parts
+    change()
+    return [value for value, names in table.version().parts.items() if names != before.get(value)]
+
+
+def test_one_old_tick_reopens_only_its_own_week_of_a_long_session(spark, tmp_path):
+    job = ReportingSessions(spark, str(tmp_path))
+    every_three_hours = (f"2024-01-{day:02d} {hour:02d}:00+00" for day in range(1, 25) for hour in range(0, 24, 3))
+    job.apply(rows.ticks(spark, *((time, "a") for time in every_three_hours)), "first")
+    late = rows.ticks(spark, ("2024-01-09 01:00+00", "a"))
+    assert changed_partitions(job.sessions, lambda: job.apply(late, "second")) == ["2024-01-08"]
+    assert rows.plain(job.result()) == [("a", "2024-01-01 00:00", "2024-01-24 21:00", 24 * 8 + 1)]
+
+
+def test_weekly_means_keep_no_state_in_spark_and_reopen_only_the_weeks_of_a_batch(spark, tmp_path):
+    job = WeeklyMeans(spark, str(tmp_path))
+    prices = rows.prices(spark, *((f"2024-01-{day:02d} 06:00", 0, 1.0) for day in (1, 2, 8, 15)))
+    queries.replay(job, prices, F.col("day_hours").cast("date"))
+    assert not (tmp_path / "progress" / "state").exists()
+    late = rows.prices(spark, ("2024-01-03 06:00", 0, 4.0))
+    assert changed_partitions(job.table, lambda: job.apply(late, "late")) == ["202401"]
+    assert rows.plain(job.result(), "iso_week", "e5", "e10") == [(1, 2.0, None), (2, 1.0, None), (3, 1.0, None)]
+
+
+def test_only_stored_reports_at_the_instants_of_late_ticks_are_compared(spark, tmp_path):
+    job = TickDeduplication(spark, str(tmp_path))
+    job.apply(rows.ticks(spark, *((f"2024-01-01 0{hour}:00+01", uuid) for hour in range(9) for uuid in "ab")), "first")
+    batch = rows.ticks(spark, ("2024-01-01 03:00+01", "b"), ("2024-01-02 03:00+01", "a"), first_id=100)
+    assert rows.plain(job.possible_originals(batch), "tick_id") == [(8,)]
+
+
+def test_a_batch_is_not_mistaken_for_an_earlier_one_after_the_progress_is_reset(spark, tmp_path):
+    first, second = StationUpsert(spark, str(tmp_path / "first")), StationUpsert(spark, str(tmp_path / "second"))
+    second.stations = first.stations
+    for job, lists in ((first, {"2024-01-01": "b"}), (second, {"2024-01-02": "a"})):
+        queries.replay(job, rows.snapshots(spark, lists), F.col("snapshot_date"))
+    assert rows.plain(first.result(), "short_id", "uuid") == [(0, "b"), (1, "a")]

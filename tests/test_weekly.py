@@ -1,6 +1,8 @@
 import json
 from collections import defaultdict
 from datetime import date, timedelta
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,14 +60,18 @@ def test_the_lookup_counts_only_drawable_weeks_and_lists_the_newest_first(spark,
     ]
 
 
-def test_maps_are_geojson_layers_that_replace_all_earlier_ones(spark, warehouse):
+def test_maps_are_geojson_layers_that_replace_all_earlier_ones(spark, warehouse, monkeypatch):
     stations = rows.stations(spark, *((50.0 + n, 10.0) for n in range(5)))
-    weekly.publish_maps(rows.weekly(spark, (0, 2023, 1, 1.0, 1.0, 1.0)), stations, warehouse)
+    weekly.publish_maps(markers.rows_for_maps(rows.weekly(spark, (0, 2023, 1, 1.0, 1.0, 1.0)), stations), warehouse)
     week = rows.weekly(spark, *((n, 2024, 2, e10, 1.9, 1.75) for n, e10 in enumerate([2.5, 1.5, 1.6, 1.7, 1.8])))
-    weekly.publish_maps(week, stations, warehouse)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(warehouse.maps, "_publish", Mock(side_effect=InterruptedError))
+        weekly.publish_maps(markers.rows_for_maps(week, stations), warehouse)
+    assert rows.plain(warehouse.maps.read(), "week_total") == [(202301,)] * 3
+    weekly.publish_maps(markers.rows_for_maps(week, stations), warehouse)
 
     layers = defaultdict(list)
-    for file in local_files(warehouse.maps):
+    for file in sorted(Path(warehouse.root, "maps").rglob("part-*")):
         layers[file.parent.name] += map(json.loads, file.read_text().splitlines())
     assert sorted(layers) == ["layer=diesel_202402", "layer=e10_202402", "layer=e5_202402"]
     assert [feature["properties"]["short_id"] for feature in layers["layer=e10_202402"]] == [1, 2, 3, 4, 0]
@@ -85,3 +91,30 @@ def test_markers_need_both_coordinates(spark):
         markers.rows_for_maps(rows.weekly(spark), rows.stations(spark).drop("longitude"))
     with pytest.raises(ValueError, match="without latitude and longitude"):
         markers.build_markers(rows.weekly(spark))
+
+
+def test_a_delta_rewrites_only_its_weeks_and_maps_read_only_theirs(spark, warehouse):
+    history = [(0, year, week, 1.0, None if week % 2 else 1.0, 1.0) for year in (2021, 2022) for week in range(1, 53)]
+    warehouse.import_tables(stations=rows.stations(spark, (51.0, 13.0)), weekly=rows.weekly(spark, *history))
+    before = set(warehouse.weekly.paths())
+    weekly.delta_load(rows.prices(spark, ("2022-12-27 12:00", 0, 2.0, 2.0, 2.0)), warehouse.stations.read(), warehouse)
+
+    def weeks_of(paths):
+        return sorted(Path(path).name.split("-")[1] for path in paths if "/weekly/" in path)
+
+    assert weeks_of(before ^ set(warehouse.weekly.paths())) == ["202252", "202252"]
+    assert weeks_of(weekly.sampled_rows(warehouse).inputFiles()) == ["202126", "202152", "202226", "202252"]
+
+
+def test_area_markers_take_their_position_radius_and_texts_from_the_caller(spark, warehouse):
+    stations = rows.stations(spark, (50.0, 10.0), (52.0, 11.0), (0.0, 0.0)).withColumn("post_code", F.lit("01067"))
+    week = rows.weekly(spark, *((n, 2024, 2, e10, 0.0, 0.0) for n, e10 in enumerate([1.0, 2.0, 9.0])))
+    map_rows = markers.rows_for_maps(week, stations)
+    with pytest.raises(ValueError, match="without east; found .*centre_x"):
+        weekly.publish_area_maps(map_rows, stations, warehouse, markers.MarkerStyle("east", "centre_y"))
+
+    style = markers.MarkerStyle("centre_x", "centre_y", 9, popup={"Median": "price"}, tooltip={"Area": "area"})
+    weekly.publish_area_maps(map_rows, stations, warehouse, style)
+    assert rows.plain(warehouse.area_maps.read()) == [
+        ("e10", 202402, "01", 2, 1.5, "#006837", 9, "<b>Median</b>: 1.5<br>", "<b>Area</b>: 01<br>", 10.5, 51.0)
+    ]

@@ -62,9 +62,10 @@ def test_coverage_is_measured_against_the_best_id_even_if_it_has_no_station(spar
     assert rows.plain(covered, "short_id", "active_days") == [(0, 20)]
 
 
-def test_only_the_months_of_a_window_are_read(spark, warehouse):
+def test_only_the_days_of_a_window_are_read(spark, warehouse):
     warehouse.import_tables(
         prices=rows.prices(spark, *((f"2023-{month:02d}-01 12:00", month) for month in range(1, 7)))
     )
     assert rows.plain(warehouse.recent_prices(0), "short_id") == [(6,)]
-    assert rows.plain(warehouse.recent_prices(32), "short_id") == [(4,), (5,), (6,)]
+    assert rows.plain(warehouse.recent_prices(60), "short_id") == [(5,), (6,)]
+    assert rows.plain(warehouse.recent_prices(61), "short_id") == [(4,), (5,), (6,)]

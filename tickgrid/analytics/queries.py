@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickgrid.analytics import competition, patterns, regions, sketches, stations, ticks, trends
+from tickgrid.analytics import competition, lineage, patterns, regions, sketches, stations, ticks, trends
+from tickgrid.operators.activity import newest_slot
+from tickgrid.operators.dimension import extend_dimension
+from tickgrid.plans import daily
 from tickgrid.runtime import scratch_folder
+from tickgrid.sources.feeds import TableFeed
 from tickgrid.sources.inputs import Inputs
 from tickgrid.sources.published import ParquetTable
 
@@ -118,6 +122,17 @@ def reregistered_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.successions(Inputs(spark, data_dir).snapshots)
 
 
+def continued_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly prices through the pending days, in which a new uuid inherits the weeks of the stations it replaces."""
+    inputs = Inputs(spark, data_dir)
+    days = daily.days_after(newest_slot(inputs.prices))
+    pending = TableFeed(inputs.ticks, inputs.snapshots).fetch(days)
+    dimension = extend_dimension(inputs.stations, pending.snapshots)
+    prices = inputs.prices.unionByName(daily.added_prices(pending.ticks, dimension, days))
+    weeks = lineage.extended_weeks(inputs.weekly, prices)
+    return lineage.continued_history(weeks, dimension, stations.successions(inputs.snapshots))
+
+
 def cheapest_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every station and fuel, the cheapest current offer of another station within 5 km."""
     inputs = Inputs(spark, data_dir)

@@ -5,19 +5,19 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from tickgrid.functions.clock import ALL_DAYS, local_today
 from tickgrid.models.forecast import publish_day_curves
-from tickgrid.operators.activity import YEAR_DAYS
-from tickgrid.operators.weeks import LOOKBACK_DAYS
-from tickgrid.plans import daily, nightly, weekly, wide
+from tickgrid.operators.markers import AREA_STYLE, STATION_STYLE, MarkerStyle
+from tickgrid.plans import daily, exchange, maintenance, nightly, renumbering, weekly, wide
 from tickgrid.plans.settings import Settings
 from tickgrid.plans.warehouse import Warehouse
 from tickgrid.quality import deliveries
 from tickgrid.runtime import build_session, temporary_steps
-from tickgrid.sources.inputs import Inputs
+from tickgrid.sources.external import ExternalTable
 from tickgrid.sources.landing import LandingFolder
 from tickgrid.sources.published import ParquetTable
 
@@ -30,10 +30,23 @@ class Commands:
         self.settings = settings
         self.warehouse = Warehouse(spark, settings.warehouse)
 
-    def import_tables(self, folder: str) -> None:
-        """Start the warehouse from a folder of stored price, station and weekly tables."""
-        inputs = Inputs(self.spark, folder)
-        self.warehouse.import_tables(inputs.prices, inputs.stations, inputs.weekly)
+    def import_tables(self, folder: str | None) -> None:
+        """Start the warehouse from the imports in the settings, or from a folder of stored Parquet tables."""
+        stored = {name: ExternalTable(f"{folder}/stored_{name}.parquet", "parquet", {}) for name in exchange.IMPORTED}
+        exchange.import_tables(stored if folder else self.settings.imports, self.warehouse)
+
+    def export(self) -> None:
+        """Deliver the app's tables to the fixed paths of the exports in the settings."""
+        exchange.export_tables(self.warehouse, self.settings.exports)
+
+    def clean_up(self, dry_run: bool) -> None:
+        """Merge small files, and print the superseded paths for a retention policy."""
+        for path in (maintenance.superseded_paths if dry_run else maintenance.clean_up)(self.warehouse):
+            print(path)
+
+    def renumber(self) -> None:
+        """Number the stations as a full load of the whole feed would, and move the history onto those ids."""
+        renumbering.renumber(self.settings.feed(self.spark).fetch(ALL_DAYS).snapshots, self.warehouse)
 
     def audit_landing(self) -> None:
         """Print the missing days, empty files and changed headers of the landing folder."""
@@ -57,24 +70,30 @@ class Commands:
 
     def wide(self) -> None:
         """Rebuild the wide table and the lists of active stations."""
-        wide.load(self.warehouse.recent_prices(YEAR_DAYS), self.warehouse.stations.read(), self.warehouse)
+        wide.refresh(self.warehouse)
 
     def weekly(self, full: bool) -> None:
         """Recompute the recent weeks and the week lookup."""
         load = weekly.full_load if full else weekly.delta_load
-        load(self.warehouse.recent_prices(LOOKBACK_DAYS), self.warehouse.stations.read(), self.warehouse)
+        load(weekly.due_prices(self.warehouse), self.warehouse.stations.read(), self.warehouse)
 
     def backfill_weeks(self) -> None:
         """Recompute all weeks and the week lookup."""
         weekly.backfill(self.warehouse.prices.read(), self.warehouse)
-        weekly.publish_week_lookup(self.warehouse.weekly.read(), self.warehouse.stations.read(), self.warehouse)
+        weekly.refresh_week_lookup(self.warehouse.stations.read(), self.warehouse)
+
+    def maps(self, **style: Any) -> None:
+        """Replace the station maps of the weeks in the lookup, and their legends."""
+        weekly.publish_maps(weekly.sampled_rows(self.warehouse), self.warehouse, MarkerStyle(**style))
 
-    def maps(self) -> None:
-        """Replace the map layers and their legends."""
-        weekly.publish_maps(self.warehouse.weekly.read(), self.warehouse.stations.read(), self.warehouse)
+    def area_maps(self, **style: Any) -> None:
+        """Replace the overview maps of those weeks, which have one marker per postal area."""
+        rows, stations = weekly.sampled_rows(self.warehouse), self.warehouse.stations.read()
+        weekly.publish_area_maps(rows, stations, self.warehouse, MarkerStyle(**style))
 
     def forecast(self, day: date | None) -> None:
         """Publish every active station's price curve for a day."""
+        self.warehouse.numbering(self.warehouse.prices)
         publish_day_curves(self.warehouse.prices.read(), day or local_today(), self.warehouse.forecasts)
 
     def nightly(self, day: date | None) -> None:
@@ -93,6 +112,19 @@ class Commands:
         print(*report.paths(), sep="\n")
 
 
+def _style_options(default: MarkerStyle) -> dict[str, dict]:
+    def columns(names: str) -> dict[str, str]:
+        return {name: name for name in names.split(",")}
+
+    return {
+        "x": {"default": default.x, "help": "the column with the longitude"},
+        "y": {"default": default.y, "help": "the column with the latitude"},
+        "radius": {"type": int, "default": default.radius, "help": "in pixels"},
+        "popup": {"type": columns, "default": default.popup, "help": "columns, separated by commas"},
+        "tooltip": {"type": columns, "default": default.tooltip, "help": "columns, separated by commas"},
+    }
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickgrid", description="Fuel-price loads on Spark. Days are YYYY-MM-DD.")
     parser.add_argument("settings", help="the TOML file that names the warehouse and the feed")
@@ -106,7 +138,10 @@ def _parser() -> argparse.ArgumentParser:
 
     end = {"type": date.fromisoformat, "help": "the first day that is not loaded"}
     day = {"type": date.fromisoformat, "help": "today, if not given"}
-    add(Commands.import_tables, folder={"required": True})
+    add(Commands.import_tables, folder={})
+    add(Commands.export)
+    add(Commands.clean_up, dry_run={"action": "store_true", "help": "only print the paths"})
+    add(Commands.renumber)
     add(Commands.audit_landing)
     add(Commands.full_load, start={"type": date.fromisoformat, "required": True}, end=end)
     add(Commands.delta_load, end=end)
@@ -114,7 +149,8 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.wide)
     add(Commands.weekly, full={"action": "store_true", "help": "replace the weekly table instead of updating it"})
     add(Commands.backfill_weeks)
-    add(Commands.maps)
+    add(Commands.maps, **_style_options(STATION_STYLE))
+    add(Commands.area_maps, **_style_options(AREA_STYLE))
     add(Commands.forecast, day=day)
     add(Commands.nightly, day=day)
     add(Commands.query, name={"required": True})

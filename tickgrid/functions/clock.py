@@ -112,6 +112,12 @@ class DayRange(NamedTuple):
 ALL_DAYS = DayRange()
 
 
+def week_days(year: int, week: int) -> DayRange:
+    """The days of an ISO week. Week 52 takes in week 53."""
+    following = (year + 1, 1) if week == LAST_WEEK else (year, week + 1)
+    return DayRange(date.fromisocalendar(year, week, 1), date.fromisocalendar(*following, 1))
+
+
 def iso_weekday(day: Column | str) -> Column:
     """1 for Monday through 7 for Sunday."""
     return F.weekday(day) + 1

@@ -1,28 +1,68 @@
 """From weekly prices to coloured map markers. There is one map per fuel and sampled week."""
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import week_string, week_total
 from tickgrid.functions.colours import bin_colour, colour_bin
+from tickgrid.functions.geo import has_position
 from tickgrid.functions.prices import blended_price
-from tickgrid.functions.text import display_name, popup_html
+from tickgrid.functions.text import display_name, popup_html, postal_area
+from tickgrid.operators.fuels import positive_prices
 from tickgrid.operators.ranking import distribution, with_position
+from tickgrid.runtime import materialize
 from tickgrid.schemas import FUELS
 
 MAP_KEY = ["fuel", "week_total"]
 MAP_WEEKS = 4
 WEEKS_APART = 13
+# So many of the newest weeks decide which ones are sampled.
+SAMPLED_SPAN = (MAP_WEEKS - 1) * WEEKS_APART + 1
 SCALE_BOUNDS = {"lo": 0.05, "hi": 0.95}
 POPUP = {"Name": "display_name", "e10": "e10", "e5": "e5", "diesel": "diesel"}
 
 
-def _require_coordinates(rows: DataFrame) -> None:
-    missing = [axis for axis in ("latitude", "longitude") if axis not in rows.columns]
+@dataclass(frozen=True)
+class MarkerStyle:
+    """The columns that place a marker, its radius in pixels, and what its texts show.
+
+    ``popup`` and ``tooltip`` map captions to columns. By default the popup shows all columns and there is no tooltip.
+    """
+
+    x: str = "longitude"
+    y: str = "latitude"
+    radius: int = 5
+    popup: Mapping[str, str] | None = None
+    tooltip: Mapping[str, str] | None = None
+
+    def columns(self, rows: DataFrame) -> dict[str, Column]:
+        """What a map layer needs to draw ``rows`` in this style."""
+        _require_coordinates(rows, (self.y, self.x))
+        return {
+            "x": F.col(self.x),
+            "y": F.col(self.y),
+            "radius": F.lit(self.radius),
+            "popup": popup_html(rows.schema, self.popup),
+            "tooltip": popup_html(rows.schema, self.tooltip) if self.tooltip else F.lit(None).cast("string"),
+        }
+
+
+STATION_STYLE = MarkerStyle(popup=POPUP)
+AREA_STYLE = MarkerStyle(
+    x="centre_x",
+    y="centre_y",
+    radius=6,
+    popup={"area": "area", "price": "price"},
+    tooltip={"area": "area", "n_stations": "n_stations"},
+)
+
+
+def _require_coordinates(rows: DataFrame, axes: Sequence[str] = ("latitude", "longitude")) -> None:
+    missing = [axis for axis in axes if axis not in rows.columns]
     if missing:
         raise ValueError(f"cannot place markers without {' and '.join(missing)}; found {', '.join(rows.columns)}")
 
@@ -45,25 +85,30 @@ def with_week_keys(weeks: DataFrame) -> DataFrame:
     return weeks.withColumns({"week_total": week_total(), "week_string": week_string()})
 
 
-def sample_weeks(rows: DataFrame, count: int = MAP_WEEKS, apart: int = WEEKS_APART) -> DataFrame:
-    """The newest week of ``rows`` and every ``apart``-th one before it, newest first.
+def weeks_present(rows: DataFrame) -> set[int]:
+    """The ``week_total`` of every week that has a row."""
+    return {week for (week,) in rows.select(week_total()).distinct().collect()}
 
-    Positions count the weeks that are present. The collected set holds weeks, not rows.
-    """
-    newest_first = F.sort_array(F.collect_set(F.struct("iso_year", "iso_week")), asc=False)
-    present = rows.agg(newest_first.alias("weeks"))
-    sampled = F.array_compact(F.array(*(F.get("weeks", step * apart) for step in range(count))))
-    return with_week_keys(present.select(F.inline(sampled)))
+
+def sample_weeks(present: Iterable[int]) -> list[int]:
+    """The newest week and every thirteenth before it, newest first. Positions count the weeks that are present."""
+    return sorted(present, reverse=True)[:SAMPLED_SPAN:WEEKS_APART]
+
+
+def week_table(spark: SparkSession, weeks: Sequence[int]) -> DataFrame:
+    """One row with the year, number and keys of each week."""
+    week = F.col("week")
+    listed = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(weeks)).cast("array<int>")).alias("week"))
+    return with_week_keys(listed.select((week / 100).cast("int").alias("iso_year"), (week % 100).alias("iso_week")))
 
 
-def rows_for_maps(weekly: DataFrame, stations: DataFrame) -> DataFrame:
-    """The drawable rows of the sampled weeks, with their blended price."""
+def rows_for_maps(weekly: DataFrame, stations: DataFrame, weeks: Sequence[int] | None = None) -> DataFrame:
+    """The drawable rows of some ``weeks``, by default the sampled ones, with their blended price."""
     rows = drawable_rows(weekly, stations)
-    sampled = [
-        (F.col("iso_year") == week.iso_year) & (F.col("iso_week") == week.iso_week)
-        for week in sample_weeks(rows).collect()
-    ]
-    return with_week_keys(rows.filter(reduce(or_, sampled, F.lit(False)))).select(
+    weeks = list(sample_weeks(weeks_present(rows)) if weeks is None else weeks)
+    # The condition on the bare column is the one that reaches the scan.
+    chosen = F.col("iso_week").isin([week % 100 for week in weeks]) & week_total().isin(weeks)
+    return with_week_keys(rows.filter(chosen)).select(
         "week_total",
         "short_id",
         "week_string",
@@ -88,32 +133,55 @@ def scale_bounds(points: DataFrame) -> DataFrame:
     return distribution(points, MAP_KEY, "price", SCALE_BOUNDS).select(*MAP_KEY, *SCALE_BOUNDS)
 
 
-def with_colours(points: DataFrame) -> DataFrame:
-    """Add each point's ``bin`` and ``colour`` and its map's bounds, of which there is one row per map."""
-    scaled = points.join(F.broadcast(scale_bounds(points)), MAP_KEY)
-    binned = scaled.withColumn("bin", colour_bin(F.col("price"), F.col("lo"), F.col("hi")))
-    return binned.withColumn("colour", bin_colour(F.col("bin")))
-
+def build_markers(map_rows: DataFrame, style: MarkerStyle | None = None) -> DataFrame:
+    """Each map's stations with ``draw_order`` from 1, cheap to dear, their colours, and the columns of any ``style``.
 
-def with_draw_order(points: DataFrame) -> DataFrame:
-    """Add ``draw_order``, which counts each map's points from 1, from cheap to dear."""
+    One sort numbers all points, and the bounds of each scale are read off that order.
+    """
+    styling = style.columns(map_rows) if style else {}
+    points = map_points(map_rows.withColumns(styling), *styling)
     numbered = with_position(points, [*MAP_KEY, "price", "short_id"], "_position")
-    one_per_map = numbered.groupBy(*MAP_KEY).agg(F.min("_position").alias("_first"))
-    return (
-        numbered.join(F.broadcast(one_per_map), MAP_KEY)
-        .withColumn("draw_order", (F.col("_position") - F.col("_first") + 1).cast("int"))
-        .drop("_position", "_first")
-    )
+    scaled = numbered.select("*", _scales(numbered).alias("_scale")).select("*", "_scale.*")
+    ordered = scaled.withColumn("draw_order", (F.col("_position") - F.col("_first") + 1).cast("int"))
+    return _with_colours(ordered.drop("_scale", "_position", "_first"))
+
+
+def area_markers(map_rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """One marker per map and postal area: its stations' centre, their number and their median price, coloured."""
+    areas = stations.filter(has_position()).select("short_id", postal_area().alias("area")).dropna()
+    placed = map_rows.join(areas, "short_id")
+    prices = materialize(positive_prices(placed, "week_total", "area", "longitude", "latitude"))
+    key = [*MAP_KEY, "area"]
+    centres = prices.groupBy(*key).agg(F.avg("longitude").alias("centre_x"), F.avg("latitude").alias("centre_y"))
+    medians = distribution(prices, key, "price", {"price": 0.5}).select(*key, F.col("n").alias("n_stations"), "price")
+    # A map has at most a hundred areas.
+    one_map = Window.partitionBy(*MAP_KEY)
+    bounds = {name: F.percentile("price", share).over(one_map) for name, share in SCALE_BOUNDS.items()}
+    return _with_colours(centres.join(medians, key).withColumns(bounds))
+
+
+def _with_colours(points: DataFrame) -> DataFrame:
+    binned = points.withColumn("bin", colour_bin(F.col("price"), F.col("lo"), F.col("hi")))
+    return binned.withColumn("colour", bin_colour(F.col("bin")))
 
 
-def build_markers(map_rows: DataFrame, **texts: Mapping[str, str] | None) -> DataFrame:
-    """Coloured markers in drawing order.
+def _scales(numbered: DataFrame) -> Column:
+    """The ``_first`` position and the bounds of a point's map. Only four prices of each map are collected."""
+    position = F.col("_position")
+    extents = numbered.groupBy(*MAP_KEY).agg(F.min(position), F.count("*")).drop(*MAP_KEY).collect()
+    ranks = {first: {name: share * (size - 1) for name, share in SCALE_BOUNDS.items()} for first, size in extents}
+    wanted = [first + int(rank) + step for first, own in ranks.items() for rank in own.values() for step in (0, 1)]
+    price_at = dict(numbered.filter(position.isin(wanted)).select(position, "price").collect())
 
-    Each keyword adds a column of HTML, such as ``popup=POPUP`` or ``tooltip={"Name": "display_name"}``.
-    None shows all columns.
-    """
-    described = map_rows.select("*", *(popup_html(map_rows.schema, shown).alias(name) for name, shown in texts.items()))
-    return with_colours(with_draw_order(map_points(described, *texts)))
+    def bound(first: int, rank: float) -> Column:
+        lower, upper, share = price_at[first + math.floor(rank)], price_at[first + math.ceil(rank)], rank % 1
+        return F.lit(lower if lower == upper else lower * (1 - share) + upper * share)
+
+    scale = F.lit(None).cast("struct<_first: bigint, lo: double, hi: double>")
+    for first, own in sorted(ranks.items()):
+        fields = (bound(first, rank).alias(name) for name, rank in own.items())
+        scale = F.when(position >= first, F.struct(F.lit(first).alias("_first"), *fields)).otherwise(scale)
+    return scale
 
 
 def legend(coloured: DataFrame) -> DataFrame:

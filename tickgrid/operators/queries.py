@@ -11,6 +11,7 @@ from tickgrid.functions.clock import local_day, local_minute, local_slot
 from tickgrid.functions.text import popup_html
 from tickgrid.operators import activity, dimension, markers, resample, weeks
 from tickgrid.operators.skew import lookup_join
+from tickgrid.plans.daily import days_after
 from tickgrid.schemas import FUELS
 from tickgrid.sources.inputs import Inputs
 
@@ -28,9 +29,10 @@ def lookup_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed stations that the stored dimension lacks."""
+    """The stations that the next delta load would number: those on its lists that the stored dimension lacks."""
     inputs = Inputs(spark, data_dir)
-    matched = dimension.match_listings(inputs.stations, inputs.snapshots)
+    pending = days_after(activity.newest_slot(inputs.prices))
+    matched = dimension.match_listings(inputs.stations, inputs.snapshots.filter(pending.holds_day("snapshot_date")))
     return matched.filter(F.col("short_id").isNull()).select("uuid", "first_date")
 
 
@@ -78,8 +80,10 @@ def opening_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clip_to_opening_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slots with ticks that lie within opening hours, the only ones whose prices a load uses."""
-    return resample.clip_to_opening_spans(slot_aggregates(spark, data_dir))
+    """The slots with ticks whose prices a full load uses: those of listed stations, within their opening hours."""
+    inputs = Inputs(spark, data_dir)
+    listed = inputs.snapshots.select(F.col("uuid").alias("station_uuid")).distinct()
+    return resample.clip_to_opening_spans(resample.station_slots(inputs.ticks, listed))
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,5 @@ WITH scaled AS (
         quantile_cont(price, 0.05) OVER one_map AS lo, quantile_cont(price, 0.95) OVER one_map AS hi
     FROM ({{plans/map_rows}}) UNPIVOT (price FOR fuel IN (e5, e10, diesel))
     WINDOW one_map AS (PARTITION BY fuel, week_total)
-), segments AS (
-    SELECT range::INT AS bin, least(bin * 10 // 255, 9) AS stop, bin * 10 / 255 - stop AS share, [
-        ('0x' || rgb)::INT
-        FOR rgb IN string_split('006837 1a9850 66bd63 a6d96a d9ef8b ffffbf fee08b fdae61 f46d43 d73027 a50026', ' ')
-    ] AS stops
-    FROM range(256)
-), palette AS (
-    SELECT bin, '#' || array_to_string([
-        printf('%02x', round(((stops[stop + 1] >> bits) & 255) * (1 - share)
-            + ((stops[stop + 2] >> bits) & 255) * share)::INT)
-        FOR bits IN [16, 8, 0]
-    ], '') AS colour
-    FROM segments
 )
-SELECT * FROM scaled
-JOIN palette ON bin = CASE WHEN hi = lo THEN 0 ELSE least(greatest(floor(256 * (price - lo) / (hi - lo)), 0), 255) END
+SELECT * FROM scaled JOIN ({{operators/palette}}) ON bin = {{operators/colour_bin}}

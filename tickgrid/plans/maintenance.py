@@ -1,4 +1,6 @@
-"""Upkeep of price stores that are addressed by day: compaction and the repair of late ticks."""
+"""Upkeep: cleaning a warehouse, compacting a price store, and the repair of late ticks."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +10,10 @@ from tickgrid.functions.prices import reported
 from tickgrid.operators.resample import regular_prices
 from tickgrid.operators.skew import lookup_join
 from tickgrid.operators.ticks import is_keyed
-from tickgrid.runtime import materialize
+from tickgrid.plans.warehouse import Warehouse
+from tickgrid.runtime import materialize, run_together
 from tickgrid.schemas import DATE, FLOAT, FUELS, LONG, PRICES, TEXT, WALL_CLOCK, record
-from tickgrid.sources.published import ParquetTable, Partitioning
+from tickgrid.sources.published import ParquetTable, Partitioning, PublishedTable
 
 COMPACT_PRICES = record(record(local_day=DATE), PRICES, n_source_rows=LONG)
 DAY_PRICES = record(station_uuid=TEXT, day_hours=WALL_CLOCK, e5=FLOAT, e10=FLOAT, diesel=FLOAT)
@@ -18,6 +21,41 @@ DAY_PRICES = record(station_uuid=TEXT, day_hours=WALL_CLOCK, e5=FLOAT, e10=FLOAT
 _STATION_DAY = ["station_uuid", "local_day"]
 
 
+def superseded_paths(warehouse: Warehouse) -> list[str]:
+    """What later loads have made needless, in all outputs. Nothing is changed."""
+    return [path for table in warehouse.tables().values() for path in table.superseded()]
+
+
+def clean_up(warehouse: Warehouse) -> list[str]:
+    """Merge every output's small files, and remove the superseded files that this run wrote.
+
+    Returns the superseded paths of earlier runs, which are left to a retention policy. Current
+    files are never touched, so a stopped clean-up does no harm and can be repeated.
+    """
+
+    def clean(table: PublishedTable) -> list[str]:
+        table.merge_files()
+        return table.expire()
+
+    left = run_together(warehouse.spark, *(partial(clean, table) for table in warehouse.tables().values()))
+    return [path for paths in left for path in paths]
+
+
+def measure_storage(warehouse: Warehouse) -> DataFrame:
+    """Rows and price sums per output and station over all files in storage, superseded ones included."""
+
+    def totals(name: str) -> DataFrame:
+        rows = warehouse.tables()[name].read_storage()
+        prices = F.array_compact(F.array(*(reported(f) for f in FUELS if f in rows.columns)).cast("array<double>"))
+        total = F.when(F.size(prices) > 0, F.aggregate(prices, F.lit(0.0), lambda so_far, price: so_far + price))
+        # A row of the wide table is a cell.
+        count = F.sum(F.size(prices)) if name == "wide" else F.count("*")
+        by_station = rows.groupBy(F.lit(name).alias("output_name"), "short_id")
+        return by_station.agg(count.alias("n_rows"), F.sum(total).alias("price_sum"))
+
+    return reduce(DataFrame.union, map(totals, ("prices", "weekly", "wide", "stations_365", "stations_30")))
+
+
 def compact(prices: DataFrame, root: str) -> ParquetTable:
     """Publish ``prices`` at ``root`` with one folder per day and one row, the mean, per station and slot."""
     weight = F.col("n_source_rows") if "n_source_rows" in prices.columns else F.lit(1)

@@ -8,17 +8,18 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickgrid.functions.clock import ALL_DAYS, DayRange, local_today
+from tickgrid.functions.clock import ALL_DAYS, DayRange
 from tickgrid.operators import markers
 from tickgrid.operators.activity import MONTH_DAYS, YEAR_DAYS, newest_slot, trailing_days
 from tickgrid.operators.dimension import build_dimension, with_labels
 from tickgrid.operators.ticks import days_late
-from tickgrid.plans import daily, maintenance, nightly, weekly, wide
+from tickgrid.plans import daily, exchange, maintenance, nightly, renumbering, weekly, wide
 from tickgrid.plans.settings import Settings
 from tickgrid.plans.warehouse import Warehouse
 from tickgrid.runtime import scratch_folder
 from tickgrid.schemas import STATIONS, WEEKLY
 from tickgrid.sources.archive import restore_landing_folder
+from tickgrid.sources.external import ExternalTable
 from tickgrid.sources.feeds import CsvFeed, TableFeed
 from tickgrid.sources.inputs import Inputs
 
@@ -27,10 +28,15 @@ def _feed(inputs: Inputs) -> TableFeed:
     return TableFeed(inputs.ticks, inputs.snapshots)
 
 
+def _stored_copy(inputs: Inputs) -> Warehouse:
+    return Warehouse.scratch(inputs.spark, prices=inputs.prices, stations=inputs.stations, weekly=inputs.weekly)
+
+
 def _run_date(inputs: Inputs) -> date:
-    """The day after the newest price file."""
-    delivered = _feed(inputs).span()
-    return delivered.end if delivered else local_today()
+    """The day after the newest price file or, without any, that of the newest stored price. The clock plays no part."""
+    if delivered := _feed(inputs).span():
+        return delivered.end
+    return (newest_slot(inputs.prices) or datetime.min).date()
 
 
 def daily_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,25 +166,70 @@ def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The colour bar of each map."""
-    return markers.legend(markers.with_colours(markers.map_points(map_rows(spark, data_dir))))
+    return markers.legend(markers.build_markers(map_rows(spark, data_dir)))
 
 
 def sink_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markers with their popups, published as one GeoJSON layer per map."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    weekly.publish_maps(inputs.weekly, inputs.stations, warehouse)
-    return warehouse.maps.read()
+    warehouse = Warehouse.scratch(spark)
+    weekly.publish_maps(map_rows(spark, data_dir), warehouse)
+    return warehouse.maps.read().drop("radius", "tooltip").withColumnsRenamed({"x": "longitude", "y": "latitude"})
+
+
+def area_map_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview maps, with one marker per postal area, published as GeoJSON layers."""
+    warehouse = Warehouse.scratch(spark)
+    weekly.publish_area_maps(map_rows(spark, data_dir), Inputs(spark, data_dir).stations, warehouse)
+    features = warehouse.area_maps.read().withColumnsRenamed({"x": "centre_x", "y": "centre_y"})
+    shown = ["centre_x", "centre_y", "n_stations", "price", "colour", "radius", "tooltip"]
+    return features.select(*markers.MAP_KEY, "area", *shown)
 
 
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of all outputs after the nightly chain on the day after the newest price file."""
     inputs = Inputs(spark, data_dir)
-    copy = Warehouse.scratch(spark, prices=inputs.prices, stations=inputs.stations, weekly=inputs.weekly)
-    run_date = _run_date(inputs)
+    copy, run_date = _stored_copy(inputs), _run_date(inputs)
     warehouse = nightly.run(spark, Settings(warehouse=copy.root, tables=str(data_dir)), run_date)
     return nightly.measure_outputs(warehouse, run_date)
 
 
+def fixed_path_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the app's files after two exports to the same paths, with a weekly load between them."""
+    warehouse, root = _stored_copy(Inputs(spark, data_dir)), scratch_folder(spark, "app")
+    targets = {name: ExternalTable(f"{root}/{name}", form) for name, form in exchange.APP_FORMATS.items()}
+    stations = warehouse.stations.read()
+    wide.refresh(warehouse)
+    weekly.refresh_week_lookup(stations, warehouse)
+    exchange.export_tables(warehouse, targets)
+
+    weekly.delta_load(weekly.due_prices(warehouse), stations, warehouse)
+    exchange.export_tables(warehouse, targets)
+    return exchange.measure_exports(warehouse, targets)
+
+
+def warehouse_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What storage holds per output and station once the loads of the last two stored days have been cleaned up."""
+    inputs = Inputs(spark, data_dir)
+    on_last_day = DayRange((newest_slot(inputs.prices) or datetime.min).date()).holds_slot()
+    earlier = inputs.prices.filter(~on_last_day)
+    warehouse = Warehouse.scratch(spark, prices=earlier, stations=inputs.stations, weekly=inputs.weekly)
+    wide.refresh(warehouse)
+
+    warehouse.prices.append(inputs.prices.filter(on_last_day))
+    wide.refresh(warehouse)
+    weekly.delta_load(weekly.due_prices(warehouse), warehouse.stations.read(), warehouse)
+    maintenance.clean_up(warehouse)
+    return maintenance.measure_storage(warehouse)
+
+
+def history_renumbering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's old and new id and the size of its history, after moving that onto a full load's ids."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = _stored_copy(inputs)
+    renumbering.renumber(inputs.snapshots, warehouse)
+    return renumbering.history_per_station(warehouse)
+
+
 def price_store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history rewritten with one folder per day and one row per station and slot."""
     return maintenance.compact(Inputs(spark, data_dir).prices, scratch_folder(spark, "compact")).read()

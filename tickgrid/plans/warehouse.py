@@ -1,21 +1,46 @@
 """The published tables through which the jobs hand data to each other and to the app."""
 
-from datetime import date, timedelta
+import uuid
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgrid.functions.clock import day_of
+from tickgrid.functions.clock import day_of, week_total
+from tickgrid.operators.activity import newest_slot
 from tickgrid.operators.dimension import with_labels
 from tickgrid.runtime import run_together, scratch_folder
-from tickgrid.schemas import FORECASTS, INT, LABELLED_STATIONS, LONG, MAP_LEGEND, PRICES, WEEK_LOOKUP, WEEKLY, record
+from tickgrid.schemas import (
+    AREA_MARKERS,
+    FORECASTS,
+    INT,
+    LABELLED_STATIONS,
+    LONG,
+    MAP_LEGEND,
+    PRICES,
+    STATION_MARKERS,
+    STATIONS,
+    WEEK_LOOKUP,
+    WEEKLY,
+    record,
+)
 from tickgrid.sources.feather import FeatherTable
 from tickgrid.sources.geojson import MapLayers
-from tickgrid.sources.published import CsvLookup, ParquetTable, Partitioning
+from tickgrid.sources.published import CsvLookup, ParquetTable, Partitioning, PublishedTable
 from tickgrid.sources.wide import WideTable
 
 
+class NumberingError(RuntimeError):
+    """A table's station ids come from another numbering than those of the dimension."""
+
+
+def new_numbering() -> str:
+    """A name for a new assignment of ids to stations. Every table that uses those ids is published with it."""
+    return uuid.uuid4().hex
+
+
 class Warehouse:
     """All outputs below one root. The object holds no state; every call looks at storage."""
 
@@ -23,9 +48,8 @@ class Warehouse:
         self.spark = spark
         self.root = root
 
-        # Prices leave the gap filling grouped by station. Months keep the files large without another shuffle.
-        months = Partitioning("month", F.trunc(day_of(), "month"), gather=False)
-        self.prices = ParquetTable(spark, f"{root}/prices", PRICES, months, order=["short_id", "day_hours"])
+        days = Partitioning("day", day_of())
+        self.prices = ParquetTable(spark, f"{root}/prices", PRICES, days, order=["short_id", "day_hours"])
         self.stations = FeatherTable(spark, f"{root}/stations", LABELLED_STATIONS, order=["short_id"])
 
         self.wide = WideTable(spark, f"{root}/wide")
@@ -33,16 +57,22 @@ class Warehouse:
         self.stations_30 = FeatherTable(spark, f"{root}/stations_30", record(LABELLED_STATIONS, active_days=INT))
 
         # n_rows tells how many price rows stand behind a mean; it is null for imported weeks.
-        years = Partitioning("year", F.col("iso_year"), gather=False)
-        self.weekly = FeatherTable(spark, f"{root}/weekly", record(WEEKLY, n_rows=LONG), years)
+        weeks = Partitioning("week", week_total())
+        self.weekly = FeatherTable(spark, f"{root}/weekly", record(WEEKLY, n_rows=LONG), weeks)
         self.week_lookup = CsvLookup(spark, f"{root}/week_lookup", WEEK_LOOKUP, order=[F.desc("week_total")])
-        self.maps = MapLayers(spark, f"{root}/maps")
+        self.maps = MapLayers(spark, f"{root}/maps", STATION_MARKERS, order=["draw_order"])
+        self.area_maps = MapLayers(spark, f"{root}/area_maps", AREA_MARKERS, order=["price", "area"])
         self.map_legends = CsvLookup(spark, f"{root}/map_legends", MAP_LEGEND, order=["fuel", "week_total", "bin"])
 
         self.forecasts = ParquetTable(
             spark, f"{root}/forecasts", FORECASTS, Partitioning("day", day_of(), gather=False)
         )
 
+        # What the latest renumbering did, and the rows that renumberings could not assign to any station.
+        self.id_changes = ParquetTable(spark, f"{root}/id_changes", record(STATIONS, old_short_id=LONG))
+        self.orphan_prices = ParquetTable(spark, f"{root}/orphan_prices", PRICES)
+        self.orphan_weekly = ParquetTable(spark, f"{root}/orphan_weekly", self.weekly.schema)
+
     @classmethod
     def scratch(cls, spark: SparkSession, **tables: DataFrame) -> "Warehouse":
         """A new warehouse in the shared scratch space, with writable copies of any given tables."""
@@ -53,18 +83,51 @@ class Warehouse:
     def import_tables(
         self, prices: DataFrame | None = None, stations: DataFrame | None = None, weekly: DataFrame | None = None
     ) -> None:
-        """Take over tables that were built elsewhere, so that delta loads can continue them."""
-        copies = []
+        """Take over tables that were built elsewhere, so that delta loads can continue them.
+
+        Their ids must be those of the given ``stations``, or else those of the published dimension.
+        """
+        copies, numbering = [], self.numbering() if stations is None else new_numbering()
         if prices is not None:
-            copies.append(partial(self.prices.replace, prices))
+            copies.append(partial(self.prices.prepare_replacement, prices))
         if stations is not None:
-            copies.append(partial(self.stations.replace, with_labels(stations)))
+            copies.append(partial(self.stations.prepare_replacement, with_labels(stations)))
         if weekly is not None:
-            copies.append(partial(self.weekly.replace, weekly.withColumn("n_rows", F.lit(None))))
-        run_together(self.spark, *copies)
+            copies.append(partial(self.weekly.prepare_replacement, weekly.withColumn("n_rows", F.lit(None))))
+        for publish in run_together(self.spark, *(partial(copy, numbering=numbering) for copy in copies)):
+            publish()
+
+    def tables(self) -> dict[str, PublishedTable]:
+        """Every output by name."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, PublishedTable)}
+
+    def numbering(self, *users: PublishedTable) -> str | None:
+        """The name of the dimension's numbering. It is an error if one of the ``users`` holds ids of another."""
+        numbering = self.stations.version().note.get("numbering")
+        for table in users:
+            version = table.version()
+            if version.parts and version.note.get("numbering") != numbering:
+                raise NumberingError(
+                    f"{table.folder.uri} and the station dimension are numbered differently; "
+                    "repeat the full load, import or renumbering that stopped, or rebuild that table"
+                )
+        return numbering
+
+    def stations_for(self, *users: PublishedTable) -> DataFrame:
+        """The dimension, once it is certain that its ids mean the same as those in the ``users``."""
+        self.numbering(*users)
+        return self.stations.read()
+
+    def newest_slot(self) -> datetime | None:
+        """The newest ``day_hours``, from the newest day's files alone."""
+        return newest_slot(self.recent_prices(0))
 
     def recent_prices(self, days: int) -> DataFrame:
-        """The months that hold the newest price and the ``days`` days before it. Older ones are not even listed."""
-        months = [date.fromisoformat(month) for month in self.prices.version().parts]
-        oldest = (max(months) - timedelta(days=days)).replace(day=1) if months else date.min
-        return self.prices.read(str(month) for month in months if month >= oldest)
+        """The newest stored day and the ``days`` days before it. Older ones are not even listed."""
+        stored = [date.fromisoformat(day) for day in self.prices.version().parts]
+        oldest = max(stored, default=date.max) - timedelta(days=days)
+        return self.prices_of(day for day in stored if day >= oldest)
+
+    def prices_of(self, days: Iterable[date]) -> DataFrame:
+        """The prices of some days."""
+        return self.prices.read(map(str, days))

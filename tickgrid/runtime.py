@@ -29,6 +29,8 @@ def build_session(
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Catch-ups and streams repeat the same long plans, so their generated classes are worth keeping.
         "spark.sql.codegen.cache.maxEntries": "1000",
+        # Tables have a folder per day or week. By default, Spark would start a task to list each one.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
         **(conf or {}),
     }
     builder = SparkSession.builder.appName(app_name).config(map=settings)

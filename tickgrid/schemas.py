@@ -59,6 +59,8 @@ LABELLED_STATIONS = record(STATIONS, label=TEXT, label_block=TEXT)
 WEEKLY = record(short_id=LONG, iso_year=INT, iso_week=INT, e10=DOUBLE, e5=DOUBLE, diesel=DOUBLE)
 WEEK_LOOKUP = record(iso_year=INT, iso_week=INT, week_total=INT, week_string=TEXT)
 MAP_LEGEND = record(fuel=TEXT, week_total=INT, bin=INT, colour=TEXT, n_markers=LONG, lo=DOUBLE, hi=DOUBLE)
+STATION_MARKERS = record(fuel=TEXT, week_total=INT, short_id=LONG, price=DOUBLE, colour=TEXT, draw_order=INT)
+AREA_MARKERS = record(fuel=TEXT, week_total=INT, area=TEXT, n_stations=LONG, price=DOUBLE, colour=TEXT)
 FORECASTS = record(short_id=LONG, fuel=TEXT, day_hours=WALL_CLOCK, forecast=DOUBLE, baseline=DOUBLE, actual=DOUBLE)
 
 FEED_FILES = record(file_id=LONG, file_path=TEXT, header_line=TEXT)

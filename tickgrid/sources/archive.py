@@ -25,7 +25,7 @@ def restore_landing_folder(files: DataFrame, lines: DataFrame, root: str) -> Lan
         for path, run in runs(batches, "file_path"):
             if path.startswith("/") or ".." in path.split("/"):
                 raise ValueError(f"archived path {path!r} leaves the landing folder")
-            write_lines(f"{base}/{path}", (batch.column("line_text").to_pylist() for batch in run))
+            write_lines(f"{base}/{path}", (batch.column("line_text") for batch in run))
             yield pa.record_batch({"file_path": [path]})
 
     # A header has no line_id, and nulls sort first.

@@ -14,7 +14,18 @@ from tickgrid.sources.task_files import bundles, feather_tables, runs, write_fea
 
 def file_contents(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row per file, holding its bytes. Spark packs small files into tasks."""
-    return spark.read.format("binaryFile").load(paths).select("content")
+    return spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).select("content")
+
+
+def common_columns(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The columns that all Feather files at or below these paths have."""
+
+    def headers(contents: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in feather_tables(contents):
+            yield pa.record_batch({"names": pa.array([table.column_names], pa.list_(pa.string()))})
+
+    found = file_contents(spark, paths).mapInArrow(headers, "names array<string>").distinct().collect()
+    return [name for name in found[0].names if all(name in row.names for row in found)] if found else []
 
 
 def read_feather(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:

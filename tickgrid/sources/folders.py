@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 # By default a file stream skips files that were modified a week before the newest, such as restored ones.
 ANY_FILE_AGE = "36500d"
 
+# The locations that this process has named or created. Nothing else is ever removed.
+_made_in_this_run: set[str] = set()
+
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration. Names are relative to it."""
@@ -24,7 +27,21 @@ class Folder:
 
     def new_name(self, parent: str) -> str:
         """A name below ``parent`` that nobody else will use."""
-        return f"{parent}/{uuid.uuid4().hex}"
+        name = f"{parent}/{uuid.uuid4().hex}"
+        self.note_own(name)
+        return name
+
+    def note_own(self, *names: str) -> None:
+        """Remember that this run has made these entries."""
+        _made_in_this_run.update(map(self.path, names))
+
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._files.exists(self._as_path(self.path(name)))
+
+    def remove_if_own(self, name: str) -> bool:
+        """Remove an entry if this run made it, and return whether it did."""
+        return self.path(name) in _made_in_this_run and self._files.delete(self._as_path(self.path(name)), True)
 
     def create_folder(self, name: str) -> None:
         """Make sure that a folder exists."""
@@ -64,6 +81,7 @@ class Folder:
         finally:
             stream.close()
         self.move(draft, name)
+        self.note_own(name)
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry. Nothing is ever overwritten."""

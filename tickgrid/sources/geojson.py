@@ -4,32 +4,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from tickgrid.schemas import DOUBLE, INT, LONG, TEXT, record
+from tickgrid.schemas import DOUBLE, INT, TEXT, record
 from tickgrid.sources.published import Partitioning, Parts, PublishedTable
 
-# How a marker is drawn: a filled circle without an outline, radius in pixels.
-MARKER_STYLE = {"radius": 5, "fill_opacity": 0.7, "stroke": False}
+# How every marker is drawn: a filled circle without an outline.
+CIRCLE = {"fill_opacity": 0.7, "stroke": False}
 
 
 class MapLayers(PublishedTable):
     """Markers as point features, in one folder ``layer={fuel}_{week_total}`` per map.
 
-    ``texts`` names the HTML columns that the markers carry.
+    Besides the fields of ``marker``, rows have a position ``x``, ``y``, a ``radius`` in pixels and
+    the HTML of a ``popup`` and a ``tooltip``. They should arrive grouped by map, as they are not shuffled.
     """
 
-    def __init__(self, spark: SparkSession, root: str, texts: Sequence[str] = ("popup",)):
-        marker = record(fuel=TEXT, week_total=INT, short_id=LONG, price=DOUBLE, colour=TEXT, draw_order=INT)
-        self._properties = record(marker, **dict.fromkeys(texts, TEXT))
-        # Markers arrive sorted by map and drawing order, so they need no further shuffle.
+    def __init__(self, spark: SparkSession, root: str, marker: StructType, order: Sequence[str]):
+        self._properties = record(marker, radius=INT, popup=TEXT, tooltip=TEXT)
         layers = Partitioning("layer", F.concat_ws("_", "fuel", "week_total"), gather=False)
-        schema = record(self._properties, longitude=DOUBLE, latitude=DOUBLE)
-        super().__init__(spark, root, schema, layers, order=["draw_order"])
+        super().__init__(spark, root, record(self._properties, x=DOUBLE, y=DOUBLE), layers, order)
 
     def _write(self, rows: DataFrame, target: str) -> Parts:
-        point = F.struct(F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates"))
-        style = (F.lit(value).alias(name) for name, value in MARKER_STYLE.items())
+        point = F.struct(F.lit("Point").alias("type"), F.array("x", "y").alias("coordinates"))
+        style = (F.lit(value).alias(name) for name, value in CIRCLE.items())
         feature = F.struct(
             F.lit("Feature").alias("type"),
             point.alias("geometry"),
@@ -42,4 +40,4 @@ class MapLayers(PublishedTable):
         feature = record(geometry=record(coordinates=ArrayType(DOUBLE)), properties=self._properties)
         coordinates = F.col("geometry.coordinates")
         features = self.spark.read.json(paths, feature, mode="FAILFAST")
-        return features.select("properties.*", coordinates[0].alias("longitude"), coordinates[1].alias("latitude"))
+        return features.select("properties.*", coordinates[0].alias("x"), coordinates[1].alias("y"))

@@ -4,10 +4,10 @@ Spark writes every change to a new folder. A small numbered listing, created las
 files and folders that make up the table::
 
     prices/_versions/0000000002.json
-    prices/data/7f3a.../month=2021-10-01/part-00000.parquet
+    prices/data/7f3a.../day=2021-10-01/part-00000.parquet
 
 So a stopped job leaves the previous table intact, a job may read the table it replaces, and
-readers never see half a load. Nothing is deleted: ``superseded`` names what can be expired.
+readers never see half a load. A change deletes nothing: ``superseded`` names what is no longer needed.
 Each table expects one writer at a time.
 """
 
@@ -26,7 +26,9 @@ from tickgrid.runtime import materialize
 from tickgrid.sources.folders import Folder
 
 UNPARTITIONED = ""
+CSV_DIALECT = {"header": True, "escape": '"', "enforceSchema": False}
 _LISTINGS = "_versions/*.json"
+_DATA = "data/*/[^_.]*"
 
 Parts = dict[str, list[str]]
 
@@ -101,13 +103,18 @@ class PublishedTable(ABC):
             return self._read(paths)
         return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
 
+    def read_storage(self) -> DataFrame:
+        """The rows of all data files in the table's folder, whether or not they are current."""
+        paths = [self.folder.path(name) for name in self.folder.find(_DATA)]
+        return self._read(paths) if paths else self.read([])
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition values that ``rows`` fall into."""
         if self.partitioning is None:
             return [UNPARTITIONED]
         return [str(row[0]) for row in rows.select(self.partitioning.value).distinct().collect()]
 
-    def has_batch(self, batch_id: int | None) -> bool:
+    def has_batch(self, batch_id: str | None) -> bool:
         """Whether the table's latest micro-batch is this one."""
         return batch_id is not None and self.version().note.get("batch_id") == batch_id
 
@@ -151,10 +158,23 @@ class PublishedTable(ABC):
             self._publish(base, kept | self._store(self.read(scattered)), base.note)
 
     def superseded(self) -> list[str]:
-        """The data folders and listings of which the current version uses nothing, for a retention policy to expire."""
-        used = {_write_folder(name) for names in self.version().parts.values() for name in names}
-        unused = [name for name in self.folder.find("data/*") if name not in used]
-        return [self.folder.path(name) for name in unused + self.folder.find(_LISTINGS)[:-1]]
+        """The data files, folders and listings of which the current version uses nothing."""
+        return [self.folder.path(name) for name in self._superseded_names()]
+
+    def expire(self) -> list[str]:
+        """Remove the superseded files that this run wrote, and return the locations that earlier runs left.
+
+        Those are for a retention policy, which knows how long other readers may still need them.
+        """
+        return [self.folder.path(name) for name in self._superseded_names() if not self.folder.remove_if_own(name)]
+
+    def _superseded_names(self) -> list[str]:
+        current = {name for names in self.version().parts.values() for name in names}
+        writes = set(map(_write_folder, current))
+        unused_writes = [name for name in self.folder.find("data/*") if name not in writes]
+        partly_used = writes - current
+        entries = (name for name in self.folder.find(_DATA) if _write_folder(name) in partly_used)
+        return [*unused_writes, *(name for name in entries if name not in current), *self.folder.find(_LISTINGS)[:-1]]
 
     def _store(self, rows: DataFrame) -> Parts:
         rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
@@ -164,7 +184,9 @@ class PublishedTable(ABC):
             rows = rows.withColumn(name, self.partitioning.value)
             rows = rows.hint("rebalance", name) if self.partitioning.gather else rows
             order.insert(0, name)
-        return self._write(rows.sortWithinPartitions(*order) if order else rows, self.folder.new_name("data"))
+        parts = self._write(rows.sortWithinPartitions(*order) if order else rows, self.folder.new_name("data"))
+        self.folder.note_own(*(name for names in parts.values() for name in names))
+        return parts
 
     def _publish(self, base: Version, parts: Parts, note: Mapping[str, Any]) -> None:
         listing = {"number": base.number + 1, "parts": parts, "note": note}
@@ -188,18 +210,23 @@ class ParquetTable(PublishedTable):
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-class CsvLookup(PublishedTable):
-    """A lookup of fixed, small size, published as one sorted CSV file with a header."""
-
-    def _store(self, rows: DataFrame) -> Parts:
-        return super()._store(rows.repartition(1))
+class CsvTable(PublishedTable):
+    """A published table of CSV files with a header."""
 
     def _write(self, rows: DataFrame, target: str) -> Parts:
-        rows.write.csv(self.folder.path(target), header=True, escape='"')
+        untrimmed = rows.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_DIALECT)
+        untrimmed.csv(self.folder.path(target))
         return self._written_folders(target)
 
     def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.csv(paths, self.schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+        return self.spark.read.options(mode="FAILFAST", **CSV_DIALECT).csv(paths, self.schema)
+
+
+class CsvLookup(CsvTable):
+    """A lookup of fixed, small size, published as one sorted file."""
+
+    def _store(self, rows: DataFrame) -> Parts:
+        return super()._store(rows.repartition(1))
 
 
 def _write_folder(name: str) -> str:

@@ -1,6 +1,7 @@
 """The file formats, exercised on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickgrid.runtime import run_together, scratch_folder
 from tickgrid.schemas import STATIONS, WEEKLY
@@ -10,20 +11,21 @@ from tickgrid.sources.feeds import CsvFeed
 from tickgrid.sources.inputs import Inputs
 
 
-def _archived_feed(spark: SparkSession, data_dir: str) -> CsvFeed:
+def _scan_archive(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     inputs, work = Inputs(spark, data_dir), scratch_folder(spark, "feed")
-    landing = restore_landing_folder(inputs.feed_files, inputs.feed_lines, f"{work}/landing")
-    return CsvFeed(landing, f"{work}/quarantine")
+    files = inputs.feed_files.filter(F.col("file_path").startswith(f"{kind}/"))
+    landing = restore_landing_folder(files, inputs.feed_lines, f"{work}/landing")
+    return CsvFeed(landing, f"{work}/quarantine").scan(kind)
 
 
 def scan_price_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of all price files as typed rows; the bad ones go to a quarantine."""
-    return _archived_feed(spark, data_dir).scan("prices").drop("line_id")
+    return _scan_archive(spark, data_dir, "prices").drop("line_id")
 
 
 def scan_station_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of all station lists, stamped with their file's day; the bad ones go to a quarantine."""
-    lines = _archived_feed(spark, data_dir).scan("stations")
+    lines = _scan_archive(spark, data_dir, "stations")
     return lines.drop("line_id").withColumnRenamed("file_day", "snapshot_date")
 
 

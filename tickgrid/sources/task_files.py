@@ -45,13 +45,13 @@ def feather_tables(contents: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
             yield feather.read_table(pa.BufferReader(content.as_buffer()), use_threads=False)
 
 
-def write_lines(location: str, chunks: Iterable[list[str]]) -> None:
+def write_lines(location: str, chunks: Iterable[pa.Array]) -> None:
     """Stream lines into a UTF-8 file that gets its name only when it is complete."""
     files, path = _prepare(location)
     draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
     with files.open_output_stream(draft) as sink:
         for lines in chunks:
-            sink.write(("\n".join(lines) + "\n").encode())
+            sink.write(pc.binary_join_element_wise(lines.cast(pa.string()), "", "\n").buffers()[2])
     files.move(draft, path)
 
 

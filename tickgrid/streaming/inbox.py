@@ -43,10 +43,13 @@ class Inbox:
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         return reader.parquet(self.folder.path("arrived"))
 
+    def days(self) -> list[date]:
+        """The days that have arrived, oldest first."""
+        return [date.fromisoformat(name.partition("/")[2]) for name in self.folder.find("arrived/*")]
+
     def read(self, days: DayRange) -> DataFrame:
         """The rows of those days that have arrived."""
-        arrived = {date.fromisoformat(name.partition("/")[2]): name for name in self.folder.find("arrived/*")}
-        paths = (self.folder.path(name) for day, name in arrived.items() if days.start <= day < days.end)
+        paths = (self.folder.path(f"arrived/{day}") for day in self.days() if days.start <= day < days.end)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 

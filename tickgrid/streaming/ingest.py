@@ -1,19 +1,21 @@
 """Streams that build the base tables: typed ticks, clean ticks, stations and half-hourly prices."""
 
 import logging
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import DAY, day_of, local_day
-from tickgrid.operators.dimension import extend_dimension, tick_ids, with_labels
+from tickgrid.operators.dimension import extend_dimension, tick_ids
 from tickgrid.operators.fuels import without_nan
 from tickgrid.operators.resample import fill_opening_hours, station_slots
+from tickgrid.operators.skew import fits_broadcast
 from tickgrid.operators.ticks import REPORT, days_late, is_keyed, missing_key
-from tickgrid.plans.daily import pending_range
+from tickgrid.plans.daily import days_after, update_stations
 from tickgrid.plans.warehouse import Warehouse
-from tickgrid.runtime import run_together
+from tickgrid.runtime import materialize, run_together
 from tickgrid.schemas import DATE, LONG, REJECTED_TICKS, STATIONS, TICKS, pick, record
 from tickgrid.sources.landing import PRICE_FILES, QUARANTINE, first_lines, parse_lines
 from tickgrid.sources.published import ParquetTable, Partitioning
@@ -36,7 +38,7 @@ class FeedIntake(StreamJob):
         self.ticks = ParquetTable(spark, f"{root}/ticks", TYPED_LINES, by_file)
         self.quarantine = ParquetTable(spark, f"{root}/quarantine", QUARANTINE)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
         scan = parse_lines(batch, first_lines(batch), PRICE_FILES)
         run_together(
             self.spark,
@@ -60,6 +62,7 @@ class TickDeduplication(StreamJob):
 
     A copy may come any number of days later, so a watermark could never expire state. The clean
     table itself is the memory: copies share their local day, and only a batch's days are read.
+    Of those, just the rows at the instants of its late ticks are shuffled.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -67,7 +70,7 @@ class TickDeduplication(StreamJob):
         self.ticks = ParquetTable(spark, f"{root}/ticks", CLEAN_TICKS, Partitioning("day", local_day("tick_time")))
         self.quarantine = ParquetTable(spark, f"{root}/quarantine", REJECTED_TICKS)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
         unkeyed = batch.filter(~is_keyed()).withColumn("reason", missing_key())
         run_together(
             self.spark,
@@ -78,8 +81,18 @@ class TickDeduplication(StreamJob):
     def result(self) -> DataFrame:
         return self.ticks.read()
 
+    def possible_originals(self, ticks: DataFrame) -> DataFrame:
+        """The stored reports that share station and instant with one of ``ticks``."""
+        stored_days = self.ticks.version().parts
+        reopened = [day for day in self.ticks.partitions_of(ticks) if day in stored_days] if stored_days else []
+        if not reopened:
+            return self.ticks.read([])
+        instant, is_late = ["station_uuid", "tick_time"], local_day("tick_time").cast("string").isin(reopened)
+        late = materialize(ticks.filter(is_late).select(instant).distinct())
+        return self.ticks.read(reopened).join(F.broadcast(late) if fits_broadcast(late) else late, instant, "left_semi")
+
     def _unseen_reports(self, ticks: DataFrame) -> DataFrame:
-        seen = self.ticks.read(self.ticks.partitions_of(ticks)).withColumn("is_seen", F.lit(True))
+        seen = self.possible_originals(ticks).withColumn("is_seen", F.lit(True))
         copies = without_nan(ticks).unionByName(seen, allowMissingColumns=True)
         # One exact number for file day and id lets Spark aggregate by hashing; a struct would make it sort.
         arrival = F.unix_date("file_day") * F.lit(Decimal(2**64)) + F.col("tick_id")
@@ -101,7 +114,7 @@ class StationUpsert(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("openingtimes_json")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
         self.stations.replace(extend_dimension(self.stations.read(), batch, by_first_date=True), batch_id=batch_id)
 
     def result(self) -> DataFrame:
@@ -111,38 +124,46 @@ class StationUpsert(StreamJob):
 class DailyIngest(StreamJob):
     """The daily load as a stream of ticks: extends a warehouse's prices and stations by each arriving day.
 
-    A day's station list must be in ``station_lists`` before its ticks arrive. Every day is built
-    from its own two files alone, so the result does not depend on how days are batched. Days that
-    the warehouse already has, also from a batch load, are passed over with a warning.
+    Every day is built from its own two files alone, so the result does not depend on how days are
+    batched. If a day's ticks come before its list is in ``station_lists``, the job stops before any
+    write and names the day; started again once the list is there, it goes on with the same batch.
+    With ``skip_incomplete_days`` it passes over such a day with a warning, as it does over days that
+    the warehouse already has.
     """
 
-    def __init__(self, warehouse: Warehouse, station_lists: Inbox):
+    def __init__(self, warehouse: Warehouse, station_lists: Inbox, skip_incomplete_days: bool = False):
         super().__init__(warehouse.spark, warehouse.root)
         self.warehouse = warehouse
         self.station_lists = station_lists
+        self.skip_incomplete_days = skip_incomplete_days
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*CLEAN_TICKS.names)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        prices, stations = self.warehouse.prices, self.warehouse.stations
-        oldest, newest = batch.agg(F.min("file_day"), F.max("file_day")).first()
-        if newest is None or prices.has_batch(batch_id):
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
+        arrived = {day for (day,) in batch.select("file_day").distinct().collect()}
+        if not arrived or self.warehouse.prices.has_batch(batch_id):
             return
-        days = pending_range(self.warehouse, newest + DAY)
-        if oldest < days.start:
-            log.warning("ticks of %s arrived, but all days before %s are loaded already", oldest, days.start)
-        if newest < days.start:
+        days = days_after(self.warehouse.newest_slot(), max(arrived) + DAY)
+        pending = {day for day in arrived if day >= days.start}
+        if pending != arrived:
+            log.warning("ticks of %s arrived, but all days before %s are loaded already", min(arrived), days.start)
+        if not pending:
             return
+        self._require_lists(pending)
 
         snapshots = self.station_lists.read(days)
-        extended = extend_dimension(stations.read(), snapshots, by_first_date=True)
-        stations.replace(with_labels(extended), batch_id=batch_id)
-
+        extended = update_stations(self.warehouse, snapshots, by_first_date=True, batch_id=batch_id)
         listed = snapshots.groupBy("uuid").agg(F.collect_set("snapshot_date").alias("listed_days"))
         slots = station_slots(batch.filter(days_late() == 0), tick_ids(extended.join(listed, "uuid"), "listed_days"))
         new_prices = fill_opening_hours(slots.filter(F.array_contains("listed_days", day_of())), across_days=False)
-        prices.append(new_prices, batch_id=batch_id, loaded_through=newest.isoformat())
+        self.warehouse.prices.append(new_prices, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.prices.read()
+
+    def _require_lists(self, days: set[date]) -> None:
+        if unlisted := ", ".join(map(str, sorted(days.difference(self.station_lists.days())))):
+            if not self.skip_incomplete_days:
+                raise FileNotFoundError(f"no station list in {self.station_lists.folder.uri} for {unlisted}")
+            log.warning("the ticks of %s are passed over, as there is no station list for them", unlisted)

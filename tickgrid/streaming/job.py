@@ -1,5 +1,6 @@
 """What all streaming jobs share: saved progress and exactly-once writes."""
 
+import json
 from abc import ABC, abstractmethod
 from typing import Any
 
@@ -7,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickgrid.runtime import temporary_steps
+from tickgrid.sources.folders import Folder
 
 
 class StreamJob(ABC):
     """A stream that maintains tables below ``root``, where it also saves its progress.
 
     After a failure Spark offers the last micro-batch again. Every write therefore passes its
-    ``batch_id``, which the table publishes together with the rows and never takes twice.
+    ``batch_id``, which the table publishes together with the rows and never takes twice. It
+    includes the streaming query's id, because batch numbers start again when the progress is reset.
     """
 
     output_mode = "append"
@@ -27,7 +30,7 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Write one micro-batch of :meth:`prepare`'s output to the tables."""
 
     @abstractmethod
@@ -36,14 +39,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job with a trigger such as ``processingTime="5 minutes"``."""
+        progress = f"{self.root}/progress"
 
-        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        def apply_and_tidy(batch: DataFrame, number: int) -> None:
+            query_id = json.loads(Folder(self.spark, progress).read_text("metadata"))["id"]
             with temporary_steps(self.spark):
-                self.apply(batch, batch_id)
+                self.apply(batch, f"{query_id}:{number}")
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(apply_and_tidy)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.option("checkpointLocation", f"{self.root}/progress").start()
+        return writer.option("checkpointLocation", progress).start()
 
     def drain(self, stream: DataFrame) -> None:
         """Resume the job, process all that has arrived, and stop."""

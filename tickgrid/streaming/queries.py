@@ -39,7 +39,8 @@ def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table, extended exactly once for each day's files as they arrive."""
     station_lists = Inbox(spark, scratch_folder(spark, "station-lists"), SNAPSHOTS)
     station_lists.release(station_lists.stage(Inputs(spark, data_dir).snapshots, F.col("snapshot_date")))
-    return _replay_ticks(DailyIngest(Warehouse.scratch(spark), station_lists), data_dir)
+    # Every list that there will ever be has been released, so there is none to wait for.
+    return _replay_ticks(DailyIngest(Warehouse.scratch(spark), station_lists, skip_incomplete_days=True), data_dir)
 
 
 def stream_feed_intake(spark: SparkSession, data_dir: str) -> DataFrame:
