@@ -15,6 +15,7 @@ from tests.awkward_tables import write_empty_tables
 from tests.compare import assert_same_rows, run_sql
 from tickgrid.analytics import competition, stations, ticks
 from tickgrid.crosscheck import statement
+from tickgrid.functions.geo import distance_km
 from tickgrid.operators import activity, neighbourhoods, proximity, resample, weeks
 from tickgrid.operators.components import connected_components
 from tickgrid.operators.dimension import tick_ids
@@ -144,7 +145,7 @@ def test_a_crowd_is_not_paired_up(crowded):
     found = neighbourhoods.within_radius(sites, 5.0, small_cell=8)
     homes = found.members.select(F.col("cell").alias("home"))
     in_reach = found.pairs.count() + found.blocks.join(found.members, "cell").join(homes, "home").count()
-    assert in_reach == neighbourhoods.within_radius(sites, 5.0, small_cell=1000).pairs.count()
+    assert in_reach == sites.join(sites.toDF("other"), distance_km(F.col("site"), F.col("other")) <= 5.0).count()
     assert found.pairs.count() + found.blocks.count() < in_reach / 3
 
 
