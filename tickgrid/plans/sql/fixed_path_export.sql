@@ -11,9 +11,7 @@ outputs(output_name, n_rows, measures) AS (
     SELECT 'weekly', count(*), [('short_id', count(*), sum(short_id)::DOUBLE),
         ('year', count(*), sum(iso_year)), ('week', count(*), sum(iso_week)),
         ('e5', count(e5), sum(e5)), ('e10', count(e10), sum(e10)), ('diesel', count(diesel), sum(diesel))]
-    FROM (
-        SELECT * REPLACE (nullif(e5, 'NaN') AS e5, nullif(e10, 'NaN') AS e10, nullif(diesel, 'NaN') AS diesel)
-        FROM loaded_weekly)
+    FROM (SELECT * {{operators/fuels_without_nan}} FROM loaded_weekly)
     UNION ALL
     SELECT 'week_lookup', count(*), [('year', count(*), sum(iso_year)::DOUBLE), ('week', count(*), sum(iso_week)),
         ('week_total', count(*), sum(week_total)), ('week_string', count(*), sum(length(week_string)))]

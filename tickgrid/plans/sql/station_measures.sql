@@ -4,5 +4,5 @@
     ('brand', count(brand), sum(length(brand))), ('street', count(street), sum(length(street))),
     ('house_number', count(house_number), sum(length(house_number))),
     ('post_code', count(post_code), sum(length(post_code))), ('city', count(city), sum(length(city))),
-    ('latitude', count(nullif(latitude, 'NaN')), sum(nullif(latitude, 'NaN'))),
-    ('longitude', count(nullif(longitude, 'NaN')), sum(nullif(longitude, 'NaN')))]
+    ('latitude', count(*) FILTER (NOT isnan(latitude)), sum(latitude) FILTER (NOT isnan(latitude))),
+    ('longitude', count(*) FILTER (NOT isnan(longitude)), sum(longitude) FILTER (NOT isnan(longitude)))]

@@ -1,8 +1,8 @@
 WITH outputs AS (
     SELECT 'prices' AS output_name, short_id, list_sum([e5, e10, diesel]) AS total FROM ({{operators/slot_rows}})
     UNION ALL
-    SELECT 'weekly', short_id, list_sum([nullif(e5, 'NaN'), nullif(e10, 'NaN'), nullif(diesel, 'NaN')])
-    FROM ({{plans/weekly_delta_load}})
+    SELECT 'weekly', short_id, list_sum([e5, e10, diesel])
+    FROM (SELECT * {{operators/fuels_without_nan}} FROM ({{plans/weekly_delta_load}}))
     UNION ALL SELECT 'wide', split_part(column_name, '_', 2)::BIGINT, price FROM ({{plans/wide_load}})
     UNION ALL SELECT 'stations_365', short_id, NULL FROM ({{plans/stations_active_365}})
     UNION ALL SELECT 'stations_30', short_id, NULL FROM ({{plans/stations_active_30}})
