@@ -17,7 +17,7 @@ from tickgrid.functions.geo import AXES, EARTH_RADIUS_KM, MARGIN_KM, cartesian_k
 from tickgrid.runtime import materialize
 
 # Two cells are compared site by site if that is no more work than for two cells of this size.
-SMALL_CELL = 24
+SMALL_CELL = 14
 
 _SPLITS_PER_AXIS = 2
 _DEEPEST_LEVEL = 24
