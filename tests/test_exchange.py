@@ -34,13 +34,15 @@ def settings_file(folder, warehouse, group, places):
     return str(folder / "settings.toml")
 
 
-def test_single_files_of_another_installation_are_imported_by_mapped_names(warehouse, tmp_path):
+@pytest.mark.parametrize("unit", ["us", "ns"])
+def test_single_files_of_another_installation_are_imported_by_mapped_names(warehouse, tmp_path, unit):
     station = {name: pa.array([None], pa.string()) for name in schemas.STATIONS.names if name != "station_name"}
     station |= {"name": ["Süd"], "short_id": pa.array([7], pa.int32()), "last_date": [datetime(2024, 1, 1, 23, 30)]}
     fuels = {"e5": [1.5], "e10": [1.25], "diesel": [1.0], "short_id": pa.array([7], pa.int32())}
     feather.write_feather(pa.table(station), tmp_path / "stations")
     feather.write_feather(pa.table({"week": [2], **fuels}), tmp_path / "weekly")
-    pq.write_table(pa.table({**fuels, "Day_Hours": [datetime(2024, 1, 1, 6)]}), tmp_path / "prices")
+    slots = pa.array([datetime(2024, 1, 1, 6)], pa.timestamp(unit))
+    pq.write_table(pa.table({**fuels, "Day_Hours": slots}), tmp_path / "prices")
     sources = {name: ExternalTable(str(tmp_path / name), exchange.APP_FORMATS[name]) for name in exchange.IMPORTED}
 
     with pytest.raises(ValueError, match="weekly lacks year; found week"):
