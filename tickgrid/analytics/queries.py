@@ -6,7 +6,7 @@ from tickgrid.analytics import competition, lineage, patterns, regions, sketches
 from tickgrid.operators.activity import newest_slot
 from tickgrid.operators.dimension import extend_dimension
 from tickgrid.plans import daily
-from tickgrid.runtime import scratch_folder
+from tickgrid.runtime import materialize_outcome, scratch_folder
 from tickgrid.sources.feeds import TableFeed
 from tickgrid.sources.inputs import Inputs
 from tickgrid.sources.published import ParquetTable
@@ -136,12 +136,12 @@ def continued_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def cheapest_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every station and fuel, the cheapest current offer of another station within 5 km."""
     inputs = Inputs(spark, data_dir)
-    return competition.best_offers_nearby(inputs.ticks, inputs.stations)
+    return materialize_outcome(spark, lambda: competition.best_offers_nearby(inputs.ticks, inputs.stations))
 
 
 def local_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of stations linked by chains of competitors at most 2 km apart."""
-    return competition.markets(Inputs(spark, data_dir).stations)
+    return materialize_outcome(spark, lambda: competition.markets(Inputs(spark, data_dir).stations))
 
 
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tickgrid.functions.clock import DAY, local_today
 from tickgrid.models import clusters, forecast, gaps, levels, price_index, regimes, waiting
 from tickgrid.operators.activity import newest_slot
 from tickgrid.plans.warehouse import Warehouse
+from tickgrid.runtime import materialize_outcome
 from tickgrid.sources.inputs import Inputs
 
 HELD_OUT_DAYS = 7
@@ -35,7 +36,8 @@ def wait_or_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the newest seven days: the predicted chance that e10 is cheaper two hours later, and the outcome."""
     prices = Inputs(spark, data_dir).prices
     first_day = _newest_day(prices) - (HELD_OUT_DAYS - 1) * DAY
-    return waiting.drop_probabilities(prices, first_day).filter(F.col("dropped").isNotNull())
+    predicted = materialize_outcome(spark, lambda: waiting.drop_probabilities(prices, first_day))
+    return predicted.filter(F.col("dropped").isNotNull())
 
 
 def station_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

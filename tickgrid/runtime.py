@@ -1,5 +1,7 @@
 """Session set-up, shared scratch space and lineage cuts."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -40,15 +42,17 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. On a cluster that folder would
-    exist on one machine only, so there the setting is required.
+    A local session without the setting gets a temporary folder until the process ends. On a cluster
+    that folder would exist on one machine only, so there the setting is required.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="tickgrid-")).as_uri())
+        own = tempfile.mkdtemp(prefix="tickgrid-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(Path(own).as_uri())
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
