@@ -72,8 +72,10 @@ def test_the_filter_returns_cleaned_rows_and_takes_other_rules(spark):
     text = prose(1, 60)
     docs = with_clashes(table(spark, [(1, f"Menu\n{text}"), (2, "Menu"), (3, None)]), "kept", "clean_text")
     kept = keep_clean(docs)
-    assert kept.columns == docs.columns and plan(kept).count("ArrowEvalPython") == 1
+    assert kept.columns == docs.columns
+    assert plan(kept).count("ArrowEvalPython") == plan(kept).count("all rights reserved") == 1
     assert [(row.doc_id, row.text, row.kept) for row in kept.collect()] == [(1, text, "extra")]
+    assert kept.count() == 1 and kept.select("doc_id").collect() == [(1,)]
     assert keep_clean(docs, QualityPolicy(line_rules={})).first().text == f"Menu\n{text}"
 
 

@@ -131,8 +131,10 @@ def assess_quality(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) ->
 
 def keep_clean(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, with the cleaned ``text`` and otherwise unchanged."""
-    assessed = assess_quality(docs.select(F.struct("*").alias("row"), "text"), policy).filter("kept")
-    return assessed.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
+    assessed = assess_quality(docs.select(F.struct("*").alias("row"), "text"), policy)
+    cleaned = assessed.select(F.col("row").withField("text", F.col("clean_text")).alias("row"), "kept")
+    # Spark would move a filter below the rules and so evaluate them several times. A generator stays in place.
+    return cleaned.select(F.explode(F.array_repeat("row", F.col("kept").cast("int"))).alias("row")).select("row.*")
 
 
 def word_statistics(text: str) -> tuple[int, int, int, int, int]:
