@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.llm.samples import odd_rows, prose, table, unordered, with_clashes
+from tests.llm.samples import odd_rows, plan, prose, settings, table, unordered, with_clashes
 from tickgrid.llm import queries
 from tickgrid.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 from tickgrid.llm.tables import Corpus
@@ -90,6 +90,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     docs = with_clashes(table(spark, rows), "fingerprint", "head")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan(kept).count("Exchange") == 2
     expected = [(3, original + " More."), (None, other), (3, third), (8, None)]
     assert unordered((row.doc_id, row.text and row.text.strip()) for row in kept.collect()) == unordered(expected)
 

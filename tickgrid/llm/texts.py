@@ -22,7 +22,9 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """A struct ``document`` that tells rows apart even if their ids are null or shared. Repeated rows have one key."""
-    return F.struct(F.col("doc_id"), F.xxhash64("doc_id", "text").alias("text_hash")).alias("document")
+    # The type is that of a key read back from Parquet. Any difference would cost a join another shuffle.
+    key = F.struct("doc_id", F.xxhash64("doc_id", "text")).cast("struct<doc_id: bigint, text_hash: bigint>")
+    return key.alias("document")
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
