@@ -22,9 +22,14 @@ THREAD = [
 ]
 
 
+@pytest.fixture(scope="module", params=[1000, 3], ids=["in one task", "spread"])
+def messages_per_task(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def threaded(spark):
-    return thread_messages(table(spark, THREAD, CONVERSATIONS))
+def threaded(spark, messages_per_task):
+    return thread_messages(table(spark, THREAD, CONVERSATIONS), messages_per_task=messages_per_task)
 
 
 def test_levels_are_parsed_and_quotes_leave_with_their_attribution():
@@ -56,7 +61,7 @@ def test_long_chats_go_on_in_further_parts(threaded):
     assert chats[2].chat == "user: How old?\nunknown: Twelve years.\n"
 
 
-def test_a_large_tree_is_ordered_as_by_a_plain_walk(spark):
+def test_a_large_tree_is_ordered_as_by_a_plain_walk(spark, messages_per_task):
     dice, size = random.Random(4), 500
     parents = {turn: dice.choice([0, turn - 1, turn - 1, dice.randrange(turn)]) for turn in range(1, size)}
     texts = [prose(turn, 24) for turn in range(size)]
@@ -68,7 +73,7 @@ def test_a_large_tree_is_ordered_as_by_a_plain_walk(spark):
         turn, depth = stack.pop()
         expected.append((len(expected), turn, parents.get(turn), depth, texts[turn]))
         stack += [(reply, depth + 1) for reply in reversed(parents) if parents[reply] == turn]
-    threaded = thread_messages(table(spark, rows, CONVERSATIONS))
+    threaded = thread_messages(table(spark, rows, CONVERSATIONS), messages_per_task=messages_per_task)
     assert sorted(map(tuple, threaded.select("position", "turn", "reply_to", "depth", "text").collect())) == expected
 
 

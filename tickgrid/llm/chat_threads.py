@@ -6,15 +6,15 @@ message each one answers, and makes the quotes themselves redundant.
 
 import re
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickgrid.llm.ranges import with_previous
+from tickgrid.llm.reply_order import MESSAGE, MESSAGES_PER_TASK, reply_order
 from tickgrid.llm.texts import map_texts
 from tickgrid.operators.skew import salted_join
 from tickgrid.runtime import materialize, materialize_outcome
@@ -23,14 +23,15 @@ from tickgrid.runtime import materialize, materialize_outcome
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 UNKNOWN_ROLE = "unknown"
 
-_MESSAGE = ["conv_id", "turn"]
 _PARSED = "struct<body: string, passages: array<struct<level: int, hash: bigint, size: int>>>"
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*+>)*+")
 _ATTRIBUTION = re.compile(r"\b(wrote|writes|said|schrieb\b.{0,80}|a écrit|escribió)\s?:\s*$", re.IGNORECASE)
 _SENTENCE_BORDER = re.compile(r"(?<=[.!?。！？]) ")
 
 
-def thread_messages(messages: DataFrame, min_found_share: float = 0.5) -> DataFrame:
+def thread_messages(
+    messages: DataFrame, min_found_share: float = 0.5, messages_per_task: int = MESSAGES_PER_TASK
+) -> DataFrame:
     """Every row's ``conv_id``, ``turn``, ``role`` and ``text`` without quotes, and its place among the replies.
 
     A line is quoted as deeply as it has leading ``>`` marks; a line like "Kim wrote:" before a
@@ -44,14 +45,14 @@ def thread_messages(messages: DataFrame, min_found_share: float = 0.5) -> DataFr
     ``depth`` is the number of replies between it and the first message.
 
     A null text is empty, and any length is read in full. Rows with the same conversation and turn
-    are parts of one message and get the same place. A row with a null conversation or turn loses
-    its quotes but has no place. Other columns are ignored. No conversation is ever held by one task.
+    get the same place, which is ``ambiguous`` if they differ. A row with a null conversation or turn
+    loses its quotes but has no place. Other columns are ignored. A conversation may be of any size.
     """
-    parsed = messages.select(*_MESSAGE, "role", map_texts(parse_message, _PARSED).alias("parsed"))
-    parsed = materialize(parsed.select(*_MESSAGE, "role", "parsed.*"))
-    places = materialize_outcome(messages.sparkSession, partial(_places, parsed, min_found_share))
-    bodies = parsed.select(*_MESSAGE, "role", F.col("body").alias("text"))
-    return bodies.join(places, _MESSAGE, "left")
+    parsed = messages.select(*MESSAGE, "role", map_texts(parse_message, _PARSED).alias("parsed"))
+    parsed = materialize(parsed.select(*MESSAGE, "role", "parsed.*"))
+    places = materialize_outcome(messages.sparkSession, partial(_places, parsed, min_found_share, messages_per_task))
+    bodies = parsed.select(*MESSAGE, "role", F.col("body").alias("text"))
+    return bodies.join(places, MESSAGE, "left")
 
 
 def format_chats(threaded: DataFrame, max_messages: int = 64, template: str = CHAT_TEMPLATE) -> DataFrame:
@@ -62,15 +63,10 @@ def format_chats(threaded: DataFrame, max_messages: int = 64, template: str = CH
     differ, and rows without a place, cannot be ordered: each is a chat of its own, with a null part.
     """
     fields = ["position", "turn", "reply_to", "quote_level", "depth", "role", "text"]
-    rows = threaded.fillna({"role": UNKNOWN_ROLE}).select("conv_id", "position", F.struct(*fields).alias("message"))
-    rows = materialize(rows.withColumn("digest", F.xxhash64("message")))
-    is_shared = (F.min("digest") != F.max("digest")).alias("shared")
-    shared = materialize(rows.groupBy("conv_id", "position").agg(is_shared).filter("shared"))
-
-    is_placed = F.col("position").isNotNull() & F.col("shared").isNull()
+    message, is_placed = F.struct(*fields), F.col("position").isNotNull() & ~F.col("ambiguous")
     part = F.when(is_placed, F.floor(F.col("position") / max_messages)).alias("part")
-    parts = rows.join(shared, ["conv_id", "position"], "left").groupBy("conv_id", part, F.when(~is_placed, rows.digest))
-    chats = parts.agg(F.sort_array(F.collect_set("message")).alias("messages"))
+    parts = threaded.fillna({"role": UNKNOWN_ROLE}).groupBy("conv_id", part, F.when(~is_placed, F.xxhash64(message)))
+    chats = parts.agg(F.sort_array(F.collect_set(message)).alias("messages"))
     rendered = F.transform("messages", lambda message: F.format_string(template, message.role, message.text))
     return chats.select("conv_id", "part", "messages", F.array_join(rendered, "").alias("chat"))
 
@@ -99,14 +95,12 @@ def _sentences(block: str) -> Iterator[str]:
         yield from filter(None, _SENTENCE_BORDER.split(" ".join(paragraph.split())))
 
 
-def _places(parsed: DataFrame, min_found_share: float) -> DataFrame:
-    placeable = parsed.dropna(subset=_MESSAGE)
-    turns = materialize(placeable.select(_MESSAGE).distinct())
-    links = _quote_links(placeable.select(*_MESSAGE, F.inline("passages")), min_found_share)
-    linked = _with_turn_before(turns, "conv_id").join(links, _MESSAGE, "left")
-    replies = linked.select(*_MESSAGE, F.coalesce("source", "turn_before").alias("reply_to"), "quote_level")
-    replies = materialize(replies)
-    return replies.join(_reply_order(replies), _MESSAGE)
+def _places(parsed: DataFrame, min_found_share: float, messages_per_task: int) -> DataFrame:
+    placeable, content = parsed.dropna(subset=MESSAGE), F.xxhash64("role", "body")
+    turns = placeable.groupBy(*MESSAGE).agg((F.min(content) != F.max(content)).alias("ambiguous"))
+    links = _quote_links(placeable.select(*MESSAGE, F.inline("passages")), min_found_share)
+    linked = materialize(turns.join(links, MESSAGE, "left"))
+    return reply_order(linked, messages_per_task).join(linked.drop("source"), MESSAGE)
 
 
 def _quote_links(passages: DataFrame, min_found_share: float) -> DataFrame:
@@ -116,52 +110,10 @@ def _quote_links(passages: DataFrame, min_found_share: float) -> DataFrame:
     quotes = salted_join(passages.filter(level > 0), originals, ["conv_id", "hash"], "left", row_id="turn")
 
     source = F.when(F.col("author") < F.col("turn"), F.col("author")).alias("source")
-    votes = quotes.groupBy(*_MESSAGE, level, source).agg(F.sum("size").alias("size"))
+    votes = quotes.groupBy(*MESSAGE, level, source).agg(F.sum("size").alias("size"))
     found = F.when(F.col("source").isNotNull(), F.col("size"))
-    levels = votes.groupBy(*_MESSAGE, level).agg(
+    levels = votes.groupBy(*MESSAGE, level).agg(
         F.max_by("source", F.struct(found, "source")).alias("source"), (F.sum(found) / F.sum("size")).alias("share")
     )
-    linked = levels.filter(F.col("share") >= min_found_share).groupBy(*_MESSAGE)
+    linked = levels.filter(F.col("share") >= min_found_share).groupBy(*MESSAGE)
     return linked.agg(F.min(level).alias("quote_level"), F.min_by("source", level).alias("source"))
-
-
-def _with_turn_before(rows: DataFrame, *group: str) -> DataFrame:
-    """``rows`` with the next smaller turn of their group, however large the group is."""
-    paired = with_previous(rows, F.struct(*group, "turn"), F.struct(F.struct(*group).alias("group"), "turn"))
-    turn_before = F.when(F.col("previous.group") == F.col("own.group"), F.col("previous.turn"))
-    return paired.select(*rows.columns, turn_before.alias("turn_before"))
-
-
-def _reply_order(replies: DataFrame) -> DataFrame:
-    """``position`` and ``depth`` of every message, from a walk around its reply tree (Tarjan and Vishkin, 1985).
-
-    The walk enters and leaves each message once. Every step knows a step ``back`` from it and counts
-    the entries and exits since. Each pass doubles that reach, until it goes back to the beginning.
-    """
-
-    def step(turn: str, enters: bool) -> Column:
-        return F.when(F.col(turn).isNotNull(), F.struct(F.col(turn).alias("turn"), F.lit(enters).alias("enters")))
-
-    def visit(enters: bool, back: Column) -> Column:
-        counts = (F.lit(int(enters == kind)).cast("bigint") for kind in (True, False))
-        fields = zip(("step", "back", "entries", "exits"), (step("turn", enters), back, *counts))
-        return F.struct(*(value.alias(name) for name, value in fields))
-
-    last_replies = replies.groupBy("conv_id", "reply_to").agg(F.max("turn")).toDF(*_MESSAGE, "last_reply")
-    family = _with_turn_before(replies, "conv_id", "reply_to").join(last_replies, _MESSAGE, "left")
-    entering = visit(True, F.coalesce(step("turn_before", False), step("reply_to", True)))
-    leaving = visit(False, F.coalesce(step("last_reply", False), step("turn", True)))
-    walk = materialize(family.select("conv_id", F.inline(F.array(entering, leaving))))
-
-    is_counted = F.col("back").isNull()
-    counted = [walk.filter(is_counted)]
-    while not (walk := walk.filter(~is_counted)).isEmpty():
-        earlier = reduce(DataFrame.union, counted, walk).toDF("conv_id", "back", "further", "entered", "exited")
-        sums = (F.col("entries") + F.col("entered"), F.col("exits") + F.col("exited"))
-        doubled = walk.join(earlier, ["conv_id", "back"]).select("conv_id", "step", "further", *sums)
-        walk = materialize(doubled.toDF(*walk.columns))
-        counted.append(walk.filter(is_counted))
-
-    position = F.col("entries") - 1
-    place = (position.alias("position"), (position - F.col("exits")).alias("depth"))
-    return reduce(DataFrame.union, counted).filter("step.enters").select("conv_id", "step.turn", *place)
