@@ -39,6 +39,11 @@ def test_levels_are_parsed_and_quotes_leave_with_their_attribution():
     assert passages[2][1] == parse_message("TWO   more.")[1][0][1]
 
 
+def test_a_single_line_without_a_sentence_end_can_be_quoted():
+    _, [(_, quoted, _)] = parse_message("> milk")
+    assert quoted in {value for _, value, _ in parse_message("eggs\nmilk\nbread")[1]}
+
+
 def test_messages_answer_what_they_quote_or_else_the_turn_before(threaded):
     columns = ["position", "turn", "reply_to", "quote_level", "depth", "text"]
     assert list(map(tuple, threaded.orderBy("conv_id", "position").select(columns).collect())) == [

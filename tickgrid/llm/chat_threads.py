@@ -84,9 +84,12 @@ def parse_message(text: str) -> tuple[str, list[tuple[int, int, int]]]:
         opening, _, last_line = block.rstrip().rpartition("\n")
         if next_level > level and _ATTRIBUTION.search(last_line):
             block = opening
+        sentences = set(_sentences(block))
         if level == 0 and block.strip():
             own.append(block.strip("\r\n"))
-        passages += [(level, xxhash.xxh3_64_intdigest(one.encode()) >> 1, len(one)) for one in _sentences(block)]
+            # A reply may also quote a single line that is not a whole sentence.
+            sentences.update(_sentences(block.replace("\n", "\n\n")))
+        passages += [(level, xxhash.xxh3_64_intdigest(one.encode()) >> 1, len(one)) for one in sorted(sentences)]
     return "\n".join(own), passages
 
 
