@@ -159,9 +159,11 @@ def _candidate_tiles(tiles: DataFrame, max_distance: int) -> DataFrame:
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Link the members of a tile alone; for two tiles, add only the links between what is apart within them."""
     for batch in batches:
-        links = []
+        links = [np.empty((2, 0), np.int64)]
         for left, right in zip(batch["left"], batch["right"]):
             sides = [side.values.to_numpy() for side in (left, right) if side.is_valid]
+            if right.is_valid and not _are_close(*sides, max_distance).any():
+                continue
             members = np.concatenate(sides)
             leaders = _leaders(members, max_distance)
             is_news = members != leaders
@@ -171,10 +173,13 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
         yield pa.record_batch(list(np.concatenate(links, axis=1)), names=["a", "b"])
 
 
+def _are_close(left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
+    return np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= max_distance
+
+
 def _leaders(members: np.ndarray, max_distance: int) -> np.ndarray:
     """For each fingerprint, the first one among ``members`` that it is connected to."""
-    unsigned = members.view(np.uint64)
-    close = np.bitwise_count(unsigned[:, None] ^ unsigned) <= max_distance
+    close = _are_close(members, members, max_distance)
     leaders, unvisited = members.copy(), close.sum(axis=1) > 1
     while unvisited.any():
         first = unvisited.argmax()
