@@ -6,7 +6,7 @@ That a merge list needs only a finite lookahead is shown by Berglund and van der
 
 import codecs
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import islice, pairwise, repeat
 
 import numpy as np
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgrid.llm.texts import map_slabs, whole_text
-from tickgrid.llm.vocabulary import MEMO_SIZE, TOKEN_ID, Vocabulary, map_words, token_bytes
+from tickgrid.llm.vocabulary import SPECIAL_MARK, TOKEN_ID, Vocabulary, token_bytes
+from tickgrid.llm.words import map_words, remembering
 
 IDS_PER_STEP = 4096
 
@@ -125,15 +126,21 @@ def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     transducer = Transducer(vocabulary)
     packed = {token: number.to_bytes(TOKEN_ID.itemsize, "little") for token, number in vocabulary.ids.items()}
 
-    @lru_cache(MEMO_SIZE)
-    def piece_ids(piece: str) -> bytes:
+    def transduce(piece: str) -> bytes:
+        if piece[0] == SPECIAL_MARK:
+            return packed[piece[1:]]
         return b"".join([packed[token] for token in transducer.tokens(vocabulary.symbols(piece))])
 
-    @lru_cache(MEMO_SIZE)
-    def word_ids(word: str) -> bytes:
-        return b"".join([packed[piece] if special else piece_ids(piece) for piece, special in vocabulary.pieces(word)])
+    @remembering
+    def piece_ids(pieces: pa.Array) -> pa.Array:
+        return pa.array(map(transduce, pieces.to_numpy(zero_copy_only=False)), pa.binary())
 
-    return lambda texts: pc.binary_join(map_words(texts, word_ids, pa.binary()), b"")
+    @remembering
+    def word_ids(words: pa.Array) -> pa.Array:
+        pieces = vocabulary.split(words)
+        return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, piece_ids(pieces.values)), b"")
+
+    return lambda texts: pc.binary_join(map_words(texts, word_ids), b"")
 
 
 def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:

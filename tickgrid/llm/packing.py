@@ -4,10 +4,9 @@ The method is the dataset decomposition of Pouransari and others (NeurIPS 2024):
 tokens becomes sequences of 1,024, 256, 16 and 4, and a batch is drawn from sequences of one length.
 """
 
-import re
 import struct
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -18,15 +17,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickgrid.llm.texts import map_slabs, once, whole_text
-from tickgrid.llm.vocabulary import MEMO_SIZE, TOKEN_ID, Vocabulary, map_words, token_bytes
+from tickgrid.llm.vocabulary import BYTE_LEVEL_SPLIT, TOKEN_ID, Vocabulary, token_bytes
+from tickgrid.llm.words import map_words, remembering
 from tickgrid.operators.skew import lookup_join
 from tickgrid.runtime import materialize
 
-# How the byte-level pre-tokenizer splits a text.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Short words in the Latin, Greek and Cyrillic blocks, on which all current Unicode tables agree.
-_COMMON_WORD = re.compile(r"[\x00-\u04ff]{1,64}")
-
 
 def pack(docs: DataFrame, vocabulary: Vocabulary, max_length: int = 1024, end_id: int = 0) -> DataFrame:
     """Cut every document's ids, followed by ``end_id``, into sequences whose lengths are powers of two.
@@ -90,13 +85,17 @@ def _tokenizer(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     library.no_truncation()
     library.no_padding()
 
-    @lru_cache(MEMO_SIZE)
-    def word_ids(word: str) -> bytes:
-        if shortcut and _COMMON_WORD.fullmatch(word) and not vocabulary.special_pattern.search(word):
-            return _packed(shortcut.encode_ordinary(word))
+    def general(word: str) -> bytes:
         return _packed(library.encode(word, add_special_tokens=False).ids)
 
-    return lambda texts: pc.binary_join(map_words(texts, word_ids, pa.binary()), b"")
+    def quick(word: str) -> bytes:
+        return _packed(shortcut.encode_ordinary(word))
+
+    @remembering
+    def word_ids(words: pa.Array) -> pa.Array:
+        return pa.array(vocabulary.map_common(words, quick if shortcut else general, general), pa.binary())
+
+    return lambda texts: pc.binary_join(map_words(texts, word_ids), b"")
 
 
 def _rank_encoding(vocabulary: Vocabulary) -> tiktoken.Encoding | None:
@@ -108,7 +107,7 @@ def _rank_encoding(vocabulary: Vocabulary) -> tiktoken.Encoding | None:
     if extras or not only_merges or settings["pre_tokenizer"]["type"] != "ByteLevel":
         return None
     ranks = {token_bytes(token): number for token, number in settings["model"]["vocab"].items()}
-    return tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def _packed(ids: list[int]) -> bytes:

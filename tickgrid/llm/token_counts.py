@@ -1,7 +1,7 @@
 """Token counts by byte-pair merging on a heap and a linked list. No token id is ever looked up."""
 
 from collections.abc import Callable, Iterable
-from functools import lru_cache, partial
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgrid.llm.texts import map_slabs, whole_text
-from tickgrid.llm.vocabulary import MEMO_SIZE, Vocabulary, map_words
+from tickgrid.llm.vocabulary import SPECIAL_MARK, Vocabulary
+from tickgrid.llm.words import map_words, remembering
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -59,17 +60,21 @@ def count_merges(symbols: Iterable[str], vocabulary: Vocabulary) -> int:
 
 
 def _counter(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
-    @lru_cache(MEMO_SIZE)
-    def piece_tokens(piece: str) -> int:
-        return len(piece) - count_merges(vocabulary.symbols(piece), vocabulary)
+    def count(piece: str) -> int:
+        return 1 if piece[0] == SPECIAL_MARK else len(piece) - count_merges(vocabulary.symbols(piece), vocabulary)
 
-    @lru_cache(MEMO_SIZE)
-    def word_tokens(word: str) -> int:
-        return sum([1 if special else piece_tokens(piece) for piece, special in vocabulary.pieces(word)])
+    @remembering
+    def piece_tokens(pieces: pa.Array) -> pa.Array:
+        return pa.array(map(count, pieces.to_numpy(zero_copy_only=False)), pa.int64())
 
-    def text_tokens(texts: pa.Array) -> pa.Array:
-        words = map_words(texts, word_tokens, pa.int64())
-        running = np.concatenate([[0], np.cumsum(words.values.to_numpy())])
-        return pa.array(np.diff(running[words.offsets.to_numpy()]))
+    @remembering
+    def word_tokens(words: pa.Array) -> pa.Array:
+        pieces = vocabulary.split(words)
+        return _sums(pa.ListArray.from_arrays(pieces.offsets, piece_tokens(pieces.values)))
 
-    return text_tokens
+    return lambda texts: _sums(map_words(texts, word_tokens))
+
+
+def _sums(lists: pa.ListArray) -> pa.Array:
+    running = np.concatenate([[0], np.cumsum(lists.values.to_numpy())])
+    return pa.array(np.diff(running[lists.offsets.to_numpy()]))

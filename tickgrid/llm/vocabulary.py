@@ -1,23 +1,32 @@
-"""Byte-level BPE vocabularies in the file format of the ``tokenizers`` library, and the words of a batch of texts."""
+"""Byte-level BPE vocabularies in the file format of the ``tokenizers`` library."""
 
 import json
 import os
 import re
+import unicodedata
+from codecs import charmap_decode
 from collections.abc import Callable, Iterator
-from functools import cached_property
-from itertools import chain
+from functools import cached_property, partial
+from itertools import chain, count
 from pathlib import Path
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Token ids travel as bytes of this type, which Spark moves and hashes without unpacking them.
 TOKEN_ID = np.dtype("<u4")
-# How many words a task remembers the result of.
-MEMO_SIZE = 1 << 18
+# No byte is written as a space, so no ordinary piece starts with one.
+SPECIAL_MARK = " "
+# How the byte-level pre-tokenizer splits a text.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# The Latin blocks and the basic Cyrillic letters.
+_COMMON_WORD = r"^[\x{0}-\x{24f}\x{400}-\x{45f}]{1,64}$"
 
 
 class Vocabulary:
@@ -38,8 +47,7 @@ class Vocabulary:
         return vocabulary
 
     def _is_supported(self) -> bool:
-        model, splitting = self.settings["model"], self.settings["pre_tokenizer"] or {}
-        steps = splitting.get("pretokenizers", [splitting])
+        model, steps = self.settings["model"], self._steps("pre_tokenizer") or [{}]
         options = ("single_word", "lstrip", "rstrip", "normalized")
         return (
             model.get("type") == "BPE"
@@ -77,34 +85,71 @@ class Vocabulary:
         """The token that the merge of each rank makes."""
         return {rank: left + right for (left, right), rank in self.ranks.items()}
 
-    @cached_property
-    def special_pattern(self) -> re.Pattern:
-        """Captures the longest special token at a position."""
-        return re.compile(f"({'|'.join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) or '(?!)'})")
-
     @cached_property
     def _word_end(self) -> str:
         return self.settings["model"].get("end_of_word_suffix") or ""
 
     @cached_property
-    def _front_end(self) -> tuple[Callable, Callable]:
-        """The file's normaliser and pre-tokenizer. The library's own are used, as they bring its Unicode tables."""
+    def _special_pattern(self) -> re.Pattern:
+        return re.compile(f"({'|'.join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) or '(?!)'})")
+
+    @cached_property
+    def _library_steps(self) -> tuple[Callable, Callable]:
         without_model = {**self.settings, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         steps = Tokenizer.from_str(json.dumps(without_model))
         return steps.normalizer.normalize_str if steps.normalizer else str, steps.pre_tokenizer.pre_tokenize_str
 
-    def pieces(self, text: str) -> Iterator[tuple[str, bool]]:
-        """The stretches that no merge crosses, each with whether it is a special token.
+    @cached_property
+    def _common_pieces(self) -> Callable[[str], list[str]]:
+        """:meth:`pieces` for common words. The usual steps take a fraction of the time outside the library."""
+        normalizers, (*splits, byte_level) = self._steps("normalizer"), self._steps("pre_tokenizer")
+        if byte_level["use_regex"] and not splits:
+            pattern = BYTE_LEVEL_SPLIT
+        elif not byte_level["use_regex"] and len(splits) == 1 and splits[0].get("invert"):
+            pattern = splits[0]["pattern"].get("Regex")
+        else:
+            pattern = None
+        steps = [_plain_normalizer(step) for step in normalizers]
+        if pattern is None or None in steps:
+            return self.pieces
+        find_pieces = regex.compile(pattern).findall
+
+        def pieces(word: str) -> list[str]:
+            for step in steps:
+                word = step(word)
+            return [charmap_decode(piece.encode(), "strict", _ALPHABET)[0] for piece in find_pieces(word)]
+
+        return pieces
+
+    def _steps(self, stage: str) -> list[dict[str, Any]]:
+        step = self.settings[stage]
+        return step.get("normalizers", step.get("pretokenizers", [step])) if step else []
+
+    def pieces(self, text: str) -> list[str]:
+        """The stretches that no merge crosses, as the library normalises and splits the text.
+
+        A special token comes behind ``SPECIAL_MARK``. In any other piece, one character stands for one byte.
+        """
+        normalize, pre_tokenize = self._library_steps
+        pieces = []
+        for place, part in enumerate(self._special_pattern.split(text)):
+            pieces += [SPECIAL_MARK + part] if place % 2 else [piece for piece, _ in pre_tokenize(normalize(part))]
+        return pieces
+
+    def split(self, words: pa.Array) -> pa.ListArray:
+        """The :meth:`pieces` of each word."""
+        return pa.array(self.map_common(words, self._common_pieces, self.pieces), pa.list_(pa.large_string()))
 
-        In any other piece, one character stands for one byte.
+    def map_common(self, words: pa.Array, quick: Callable[[str], Any], general: Callable[[str], Any]) -> list:
+        """``quick`` of each common word and ``general`` of the others.
+
+        A common word is short and has no special token, and all Unicode tables agree on its characters.
         """
-        normalize, pre_tokenize = self._front_end
-        for place, part in enumerate(self.special_pattern.split(text)):
-            if place % 2:
-                yield part, True
-            else:
-                for piece, _ in pre_tokenize(normalize(part)):
-                    yield piece, False
+        is_common = pc.match_substring_regex(words, _COMMON_WORD)
+        for token in self.special_ids:
+            is_common = pc.and_not(is_common, pc.match_substring(words, token))
+        pairs = zip(words.to_numpy(zero_copy_only=False), is_common.to_numpy(zero_copy_only=False).tolist())
+        return [quick(word) if common else general(word) for word, common in pairs]
 
     def symbols(self, piece: str) -> Iterator[str]:
         """The tokens of a piece before any merge."""
@@ -118,43 +163,17 @@ def token_bytes(token: str) -> bytes:
     return token.encode()
 
 
-def map_words(texts: pa.Array, function: Callable[[str], Any], result_type: pa.DataType) -> pa.ListArray:
-    """For each text the results of ``function`` on its words. It is called once per distinct word of the batch.
-
-    A word comes with all the white space before it, so the words add up to the text and no token spans two.
-    """
-    texts = texts.cast(pa.large_string())
-    borders = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    content = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[borders[0] : borders[-1]]
-    borders = borders - borders[0]
+def _plain_normalizer(step: dict[str, Any]) -> Callable[[str], str] | None:
+    if step["type"] == "Replace" and "Regex" in step["pattern"]:
+        return partial(regex.compile(step["pattern"]["Regex"]).sub, step["content"].replace("\\", r"\\"))
+    return {"NFC": partial(unicodedata.normalize, "NFC"), "Lowercase": str.lower}.get(step["type"])
 
-    blanks = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[blanks] = ~_ENDS_A_SPACE[content.take(blanks - 2, mode="clip"), content.take(blanks - 1, mode="clip")]
-    is_cut[borders] = True
-    cuts = np.flatnonzero(is_cut)
 
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-    words = words.dictionary_encode()
-    results = pa.array(list(map(function, words.dictionary.to_numpy(zero_copy_only=False))), result_type)
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, borders).astype(np.int32), results.take(words.indices))
-
-
-def _byte_alphabet() -> dict[str, int]:
+def _byte_alphabet() -> str:
     """Visible Latin-1 characters stand for their own byte; the other bytes take the code points from 256 on."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
-
-
-def _space_endings() -> np.ndarray:
-    """Whether two bytes can be the last ones of a white-space character. The highest of those is U+3000."""
-    endings = np.zeros((256, 256), bool)
-    for space in filter(str.isspace, map(chr, range(0x3001))):
-        *leading, last = space.encode()
-        endings[leading[-1] if leading else slice(None), last] = True
-    return endings
+    spare = map(chr, count(256))
+    return "".join(own if own.isprintable() and own != " " else next(spare) for own in map(chr, range(256)))
 
 
-_BYTE_OF = _byte_alphabet()
-_ENDS_A_SPACE = _space_endings()
+_ALPHABET = _byte_alphabet()
+_BYTE_OF = {character: byte for byte, character in enumerate(_ALPHABET)}
