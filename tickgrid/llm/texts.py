@@ -7,12 +7,13 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLAB_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -35,16 +36,23 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 def map_slabs(values: Column, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
     """Apply an Arrow function to non-null strings or bytes, a few megabytes at a time. No value is ever cut.
 
-    ``prepare`` builds that function, once in each task that has rows.
+    ``prepare`` builds that function, once in each task that has rows. Unless the session already
+    limits Arrow batches, they are limited to one slab, as the JVM and Python both hold copies of each.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, SLAB_BYTES)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:
             function = function or prepare()
-            slab = np.cumsum(pc.binary_length(batch).to_numpy()) // SLAB_BYTES
+            sizes = pc.binary_length(batch).to_numpy()
+            slab = (np.cumsum(sizes) - sizes) // SLAB_BYTES
             for start, stop in pairwise([0, *(np.flatnonzero(np.diff(slab)) + 1), len(batch)]):
                 yield function(batch[start:stop])
+                # Arrow's allocator would keep what a slab has freed, also while the worker is idle.
+                pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from running the function a second time for a filter on its result.
     return F.arrow_udf(run, result_type).asNondeterministic()(values)
