@@ -15,7 +15,8 @@ def root(text):
 
     sections = [[]]
     for line in text.split("\n"):
-        sentences = re.split("(?<=[.!?] )|(?<=[。！？])", line)
+        sentences = re.findall("[^.!?。！？]{0,128}[.!?。！？]* ?", line)[:-1] or [""]
+        assert "".join(sentences) == line
         paragraph = digest("paragraph", ",".join(f"{digest('sentence', one)}{len(one)}" for one in sentences))
         sections[-1].append(paragraph)
         if not line or paragraph[0] in "01":
@@ -45,6 +46,7 @@ def test_likeness_is_the_share_of_common_text(spark):
         ("One. Two.", "One. Two."): 1,
         ("One. Two.", "One. Six."): 10 / 19,
         ("One.\nTwo.", "Two.\nOne."): 16 / 17,
+        ("a" * 128 + "b" * 72, "a" * 128 + "c" * 72): 256 / 401,
         ("One.", "Two."): 0,
         ("", "\n"): 0,
     }

@@ -15,7 +15,8 @@ from tickgrid.llm.texts import once, whole_text
 
 # SHA-256 is cut to 128 bits.
 DIGEST_DIGITS = 32
-SENTENCE_BORDER = r"(?<=[.!?] |[。！？])"
+# A sentence with its closing marks and a space, or 128 characters of a longer one. An empty line is one empty leaf.
+LEAF = r"(?:\A|(?!\z))[^.!?。！？]{0,128}+[.!?。！？]*+ ?"
 # Two of the sixteen first digits close a section.
 _CLOSING_DIGITS = ("0", "1")
 
@@ -92,7 +93,7 @@ def _paragraph(line: Column, number: Column) -> Column:
     def node(leaves: Column) -> Column:
         return F.struct(_parent("paragraph", leaves).alias("digest"), number.alias("line"), leaves.alias("leaves"))
 
-    return once(F.transform(F.split(line, SENTENCE_BORDER), leaf), node)
+    return once(F.transform(F.regexp_extract_all(line, F.lit(LEAF), 0), leaf), node)
 
 
 def _sections(paragraphs: Column) -> Column:
