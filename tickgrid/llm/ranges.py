@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-SAMPLES_PER_RANGE = 32
+SAMPLES_PER_RANGE = 200
+MOST_SAMPLES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,7 @@ class KeyRanges:
         """One range per shuffle partition, with about equally many keys. The sample affects speed, never a result."""
         count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         keys = rows.select(key.alias("key"))
-        stride = max(1, rows.count() // (SAMPLES_PER_RANGE * count))
+        stride = max(1, rows.count() // min(SAMPLES_PER_RANGE * count, MOST_SAMPLES))
         drawn = keys.filter(F.xxhash64("key") % stride == 0).agg(F.sort_array(F.collect_set("key")).alias("sample"))
         step = F.floor(F.size("sample") / count) + 1
         bounds = drawn.select(F.to_json(F.filter("sample", lambda _, place: (place + 1) % step == 0))).first()[0]
