@@ -126,9 +126,10 @@ def test_percentiles_are_exact_for_any_band_width(spark, band):
         assert (found[key].n, found[key].mean) == (len(numbers), pytest.approx(np.mean(numbers)))
 
 
-def test_a_long_chain_and_a_star_are_one_component_each(spark):
+@pytest.mark.parametrize("links_per_task", [0, 100, 1000])
+def test_a_long_chain_and_a_star_are_one_component_each(spark, links_per_task):
     links = [(n, n + 1) for n in range(299)] + [(1000, n) for n in range(1000, 1050)] + [(5, 4), (2000, 2000)]
-    components = connected_components(spark.createDataFrame(links, "a long, b long"))
+    components = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_task)
     summary = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert rows.plain(summary) == [(0, 299, 300), (1000, 1049, 50)]
 

@@ -1,21 +1,27 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgrid.runtime import materialize
 
+LINKS_PER_TASK = 200_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for every node linked to another by the undirected links ``a``, ``b``.
 
     A component is named after an arbitrary one of its nodes. In each pass every node merges into
     its neighbour with the smallest hash, which shrinks the graph by a constant factor, so even a
-    long chain needs only logarithmically many passes. The loop ends when no link is left.
+    long chain needs only logarithmically many passes. Once at most ``links_per_task`` links are
+    left, one task finishes them, which spares the last passes over next to nothing.
     """
     merges = []
     links = materialize(_simplified(links))
-    while not links.isEmpty():
+    while links.count() > links_per_task:
         merge = materialize(_choose_leaders(links, seed=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
@@ -23,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(_simplified(links))
 
     # Later merges are smaller, so they are combined first.
-    components = merges.pop() if merges else links.toDF("node", "component")
+    components = materialize(_union_find(links))
     for merge in reversed(merges):
         followed = merge.join(components.toDF("component", "final"), "component", "left")
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
@@ -41,3 +47,22 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
         F.explode(F.array("a", "b")).alias("node"), F.when(a_leads, F.col("a")).otherwise(F.col("b")).alias("leader")
     )
     return offers.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("component"))
+
+
+def _union_find(links: DataFrame) -> DataFrame:
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node], node = parents[parent], parent
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                parents[root(a)] = root(b)
+        nodes = list(parents)
+        columns = [pa.array(values, pa.int64()) for values in (nodes, map(root, nodes))]
+        yield pa.record_batch(columns, names=["node", "component"])
+
+    return links.coalesce(1).mapInArrow(unite, "node bigint, component bigint")
