@@ -1,3 +1,4 @@
+import unicodedata
 import zlib
 
 import numpy as np
@@ -86,6 +87,19 @@ def test_several_relatives_and_a_label_without_a_family(spark):
     assert {lang: model.predict(text.split()[1].upper())[0] for lang, text in words.items()} == {n: n for n in words}
 
 
+def test_vowel_signs_tell_relatives_apart(spark):
+    # Made-up languages with the same Devanagari consonants.
+    words = {"hi": "काला माना", "mr": "किलि मिनि", "ne": "कुलु मुनु"}
+    model = fit_languages(table(spark, [(None, text, lang) for lang, text in words.items()], LABELLED))
+    assert {lang: model.predict(text.split()[1])[0] for lang, text in words.items()} == {n: n for n in words}
+    assert model.predict("\N{DEVANAGARI VOWEL SIGN I}") == ("und", 0)
+
+
+def test_accents_may_be_written_after_their_letters(model):
+    text = "Voilà l'été, déjà passé à côté."
+    assert model.predict(unicodedata.normalize("NFD", text)) == model.predict(text)
+
+
 def test_a_tie_goes_to_the_first_label():
     assert Tournament(["a", "b"], np.zeros((1 << FEATURE_BITS, 1))).decide(*features("x")) == ("a", 0.5)
 

@@ -5,6 +5,7 @@ second step's machines see only relatives, so all their weight goes to what tell
 """
 
 import sys
+import unicodedata
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -40,17 +41,23 @@ SHARPNESS = 3.0
 
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _IS_LETTER = np.char.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
+# Many scripts write vowels or tones as combining marks. Beyond the first two planes, marks only select glyphs.
+_IS_IN_WORD = _IS_LETTER.copy()
+_IS_IN_WORD[[code for code in range(2 << 16) if unicodedata.category(chr(code))[0] == "M"]] = True
 
 Features = tuple[np.ndarray, np.ndarray]
 
 
 def features(text: str) -> Features:
-    """A sparse unit vector: the positions and root frequencies of the text's hashed n-grams. Empty without a letter."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-    is_letter = _IS_LETTER[codes]
-    if not is_letter.any():
+    """A sparse unit vector: the positions and root frequencies of the text's hashed n-grams. Empty without a letter.
+
+    It does not matter whether an accent is written in one character with its letter or after it.
+    """
+    codes = np.frombuffer(f" {unicodedata.normalize('NFC', text).lower()} ".encode("utf-32-le"), np.uint32)
+    if not _IS_LETTER[codes].any():
         return np.empty(0, np.int32), np.empty(0, np.float32)
-    letters = np.where(is_letter, codes, np.uint32(ord(" ")))[is_letter | np.concatenate([[True], is_letter[:-1]])]
+    in_word = _IS_IN_WORD[codes]
+    letters = np.where(in_word, codes, np.uint32(ord(" ")))[in_word | np.concatenate([[True], in_word[:-1]])]
 
     counts, grams = np.zeros(1 << FEATURE_BITS, np.int64), np.zeros(len(letters) + 1, np.uint32)
     for skipped in range(LONGEST_GRAM):
