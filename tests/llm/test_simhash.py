@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -68,6 +68,16 @@ def test_no_close_pair_is_lost_and_none_invented(spark, max_distance, tile_size)
     assert groups(values, links) == groups(values, close_pairs(values, max_distance))
 
 
+def test_every_spread_of_differing_bits_over_the_segments_is_found(spark):
+    dice, segments, pairs = random.Random(2), (range(21), range(21, 42), range(42, 64)), set()
+    for counts in product(range(5), repeat=len(segments)):
+        for _ in range(20 if 0 < sum(counts) <= 4 else 0):
+            value = dice.getrandbits(64)
+            mask = sum(1 << bit for bits, count in zip(segments, counts) for bit in dice.sample(bits, count))
+            pairs.add(frozenset((value, value ^ mask)))
+    assert set(map(frozenset, links_of(spark, set().union(*pairs), 4, 100))) == pairs
+
+
 def test_a_crowd_of_near_copies_gives_few_links(spark):
     dice = random.Random(1)
     values = {flipped(dice, 0x0123456789ABCDEF, dice.randint(0, 4)) for _ in range(4000)}

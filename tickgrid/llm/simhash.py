@@ -2,6 +2,7 @@
 
 Two fingerprints at most k bits apart, cut into k // 2 + 1 segments, have a segment in which at
 most one bit differs. With that bit as a wildcard the segments are equal, so an equality join finds them.
+If k is even, the first segment needs no wildcard: where it differs, another one differs in at most one bit.
 """
 
 from collections.abc import Iterator
@@ -135,7 +136,8 @@ def _candidate_tiles(tiles: DataFrame, max_distance: int) -> DataFrame:
     under every wildcard, so the parts of one crowded segment are paired directly instead.
     """
     tile, hidden = F.col("tile"), F.expr("shiftleft(1L, wildcard)")
-    variants = tiles.withColumn("wildcard", F.explode(F.sequence(F.lit(0), tile.width - 1))).select(
+    indexed = tiles if max_distance % 2 else tiles.filter(tile.low > 0)
+    variants = indexed.withColumn("wildcard", F.explode(F.sequence(F.lit(0), tile.width - 1))).select(
         (tile.low + F.col("wildcard")).alias("position"),
         tile.bits.bitwiseOR(hidden).alias("signature"),
         (tile.bits.bitwiseAND(hidden) == 0).alias("hides_zero"),
