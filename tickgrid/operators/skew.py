@@ -1,8 +1,9 @@
 """Joins that stay balanced when one station sends a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
@@ -10,9 +11,19 @@ ROWS_PER_TASK = 200_000
 MOST_HOT_KEYS = 1000
 MOST_SALTS = 4096
 STREAM_SALTS = 32
+USUAL_SHARE = 500_000
+LARGEST_SHARE = 8_000_000
+# With more partitions than this, Spark sorts a shuffle's rows on the sending side, where they can spill.
+UNSORTED_SHUFFLE_TASKS = 200
 _BYTES_PER_FIELD = 16
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should sort or group so many rows. On average none gets more than ``LARGEST_SHARE``."""
+    usual = min(math.ceil(n_rows / USUAL_SHARE), UNSORTED_SHUFFLE_TASKS)
+    return max(usual, math.ceil(n_rows / LARGEST_SHARE), spark.sparkContext.defaultParallelism)
+
+
 def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     """Whether ``rows`` measure at most ``limit`` bytes. Runs one aggregation."""
     widths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in rows.columns]

@@ -27,6 +27,8 @@ from tickgrid.sources.folders import Folder
 
 UNPARTITIONED = ""
 CSV_DIALECT = {"header": True, "escape": '"', "enforceSchema": False}
+# The dictionary has room for every station's uuid; once it overflows, each row spells its uuid out.
+DENSE_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.dictionary.page.size": 32 << 20}
 _LISTINGS = "_versions/*.json"
 _DATA = "data/*/[^_.]*"
 
@@ -202,14 +204,23 @@ class PublishedTable(ABC):
 class ParquetTable(PublishedTable):
     """A published table of Parquet files, sorted by ``order`` within each file."""
 
+    options: Mapping[str, Any] = {}
+
     def _write(self, rows: DataFrame, target: str) -> Parts:
-        rows.write.parquet(self.folder.path(target), partitionBy=self.partitioning and self.partitioning.name)
+        writer = rows.write.options(**self.options)
+        writer.parquet(self.folder.path(target), partitionBy=self.partitioning and self.partitioning.name)
         return self._written_folders(target)
 
     def _read(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+class DenseParquetTable(ParquetTable):
+    """A Parquet table with about as many rows as there are ticks, which repays a stronger compression."""
+
+    options = DENSE_PARQUET
+
+
 class CsvTable(PublishedTable):
     """A published table of CSV files with a header."""
 

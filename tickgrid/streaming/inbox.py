@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickgrid.functions.clock import DayRange
+from tickgrid.runtime import in_session, side_session
 from tickgrid.sources.folders import ANY_FILE_AGE, Folder
+from tickgrid.sources.published import DENSE_PARQUET
 
 DELIVERIES = 2
+MOST_OPEN_DAYS = 64
 
 
 class Inbox:
@@ -27,10 +30,16 @@ class Inbox:
         self.folder.create_folder("arrived")
 
     def stage(self, rows: DataFrame, day: Column) -> list[str]:
-        """Write ``rows`` by ``day``, out of the stream's sight, and return the folders, oldest first."""
+        """Write ``rows`` by ``day``, out of the stream's sight, and return the folders, oldest first.
+
+        Each task keeps a file open for every day that it meets, so nothing is shuffled, and rows are
+        sorted only by a task that meets more than ``MOST_OPEN_DAYS``.
+        """
         target = self.folder.new_name("staged")
         dated = rows.select(*self.schema.names, day.alias("day"))
-        dated.hint("rebalance", "day").write.partitionBy("day").parquet(self.folder.path(target))
+        session = side_session(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": MOST_OPEN_DAYS})
+        writer = in_session(session, dated).write.options(**DENSE_PARQUET)
+        writer.partitionBy("day").parquet(self.folder.path(target))
         return self.folder.find(f"{target}/day=*")
 
     def release(self, staged: Sequence[str]) -> None:

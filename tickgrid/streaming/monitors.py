@@ -12,11 +12,12 @@ from tickgrid.functions.clock import MICROS_PER_HOUR, SLOT, local_day
 from tickgrid.functions.prices import is_positive, mills
 from tickgrid.operators.fuels import by_fuel, only_positive
 from tickgrid.operators.sequences import TickSequences
+from tickgrid.operators.shuffles import StationCodes, gather_days, rows_per_day
 from tickgrid.operators.skew import ROWS_PER_TASK
 from tickgrid.operators.ticks import days_late, is_keyed, missing_key, on_last, with_place
 from tickgrid.runtime import materialize, run_together
 from tickgrid.schemas import DATE, DOUBLE, FUELS, INSTANT, LONG, REJECTED_TICKS, TEXT, record
-from tickgrid.sources.published import ParquetTable, Partitioning
+from tickgrid.sources.published import DenseParquetTable, ParquetTable, Partitioning
 from tickgrid.streaming.job import StreamJob
 
 MOST_DAYS_LATE = 2
@@ -25,6 +26,7 @@ JUMP_MILLS = 50
 
 _BAR = record(n=LONG, total=DOUBLE, low=DOUBLE, high=DOUBLE, last=record(tick_time=INSTANT, tick_id=LONG, price=DOUBLE))
 BARS = record(station_uuid=TEXT, slot_start=INSTANT, **dict.fromkeys(FUELS, _BAR))
+_BAR_KEY = ["station_uuid", "slot_start"]
 SESSIONS = record(station_uuid=TEXT, first_tick=INSTANT, last_tick=INSTANT, n_ticks=LONG)
 ALERTS = record(tick_id=LONG, fuel=TEXT, station_uuid=TEXT, old_price=DOUBLE, new_price=DOUBLE, change_mills=LONG)
 _QUOTE = record(tick_time=INSTANT, file_day=DATE, tick_id=LONG, price=DOUBLE)
@@ -36,7 +38,8 @@ class SlotBars(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.bars = ParquetTable(spark, f"{root}/bars", BARS, Partitioning("day", local_day("slot_start")))
+        days = Partitioning("day", local_day("slot_start"), gather=False)
+        self.bars = DenseParquetTable(spark, f"{root}/bars", BARS, days, order=_BAR_KEY)
         self.set_aside = ParquetTable(spark, f"{root}/set_aside", REJECTED_TICKS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -65,13 +68,29 @@ class SlotBars(StreamJob):
         return by_fuel(self.bars.read(), ["station_uuid"], fields).filter(F.col("n_prices") > 0)
 
     def _updated_days(self, ticks: DataFrame) -> DataFrame:
-        """All bars of the days that ``ticks`` fall on, with those ticks merged in."""
-        key, seconds = ["station_uuid", "slot_start"], F.unix_seconds("tick_time")
-        ticks = with_place(only_positive(ticks))
-        ticks = ticks.withColumn("slot_start", F.timestamp_seconds(seconds - F.pmod(seconds, SLOT.seconds)))
-        arrived = ticks.groupBy(*key).agg(*(self._bar(fuel).alias(f"{fuel}_new") for fuel in FUELS))
-        both = arrived.join(self.bars.read(self.bars.partitions_of(ticks)), key, "full")
-        return both.withColumns({fuel: self._merged(F.col(fuel), F.col(f"{fuel}_new")) for fuel in FUELS})
+        """All bars of the days that ``ticks`` fall on, with those ticks merged in.
+
+        Bars are much wider than ticks, so those of a new day are written by the task that makes them.
+        """
+        ticks, day = only_positive(ticks).select("station_uuid", "tick_time", "tick_id", *FUELS), local_day("tick_time")
+        codes, sizes = run_together(self.spark, lambda: StationCodes.of(ticks), lambda: rows_per_day(ticks, day))
+        reopened = {stored: sizes.pop(stored) for stored in self.bars.version().parts if stored in sizes}
+        if not reopened:
+            return self._bars(ticks, codes, sizes)
+
+        is_reopened = day.isin([F.lit(stored).cast("date") for stored in reopened])
+        arrived = self._bars(ticks.filter(is_reopened), codes, reopened)
+        arrived = arrived.withColumnsRenamed({fuel: f"{fuel}_new" for fuel in FUELS})
+        both = arrived.join(self.bars.read(reopened), _BAR_KEY, "full")
+        merged = both.select(*_BAR_KEY, *(self._merged(F.col(f), F.col(f"{f}_new")).alias(f) for f in FUELS))
+        return self._bars(ticks.filter(~is_reopened), codes, sizes).unionByName(merged)
+
+    def _bars(self, ticks: DataFrame, codes: StationCodes, sizes: dict[str, int]) -> DataFrame:
+        seconds = F.unix_seconds("tick_time")
+        slot = F.timestamp_seconds(seconds - F.pmod(seconds, SLOT.seconds))
+        gathered = gather_days(codes.encode(ticks), local_day("tick_time"), sizes, "station_uuid", codes.if_hot(slot))
+        slots = with_place(gathered).groupBy("share", "station_uuid", slot.alias("slot_start"))
+        return codes.decode(slots.agg(*(self._bar(fuel).alias(fuel) for fuel in FUELS)).drop("share"))
 
     @staticmethod
     def _bar(fuel: str) -> Column:
