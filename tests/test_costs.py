@@ -8,6 +8,7 @@ from tests.costs import cost_of, many_prices, many_ticks
 from tickgrid.functions.clock import ALL_DAYS
 from tickgrid.operators.shuffles import StationCodes, gather_days, rows_per_day
 from tickgrid.streaming.inbox import Inbox
+from tickgrid.streaming.ingest import TickDeduplication
 from tickgrid.streaming.monitors import SlotBars
 
 
@@ -56,3 +57,10 @@ def test_bars_of_new_days_take_one_narrow_shuffle(spark, ticks, tmp_path):
     cost = cost_of(spark, lambda: job.apply(job.prepare(ticks), "first"))
     assert cost.shuffled_rows < 1.1 * N_ROWS and cost.shuffled_bytes < 35 * N_ROWS
     assert job.result().count() == 3 * N_ROWS
+
+
+def test_deduplication_takes_one_narrow_shuffle(spark, ticks, tmp_path):
+    job = TickDeduplication(spark, str(tmp_path))
+    cost = cost_of(spark, lambda: job.apply(ticks, "first"))
+    assert cost.shuffled_rows < 1.1 * N_ROWS and cost.shuffled_bytes < 35 * N_ROWS
+    assert job.result().count() == N_ROWS

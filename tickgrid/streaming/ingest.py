@@ -11,6 +11,7 @@ from tickgrid.functions.clock import DAY, day_of, local_day
 from tickgrid.operators.dimension import extend_dimension, tick_ids
 from tickgrid.operators.fuels import without_nan
 from tickgrid.operators.resample import fill_opening_hours, station_slots
+from tickgrid.operators.shuffles import StationCodes, gather_days, rows_per_day
 from tickgrid.operators.skew import fits_broadcast
 from tickgrid.operators.ticks import REPORT, days_late, is_keyed, missing_key
 from tickgrid.plans.daily import days_after, update_stations
@@ -18,7 +19,7 @@ from tickgrid.plans.warehouse import Warehouse
 from tickgrid.runtime import materialize, run_together
 from tickgrid.schemas import DATE, LONG, REJECTED_TICKS, STATIONS, TICKS, pick, record
 from tickgrid.sources.landing import PRICE_FILES, QUARANTINE, first_lines, parse_lines
-from tickgrid.sources.published import ParquetTable, Partitioning
+from tickgrid.sources.published import DenseParquetTable, ParquetTable, Partitioning
 from tickgrid.streaming.inbox import Inbox
 from tickgrid.streaming.job import StreamJob
 
@@ -67,7 +68,8 @@ class TickDeduplication(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.ticks = ParquetTable(spark, f"{root}/ticks", CLEAN_TICKS, Partitioning("day", local_day("tick_time")))
+        days = Partitioning("day", local_day("tick_time"), gather=False)
+        self.ticks = DenseParquetTable(spark, f"{root}/ticks", CLEAN_TICKS, days, order=["station_uuid", "tick_time"])
         self.quarantine = ParquetTable(spark, f"{root}/quarantine", REJECTED_TICKS)
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
@@ -92,16 +94,23 @@ class TickDeduplication(StreamJob):
         return self.ticks.read(reopened).join(F.broadcast(late) if fits_broadcast(late) else late, instant, "left_semi")
 
     def _unseen_reports(self, ticks: DataFrame) -> DataFrame:
-        seen = self.possible_originals(ticks).withColumn("is_seen", F.lit(True))
-        copies = without_nan(ticks).unionByName(seen, allowMissingColumns=True)
+        day = local_day("tick_time")
+        codes, sizes, seen = run_together(
+            self.spark,
+            lambda: StationCodes.of(ticks),
+            lambda: rows_per_day(ticks, day),
+            lambda: self.possible_originals(ticks).withColumn("is_seen", F.lit(True)),
+        )
+        copies = codes.encode(without_nan(ticks).unionByName(seen, allowMissingColumns=True))
+        copies = gather_days(copies, day, sizes, "station_uuid", codes.if_hot(F.col("tick_time")))
         # One exact number for file day and id lets Spark aggregate by hashing; a struct would make it sort.
         arrival = F.unix_date("file_day") * F.lit(Decimal(2**64)) + F.col("tick_id")
-        reports = copies.groupBy(*REPORT).agg(
+        reports = copies.groupBy("share", *REPORT).agg(
             F.min("file_day").alias("file_day"),
             F.min_by("tick_id", arrival).alias("tick_id"),
             F.count("is_seen").alias("n_seen"),
         )
-        return reports.filter(F.col("n_seen") == 0)
+        return codes.decode(reports.filter(F.col("n_seen") == 0))
 
 
 class StationUpsert(StreamJob):
