@@ -7,6 +7,8 @@ from tests import rows
 from tests.costs import cost_of, many_prices, many_ticks
 from tickgrid.functions.clock import ALL_DAYS
 from tickgrid.operators.shuffles import StationCodes, gather_days, rows_per_day
+from tickgrid.sources.external import ExternalTable
+from tickgrid.sources.wide import WideTable
 from tickgrid.streaming.inbox import Inbox
 from tickgrid.streaming.ingest import TickDeduplication
 from tickgrid.streaming.monitors import SlotBars
@@ -64,3 +66,17 @@ def test_deduplication_takes_one_narrow_shuffle(spark, ticks, tmp_path):
     cost = cost_of(spark, lambda: job.apply(ticks, "first"))
     assert cost.shuffled_rows < 1.1 * N_ROWS and cost.shuffled_bytes < 35 * N_ROWS
     assert job.result().count() == N_ROWS
+
+
+def test_a_wide_export_holds_no_rows_before_its_one_shuffle(spark, prices, tmp_path):
+    target = ExternalTable(str(tmp_path / "wide"), "feather")
+    cost = cost_of(spark, lambda: target.prepare_as(prices, WideTable)())
+    assert cost.shuffled_rows < 1.1 * N_ROWS and cost.largest_held_scan == 0
+
+
+def test_a_flood_of_one_cell_is_averaged_before_it_reaches_its_piece(spark, tmp_path):
+    copies = rows.prices(spark, ("2024-01-01 06:00", -3, 1.0), ("2024-01-01 06:00", -3, 2.0)).join(spark.range(110_000))
+    flood = copies.drop("id").union(rows.prices(spark, ("2024-01-01 06:00", -2, 1.25)))
+    stored = WideTable(spark, str(tmp_path))
+    assert cost_of(spark, lambda: stored.replace(flood)).shuffled_rows < 1000
+    assert rows.plain(stored.cells(), "column_name", "price") == [("e5_-2", 1.25), ("e5_-3", 1.5)]

@@ -2,7 +2,7 @@
 
 Tens of thousands of columns do not fit into one Spark schema, so the table is stored as Feather
 pieces of consecutive station ids. All pieces have the same rows, so they can be laid side by side.
-Spark shuffles the long rows into pieces, and each task scatters one piece into its matrix.
+Spark shuffles the long rows into pieces, and a task adds one piece at a time, batch by batch, into its matrix.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrid.functions.prices import reported
+from tickgrid.operators.skew import hot_keys, task_count
 from tickgrid.schemas import FUELS, PRICES
 from tickgrid.sources.feather import file_contents
 from tickgrid.sources.published import Parts, PublishedTable
@@ -49,22 +50,32 @@ class WideTable(PublishedTable):
     def _write(self, rows: DataFrame, target: str) -> Parts:
         folder = self.folder.path(target)
         # A year has at most 17,568 slots, whatever the number of stations.
-        slots = np.sort(rows.select("day_hours").distinct().toArrow()["day_hours"].to_numpy())
-
-        def write_piece(piece: pa.Table) -> pa.Table:
-            ids, station = np.unique(piece["short_id"].to_numpy(), return_inverse=True)
-            row = np.searchsorted(slots, piece["day_hours"].to_numpy())
-            matrix = np.full((len(ids), len(COLUMN_FUELS), len(slots)), np.nan, np.float32)
-            for index, fuel in enumerate(COLUMN_FUELS):
-                matrix[station, index, row] = piece[fuel].to_numpy()
+        per_slot = rows.groupBy("day_hours").count().toArrow()
+        slots = np.sort(per_slot["day_hours"].to_numpy())
+        tasks, width = task_count(self.spark, sum(per_slot["count"].to_pylist())), self.ids_per_piece
+
+        def write_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shape = (width, len(COLUMN_FUELS), len(slots))
+            sums, counts, ids = np.zeros(shape), np.zeros(shape, np.int64), np.empty(0, np.int64)
+            for batch in batches:
+                short_ids, row = batch["short_id"].to_numpy(), np.searchsorted(slots, batch["day_hours"].to_numpy())
+                ids = np.union1d(ids, short_ids)
+                for index, fuel in enumerate(COLUMN_FUELS):
+                    prices = batch[fuel].to_numpy(zero_copy_only=False).astype(np.float64)
+                    is_reported = ~np.isnan(prices)
+                    cell = np.ravel_multi_index((short_ids % width, index, row), shape)[is_reported]
+                    np.add.at(sums.reshape(-1), cell, prices[is_reported])
+                    np.add.at(counts.reshape(-1), cell, 1)
+            with np.errstate(invalid="ignore"):
+                matrix = np.divide(sums, counts, out=sums).astype(np.float32)[ids % width]
             names = [f"{fuel}_{short_id}" for short_id in ids for fuel in COLUMN_FUELS]
             columns = [pa.array(cells, from_pandas=True) for cells in matrix.reshape(len(names), -1)]
             table = pa.table([pa.array(slots), *columns], names=["day_hours", *names])
-            return pa.table({"first_id": ids[:1], "name": [write_feather(table, folder, f"ids-{ids[0]}-{ids[-1]}")]})
+            name = write_feather(table, folder, f"ids-{ids[0]}-{ids[-1]}")
+            yield pa.record_batch({"first_id": ids[:1], "name": [name]})
 
-        # Averaging first bounds a piece by ids times slots, however often rows repeat.
-        cells = rows.groupBy("short_id", "day_hours").agg(*(F.avg(reported(f)).cast("float").alias(f) for f in FUELS))
-        pieces = cells.withColumn("piece", F.col("short_id") - F.pmod("short_id", self.ids_per_piece)).groupBy("piece")
+        placed = _without_floods(rows).withColumn("piece", F.col("short_id") - F.pmod("short_id", width))
+        pieces = placed.repartition(tasks, "piece").groupBy("piece")
         written = sorted(pieces.applyInArrow(write_piece, "first_id long, name string").collect())
         return {self._piece_of(first_id): [f"{target}/{name}"] for first_id, name in written}
 
@@ -80,3 +91,12 @@ class WideTable(PublishedTable):
                 )
 
         return file_contents(self.spark, paths).mapInArrow(lengthen, self.schema)
+
+
+def _without_floods(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of hot stations averaged per slot, which bounds a piece however often rows repeat."""
+    hot = list(hot_keys(rows, F.col("short_id")))
+    if not hot:
+        return rows
+    is_hot, means = F.col("short_id").isin(hot), (F.avg(reported(fuel)).cast("float").alias(fuel) for fuel in FUELS)
+    return rows.filter(~is_hot).unionByName(rows.filter(is_hot).groupBy("short_id", "day_hours").agg(*means))
