@@ -7,6 +7,7 @@ from tests import rows
 from tests.costs import cost_of, many_prices, many_ticks
 from tickgrid.functions.clock import ALL_DAYS
 from tickgrid.operators.shuffles import StationCodes, gather_days, rows_per_day
+from tickgrid.plans import wide
 from tickgrid.sources.external import ExternalTable
 from tickgrid.sources.wide import WideTable
 from tickgrid.streaming.inbox import Inbox
@@ -80,3 +81,8 @@ def test_a_flood_of_one_cell_is_averaged_before_it_reaches_its_piece(spark, tmp_
     stored = WideTable(spark, str(tmp_path))
     assert cost_of(spark, lambda: stored.replace(flood)).shuffled_rows < 1000
     assert rows.plain(stored.cells(), "column_name", "price") == [("e5_-2", 1.25), ("e5_-3", 1.5)]
+
+
+def test_refreshing_the_wide_table_of_a_warehouse_holds_no_day_files_in_memory(spark, prices, warehouse):
+    warehouse.import_tables(prices=prices, stations=rows.stations(spark, (None, None)))
+    assert cost_of(spark, lambda: wide.refresh(warehouse)).largest_held_scan < N_ROWS / 50
