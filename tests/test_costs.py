@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests import rows
 from tests.costs import cost_of, many_prices, many_ticks
 from tickgrid.functions.clock import ALL_DAYS
+from tickgrid.models.gaps import estimate_weeks
 from tickgrid.operators.shuffles import StationCodes, gather_days, rows_per_day
 from tickgrid.plans import wide
 from tickgrid.sources.external import ExternalTable
@@ -86,3 +87,8 @@ def test_a_flood_of_one_cell_is_averaged_before_it_reaches_its_piece(spark, tmp_
 def test_refreshing_the_wide_table_of_a_warehouse_holds_no_day_files_in_memory(spark, prices, warehouse):
     warehouse.import_tables(prices=prices, stations=rows.stations(spark, (None, None)))
     assert cost_of(spark, lambda: wide.refresh(warehouse)).largest_held_scan < N_ROWS / 50
+
+
+def test_weeks_are_shuffled_before_they_are_multiplied_by_folds(spark):
+    weeks = [(station, 2021, week, 1.5) for station in range(500) for week in range(1, 11)]
+    assert cost_of(spark, lambda: estimate_weeks(rows.weekly(spark, *weeks))).shuffled_rows < 8 * len(weeks)

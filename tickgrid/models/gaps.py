@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickgrid.functions.clock import LAST_WEEK, week_number
 from tickgrid.functions.numbers import array_median, clamp
 from tickgrid.operators.fuels import positive_prices
+from tickgrid.operators.skew import task_count
 from tickgrid.runtime import materialize
 
 FOLDS = 5
@@ -28,7 +29,9 @@ def estimate_weeks(weekly: DataFrame) -> DataFrame:
     A week with an ``actual`` price is estimated as if all prices of its ``fold`` were missing, for
     every station, so its error is an honest measure. Real gaps are estimated from all prices.
     """
-    views = _views(materialize(_unbroken_weeks(weekly))).repartition("short_id")
+    weeks = materialize(_unbroken_weeks(weekly))
+    # A week is shuffled once and only then multiplied into its views, by which the tasks are sized.
+    views = _views(weeks.repartition(task_count(weekly.sparkSession, weeks.count() * (FOLDS + 1)), "short_id"))
     series, log_price = Window.partitionBy(*_SERIES), F.log("known")
 
     # Dear or cheap stations that are absent would shift a plain median, so the level is fitted twice.
@@ -38,8 +41,10 @@ def estimate_weeks(weekly: DataFrame) -> DataFrame:
 
     around = F.collect_list("distance").over(series.orderBy("week").rowsBetween(-WEEKS_AROUND, WEEKS_AROUND))
     point = F.when(F.col("known").isNotNull(), F.struct("week", "known", "distance"))
-    earlier, later = (F.last(point, ignorenulls=True).over(series.orderBy(way("week"))) for way in (F.asc, F.desc))
-    described = fitted.withColumns({"around": around, "earlier": earlier, "later": later})
+    # In its own view a week has no point, so looking ahead from the next week finds the same and needs no second sort.
+    earlier = F.last("point", ignorenulls=True).over(series.orderBy("week"))
+    later = F.expr(f"lead(point) IGNORE NULLS OVER (PARTITION BY {', '.join(_SERIES)} ORDER BY week)")
+    described = fitted.withColumn("point", point).withColumns({"around": around, "earlier": earlier, "later": later})
     own_view = described.filter(F.col("hidden") == F.when(F.col("actual").isNull(), FOLDS).otherwise(F.col("fold")))
 
     baseline = _interpolated(F.col("earlier"), F.col("later"))
