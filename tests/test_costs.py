@@ -4,12 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import rows
+from tests.compare import assert_same_rows
 from tests.costs import cost_of, many_prices, many_ticks
 from tickgrid.functions.clock import ALL_DAYS
 from tickgrid.models.gaps import estimate_weeks
+from tickgrid.operators import resample
 from tickgrid.operators.shuffles import StationCodes, gather_days, rows_per_day
-from tickgrid.plans import wide
+from tickgrid.plans import maintenance, wide
+from tickgrid.runtime import in_session, side_session
 from tickgrid.sources.external import ExternalTable
+from tickgrid.sources.inputs import Inputs
 from tickgrid.sources.wide import WideTable
 from tickgrid.streaming.inbox import Inbox
 from tickgrid.streaming.ingest import TickDeduplication
@@ -92,3 +96,32 @@ def test_refreshing_the_wide_table_of_a_warehouse_holds_no_day_files_in_memory(s
 def test_weeks_are_shuffled_before_they_are_multiplied_by_folds(spark):
     weeks = [(station, 2021, week, 1.5) for station in range(500) for week in range(1, 11)]
     assert cost_of(spark, lambda: estimate_weeks(rows.weekly(spark, *weeks))).shuffled_rows < 8 * len(weeks)
+
+
+def test_a_repair_shuffles_the_untouched_rows_only_to_write_them(spark, ticks, tmp_path):
+    session = side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    table, sent = maintenance.RepairablePrices(session, str(tmp_path)), in_session(session, ticks)
+    table.build(sent)
+    late = sent.filter(F.col("tick_id") % 24_000 == 12_000)
+    assert cost_of(spark, lambda: table.repair(late, sent)).shuffled_rows < N_ROWS
+
+
+def test_a_repair_tells_days_apart_that_lie_months_from_each_other(spark, tmp_path):
+    days = ["2024-01-01", "2024-03-04", "2024-03-05"]
+    punctual = [(f"{day} {time}+01", uuid, 1.5) for day in days for uuid in "abc" for time in ("06:00", "06:30")]
+    late = [(f"{day} 07:00+01", uuid, 1.7, None, None, "2024-04-01") for day, uuid in zip(days, "abc")]
+    table = maintenance.RepairablePrices(spark, str(tmp_path))
+    table.build(rows.ticks(spark, *punctual))
+    repaired = table.repair(rows.ticks(spark, *late), rows.ticks(spark, *punctual, *late))
+    slots = {"06:00": False, "06:30": False, "07:00": True}
+    assert rows.plain(repaired, "station_uuid", "day_hours", "is_new") == [
+        (uuid, f"{day} {time}", is_new) for day, uuid in zip(days, "abc") for time, is_new in slots.items()
+    ]
+
+
+def test_slots_are_the_same_when_hot_stations_are_cut_up(spark, awkward_dir):
+    sent = Inputs(spark, awkward_dir).ticks
+    codes = StationCodes.of(sent, rows_per_task=200)
+    assert codes.hot
+    cut_up = codes.decode(resample.aggregate_slots(sent, codes=codes))
+    assert_same_rows(cut_up.toArrow(), resample.aggregate_slots(sent).toArrow())

@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import LOCAL_ZONE, SLOT, day_of, local_day, local_slot, slots_between
 from tickgrid.operators.fuels import without_nan
+from tickgrid.operators.shuffles import StationCodes
 from tickgrid.operators.ticks import is_keyed, on_last, with_place
+from tickgrid.runtime import materialize
 from tickgrid.schemas import FUELS
 
 
@@ -32,19 +34,32 @@ HALF_HOURS = Grid()
 
 def slot_means(ticks: DataFrame, grid: Grid = HALF_HOURS, *extra: Column) -> DataFrame:
     """Per station and slot with a tick: each fuel's mean, any ``extra`` aggregates, and whether a mean is positive."""
-    slots = (
-        without_nan(ticks.filter(is_keyed()))
-        .groupBy("station_uuid", local_slot("tick_time", grid.zone, grid.slot).alias("day_hours"))
-        .agg(F.count("*").alias("n_ticks"), *(F.avg(fuel).alias(f"{fuel}_mean") for fuel in FUELS), *extra)
-    )
+    return _with_means(_in_slots(ticks, grid).groupBy("station_uuid", "day_hours"), *extra)
+
+
+def _in_slots(ticks: DataFrame, grid: Grid) -> DataFrame:
+    return without_nan(ticks.filter(is_keyed())).withColumn("day_hours", local_slot("tick_time", grid.zone, grid.slot))
+
+
+def _with_means(groups: GroupedData, *extra: Column) -> DataFrame:
+    slots = groups.agg(F.count("*").alias("n_ticks"), *(F.avg(fuel).alias(f"{fuel}_mean") for fuel in FUELS), *extra)
     highest_mean = F.greatest(*(f"{fuel}_mean" for fuel in FUELS))
     return slots.withColumn("is_open", F.coalesce(highest_mean > 0, F.lit(False)))
 
 
-def aggregate_slots(ticks: DataFrame, grid: Grid = HALF_HOURS) -> DataFrame:
-    """The :func:`slot_means` together with each fuel's last price in the slot."""
+def aggregate_slots(ticks: DataFrame, grid: Grid = HALF_HOURS, codes: StationCodes | None = None) -> DataFrame:
+    """The :func:`slot_means` together with each fuel's last price in the slot.
+
+    With ``codes`` the stations come back encoded, and the ticks are shuffled before they are combined:
+    most slots have one or two, which are narrower than the slot's running aggregates.
+    """
     lasts = (on_last(fuel).alias(f"{fuel}_last") for fuel in FUELS)
-    return slot_means(with_place(ticks), grid, *lasts)
+    if codes is None:
+        return slot_means(with_place(ticks), grid, *lasts)
+    # A station's prices repeat, so they compress best if they travel together.
+    lot = F.xxhash64("station_uuid", codes.if_hot(local_slot("tick_time", grid.zone, grid.slot)))
+    gathered = with_place(_in_slots(codes.encode(ticks.filter(is_keyed())).repartition(codes.tasks, lot), grid))
+    return _with_means(gathered.groupBy(lot.alias("lot"), "station_uuid", "day_hours"), *lasts).drop("lot")
 
 
 def is_trading(grid: Grid = HALF_HOURS) -> Column:
@@ -84,13 +99,19 @@ def clip_to_opening_spans(slots: DataFrame, grid: Grid = HALF_HOURS) -> DataFram
     )
 
 
-def station_slots(ticks: DataFrame, ids: DataFrame | None = None, grid: Grid = HALF_HOURS) -> DataFrame:
+def station_slots(
+    ticks: DataFrame, ids: DataFrame | None = None, grid: Grid = HALF_HOURS, codes: StationCodes | None = None
+) -> DataFrame:
     """The aggregated slots, gathered by station: one shuffle that serves the join to ``ids`` and all later windows.
 
-    With ``ids``, which has one row per ``station_uuid``, other stations are left out.
+    With ``ids``, which has one row per ``station_uuid``, other stations are left out. With ``codes``
+    the stations come back encoded.
     """
-    slots = aggregate_slots(ticks, grid).repartition("station_uuid")
-    return slots if ids is None else slots.join(ids, "station_uuid")
+    slots = aggregate_slots(ticks, grid, codes)
+    slots = slots.repartition(codes.tasks, "station_uuid") if codes else slots.repartition("station_uuid")
+    if ids is None:
+        return slots
+    return slots.join(materialize(codes.encode(ids)) if codes else ids, "station_uuid")
 
 
 def fill_opening_hours(slots: DataFrame, *, across_days: bool = True, grid: Grid = HALF_HOURS) -> DataFrame:
@@ -116,7 +137,9 @@ def regular_prices(
     ticks: DataFrame, ids: DataFrame | None = None, *, across_days: bool = True, grid: Grid = HALF_HOURS
 ) -> DataFrame:
     """The whole way from ticks to the price table: :func:`station_slots`, then :func:`fill_opening_hours`."""
-    return fill_opening_hours(station_slots(ticks, ids, grid), across_days=across_days, grid=grid)
+    codes = StationCodes.of(ticks)
+    prices = fill_opening_hours(station_slots(ticks, ids, grid, codes), across_days=across_days, grid=grid)
+    return codes.decode(prices) if "station_uuid" in prices.columns else prices
 
 
 def dense_prices(ticks: DataFrame, grid: Grid = HALF_HOURS) -> DataFrame:

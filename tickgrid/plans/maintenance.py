@@ -1,24 +1,26 @@
 """Upkeep: cleaning a warehouse, compacting a price store, and the repair of late ticks."""
 
+from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import DAY, DayRange, day_of, local_day
 from tickgrid.functions.prices import reported
 from tickgrid.operators.resample import regular_prices
-from tickgrid.operators.skew import lookup_join
+from tickgrid.operators.skew import lookup_join, task_count
 from tickgrid.operators.ticks import is_keyed
 from tickgrid.plans.warehouse import Warehouse
-from tickgrid.runtime import materialize, run_together
+from tickgrid.runtime import materialize, run_together, temporary_steps
 from tickgrid.schemas import DATE, FLOAT, FUELS, LONG, PRICES, TEXT, WALL_CLOCK, record
 from tickgrid.sources.published import ParquetTable, Partitioning, PublishedTable
 
 COMPACT_PRICES = record(record(local_day=DATE), PRICES, n_source_rows=LONG)
 DAY_PRICES = record(station_uuid=TEXT, day_hours=WALL_CLOCK, e5=FLOAT, e10=FLOAT, diesel=FLOAT)
 
-_STATION_DAY = ["station_uuid", "local_day"]
+_STATION_PERIOD = ["station_uuid", "period"]
+_DAYS_PER_PERIOD = 64
 
 
 def superseded_paths(warehouse: Warehouse) -> list[str]:
@@ -77,32 +79,58 @@ class RepairablePrices:
 
     def build(self, ticks: DataFrame) -> None:
         """Replace the table with the prices of ``ticks``."""
-        self.table.replace(regular_prices(ticks, across_days=False))
+        with temporary_steps(self.table.spark):
+            self.table.replace(regular_prices(ticks, across_days=False))
 
     def repair(self, late_ticks: DataFrame, all_ticks: DataFrame) -> DataFrame:
         """Rebuild the station-days of ``late_ticks`` from ``all_ticks``; other days are not rewritten.
 
         Returns those station-days as stored afterwards, with ``is_new`` for slots that were absent before.
         """
-
-        def dated(ticks: DataFrame) -> DataFrame:
-            return ticks.filter(is_keyed()).withColumn("local_day", local_day("tick_time"))
-
-        touched = materialize(dated(late_ticks).select(*_STATION_DAY).distinct())
-        dates = sorted(row.local_day for row in touched.select("local_day").distinct().collect())
-        days = [str(day) for day in dates]
+        late_ticks, tick_day = late_ticks.filter(is_keyed()), local_day("tick_time")
+        station_days = materialize(late_ticks.select("station_uuid", tick_day.alias("local_day")).distinct())
+        dates = sorted(row.local_day for row in station_days.select("local_day").distinct().collect())
+        days, touched = [str(day) for day in dates], _StationDays(station_days, min(dates, default=date.max))
         if dates:
             all_ticks = all_ticks.filter(DayRange(dates[0], dates[-1] + DAY).holds_instant())
 
         def stored() -> DataFrame:
-            return self.table.read(days).withColumn("local_day", day_of())
+            return touched.mark(self.table.read(days), day_of(), "day_hours")
 
-        before = stored()
-        rebuilt = regular_prices(lookup_join(dated(all_ticks), touched, _STATION_DAY), across_days=False)
-        untouched = before.join(touched, _STATION_DAY, "left_anti").drop("local_day")
-        self.table.replace_partitions(untouched.unionByName(rebuilt), cleared=days)
+        before, is_touched = stored(), F.col("is_touched")
+        with temporary_steps(self.table.spark):
+            due = touched.mark(all_ticks.filter(is_keyed()), tick_day, "tick_id").filter(is_touched)
+            untouched = before.filter(~is_touched).drop("is_touched")
+            self.table.replace_partitions(untouched.unionByName(regular_prices(due, across_days=False)), cleared=days)
 
         slot = ["station_uuid", "day_hours"]
-        known = before.join(touched, _STATION_DAY, "left_semi").select(*slot, F.lit(False).alias("is_new"))
-        repaired = stored().join(touched, _STATION_DAY, "left_semi").drop("local_day")
-        return repaired.join(known, slot, "left").fillna({"is_new": True})
+        known = before.filter(is_touched).select(*slot, F.lit(False).alias("is_new"))
+        repaired = stored().filter(is_touched).drop("is_touched")
+        # Whole stations stay in their stored order and so compress far better than in a join by slot.
+        both = repaired.unionByName(known, allowMissingColumns=True)
+        both = both.repartition(task_count(self.table.spark, both.count()), "station_uuid")
+        slots = both.groupBy(*slot).agg(
+            *(F.max(fuel).alias(fuel) for fuel in FUELS), F.count("is_new").alias("n_before"), F.count("*").alias("n")
+        )
+        current = slots.filter(F.col("n") > F.col("n_before"))
+        return current.select(*DAY_PRICES.names, (F.col("n_before") == 0).alias("is_new"))
+
+
+class _StationDays:
+    """A set of station-days with one bit per day, so that it can be broadcast for as long as the stations can."""
+
+    def __init__(self, station_days: DataFrame, first: date):
+        self.first = F.lit(first.isoformat()).cast("date")
+        period, bit = self._place(F.col("local_day"))
+        mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("mask")
+        self.masks = materialize(station_days.groupBy("station_uuid", period.alias("period")).agg(mask))
+
+    def mark(self, rows: DataFrame, day: Column, row_id: str) -> DataFrame:
+        """Add ``is_touched``: whether a row's station and ``day`` are in the set."""
+        period, bit = self._place(day)
+        masked = lookup_join(rows.withColumn("period", period), self.masks, _STATION_PERIOD, "left", row_id=row_id)
+        return masked.select(*rows.columns, F.bit_get("mask", bit).eqNullSafe(1).alias("is_touched"))
+
+    def _place(self, day: Column) -> tuple[Column, Column]:
+        offset = F.datediff(day, self.first)
+        return F.floor(offset / _DAYS_PER_PERIOD), F.pmod(offset, _DAYS_PER_PERIOD)
