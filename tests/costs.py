@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests import rows
 from tickgrid.runtime import materialize
 from tickgrid.schemas import FUELS, PRICES, TICKS
 
@@ -63,6 +64,12 @@ def many_ticks(spark: SparkSession, n_rows: int) -> DataFrame:
     return materialize(spark.range(n_rows, numPartitions=1).select(*typed))
 
 
+def lists_of(ticks: DataFrame) -> DataFrame:
+    """Station lists that name each file day's senders."""
+    senders = ticks.groupBy(F.col("file_day").cast("string")).agg(F.collect_set("station_uuid"))
+    return rows.snapshots(ticks.sparkSession, dict(senders.collect()))
+
+
 def many_prices(spark: SparkSession, n_rows: int) -> DataFrame:
     """Made-up price rows in one file, 200 slots for each station."""
     slot = F.expr("TIMESTAMP_NTZ '2024-01-01 00:00:00' + INTERVAL 30 MINUTES * (id % 200)")

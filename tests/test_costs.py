@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests import rows
 from tests.compare import assert_same_rows
-from tests.costs import cost_of, many_prices, many_ticks
+from tests.costs import cost_of, lists_of, many_prices, many_ticks
 from tickgrid.functions.clock import ALL_DAYS
 from tickgrid.models.gaps import estimate_weeks
 from tickgrid.operators import resample
@@ -16,7 +16,7 @@ from tickgrid.sources.external import ExternalTable
 from tickgrid.sources.inputs import Inputs
 from tickgrid.sources.wide import WideTable
 from tickgrid.streaming.inbox import Inbox
-from tickgrid.streaming.ingest import TickDeduplication
+from tickgrid.streaming.ingest import DailyIngest, TickDeduplication
 from tickgrid.streaming.monitors import SlotBars
 
 
@@ -125,3 +125,12 @@ def test_slots_are_the_same_when_hot_stations_are_cut_up(spark, awkward_dir):
     assert codes.hot
     cut_up = codes.decode(resample.aggregate_slots(sent, codes=codes))
     assert_same_rows(cut_up.toArrow(), resample.aggregate_slots(sent).toArrow())
+
+
+def test_the_daily_stream_shuffles_neither_uuids_nor_running_aggregates(spark, ticks, warehouse, tmp_path):
+    snapshots = lists_of(ticks)
+    lists = Inbox(spark, str(tmp_path / "lists"), snapshots.schema)
+    lists.release(lists.stage(snapshots, F.col("snapshot_date")))
+    job = DailyIngest(warehouse, lists)
+    assert cost_of(spark, lambda: job.apply(job.prepare(ticks), "first")).shuffled_bytes < 75 * N_ROWS
+    assert job.result().count() == 500 * 2 * 40

@@ -164,7 +164,8 @@ class DailyIngest(StreamJob):
         snapshots = self.station_lists.read(days)
         extended = update_stations(self.warehouse, snapshots, by_first_date=True, batch_id=batch_id)
         listed = snapshots.groupBy("uuid").agg(F.collect_set("snapshot_date").alias("listed_days"))
-        slots = station_slots(batch.filter(days_late() == 0), tick_ids(extended.join(listed, "uuid"), "listed_days"))
+        punctual, ids = batch.filter(days_late() == 0), tick_ids(extended.join(listed, "uuid"), "listed_days")
+        slots = station_slots(punctual, ids, codes=StationCodes.of(batch))
         new_prices = fill_opening_hours(slots.filter(F.array_contains("listed_days", day_of())), across_days=False)
         self.warehouse.prices.append(new_prices, batch_id=batch_id)
 
