@@ -10,9 +10,10 @@ from tickgrid.functions.clock import ALL_DAYS
 from tickgrid.models.gaps import estimate_weeks
 from tickgrid.operators import resample
 from tickgrid.operators.shuffles import StationCodes, gather_days, rows_per_day
-from tickgrid.plans import maintenance, wide
+from tickgrid.plans import daily, maintenance, wide
 from tickgrid.runtime import in_session, side_session
 from tickgrid.sources.external import ExternalTable
+from tickgrid.sources.feeds import TableFeed
 from tickgrid.sources.inputs import Inputs
 from tickgrid.sources.wide import WideTable
 from tickgrid.streaming.inbox import Inbox
@@ -134,3 +135,9 @@ def test_the_daily_stream_shuffles_neither_uuids_nor_running_aggregates(spark, t
     job = DailyIngest(warehouse, lists)
     assert cost_of(spark, lambda: job.apply(job.prepare(ticks), "first")).shuffled_bytes < 75 * N_ROWS
     assert job.result().count() == 500 * 2 * 40
+
+
+def test_a_nights_new_prices_are_shuffled_once_on_their_way_into_the_wide_table(spark, ticks, warehouse):
+    daily.delta_load(TableFeed(ticks, lists_of(ticks)), warehouse)
+    assert warehouse.prices.read().count() == 500 * 2 * 40
+    assert cost_of(spark, lambda: wide.refresh(warehouse)).shuffled_rows < 1.2 * 500 * 2 * 40
