@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests import rows
 from tests.compare import assert_same_rows
 from tests.costs import cost_of, lists_of, many_prices, many_ticks
+from tickgrid.analytics.competition import price_correlations
 from tickgrid.functions.clock import ALL_DAYS
 from tickgrid.models.gaps import estimate_weeks
 from tickgrid.operators import resample
@@ -141,3 +142,10 @@ def test_a_nights_new_prices_are_shuffled_once_on_their_way_into_the_wide_table(
     daily.delta_load(TableFeed(ticks, lists_of(ticks)), warehouse)
     assert warehouse.prices.read().count() == 500 * 2 * 40
     assert cost_of(spark, lambda: wide.refresh(warehouse)).shuffled_rows < 1.2 * 500 * 2 * 40
+
+
+def test_correlations_shuffle_no_row_per_pair_and_slot(spark, prices):
+    session = side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    stations = rows.stations(session, *((48 + n // 4 / 10, 10 + n % 4 / 100) for n in range(240)))
+    cost = cost_of(spark, lambda: price_correlations(in_session(session, prices), stations))
+    assert cost.shuffled_rows < 2.3 * N_ROWS and cost.largest_held_scan < N_ROWS / 50

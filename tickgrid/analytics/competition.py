@@ -1,7 +1,10 @@
 """Stations and their competitors nearby."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from tickgrid.operators.neighbourhoods import SMALL_CELL, patch_links, patch_of,
 from tickgrid.operators.proximity import located, nearest_candidates, nearest_stations
 from tickgrid.operators.ranking import first_rows
 from tickgrid.operators.sequences import TickSequences
-from tickgrid.operators.skew import ROWS_PER_TASK, lookup_join
+from tickgrid.operators.skew import ROWS_PER_TASK, lookup_join, task_count
 from tickgrid.operators.ticks import is_keyed, on_last, with_place
 from tickgrid.runtime import materialize
 
@@ -116,14 +119,28 @@ def price_correlations(prices: DataFrame, stations: DataFrame, fuel: str = "e10"
     # Each pair is computed once, from a side that lists it: many stations may list the same neighbour.
     once = pairs.groupBy("low_id", "high_id").agg(F.min(F.struct(*_PAIR)).alias("pair")).select("pair.*")
 
-    series = lowest_per_slot(prices, [fuel])
-    shared = series.toDF("short_id", "day_hours", "x").join(once, "short_id")
-    shared = shared.join(series.toDF("neighbour_id", "day_hours", "y"), ["neighbour_id", "day_hours"])
-    is_defined = (F.count("*") >= MIN_SHARED_SLOTS) & (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    measured = shared.groupBy(F.least(*_PAIR).alias("low_id"), F.greatest(*_PAIR).alias("high_id")).agg(
-        F.count("*").alias("n_slots"), F.when(is_defined, correlation).alias("correlation")
-    )
+    # The calendar bounds a station's history, so it travels as one row and pairs are joined once, not once per slot.
+    slots = lowest_per_slot(prices, [fuel]).dropna()
+    by_station = slots.repartition(task_count(prices.sparkSession, prices.count()), "short_id").groupBy("short_id")
+    series = materialize(by_station.agg(F.collect_list("day_hours").alias("slots"), F.collect_list(fuel).alias(fuel)))
+    shared = series.toDF("short_id", "x_slots", "x").join(once, "short_id")
+    shared = shared.join(series.toDF("neighbour_id", "y_slots", "y"), "neighbour_id")
+    shared = shared.withColumns({"low_id": F.least(*_PAIR), "high_id": F.greatest(*_PAIR)})
+
+    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_slots, correlations = [], []
+            for pair in zip(*batch.select(["x_slots", "x", "y_slots", "y"]).columns):
+                x_slots, x, y_slots, y = (cell.values.to_numpy() for cell in pair)
+                _, in_x, in_y = np.intersect1d(x_slots, y_slots, assume_unique=True, return_indices=True)
+                x, y = x[in_x], y[in_y]
+                is_defined = len(x) >= MIN_SHARED_SLOTS and x.min() < x.max() and y.min() < y.max()
+                n_slots.append(len(x))
+                correlations.append(np.corrcoef(x, y)[0, 1] if is_defined else None)
+            measures = {"n_slots": pa.array(n_slots, pa.int64()), "correlation": pa.array(correlations, pa.float64())}
+            yield pa.record_batch({"low_id": batch["low_id"], "high_id": batch["high_id"], **measures})
+
+    measured = shared.mapInArrow(correlate, "low_id long, high_id long, n_slots long, correlation double")
     return pairs.join(measured, ["low_id", "high_id"], "left").fillna({"n_slots": 0}).drop("low_id", "high_id")
 
 

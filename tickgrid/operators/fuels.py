@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import day_of
 from tickgrid.functions.prices import is_positive, positive, reported
+from tickgrid.operators.skew import task_count
 from tickgrid.schemas import FUELS
 
 
@@ -47,7 +48,9 @@ def aggregate_by_fuel(
 
 def lowest_per_slot(prices: DataFrame, fuels: Sequence[str] = FUELS) -> DataFrame:
     """Each station's lowest positive price per slot, so that rows stored twice count once."""
-    lowest = prices.groupBy("short_id", "day_hours").agg(*(F.min(positive(fuel)).alias(fuel) for fuel in fuels))
+    # Few rows repeat, so combining them before the shuffle would only hold a whole file's rows in memory.
+    gathered = prices.repartition(task_count(prices.sparkSession, prices.count()), "short_id", "day_hours")
+    lowest = gathered.groupBy("short_id", "day_hours").agg(*(F.min(positive(fuel)).alias(fuel) for fuel in fuels))
     return lowest.dropna(how="all", subset=list(fuels))
 
 
