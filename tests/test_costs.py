@@ -7,6 +7,7 @@ from tests import rows
 from tests.compare import assert_same_rows
 from tests.costs import cost_of, lists_of, many_prices, many_ticks
 from tickgrid.analytics.competition import price_correlations
+from tickgrid.analytics.ticks import spells
 from tickgrid.functions.clock import ALL_DAYS
 from tickgrid.models.gaps import estimate_weeks
 from tickgrid.operators import resample
@@ -149,3 +150,8 @@ def test_correlations_shuffle_no_row_per_pair_and_slot(spark, prices):
     stations = rows.stations(session, *((48 + n // 4 / 10, 10 + n % 4 / 100) for n in range(240)))
     cost = cost_of(spark, lambda: price_correlations(in_session(session, prices), stations))
     assert cost.shuffled_rows < 2.3 * N_ROWS and cost.largest_held_scan < N_ROWS / 50
+
+
+def test_spells_take_one_narrow_shuffle(spark, ticks):
+    cost = cost_of(spark, lambda: spells(ticks))
+    assert cost.shuffled_rows < 1.1 * N_ROWS and cost.shuffled_bytes < 35 * N_ROWS

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickgrid.functions.clock import MICROS_PER_SECOND, iso_weekday, local_day, local_midnight, local_minute
 from tickgrid.operators.fuels import aggregate_by_fuel, by_fuel, only_positive, without_nan
 from tickgrid.operators.sequences import TickSequences
+from tickgrid.operators.shuffles import StationCodes
 from tickgrid.operators.skew import ROWS_PER_TASK
 from tickgrid.operators.ticks import is_keyed, on_first, on_last, with_place
 from tickgrid.runtime import materialize
@@ -36,21 +37,25 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
 
 def spells(ticks: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The intervals in which a station's price for a fuel stayed the same; the newest has no end."""
-    keyed = without_nan(ticks.filter(is_keyed()))
+    keyed = without_nan(ticks.filter(is_keyed())).select("station_uuid", "tick_time", "tick_id", *FUELS)
+    codes = StationCodes.of(keyed, rows_per_task)
+    keyed = codes.encode(keyed)
     sequences = TickSequences.by_time(keyed, rows_per_task)
-    instants = keyed.groupBy("station_uuid", "tick_time").agg(
-        F.max("tick_id").alias("tick_id"),
-        *(F.max_by(fuel, F.when(F.col(fuel).isNotNull(), F.col("tick_id"))).alias(fuel) for fuel in FUELS),
-    )
+    last_prices = [F.max_by(fuel, F.when(F.col(fuel).isNotNull(), F.col("tick_id"))).alias(fuel) for fuel in FUELS]
     new_prices = {fuel: F.when(~F.col(fuel).eqNullSafe(F.col(f"{fuel}_before")), F.col(fuel)) for fuel in FUELS}
 
     def find_changes(own: TickSequences, rows: DataFrame) -> DataFrame:
-        compared = own.previous(rows, {f"{fuel}_before": F.col(fuel) for fuel in FUELS})
+        # For ordinary stations, one shuffle serves the grouping and both scans.
+        instant = ["station_uuid", "tick_time"]
+        gathered = rows.repartition(codes.tasks, *(instant if own.blocks else ["station_uuid"]))
+        instants = gathered.groupBy(*instant).agg(F.max("tick_id").alias("tick_id"), *last_prices)
+        instants = materialize(instants) if own.blocks else instants
+        compared = own.previous(instants, {f"{fuel}_before": F.col(fuel) for fuel in FUELS})
         starts = compared.withColumns(new_prices).dropna(how="all", subset=list(FUELS))
         starts = materialize(starts) if own.blocks else starts
         return own.following(starts, {f"{fuel}_until": _time_of(fuel) for fuel in FUELS})
 
-    ended = sequences.apart(instants, find_changes)
+    ended = codes.decode(sequences.apart(keyed, find_changes))
 
     def fields(fuel: str) -> list[Column]:
         return [
