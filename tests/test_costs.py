@@ -20,7 +20,7 @@ from tickgrid.sources.inputs import Inputs
 from tickgrid.sources.wide import WideTable
 from tickgrid.streaming.inbox import Inbox
 from tickgrid.streaming.ingest import DailyIngest, TickDeduplication
-from tickgrid.streaming.monitors import SlotBars
+from tickgrid.streaming.monitors import JumpAlerts, SlotBars
 
 
 N_ROWS = 48_000
@@ -155,3 +155,10 @@ def test_correlations_shuffle_no_row_per_pair_and_slot(spark, prices):
 def test_spells_take_one_narrow_shuffle(spark, ticks):
     cost = cost_of(spark, lambda: spells(ticks))
     assert cost.shuffled_rows < 1.1 * N_ROWS and cost.shuffled_bytes < 35 * N_ROWS
+
+
+def test_alerts_take_one_narrow_shuffle(spark, ticks, tmp_path):
+    job = JumpAlerts(spark, str(tmp_path))
+    cost = cost_of(spark, lambda: job.apply(job.prepare(ticks), "first"))
+    assert cost.shuffled_rows < 1.1 * N_ROWS and cost.shuffled_bytes < 30 * N_ROWS
+    assert job.accepted.read().filter(F.col("e5.tick_id") >= N_ROWS - 500).count() == 500

@@ -82,6 +82,14 @@ class TickSequences:
         ordinary = scans(TickSequences(self.order, [], {}), ticks.filter(~is_hot))
         return ordinary.unionByName(scans(self, materialize(ticks.filter(is_hot))).drop(*self.blocks))
 
+    def gather(self, ticks: DataFrame, tasks: int) -> DataFrame:
+        """Shuffle ``ticks`` as the scans need them, so that columns which are added afterwards are not shuffled."""
+        return ticks.withColumns(dict(self.blocks)).repartition(tasks, STATION, *self.blocks)
+
+    def ends_block(self) -> Column:
+        """Whether a scanned tick is the last of its block, which for an ordinary station is its last of all."""
+        return F.lead(F.lit(True)).over(Window.partitionBy(STATION, *self.blocks).orderBy(*self.order)).isNull()
+
     def previous(self, ticks: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add each value as it was on the station's nearest earlier tick on which it is not null."""
         return self._scan(ticks, values, _PREVIOUS)

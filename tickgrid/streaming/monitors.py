@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import MICROS_PER_HOUR, SLOT, local_day
-from tickgrid.functions.prices import is_positive, mills
+from tickgrid.functions.prices import mills
 from tickgrid.operators.fuels import by_fuel, only_positive
 from tickgrid.operators.sequences import TickSequences
 from tickgrid.operators.shuffles import StationCodes, gather_days, rows_per_day
@@ -171,30 +171,48 @@ class JumpAlerts(StreamJob):
         self.rows_per_task = rows_per_task
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Each price behind what orders it, so that the greatest such quote is the one accepted last."""
-        order = ["tick_time", "file_day", "tick_id"]
-        quotes = (F.when(is_positive(fuel), F.struct(*order, F.col(fuel).alias("price"))).alias(fuel) for fuel in FUELS)
-        return stream.filter(is_keyed()).select("station_uuid", "file_day", "tick_id", *quotes)
+        keyed = only_positive(stream.filter(is_keyed()))
+        return keyed.select("station_uuid", "tick_time", "file_day", "tick_id", *FUELS)
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        # Remembered quotes have no file day of their own, so they sort before the batch.
-        quotes = batch.unionByName(self.accepted.read(), allowMissingColumns=True)
-        self.alerts.append(self._jumps(quotes), batch_id=batch_id)
+        if self.accepted.has_batch(batch_id):
+            return
+        found = materialize(self._jumps_and_newest(batch))
+        jumps = by_fuel(found, ["tick_id", "station_uuid"], lambda fuel: [F.col(f"{fuel}_jump").alias("jump")])
+        self.alerts.append(jumps.filter(F.col("jump").isNotNull()).select("*", "jump.*"), batch_id=batch_id)
 
         # The state is written last, so a repeated batch still finds the state from before it.
-        newest = quotes.groupBy("station_uuid").agg(*(F.max(fuel).alias(fuel) for fuel in FUELS))
+        newest = found.filter("is_last").groupBy("station_uuid").agg(*(F.max(fuel).alias(fuel) for fuel in FUELS))
         self.accepted.replace(newest, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _jumps(self, quotes: DataFrame) -> DataFrame:
-        earlier = {f"{fuel}_before": F.col(fuel) for fuel in FUELS}
-        compared = TickSequences.by_arrival(quotes, self.rows_per_task).greatest_so_far(quotes, earlier)
+    def _jumps_and_newest(self, batch: DataFrame) -> DataFrame:
+        """From one scan: the ticks with a ``{fuel}_jump``, and each block's last with the quotes accepted by then."""
+        # Remembered quotes have no file day of their own, so they sort before the batch.
+        remembered = self.accepted.read().select("station_uuid", F.struct(*FUELS).alias("remembered"))
+        ticks = batch.unionByName(remembered, allowMissingColumns=True)
+        codes = StationCodes.of(ticks, self.rows_per_task)
+        ticks = codes.encode(ticks)
+        sequences = TickSequences.by_arrival(ticks, self.rows_per_task)
+        quotes = sequences.gather(ticks, codes.tasks).withColumns({fuel: self._quote(fuel) for fuel in FUELS})
+        compared = sequences.greatest_so_far(quotes, {f"{fuel}_before": F.col(fuel) for fuel in FUELS})
+
+        jumps = {f"{fuel}_jump": self._jump(F.col(f"{fuel}_before"), F.col(fuel)) for fuel in FUELS}
+        newest = (F.when(F.col("is_last"), F.greatest(fuel, f"{fuel}_before")).alias(fuel) for fuel in FUELS)
+        marked = compared.withColumns({"is_last": sequences.ends_block(), **jumps})
+        notable = marked.filter(F.col("is_last") | F.coalesce(*jumps).isNotNull())
+        return codes.decode(notable.select("station_uuid", "tick_id", "is_last", *jumps, *newest))
 
-        def fields(fuel: str) -> list[Column]:
-            old, new = F.col(f"{fuel}_before"), F.col(fuel)
-            change = F.when(new.tick_time >= old.tick_time, mills(new.price) - mills(old.price))
-            return [old.price.alias("old_price"), new.price.alias("new_price"), change.alias("change_mills")]
+    @staticmethod
+    def _quote(fuel: str) -> Column:
+        """A price behind what orders it, so that the greatest such quote is the one accepted last."""
+        quote = F.struct("tick_time", "file_day", "tick_id", F.col(fuel).alias("price"))
+        return F.when(F.col(fuel).isNotNull(), quote).otherwise(F.col("remembered")[fuel])
 
-        return by_fuel(compared, ["tick_id", "station_uuid"], fields).filter(F.abs("change_mills") >= JUMP_MILLS)
+    @staticmethod
+    def _jump(old: Column, new: Column) -> Column:
+        change = F.when(new.tick_time >= old.tick_time, mills(new.price) - mills(old.price))
+        jump = F.struct(old.price.alias("old_price"), new.price.alias("new_price"), change.alias("change_mills"))
+        return F.when(F.abs(change) >= JUMP_MILLS, jump)
