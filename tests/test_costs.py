@@ -162,3 +162,16 @@ def test_alerts_take_one_narrow_shuffle(spark, ticks, tmp_path):
     cost = cost_of(spark, lambda: job.apply(job.prepare(ticks), "first"))
     assert cost.shuffled_rows < 1.1 * N_ROWS and cost.shuffled_bytes < 30 * N_ROWS
     assert job.accepted.read().filter(F.col("e5.tick_id") >= N_ROWS - 500).count() == 500
+
+
+def test_a_large_day_file_is_streamed_in_many_small_tasks(spark, ticks, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickgrid.streaming.inbox.BYTES_PER_TASK", 32 << 10)
+    inbox, loads = Inbox(spark, str(tmp_path / "inbox"), ticks.schema), []
+    inbox.release(inbox.stage(ticks, F.lit("2024-01-01").cast("date")))
+
+    def count_per_task(batch, _):
+        loads.extend(n for _, n in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    writer = inbox.stream().writeStream.foreachBatch(count_per_task).trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert sum(loads) == N_ROWS and max(loads) < N_ROWS / 4

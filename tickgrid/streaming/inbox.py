@@ -14,6 +14,8 @@ from tickgrid.sources.published import DENSE_PARQUET
 
 DELIVERIES = 2
 MOST_OPEN_DAYS = 64
+# A tick takes about ten bytes in a file, but hundreds in a task that sorts it into several windows.
+BYTES_PER_TASK = 16 << 20
 
 
 class Inbox:
@@ -38,7 +40,7 @@ class Inbox:
         target = self.folder.new_name("staged")
         dated = rows.select(*self.schema.names, day.alias("day"))
         session = side_session(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": MOST_OPEN_DAYS})
-        writer = in_session(session, dated).write.options(**DENSE_PARQUET)
+        writer = in_session(session, dated).write.options(**DENSE_PARQUET).option("parquet.block.size", BYTES_PER_TASK)
         writer.partitionBy("day").parquet(self.folder.path(target))
         return self.folder.find(f"{target}/day=*")
 
@@ -48,9 +50,10 @@ class Inbox:
             self.folder.move(name, f"arrived/{name.rpartition('=')[2]}")
 
     def stream(self) -> DataFrame:
-        """The rows as they arrive."""
-        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-        return reader.parquet(self.folder.path("arrived"))
+        """The rows as they arrive. A larger micro-batch is read by more tasks, not by larger ones."""
+        session = side_session(self.spark, {"spark.sql.files.maxPartitionBytes": BYTES_PER_TASK})
+        reader = session.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+        return in_session(self.spark, reader.parquet(self.folder.path("arrived")))
 
     def days(self) -> list[date]:
         """The days that have arrived, oldest first."""
