@@ -13,6 +13,7 @@ from tickgrid.models.gaps import estimate_weeks
 from tickgrid.operators import resample
 from tickgrid.operators.shuffles import StationCodes, gather_days, rows_per_day
 from tickgrid.plans import daily, maintenance, wide
+from tickgrid.quality.store import audit
 from tickgrid.runtime import in_session, side_session
 from tickgrid.sources.external import ExternalTable
 from tickgrid.sources.feeds import TableFeed
@@ -175,3 +176,8 @@ def test_a_large_day_file_is_streamed_in_many_small_tasks(spark, ticks, tmp_path
     writer = inbox.stream().writeStream.foreachBatch(count_per_task).trigger(availableNow=True)
     writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
     assert sum(loads) == N_ROWS and max(loads) < N_ROWS / 4
+
+
+def test_the_audit_holds_no_rows_before_its_one_shuffle(spark, prices):
+    cost = cost_of(spark, lambda: audit(prices, rows.stations(spark, (None, None))))
+    assert cost.shuffled_rows < 1.1 * N_ROWS and cost.largest_held_scan == 0

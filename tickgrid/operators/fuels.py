@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import day_of
@@ -46,6 +46,15 @@ def aggregate_by_fuel(
     return by_fuel(grouped, grouped.columns[: len(keys)], lambda fuel: [F.col(fuel)[n].alias(n) for n in names])
 
 
+def by_slot(prices: DataFrame, tasks: int | None = None) -> GroupedData:
+    """Price rows grouped by ``short_id``, ``local_day`` and ``day_hours``, with each station-day in one task.
+
+    Few rows repeat, so combining them before the shuffle would only hold a whole file's rows in memory.
+    """
+    tasks, station_day = tasks or task_count(prices.sparkSession, prices.count()), ["short_id", "local_day"]
+    return prices.withColumn("local_day", day_of()).repartition(tasks, *station_day).groupBy(*station_day, "day_hours")
+
+
 def lowest_per_slot(prices: DataFrame, fuels: Sequence[str] = FUELS) -> DataFrame:
     """Each station's lowest positive price per slot, so that rows stored twice count once."""
     # Few rows repeat, so combining them before the shuffle would only hold a whole file's rows in memory.

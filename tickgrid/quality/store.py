@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickgrid.functions.clock import ALL_DAYS, DAY, DayRange, day_of, days_through, local_day, slots_between
 from tickgrid.operators.dimension import tick_ids
-from tickgrid.operators.fuels import aggregate_by_fuel, without_nan
+from tickgrid.operators.fuels import aggregate_by_fuel, by_slot, without_nan
 from tickgrid.operators.resample import slot_means
 from tickgrid.schemas import FUELS, PRICES
 
@@ -17,9 +17,9 @@ def audit(prices: DataFrame, stations: DataFrame) -> DataFrame:
     """Per calendar date: rows, stations, doubled and conflicting slots, holes, and rows without a station."""
     copies = F.count("*")
     differs = F.greatest(*((F.min(fuel) < F.max(fuel)) | F.count(fuel).between(1, copies - 1) for fuel in FUELS))
-    slots = without_nan(prices).groupBy("short_id", "day_hours").agg(copies.alias("n"), differs.alias("differs"))
+    slots = by_slot(without_nan(prices)).agg(copies.alias("n"), differs.alias("differs"))
 
-    station_days = slots.groupBy("short_id", day_of().alias("local_day")).agg(
+    station_days = slots.groupBy("short_id", "local_day").agg(
         F.sum("n").alias("n_rows"),
         F.count_if(F.col("n") > 1).alias("n_repeated_keys"),
         F.count_if("differs").alias("n_conflicting_keys"),
