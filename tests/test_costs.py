@@ -21,7 +21,7 @@ from tickgrid.sources.inputs import Inputs
 from tickgrid.sources.wide import WideTable
 from tickgrid.streaming.inbox import Inbox
 from tickgrid.streaming.ingest import DailyIngest, TickDeduplication
-from tickgrid.streaming.monitors import JumpAlerts, SlotBars
+from tickgrid.streaming.monitors import JumpAlerts, ReportingSessions, SlotBars
 
 
 N_ROWS = 48_000
@@ -181,3 +181,10 @@ def test_a_large_day_file_is_streamed_in_many_small_tasks(spark, ticks, tmp_path
 def test_the_audit_holds_no_rows_before_its_one_shuffle(spark, prices):
     cost = cost_of(spark, lambda: audit(prices, rows.stations(spark, (None, None))))
     assert cost.shuffled_rows < 1.1 * N_ROWS and cost.largest_held_scan == 0
+
+
+def test_sparse_ticks_become_sessions_after_one_shuffle(spark, ticks, tmp_path):
+    every_two_hours = F.timestamp_seconds(1_704_063_600 + F.floor(F.col("tick_id") * 14.4))
+    job, sparse = ReportingSessions(spark, str(tmp_path)), ticks.withColumn("tick_time", every_two_hours)
+    assert cost_of(spark, lambda: job.apply(job.prepare(sparse), "first")).shuffled_rows < 1.1 * N_ROWS
+    assert rows.plain(job.result(), "n_ticks") == [(96,)] * 500

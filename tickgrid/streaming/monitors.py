@@ -124,12 +124,7 @@ class ReportingSessions(StreamJob):
         return stream.filter(is_keyed()).select("station_uuid", "tick_time")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        # Ticks within one gap-long stretch share a session, so a station is left with about eight rows a day.
-        stretch = F.floor(F.unix_micros("tick_time") / SESSION_GAP_MICROS)
-        arrived = batch.groupBy("station_uuid", self._week_of(F.col("tick_time")), stretch).agg(
-            F.min("tick_time").alias("first_tick"), F.max("tick_time").alias("last_tick"), F.count("*").alias("n_ticks")
-        )
-        arrived = materialize(arrived.select(*SESSIONS.names))
+        arrived = materialize(self._runs(batch))
         runs = arrived.union(self.sessions.read(self.sessions.partitions_of(arrived)))
         within_weeks = self._join_close_runs(runs.withColumn("week", self._week_of(F.col("last_tick"))), "week")
         self.sessions.replace_partitions(within_weeks, batch_id=batch_id)
@@ -137,6 +132,18 @@ class ReportingSessions(StreamJob):
     def result(self) -> DataFrame:
         return self._join_close_runs(self.sessions.read()).select(*SESSIONS.names)
 
+    def _runs(self, ticks: DataFrame) -> DataFrame:
+        """Each week's runs of ``ticks`` alone, from one shuffle. Those of hot stations are still cut into stretches."""
+        # Ticks within one gap-long stretch share a session, so a station is left with about eight rows a day.
+        codes, stretch = StationCodes.of(ticks), F.floor(F.unix_micros("tick_time") / SESSION_GAP_MICROS)
+        week = self._week_of(F.col("tick_time")).alias("week")
+        cuts = {"cut": codes.if_hot(stretch)} if codes.hot else {}
+        gathered = codes.encode(ticks).withColumns(cuts).repartition(codes.tasks, "station_uuid", *cuts)
+        stretches = gathered.groupBy("station_uuid", *cuts, week, stretch).agg(
+            F.min("tick_time").alias("first_tick"), F.max("tick_time").alias("last_tick"), F.count("*").alias("n_ticks")
+        )
+        return codes.decode(self._join_close_runs(stretches, *cuts, "week").select(*SESSIONS.names))
+
     @staticmethod
     def _week_of(instant: Column) -> Column:
         return F.trunc(local_day(instant), "week")
