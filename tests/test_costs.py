@@ -188,3 +188,7 @@ def test_sparse_ticks_become_sessions_after_one_shuffle(spark, ticks, tmp_path):
     job, sparse = ReportingSessions(spark, str(tmp_path)), ticks.withColumn("tick_time", every_two_hours)
     assert cost_of(spark, lambda: job.apply(job.prepare(sparse), "first")).shuffled_rows < 1.1 * N_ROWS
     assert rows.plain(job.result(), "n_ticks") == [(96,)] * 500
+
+
+def test_compacting_merges_and_writes_after_one_shuffle(spark, prices, tmp_path):
+    assert cost_of(spark, lambda: maintenance.compact(prices, str(tmp_path)).read()).shuffled_rows < 1.1 * N_ROWS

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickgrid.functions.clock import DAY, DayRange, day_of, local_day
 from tickgrid.functions.prices import reported
 from tickgrid.operators.resample import regular_prices
+from tickgrid.operators.shuffles import gather_days, rows_per_day
 from tickgrid.operators.skew import lookup_join, task_count
 from tickgrid.operators.ticks import is_keyed
 from tickgrid.plans.warehouse import Warehouse
@@ -61,10 +62,11 @@ def measure_storage(warehouse: Warehouse) -> DataFrame:
 def compact(prices: DataFrame, root: str) -> ParquetTable:
     """Publish ``prices`` at ``root`` with one folder per day and one row, the mean, per station and slot."""
     weight = F.col("n_source_rows") if "n_source_rows" in prices.columns else F.lit(1)
-    merged = prices.groupBy("short_id", "day_hours").agg(
+    gathered = gather_days(prices, day_of(), rows_per_day(prices, day_of()), "short_id")
+    merged = gathered.groupBy("share", "short_id", "day_hours").agg(
         *(F.avg(reported(fuel)).alias(fuel) for fuel in FUELS), F.sum(weight).alias("n_source_rows")
     )
-    by_day = Partitioning("day", F.col("local_day"))
+    by_day = Partitioning("day", F.col("local_day"), gather=False)
     store = ParquetTable(prices.sparkSession, root, COMPACT_PRICES, by_day, order=["short_id", "day_hours"])
     store.replace(merged.withColumn("local_day", day_of()))
     return store
