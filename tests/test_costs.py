@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests import rows
 from tests.compare import assert_same_rows
 from tests.costs import cost_of, lists_of, many_prices, many_ticks
+from tickgrid.analytics import patterns
 from tickgrid.analytics.competition import price_correlations
 from tickgrid.analytics.ticks import spells
 from tickgrid.functions.clock import ALL_DAYS
@@ -192,3 +193,8 @@ def test_sparse_ticks_become_sessions_after_one_shuffle(spark, ticks, tmp_path):
 
 def test_compacting_merges_and_writes_after_one_shuffle(spark, prices, tmp_path):
     assert cost_of(spark, lambda: maintenance.compact(prices, str(tmp_path)).read()).shuffled_rows < 1.1 * N_ROWS
+
+
+@pytest.mark.parametrize("pattern", [patterns.cheapest_half_hour, patterns.half_hour_profile])
+def test_daily_patterns_hold_no_rows_before_they_are_shuffled(spark, prices, pattern):
+    assert cost_of(spark, lambda: pattern(prices)).largest_held_scan == 0

@@ -7,22 +7,23 @@ window and median here, however often rows repeat.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickgrid.functions.clock import MINUTES_PER_DAY, day_of, iso_weekday, minute_of_day
+from tickgrid.functions.clock import MINUTES_PER_DAY, iso_weekday, minute_of_day
 from tickgrid.functions.prices import positive
-from tickgrid.operators.fuels import aggregate_by_fuel, day_means
+from tickgrid.operators.fuels import aggregate_by_fuel, by_slot, day_means
+from tickgrid.operators.skew import task_count
 from tickgrid.schemas import FUELS
 
 
 def half_hour_profile(prices: DataFrame) -> DataFrame:
     """Per station, fuel and time of day: the mean price, and its mean ratio to the day's mean."""
-    slots = prices.groupBy("short_id", "day_hours").agg(
+    tasks = task_count(prices.sparkSession, prices.count())
+    slots = by_slot(prices, tasks).agg(
         *(F.count(positive(fuel)).alias(f"{fuel}_n") for fuel in FUELS),
         *(F.sum(positive(fuel)).alias(f"{fuel}_sum") for fuel in FUELS),
     )
     day = Window.partitionBy("short_id", "local_day")
     levelled = (
-        slots.withColumn("local_day", day_of())
-        .repartition("short_id")
+        slots.repartition(tasks, "short_id")
         .withColumns({f"{f}_level": F.sum(f"{f}_sum").over(day) / F.sum(f"{f}_n").over(day) for f in FUELS})
     )
     profile = aggregate_by_fuel(
@@ -62,12 +63,13 @@ def day_of_week_profile(prices: DataFrame) -> DataFrame:
 
 def cheapest_half_hour(prices: DataFrame) -> DataFrame:
     """Per station and fuel: the time of day that most often has the day's lowest price, and the usual daily range."""
-    slots = prices.groupBy("short_id", "day_hours").agg(
+    tasks = task_count(prices.sparkSession, prices.count())
+    slots = by_slot(prices, tasks).agg(
         *(F.min(positive(fuel)).alias(f"{fuel}_low") for fuel in FUELS),
         *(F.max(positive(fuel)).alias(f"{fuel}_high") for fuel in FUELS),
     )
     day = Window.partitionBy("short_id", "local_day")
-    slots = slots.withColumns({"local_day": day_of(), "minute": minute_of_day()}).repartition("short_id")
+    slots = slots.repartition(tasks, "short_id").withColumn("minute", minute_of_day())
     winning = slots.withColumns(
         {
             fuel: F.when(
