@@ -198,3 +198,9 @@ def test_compacting_merges_and_writes_after_one_shuffle(spark, prices, tmp_path)
 @pytest.mark.parametrize("pattern", [patterns.cheapest_half_hour, patterns.half_hour_profile])
 def test_daily_patterns_hold_no_rows_before_they_are_shuffled(spark, prices, pattern):
     assert cost_of(spark, lambda: pattern(prices)).largest_held_scan == 0
+
+
+def test_the_wide_load_shuffles_each_price_row_once(spark, prices, warehouse):
+    cost = cost_of(spark, lambda: wide.load(prices, rows.stations(spark, (None, None)), warehouse))
+    assert cost.shuffled_rows < 1.1 * N_ROWS and cost.largest_held_scan < N_ROWS / 50
+    assert warehouse.wide.cells().count() == 3 * N_ROWS
