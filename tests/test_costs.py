@@ -13,6 +13,7 @@ from tickgrid.functions.clock import ALL_DAYS
 from tickgrid.models.gaps import estimate_weeks
 from tickgrid.operators import resample
 from tickgrid.operators.shuffles import StationCodes, gather_days, rows_per_day
+from tickgrid.operators.skew import lookup_join
 from tickgrid.plans import daily, maintenance, wide
 from tickgrid.quality.store import audit
 from tickgrid.runtime import in_session, side_session
@@ -204,3 +205,10 @@ def test_the_wide_load_shuffles_each_price_row_once(spark, prices, warehouse):
     cost = cost_of(spark, lambda: wide.load(prices, rows.stations(spark, (None, None)), warehouse))
     assert cost.shuffled_rows < 1.1 * N_ROWS and cost.largest_held_scan < N_ROWS / 50
     assert warehouse.wide.cells().count() == 3 * N_ROWS
+
+
+def test_a_large_lookup_is_joined_by_as_many_tasks_as_the_facts_need(spark, ticks, monkeypatch):
+    monkeypatch.setattr("tickgrid.operators.skew.USUAL_SHARE", N_ROWS // 24)
+    joined = lookup_join(ticks, ticks.groupBy("station_uuid").count(), ["station_uuid"], broadcast_bytes=0)
+    loads = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == N_ROWS and max(loads) < N_ROWS / 10

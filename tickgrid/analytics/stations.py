@@ -7,6 +7,7 @@ from tickgrid.functions.clock import local_day
 from tickgrid.functions.geo import has_position, site
 from tickgrid.operators.dimension import daily_listings, listings
 from tickgrid.operators.proximity import SPARSE_SITES, nearest_candidates
+from tickgrid.operators.shuffles import StationCodes
 from tickgrid.operators.skew import lookup_join
 from tickgrid.runtime import materialize
 from tickgrid.schemas import STATION_ATTRIBUTES
@@ -63,7 +64,8 @@ def attributes_as_of(ticks: DataFrame, snapshots: DataFrame, attributes: tuple[s
     The as-of search runs once per station-day. Ticks then need only an equi-join.
     """
     key = ["station_uuid", "local_day"]
-    dated = ticks.withColumn("local_day", local_day("tick_time"))
+    codes = StationCodes.of(ticks)
+    dated = codes.encode(ticks).withColumn("local_day", local_day("tick_time"))
     asked = dated.select(*key).dropna().distinct()
     known = daily_listings(snapshots, *attributes).select(
         F.col("uuid").alias("station_uuid"),
@@ -72,12 +74,15 @@ def attributes_as_of(ticks: DataFrame, snapshots: DataFrame, attributes: tuple[s
     )
     so_far = Window.partitionBy("station_uuid").orderBy("local_day", "is_question")
     answers = (
-        known.unionByName(asked, allowMissingColumns=True)
+        codes.encode(known)
+        .dropna(subset=["station_uuid"])
+        .unionByName(asked, allowMissingColumns=True)
+        .repartition(codes.tasks, "station_uuid")
         .withColumn("is_question", F.col("listing").isNull())
         .withColumn("listing", F.last("listing", ignorenulls=True).over(so_far))
         .filter(F.col("is_question") & F.col("listing").isNotNull())
     )
-    return lookup_join(dated, materialize(answers.select(*key, "listing.*")), key, "left")
+    return codes.decode(lookup_join(dated, materialize(answers.select(*key, "listing.*")), key, "left"))
 
 
 def successions(snapshots: DataFrame, sparse_sites: int = SPARSE_SITES) -> DataFrame:

@@ -52,11 +52,13 @@ def lookup_join(
 ) -> DataFrame:
     """An inner or left join of skewed ``facts`` to a ``lookup`` that has one row per key.
 
-    The lookup is broadcast if it measures small enough. Otherwise this is a :func:`salted_join`.
+    The lookup is broadcast if it measures small enough. Otherwise this is a :func:`salted_join`
+    by as many tasks as the facts need.
     """
     if fits_broadcast(lookup, broadcast_bytes):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how, row_id=row_id, rows_per_task=rows_per_task)
+    tasks = None if facts.isStreaming else task_count(facts.sparkSession, facts.count())
+    return salted_join(facts, lookup, on, how, row_id=row_id, rows_per_task=rows_per_task, tasks=tasks)
 
 
 def salted_join(
@@ -67,21 +69,29 @@ def salted_join(
     *,
     row_id: str,
     rows_per_task: int = ROWS_PER_TASK,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner or left join of skewed ``facts`` to a ``lookup`` of any size that has one row per key.
 
     The facts of hot keys are spread by ``row_id`` and only the lookup rows of those keys are
-    repeated. A stream cannot be counted beforehand, so all of its keys are spread.
+    repeated. A stream cannot be counted beforehand, so all of its keys are spread. Without ``tasks``,
+    Spark chooses their number by the compressed size of the rows.
     """
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        if tasks is None:
+            return left.join(right, keys, how)
+        return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys, how)
+
     if facts.isStreaming:
         salts = F.lit(STREAM_SALTS)
     else:
         key = F.xxhash64(*on)
         hot = hot_keys(facts, key, rows_per_task)
         if not hot:
-            return facts.join(lookup, list(on), how)
+            return join(facts, lookup, list(on))
         salts = F.when(key.isin(*hot), min(max(hot.values()) // rows_per_task + 1, MOST_SALTS)).otherwise(1)
 
     spread = facts.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return join(spread, repeated, [*on, "_salt"]).drop("_salt")
