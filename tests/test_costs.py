@@ -212,3 +212,10 @@ def test_a_large_lookup_is_joined_by_as_many_tasks_as_the_facts_need(spark, tick
     joined = lookup_join(ticks, ticks.groupBy("station_uuid").count(), ["station_uuid"], broadcast_bytes=0)
     loads = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == N_ROWS and max(loads) < N_ROWS / 10
+
+
+def test_imported_tables_are_continued_without_wide_shuffles(spark, ticks, warehouse):
+    warehouse.import_tables(rows.prices(spark, ("2023-12-31 12:00", 0, 1.5)), rows.stations(spark, (None, None)))
+    feed = TableFeed(ticks, lists_of(ticks))
+    assert cost_of(spark, lambda: daily.delta_load(feed, warehouse)).shuffled_bytes < 75 * N_ROWS
+    assert warehouse.prices.read().count() == 1 + 500 * 2 * 40
