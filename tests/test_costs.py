@@ -219,3 +219,8 @@ def test_imported_tables_are_continued_without_wide_shuffles(spark, ticks, wareh
     feed = TableFeed(ticks, lists_of(ticks))
     assert cost_of(spark, lambda: daily.delta_load(feed, warehouse)).shuffled_bytes < 75 * N_ROWS
     assert warehouse.prices.read().count() == 1 + 500 * 2 * 40
+
+
+def test_the_rows_of_a_delta_load_come_from_narrow_shuffles(spark, ticks, warehouse):
+    stations = daily.update_stations(warehouse, lists_of(ticks))
+    assert cost_of(spark, lambda: daily.added_prices(ticks, stations, ALL_DAYS)).shuffled_bytes < 60 * N_ROWS
