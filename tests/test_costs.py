@@ -1,10 +1,11 @@
 """Jobs on whole tick and price tables shuffle few and narrow rows, and no task holds a whole file's rows."""
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from tests import rows
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, local_files
 from tests.costs import cost_of, lists_of, many_prices, many_ticks
 from tickgrid.analytics import patterns
 from tickgrid.analytics.competition import price_correlations
@@ -224,3 +225,12 @@ def test_imported_tables_are_continued_without_wide_shuffles(spark, ticks, wareh
 def test_the_rows_of_a_delta_load_come_from_narrow_shuffles(spark, ticks, warehouse):
     stations = daily.update_stations(warehouse, lists_of(ticks))
     assert cost_of(spark, lambda: daily.added_prices(ticks, stations, ALL_DAYS)).shuffled_bytes < 60 * N_ROWS
+
+
+def test_a_large_day_from_one_file_is_sorted_and_written_by_several_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tickgrid.operators.skew.USUAL_SHARE", N_ROWS)
+    one_day = many_prices(spark, 25 * N_ROWS).filter(F.dayofmonth("day_hours") == 1).coalesce(1)
+    warehouse.import_tables(prices=one_day)
+    files = [parquet.ParquetFile(file).read(["short_id", "day_hours"]) for file in local_files(warehouse.prices)]
+    assert sum(map(len, files)) == 6 * N_ROWS and max(map(len, files)) < 2 * N_ROWS
+    assert all(file == file.sort_by([(name, "ascending") for name in file.column_names]) for file in files)

@@ -14,10 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickgrid.functions.clock import day_of
 from tickgrid.operators.skew import BROADCAST_BYTES, MOST_HOT_KEYS, ROWS_PER_TASK, fits_broadcast, task_count
 from tickgrid.runtime import materialize, run_together
 
 ROWS_PER_LOT = 50_000
+# Stations whose ids differ only in so many low bits are stored together, as the wide table reads them together.
+NEIGHBOUR_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -89,6 +92,19 @@ def gather_days(rows: DataFrame, day: Column, sizes: Mapping[str, int], *keys: C
     return placed.select(*rows.columns, share.alias("share")).repartitionById(tasks, "share")
 
 
+def gather_prices(prices: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
+    """Deal price rows to the tasks that write them by day. Without ``sizes``, the days are counted first.
+
+    Rows that would fit into one task come back as they are, for the table to gather.
+    """
+    sizes = rows_per_day(prices, day_of()) if sizes is None else sizes
+    if sum(sizes.values()) <= ROWS_PER_TASK:
+        return prices
+    # With the sending task among the keys, even the copies of one row are spread.
+    keys = F.shiftright(F.col("short_id").cast("long"), NEIGHBOUR_BITS), F.spark_partition_id()
+    return gather_days(prices, day_of(), sizes, *keys)
+
+
 def _calendar(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
     """Each day with its size and that of all earlier days."""
     days = sorted(sizes)

@@ -12,6 +12,7 @@ from tickgrid.functions.clock import ALL_DAYS, DayRange
 from tickgrid.operators import markers
 from tickgrid.operators.activity import MONTH_DAYS, YEAR_DAYS, newest_slot, trailing_days
 from tickgrid.operators.dimension import build_dimension, with_labels
+from tickgrid.operators.shuffles import gather_prices
 from tickgrid.operators.ticks import days_late
 from tickgrid.plans import daily, exchange, maintenance, nightly, renumbering, weekly, wide
 from tickgrid.plans.settings import Settings
@@ -215,7 +216,7 @@ def warehouse_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, prices=earlier, stations=inputs.stations, weekly=inputs.weekly)
     wide.refresh(warehouse)
 
-    warehouse.prices.append(inputs.prices.filter(on_last_day))
+    warehouse.prices.append(gather_prices(inputs.prices.filter(on_last_day)))
     wide.refresh(warehouse)
     weekly.delta_load(weekly.due_prices(warehouse), warehouse.stations.read(), warehouse)
     maintenance.clean_up(warehouse)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickgrid.functions.clock import day_of, week_total
 from tickgrid.operators.activity import newest_slot
 from tickgrid.operators.dimension import with_labels
+from tickgrid.operators.shuffles import gather_prices
 from tickgrid.runtime import run_together, scratch_folder
 from tickgrid.schemas import (
     AREA_MARKERS,
@@ -89,7 +90,7 @@ class Warehouse:
         """
         copies, numbering = [], self.numbering() if stations is None else new_numbering()
         if prices is not None:
-            copies.append(partial(self.prices.prepare_replacement, prices))
+            copies.append(partial(self.prices.prepare_replacement, gather_prices(prices)))
         if stations is not None:
             copies.append(partial(self.stations.prepare_replacement, with_labels(stations)))
         if weekly is not None:

@@ -41,7 +41,8 @@ class Partitioning:
 
     ``value`` is a calendar period or another expression with few values, never null. With
     ``gather``, rows are shuffled by it first, so that each part gets few files; Spark splits
-    oversized parts over several tasks.
+    oversized parts over several tasks. Rows that have a ``share`` were dealt to their tasks by
+    :mod:`tickgrid.operators.shuffles` and stay there.
     """
 
     name: str
@@ -179,12 +180,13 @@ class PublishedTable(ABC):
         return [*unused_writes, *(name for name in entries if name not in current), *self.folder.find(_LISTINGS)[:-1]]
 
     def _store(self, rows: DataFrame) -> Parts:
+        is_dealt = "share" in rows.columns and "share" not in self.schema.names
         rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
         order = list(self.order)
         if self.partitioning:
             name = self.partitioning.name
             rows = rows.withColumn(name, self.partitioning.value)
-            rows = rows.hint("rebalance", name) if self.partitioning.gather else rows
+            rows = rows.hint("rebalance", name) if self.partitioning.gather and not is_dealt else rows
             order.insert(0, name)
         parts = self._write(rows.sortWithinPartitions(*order) if order else rows, self.folder.new_name("data"))
         self.folder.note_own(*(name for names in parts.values() for name in names))
