@@ -234,3 +234,21 @@ def test_a_large_day_from_one_file_is_sorted_and_written_by_several_tasks(spark,
     files = [parquet.ParquetFile(file).read(["short_id", "day_hours"]) for file in local_files(warehouse.prices)]
     assert sum(map(len, files)) == 6 * N_ROWS and max(map(len, files)) < 2 * N_ROWS
     assert all(file == file.sort_by([(name, "ascending") for name in file.column_names]) for file in files)
+
+
+@pytest.mark.parametrize("n_hot", [0, 2])
+def test_only_the_slots_of_hot_stations_are_shuffled_again(spark, ticks, n_hot):
+    turn = F.col("tick_id") % 21
+    sent = ticks.withColumn("station_uuid", F.when(turn == 0, "flood").when(turn > 1, F.col("station_uuid")))
+    ids = sent.select("station_uuid", F.xxhash64("station_uuid").alias("short_id")).distinct()
+    codes = StationCodes.of(sent, rows_per_task=1000 if n_hot else N_ROWS)
+    assert len(codes.hot) == n_hot
+    filled = resample.fill_opening_hours(resample.station_slots(sent, ids, codes=codes))
+    assert cost_of(spark, lambda: filled).shuffled_rows < 1.1 * N_ROWS
+    assert_same_rows(filled.toArrow(), resample.fill_opening_hours(resample.station_slots(sent, ids)).toArrow())
+
+
+def test_a_flood_without_uuids_hides_no_station_that_keeps_its_uuid(spark):
+    sent = rows.ticks(spark, *(("2024-01-01 10:00+01", uuid, 1.5) for uuid in ("a", "b", "b", None, None)))
+    codes = StationCodes.of(sent, rows_per_task=1, broadcast_bytes=0)
+    assert rows.plain(resample.aggregate_slots(sent, codes=codes), "station_uuid", "n_ticks") == [("a", 1), ("b", 2)]
