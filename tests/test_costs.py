@@ -252,3 +252,10 @@ def test_a_flood_without_uuids_hides_no_station_that_keeps_its_uuid(spark):
     sent = rows.ticks(spark, *(("2024-01-01 10:00+01", uuid, 1.5) for uuid in ("a", "b", "b", None, None)))
     codes = StationCodes.of(sent, rows_per_task=1, broadcast_bytes=0)
     assert rows.plain(resample.aggregate_slots(sent, codes=codes), "station_uuid", "n_ticks") == [("a", 1), ("b", 2)]
+
+
+def test_pieces_are_sorted_as_a_few_blocks_and_average_across_them(spark, prices, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickgrid.sources.blocks.HELD_BYTES", 1)
+    stored, zeros = WideTable(spark, str(tmp_path)), prices.withColumn("e5", F.lit(0).cast("float"))
+    assert cost_of(spark, lambda: stored.replace(prices.union(zeros))).shuffled_rows < N_ROWS / 20
+    assert_same_rows(stored.read().toArrow(), prices.withColumn("e5", (F.col("e5") / 2).cast("float")).toArrow())

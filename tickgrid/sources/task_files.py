@@ -38,6 +38,14 @@ def write_feather(table: pa.Table, folder: str, prefix: str) -> str:
     return name
 
 
+def feather_bytes(batch: pa.RecordBatch) -> bytes:
+    """The content of a densely compressed Feather file of ``batch``."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_file(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def feather_tables(contents: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Decode batches whose only column holds the bytes of one Feather file per row."""
     for batch in contents:

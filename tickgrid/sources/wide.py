@@ -2,7 +2,8 @@
 
 Tens of thousands of columns do not fit into one Spark schema, so the table is stored as Feather
 pieces of consecutive station ids. All pieces have the same rows, so they can be laid side by side.
-Spark shuffles the long rows into pieces, and a task adds one piece at a time, batch by batch, into its matrix.
+Spark shuffles and sorts the long rows as compressed blocks, and a task adds one piece at a time, block by
+block, into its matrix.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tickgrid.functions.prices import reported
 from tickgrid.operators.skew import hot_keys, task_count
 from tickgrid.schemas import FUELS, PRICES
+from tickgrid.sources.blocks import pack
 from tickgrid.sources.feather import file_contents
 from tickgrid.sources.published import Parts, PublishedTable
 from tickgrid.sources.task_files import feather_tables, write_feather
@@ -54,10 +56,10 @@ class WideTable(PublishedTable):
         slots = np.sort(per_slot["day_hours"].to_numpy())
         tasks, width = task_count(self.spark, sum(per_slot["count"].to_pylist())), self.ids_per_piece
 
-        def write_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def write_piece(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shape = (width, len(COLUMN_FUELS), len(slots))
             sums, counts, ids = np.zeros(shape), np.zeros(shape, np.int64), np.empty(0, np.int64)
-            for batch in batches:
+            for batch in feather_tables(some.select(["block"]) for some in blocks):
                 short_ids, row = batch["short_id"].to_numpy(), np.searchsorted(slots, batch["day_hours"].to_numpy())
                 ids = np.union1d(ids, short_ids)
                 for index, fuel in enumerate(COLUMN_FUELS):
@@ -75,7 +77,7 @@ class WideTable(PublishedTable):
             yield pa.record_batch({"first_id": ids[:1], "name": [name]})
 
         placed = _without_floods(rows).withColumn("piece", F.col("short_id") - F.pmod("short_id", width))
-        pieces = placed.repartition(tasks, "piece").groupBy("piece")
+        pieces = pack(placed, "piece").repartition(tasks, "piece").groupBy("piece")
         written = sorted(pieces.applyInArrow(write_piece, "first_id long, name string").collect())
         return {self._piece_of(first_id): [f"{target}/{name}"] for first_id, name in written}
 
