@@ -259,3 +259,11 @@ def test_pieces_are_sorted_as_a_few_blocks_and_average_across_them(spark, prices
     stored, zeros = WideTable(spark, str(tmp_path)), prices.withColumn("e5", F.lit(0).cast("float"))
     assert cost_of(spark, lambda: stored.replace(prices.union(zeros))).shuffled_rows < N_ROWS / 20
     assert_same_rows(stored.read().toArrow(), prices.withColumn("e5", (F.col("e5") / 2).cast("float")).toArrow())
+
+
+def test_an_import_moves_a_few_bytes_per_row_and_changes_none(spark, warehouse):
+    odd = rows.prices(spark, *[("2023-10-29 02:30", -7, float("nan"), None, 0.0)] * 2, ("1999-01-01 00:01", 2**62))
+    history = many_prices(spark, 5 * N_ROWS).union(odd)
+    assert cost_of(spark, lambda: warehouse.import_tables(prices=history)).shuffled_bytes < 5 * 5 * N_ROWS
+    stored = warehouse.prices.read()
+    assert stored.count() == 5 * N_ROWS + 3 and history.exceptAll(stored).isEmpty()

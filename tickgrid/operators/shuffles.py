@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tickgrid.functions.clock import day_of
 from tickgrid.operators.skew import BROADCAST_BYTES, MOST_HOT_KEYS, ROWS_PER_TASK, fits_broadcast, task_count
 from tickgrid.runtime import materialize, run_together
+from tickgrid.schemas import PRICES
+from tickgrid.sources.blocks import pack, unpack
 
 ROWS_PER_LOT = 50_000
 # Stations whose ids differ only in so many low bits are stored together, as the wide table reads them together.
@@ -84,25 +86,34 @@ def gather_days(rows: DataFrame, day: Column, sizes: Mapping[str, int], *keys: C
     Small days stay whole and large ones are cut by ``keys``. The added ``share`` names the task. So
     this one shuffle serves both a grouping that includes ``share`` and a write with few files a day.
     """
-    spark, total = rows.sparkSession, max(sum(sizes.values()), 1)
-    tasks, lots = task_count(spark, total), F.ceil(F.col("_size") / ROWS_PER_LOT)
-    position = F.col("_start") + F.pmod(F.xxhash64(*keys), lots) * (F.col("_size") / lots)
-    share = F.coalesce(F.floor(position * tasks / total), F.lit(0)).cast("int")
-    placed = rows.join(F.broadcast(_calendar(spark, sizes)), day == F.col("_day"), "left")
-    return placed.select(*rows.columns, share.alias("share")).repartitionById(tasks, "share")
+    tasks = task_count(rows.sparkSession, sum(sizes.values()))
+    return _with_share(rows, day, sizes, tasks, keys).repartitionById(tasks, "share")
 
 
 def gather_prices(prices: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
     """Deal price rows to the tasks that write them by day. Without ``sizes``, the days are counted first.
 
-    Rows that would fit into one task come back as they are, for the table to gather.
+    They travel in compressed blocks. Rows that would fit into one task come back as they are, for the table to gather.
     """
     sizes = rows_per_day(prices, day_of()) if sizes is None else sizes
     if sum(sizes.values()) <= ROWS_PER_TASK:
         return prices
+    typed = prices.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in PRICES))
     # With the sending task among the keys, even the copies of one row are spread.
-    keys = F.shiftright(F.col("short_id").cast("long"), NEIGHBOUR_BITS), F.spark_partition_id()
-    return gather_days(prices, day_of(), sizes, *keys)
+    keys = F.shiftright("short_id", NEIGHBOUR_BITS), F.spark_partition_id()
+    tasks = task_count(prices.sparkSession, sum(sizes.values()))
+    blocks = pack(_with_share(typed, day_of(), sizes, tasks, keys), "share").repartitionById(tasks, "share")
+    return unpack(blocks, PRICES).withColumn("share", F.spark_partition_id())
+
+
+def _with_share(
+    rows: DataFrame, day: Column, sizes: Mapping[str, int], tasks: int, keys: Sequence[Column | str]
+) -> DataFrame:
+    total, lots = max(sum(sizes.values()), 1), F.ceil(F.col("_size") / ROWS_PER_LOT)
+    position = F.col("_start") + F.pmod(F.xxhash64(*keys), lots) * (F.col("_size") / lots)
+    share = F.coalesce(F.floor(position * tasks / total), F.lit(0)).cast("int")
+    placed = rows.join(F.broadcast(_calendar(rows.sparkSession, sizes)), day == F.col("_day"), "left")
+    return placed.select(*rows.columns, share.alias("share"))
 
 
 def _calendar(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:

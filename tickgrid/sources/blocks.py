@@ -7,10 +7,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructType
 
 from tickgrid.schemas import pick, record
-from tickgrid.sources.task_files import bundles, feather_bytes, runs
+from tickgrid.sources.task_files import bundles, feather_bytes, feather_tables, runs
 
 HELD_BYTES = 32 << 20
 ROWS_PER_BLOCK = 65_536
@@ -29,3 +29,13 @@ def pack(rows: DataFrame, key: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(blocks, pa.schema([held.field(key), ("block", pa.binary())]))
 
     return rows.mapInArrow(encode, record(pick(rows.schema, key), block=BinaryType()))
+
+
+def unpack(blocks: DataFrame, schema: StructType) -> DataFrame:
+    """The rows in ``blocks``, whose columns are those of ``schema``. They stay in their task."""
+
+    def decode(contents: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in feather_tables(contents):
+            yield from table.to_batches()
+
+    return blocks.select("block").mapInArrow(decode, schema)
