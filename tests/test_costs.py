@@ -267,3 +267,12 @@ def test_an_import_moves_a_few_bytes_per_row_and_changes_none(spark, warehouse):
     assert cost_of(spark, lambda: warehouse.import_tables(prices=history)).shuffled_bytes < 5 * 5 * N_ROWS
     stored = warehouse.prices.read()
     assert stored.count() == 5 * N_ROWS + 3 and history.exceptAll(stored).isEmpty()
+
+
+def test_a_delta_load_moves_its_ticks_once_and_its_prices_in_blocks(spark, warehouse):
+    sent = many_ticks(spark, 6 * N_ROWS)
+    feed = TableFeed(sent, lists_of(sent))
+    assert cost_of(spark, lambda: daily.delta_load(feed, warehouse)).shuffled_rows < 1.1 * 6 * N_ROWS
+    expected = daily.added_prices(sent, warehouse.stations.read().withColumn("is_listed", F.lit(True)), ALL_DAYS)
+    stored = warehouse.prices.read()
+    assert stored.count() == 500 * 12 * 40 and expected.exceptAll(stored).isEmpty()
